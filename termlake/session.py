@@ -19,7 +19,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
@@ -35,6 +37,17 @@ def build_session(
     return builder.getOrCreate()
 
 
+def build_local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on this machine, with task counts that suit its cores instead of a cluster."""
+    sized = {
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.buffer.pageSize": "2m",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return build_session(f"local[{cores}]", {**sized, **(settings or {})})
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

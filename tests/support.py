@@ -13,26 +13,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from termlake.session import build_session
+from termlake.session import build_local_session
 from termlake.sources.lake import metadata_frame
 
 # Tests run many tiny jobs, so start-up and compile times matter more than peak speed.
 TEST_SETTINGS = {
-    "spark.sql.shuffle.partitions": "4",
-    "spark.default.parallelism": "4",
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    "spark.buffer.pageSize": "1m",
-    "spark.sql.codegen.cache.maxEntries": "4000",
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "4",
-    "spark.sql.ui.explainMode": "simple",
     "spark.sql.ui.retainedExecutions": "10",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def start_spark() -> SparkSession:
-    spark = build_session("local[*]", TEST_SETTINGS)
+    spark = build_local_session(4, TEST_SETTINGS)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
