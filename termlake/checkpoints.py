@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -46,6 +46,17 @@ def pin(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def pin_as_table(frame: DataFrame) -> DataFrame:
+    """:func:`pin` for the state of a loop, by writing it as a Parquet table.
+
+    A checkpoint inherits its plan's size estimate, which every join multiplies, so after a dozen passes
+    planning alone takes minutes. A table's size is that of its files.
+    """
+    folder = new_folder(frame.sparkSession, "pass")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 @dataclass(frozen=True)
 class Measured:
     """Pinned rows, their size in bytes, and any further figures taken while they were written."""
@@ -66,11 +77,11 @@ class Measured:
         return self.narrowed(self.rows.withColumnsRenamed(new_names))
 
 
-def measure(frame: DataFrame, **figures: Column) -> Measured:
+def measure(frame: DataFrame, pin_by: Callable[[DataFrame], DataFrame] = pin, /, **figures: Column) -> Measured:
     """Pin ``frame`` and, in the same pass, take its size and the given aggregates."""
     observation = Observation()
     size = F.expr(f"coalesce(sum({_row_bytes(frame.schema)}), 0) AS _size")
-    rows = pin(frame.observe(observation, size, *(figure.alias(name) for name, figure in figures.items())))
+    rows = pin_by(frame.observe(observation, size, *(figure.alias(name) for name, figure in figures.items())))
     observed = dict(observation.get)
     return Measured(rows, observed.pop("_size"), observed)
 

@@ -14,8 +14,8 @@ from termlake.operators.frequencies import across_feeds, cells
 from termlake.operators.joins import join_lookup
 from termlake.operators.ranking import position
 from termlake.operators.spans import distinct_texts, phrase_labels, word_runs
+from termlake.operators.spreading import deal_out
 from termlake.operators.terms import best_labels, term_index, with_match_key
-from termlake.session import shuffle_partitions
 from termlake.sources.tables import BATCH
 
 BLOCK_CONCEPTS = 256
@@ -85,8 +85,7 @@ def _pair_counts(mentions: DataFrame) -> DataFrame:
     )
     tiles = blocks.toDF("text_id", "x_block", "xs").join(blocks.toDF("text_id", "y_block", "ys"), "text_id")
     return (
-        tiles.where("x_block <= y_block")
-        .repartition(shuffle_partitions(mentions.sparkSession), "text_id", "x_block", "y_block")
+        deal_out(tiles.where("x_block <= y_block"), "text_id", "x_block", "y_block")
         .selectExpr("explode(xs) AS x", "ys")
         .selectExpr("x", "explode(ys) AS y")
         .where("x < y")

@@ -19,15 +19,23 @@ from termlake.sources.tables import BATCH
 CELL = ("field_name", "field_value")
 
 
+def numbered_values(feed: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per feed row and field: the columns ``keep``, ``field_no`` from 0, and ``field_value`` as text.
+
+    This explodes an array because ``unpivot`` compiles a wide feed into a method too large for the JIT.
+    """
+    texts = F.array(*(as_text(feed.schema[name]) for name in fields)).cast("array<string>")
+    return feed.select(*keep, F.posexplode(texts).alias("field_no", "field_value"))
+
+
 def field_values(feed: DataFrame, fields: Sequence[str] | None = None, keep: Sequence[str] = (BATCH,)) -> DataFrame:
-    """One row per feed row and field: the columns ``keep``, ``field_name`` and ``field_value``, blanks included.
+    """The columns ``keep``, ``field_name`` and ``field_value`` of every row and field, blanks included.
 
     ``fields`` defaults to the profiled columns.
     """
-    fields = profiled_fields(feed) if fields is None else fields
-    if not fields:
-        return feed.selectExpr(*keep, "'' AS field_name", "'' AS field_value").where("false")
-    return feed.unpivot(list(keep), [as_text(feed.schema[name]) for name in fields], *CELL)
+    fields = profiled_fields(feed) if fields is None else list(fields)
+    name = F.get(F.lit(fields).cast("array<string>"), "field_no")
+    return numbered_values(feed, fields, keep).select(*keep, name.alias("field_name"), "field_value")
 
 
 def cells(feed: DataFrame, fields: Sequence[str] | None = None, keep: Sequence[str] = (BATCH,)) -> DataFrame:

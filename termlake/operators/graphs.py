@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termlake.checkpoints import Measured, measure
+from termlake.checkpoints import Measured, measure, pin_as_table
 from termlake.operators.joins import join_lookup
 
+PASSES_PER_HASH = 4
+
 
 def shortest_paths(edges: DataFrame) -> Measured:
     """The fewest steps, ``distance``, from each ``source`` to every other ``target`` that it reaches.
@@ -27,7 +27,7 @@ def shortest_paths(edges: DataFrame) -> Measured:
             .selectExpr("source", "target", f"distance + {reach}")
         )
         shortest = known.rows.union(longer).groupBy("source", "target").agg(F.min("distance").alias("distance"))
-        known, reach = measure(shortest, longest=F.max("distance")), 2 * reach
+        known, reach = measure(shortest, pin_as_table, longest=F.max("distance")), 2 * reach
     return known
 
 
@@ -36,15 +36,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Uses randomised contraction (Boegeholz, Brand and Todor, 2020). In each pass every node is renamed
     after the neighbour, or itself, with the smallest hash, which shrinks any graph, long chains included,
-    by a constant factor. The renamings are then composed from the last and smallest backwards.
+    by a constant factor. A hash serves for several passes, because its second pass folds up a whole star.
+    The renamings are then composed from the last and smallest backwards.
     """
     links = measure(edges.where("source <> target").select("source", "target"))
     renamings = []
-    for seed in itertools.count():
-        if links.is_empty:
-            break
-        renamings.append(measure(_nearest_by_hash(links.rows, seed)))
-        links = measure(_contracted(links.rows, renamings[-1]))
+    while not links.is_empty:
+        renamings.append(measure(_nearest_by_hash(links.rows, seed=len(renamings) // PASSES_PER_HASH)))
+        links = measure(_contracted(links.rows, renamings[-1]), pin_as_table)
 
     if not renamings:
         return links.rows.toDF("node", "component")

@@ -10,7 +10,7 @@ from termlake.operators.fields import DEFAULT_RULE, FieldRule, with_eligibility
 from termlake.operators.indicators import VALUE, matched_fields
 from termlake.operators.joins import join_lookup
 from termlake.operators.ranking import top_rows
-from termlake.operators.spans import rank_texts
+from termlake.operators.spans import rank_names
 from termlake.sources.tables import DD_INSTANCE, RUN
 
 # Of several stored rows for one value of one run, the first in this order survives.
@@ -114,7 +114,7 @@ def name_value_agreement(dominant: DataFrame, classes: DataFrame) -> DataFrame:
     also hits the name) or ``differ``. ``dominant`` is read twice, so pass stored or pinned rows.
     """
     of_name = (
-        rank_texts(dominant, "field_name", classes)
+        rank_names(dominant, classes)
         .groupBy("field_name")
         .agg(F.min_by("ontology_uri", "ontology_rank").alias("name_uri"), F.collect_set("ontology_uri").alias("hitting"))
     )

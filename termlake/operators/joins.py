@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from termlake.checkpoints import Measured, measure
-from termlake.functions.values import is_nested, quoted
+from termlake.operators.spreading import salt
 from termlake.session import shuffle_partitions
 from termlake.sources.lake import metadata_frame
 from termlake.sources.tables import LONG, layout
@@ -44,23 +44,18 @@ def join_lookup(rows: DataFrame, lookup: DataFrame | Measured, on: Sequence[str]
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """A shuffle join that spreads each hot key of ``rows`` over several tasks.
-
-    Only the lookup rows of hot keys are copied. A row's salt depends on its content and its input
-    partition, never on chance or row order, so a task that runs again sends every row to the same place.
-    """
+    """A shuffle join that spreads each hot key of ``rows`` over several tasks. Only its lookup rows are copied."""
     salts = _salts_of_hot_keys(rows, on)
     if not salts:
         return rows.join(lookup, list(on), how)
     hot = F.broadcast(metadata_frame(rows.sparkSession, salts.items(), layout(_hot_key=LONG, _salts=LONG)))
     salt_count = F.expr("coalesce(_salts, 1)")
 
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+    def with_salt(side: DataFrame, number: Column) -> DataFrame:
         marked = side.join(hot, F.xxhash64(*on) == F.col("_hot_key"), "left")
-        return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
+        return marked.withColumn("_salt", number).drop("_hot_key", "_salts")
 
-    content = [quoted(field.name) for field in rows.schema if not is_nested(field.dataType)]
-    scattered = with_salt(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *content), salt_count))
+    scattered = with_salt(rows, F.pmod(salt(rows), salt_count))
     copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), salt_count - 1)))
     return scattered.join(copied, [*on, "_salt"], how).drop("_salt")
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from termlake.checkpoints import pin
 from termlake.functions.aggregates import count_members
 from termlake.functions.text import fingerprint, or_empty
-from termlake.functions.values import as_text
 from termlake.operators.fields import profiled_fields
+from termlake.operators.frequencies import numbered_values
 from termlake.operators.joins import join_lookup
 from termlake.operators.ranking import top_rows
 from termlake.operators.spans import rank_ontologies
@@ -25,14 +25,13 @@ def lookup_worklist(feeds: Mapping[str, DataFrame], recommender_log: DataFrame)
     """Each distinct cell text without a successful call: its cells, the fields it is in, and its failed calls."""
     numbered, field_count = [], 0
     for feed in feeds.values():
-        texts = [as_text(feed.schema[name]) for name in profiled_fields(feed)]
-        exploded = feed.select(F.posexplode(F.array(*texts)))
-        numbered.append(exploded.selectExpr(f"pos + {field_count} AS field_no", "string(col) AS input_text"))
-        field_count += len(texts)
+        fields = profiled_fields(feed)
+        numbered.append(numbered_values(feed, fields).withColumn("field_no", F.col("field_no") + field_count))
+        field_count += len(fields)
     wanted = (
         reduce(DataFrame.union, numbered)
-        .where("input_text <> ''")
-        .groupBy("input_text")
+        .where("field_value <> ''")
+        .groupBy(F.col("field_value").alias("input_text"))
         .agg(F.count("*").alias("cells"), count_members("field_no", field_count).alias("field_count"))
     )
     asked = (

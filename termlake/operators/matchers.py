@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from termlake.checkpoints import pin
 from termlake.functions.text import comma_list, fingerprint, name_as_text, or_empty, value_description
 from termlake.operators.joins import Sieve, join_lookup
-from termlake.operators.spans import MAX_WORDS, distinct_texts, rank_ontologies, rank_texts
+from termlake.operators.spans import MAX_WORDS, distinct_texts, rank_names, rank_ontologies
 from termlake.operators.terms import annotate_values, possible_terms, term_index
 from termlake.sources.call_logs import MATCH_COLUMNS, answers, class_documents
 
@@ -40,7 +40,8 @@ class CatalogMatcher:
     max_words: int = MAX_WORDS
 
     def describe_names(self, names: DataFrame) -> DataFrame:
-        return _name_entries(self._winners(rank_texts(names, "field_name", self.classes, self.max_words)))
+        winners = rank_names(names, self.classes, self.max_words).where("ontology_rank = 1")
+        return _name_entries(join_lookup(self.classes.select("class_uri", *CLASS_TEXTS), winners, ["class_uri"]))
 
     def shortlist(self, cells: DataFrame) -> DataFrame:
         return possible_terms(cells, term_index(self.classes))
@@ -49,9 +50,6 @@ class CatalogMatcher:
         index = term_index(_with_value_texts(self.classes, self.ontologies), carry=["description", "ontology_name"])
         return _value_entries(annotate_values(frequencies, index), frequencies.columns)
 
-    def _winners(self, ranking: DataFrame) -> DataFrame:
-        return ranking.where("ontology_rank = 1").join(self.classes.select("class_uri", *CLASS_TEXTS), "class_uri")
-
 
 class FreeTextMatcher(CatalogMatcher):
     """Matches values, however long, the way names are matched: by the best label found inside them."""
@@ -60,6 +58,7 @@ class FreeTextMatcher(CatalogMatcher):
         return cells
 
     def describe_values(self, frequencies: DataFrame) -> DataFrame:
+        frequencies = pin(frequencies)
         texts = distinct_texts(frequencies, "field_value")
         winners = rank_ontologies(texts, "field_value", self.classes, self.max_words).where("ontology_rank = 1")
         classes = _with_value_texts(self.classes, self.ontologies).select("class_uri", "description", "ontology_name")

@@ -13,14 +13,16 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termlake.checkpoints import Measured, measure, pin
 from termlake.functions.text import match_key
 from termlake.operators.dominance import FEED_FIELD
 from termlake.operators.joins import join_lookup
-from termlake.operators.ranking import position, top_rows
+from termlake.operators.ranking import top_rows
+
+BANDS_PER_RARITY = 1024
 
 
 def similar_fields(dictionary: DataFrame, min_similarity: float = 0.5, partners: int = 3) -> DataFrame:
@@ -33,10 +35,7 @@ def similar_fields(dictionary: DataFrame, min_similarity: float = 0.5, partners:
     firsts = leaders.where("leader_no = 1")
 
     profile_terms = join_lookup(terms.where("shareable"), firsts.drop("leader_no"), FEED_FIELD)
-    ordered = profile_terms.select(
-        "profile", "term", "size", "shareable_terms", position(["profile"], ["holders", "term"]).alias("place")
-    )
-    overlaps = _overlaps(measure(ordered), Fraction(str(min_similarity)))
+    overlaps = _overlaps(measure(_with_rests(profile_terms)), Fraction(str(min_similarity)))
     within = firsts.selectExpr("profile", "profile", "shareable_terms", "2 * size")
     links = (
         overlaps.selectExpr("stack(2, a, b, b, a) AS (profile, other)", "shared_terms", "sizes")
@@ -78,17 +77,27 @@ def _shortlist(rows: DataFrame, feed: str, order: list, partners: int, rank: str
     return top_rows(top_rows(rows, ["profile", feed], order, partners), ["profile"], order, 2 * partners, rank)
 
 
+def _with_rests(terms: DataFrame) -> DataFrame:
+    """Order all terms into bands, rarest first, and count as ``rest`` a profile's terms in this band or a later one.
+
+    There are few bands, so even the terms of a huge column are counted by many tasks and sorted by none.
+    """
+    band = f"floor(4 * log2(holders)) * {BANDS_PER_RARITY} + pmod(xxhash64(term), {BANDS_PER_RARITY}) AS band"
+    banded = terms.selectExpr("term", "profile", "size", band)
+    onward = Window.partitionBy("profile").orderBy(F.desc("band"))
+    rests = banded.groupBy("profile", "band").count().withColumn("rest", F.sum("count").over(onward))
+    return banded.join(rests, ["profile", "band"]).select("term", "profile", "size", "rest")
+
+
 def _overlaps(terms: Measured, threshold: Fraction) -> DataFrame:
     """``shared_terms`` and summed ``sizes`` of the profiles ``a`` and ``b`` that may reach the threshold.
 
-    ``rest`` counts a profile's terms from this one on, rarest first. If this is the first term that two
-    profiles share, they share at most the smaller rest. ``a`` is the smaller profile, which must share more
-    of its terms and so has the shorter prefix.
+    If a term lies in the first band that two profiles share, they share at most the smaller of its two
+    rests. ``a`` is the smaller profile, which must share more of its terms and so has the shorter prefix.
     """
     p, q = threshold.numerator, threshold.denominator
-    rests = terms.rows.selectExpr("term", "profile", "size", "shareable_terms - place + 1 AS rest")
-    smaller = rests.where(f"rest * {p + q} >= size * {2 * p}").toDF("term", "a", "a_size", "a_rest")
-    larger = rests.where(f"rest * {q} >= size * {p}").toDF("term", "b", "b_size", "b_rest")
+    smaller = terms.rows.where(f"rest * {p + q} >= size * {2 * p}").toDF("term", "a", "a_size", "a_rest")
+    larger = terms.rows.where(f"rest * {q} >= size * {p}").toDF("term", "b", "b_size", "b_rest")
     candidates = pin(
         join_lookup(larger, terms.narrowed(smaller), ["term"])
         .where("a_size < b_size OR (a_size = b_size AND a < b)")

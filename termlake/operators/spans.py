@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from termlake.checkpoints import measure, pin
 from termlake.functions.text import fingerprint, phrase, words
 from termlake.operators.joins import join_lookup
 from termlake.operators.ranking import position
@@ -64,12 +65,17 @@ def word_runs(texts: DataFrame, text: str, keep: Sequence[str], max_words: int =
     )
 
 
-def find_hits(
-    texts: DataFrame, text: str, keep: Sequence[str], classes: DataFrame, max_words: int = MAX_WORDS
+def find_hits(runs: DataFrame, labels: DataFrame) -> DataFrame:
+    """One row per run of :func:`word_runs` and ontology that hits it, with that ontology's best label."""
+    return join_lookup(runs, best_labels(labels, ["phrase", "ontology_uri"]), ["phrase"]).drop("phrase")
+
+
+def annotate_texts(
+    rows: DataFrame, text: str, keep: Sequence[str], classes: DataFrame, max_words: int = MAX_WORDS
 ) -> DataFrame:
-    """One row per input row, run of words and ontology that hits it, with that ontology's best label."""
-    labels = best_labels(phrase_labels(classes, max_words), ["phrase", "ontology_uri"])
-    return join_lookup(word_runs(texts, text, keep, max_words), labels, ["phrase"]).drop("phrase")
+    """Every hit in every row's text, under the row's columns ``keep``."""
+    hits = find_hits(word_runs(rows, text, keep, max_words), phrase_labels(classes, max_words))
+    return hits.select(*keep, "start_word", "word_count", "ontology_uri", "class_uri", "match_type", "label")
 
 
 def distinct_texts(rows: DataFrame, text: str) -> DataFrame:
@@ -84,13 +90,33 @@ def rank_ontologies(texts: DataFrame, text: str, classes: DataFrame, max_words:
     it (ties: smallest URI). ``class_uri``, ``match_type`` and ``label`` are those of the ontology's
     longest hit, of several the earliest. The hits are shuffled once, by text.
     """
-    hits = find_hits(texts, text, ["text_id"], classes, max_words)
+    return _by_coverage(find_hits(word_runs(texts, text, ["text_id"], max_words), phrase_labels(classes, max_words)))
+
+
+def rank_texts(rows: DataFrame, text: str, classes: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
+    """:func:`rank_ontologies` for the distinct values of the column ``text``, keyed by the text itself."""
+    texts = pin(distinct_texts(rows, text))
+    return texts.join(rank_ontologies(texts, text, classes, max_words), "text_id").drop("text_id")
+
+
+def rank_names(fields: DataFrame, classes: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
+    """:func:`rank_texts` for each distinct ``field_name``.
+
+    Names are far fewer than labels, so they filter the catalog as it is scanned and it is never shuffled.
+    """
+    names = fields.selectExpr("field_name AS text_id").distinct()
+    runs = measure(word_runs(names, "text_id", ["text_id"], max_words))
+    labels = join_lookup(phrase_labels(classes, max_words), runs, ["phrase"], "left_semi")
+    return _by_coverage(find_hits(runs.rows, labels)).withColumnRenamed("text_id", "field_name")
+
+
+def _by_coverage(hits: DataFrame) -> DataFrame:
     last_word = F.expr("start_word + word_count - 1")
     earlier = Window.partitionBy("text_id", "ontology_uri").orderBy("start_word", "word_count")
     covered_to = F.max(last_word).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     new_words = F.greatest(F.lit(0), F.least(F.col("word_count"), last_word - covered_to))
     return (
-        hits.repartition(shuffle_partitions(texts.sparkSession), "text_id")
+        hits.repartition(shuffle_partitions(hits.sparkSession), "text_id")
         .withColumn("new_words", new_words)
         .groupBy("text_id", "ontology_uri")
         .agg(
@@ -101,9 +127,3 @@ def rank_ontologies(texts: DataFrame, text: str, classes: DataFrame, max_words:
         .withColumn("ontology_rank", position(["text_id"], [F.desc("covered_words"), "ontology_uri"]))
         .select("text_id", "ontology_uri", "ontology_rank", "covered_words", "total_words", "best.*")
     )
-
-
-def rank_texts(rows: DataFrame, text: str, classes: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
-    """:func:`rank_ontologies` for the distinct values of the column ``text``, keyed by the text itself."""
-    texts = distinct_texts(rows, text)
-    return texts.join(rank_ontologies(texts, text, classes, max_words), "text_id").drop("text_id")

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from termlake.checkpoints import pin
 from termlake.operators.frequencies import CELL, value_frequencies
-from termlake.operators.joins import join_lookup
+from termlake.operators.joins import Sieve, join_lookup
 from termlake.operators.ranking import top_rows
+from termlake.operators.spreading import deal_out
 from termlake.operators.terms import LABEL_ORDER, best_labels, with_match_key
-from termlake.session import shuffle_partitions
 
 MAX_DISTANCE = 2
 SEGMENTS = 8
@@ -30,18 +30,21 @@ def spelling_suggestions(feed: DataFrame, fields: Sequence[str], index: DataFram
     """For each distinct value whose nearest label is one or two edits away in lower case, that label."""
     labels = pin(best_labels(index))
     unknown = pin(with_match_key(value_frequencies(feed, fields, per=[])).join(labels, "match_key", "left_anti"))
-    near = near_pairs(unknown.select("match_key").distinct(), labels.select("match_key"))
+    near = pin(near_pairs(unknown.select("match_key").distinct(), labels.select("match_key")))
     candidates = join_lookup(near, labels.withColumnRenamed("match_key", "label_key"), ["label_key"])
     nearest = top_rows(candidates, ["match_key"], ["distance", *LABEL_ORDER])
     return unknown.join(nearest, "match_key").selectExpr(*CELL, "frequency", "label AS suggestion", "class_uri", "distance")
 
 
 def near_pairs(values: DataFrame, labels: DataFrame) -> DataFrame:
-    """All pairs of a value's ``match_key`` and a ``label_key`` within ``MAX_DISTANCE`` edits, with their ``distance``."""
-    probes = _signatures(values, growths=(-1, 0, 1))
+    """Each value's ``match_key`` with every ``label_key`` within ``MAX_DISTANCE`` edits, and their ``distance``.
+
+    Nearly all signatures of a value belong to no label. They are sieved out where they are made.
+    """
     targets = _signatures(labels, growths=(0,)).withColumnRenamed("match_key", "label_key")
+    probes = Sieve(targets, "signature").keep(_signatures(values, growths=(-1, 0, 1)), "signature")
     return (
-        join_lookup(probes, targets, ["signature"])
+        join_lookup(targets, probes, ["signature"])
         .select("match_key", "label_key")
         .distinct()
         .withColumn("distance", F.levenshtein("match_key", "label_key", MAX_DISTANCE))
@@ -68,7 +71,7 @@ def _signatures(texts: DataFrame, growths: Sequence[int]) -> DataFrame:
     middle = f"substring(match_key, {cut('i + 1')} + i_growth + 1, {cut('j')} - {cut('i + 1')})"
     tail = f"right(match_key, size - {cut('j + 1')})"
     return (
-        texts.repartition(shuffle_partitions(texts.sparkSession), "match_key")
+        deal_out(texts, "match_key")
         .selectExpr("match_key", "length(match_key) AS size")
         .selectExpr("*", f"inline(array({table})) AS (i, j, i_growth, j_growth)")
         .withColumn("size", F.expr("size - i_growth - j_growth"))

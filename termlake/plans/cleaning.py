@@ -12,7 +12,7 @@ from termlake.operators.records import route_records, standardize
 from termlake.operators.terms import matched_frequencies, term_index
 from termlake.sources.category import Category
 from termlake.sources.lake import list_runs
-from termlake.sources.tables import BATCH, Table, no_match_table
+from termlake.sources.tables import BATCH, feed_copy, no_match_table
 
 ROUTES = ("clean", "quarantine")
 
@@ -36,7 +36,7 @@ def no_match_report(stored: DataFrame, matched: DataFrame) -> DataFrame:
 
 def write_standardized(category: Category, feed_name: str, feed: DataFrame, classes: DataFrame) -> DataFrame:
     """Write ``<feed>_standardized``, the feed with preferred labels for its terms, and return the stored rows."""
-    table = Table(f"{feed_name}_standardized", feed.schema, (BATCH,))
+    table = feed_copy(f"{feed_name}_standardized", feed.schema)
     category.overwrite(table, standardize(feed, classes))
     return category.read(table)
 
@@ -50,7 +50,7 @@ def write_quality_split(
     pass over the feed writes both and a row cannot land in both or neither.
     """
     routed = route_records(feed, term_index(classes))
-    table = Table(f"{feed_name}_routed", routed.schema.toNullable(), ("route", BATCH))
+    table = feed_copy(f"{feed_name}_routed", routed.schema, "route")
     category.replace(table, routed, [(route, run.ts) for run in list_runs({feed_name: feed}) for route in ROUTES])
     clean, quarantined = (category.read(table).where(f"route = '{route}'").drop("route") for route in ROUTES)
     return clean.drop("bad_fields"), quarantined

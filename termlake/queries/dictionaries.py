@@ -106,7 +106,7 @@ SELECT * FROM dictionary
 def nested_value_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the values inside the subjects' lists and structs, each with its best label if it has one."""
     lake = ResearchLake(spark, data_dir)
-    annotated = annotate_values(count_cells(nested_cells(lake.table("subjects_valid"))), lake.index(), "left")
+    annotated = annotate_values(count_cells(nested_cells(lake.feed("subjects"))), lake.index(), "left")
     return annotated.selectExpr(BATCH, *CELL, "frequency", "match_type AS preferred_type", "class_uri", "ontology_uri")
 
 

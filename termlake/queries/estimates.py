@@ -32,4 +32,4 @@ def approx_field_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_dominant_ontology(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each specimen column's dominant ontology as a repeatable random tenth of the rows shows it."""
     lake = ResearchLake(spark, data_dir)
-    return estimates.sampled_dominance(lake.table("specimens_valid"), lake.index())
+    return estimates.sampled_dominance(lake.feed("specimens"), lake.index())

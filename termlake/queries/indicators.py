@@ -8,6 +8,7 @@ from termlake.checkpoints import pin
 from termlake.operators import dominance, indicators
 from termlake.operators.dominance import dominant_ontologies
 from termlake.operators.indicators import Memory, Scope, by_batch
+from termlake.operators.spreading import even_ranges
 from termlake.plans.cleaning import write_no_match
 from termlake.queries import sql_parts as sql
 from termlake.queries.inputs import ResearchLake
@@ -17,11 +18,11 @@ from termlake.sources.tables import DOMINANT_ONTOLOGY, LAKE_PARTIAL_MATCHES, LAK
 _INDICATORS = sql.indicators_of("dictionary_history")
 
 
-def _store(rows: DataFrame, table: Table, category: Category | None) -> DataFrame:
-    """Write the table's columns of ``rows``, and return the rows whole without computing them again."""
-    rows = pin(rows)
-    (category or Category.scratch(rows.sparkSession)).overwrite(table, rows)
-    return rows
+def _store_per_feed(matches: DataFrame, table: Table, category: Category | None) -> DataFrame:
+    """Write the matches of all feeds at once, and return them without computing them again."""
+    matches = pin(by_batch(matches))
+    (category or Category.scratch(matches.sparkSession)).overwrite(table, even_ranges(matches, "feed_name"))
+    return matches
 
 
 def _accepted(history: DataFrame, scope: Scope = Scope.ANY_FIELD) -> DataFrame:
@@ -31,7 +32,9 @@ def _accepted(history: DataFrame, scope: Scope = Scope.ANY_FIELD) -> DataFrame:
 def dominant_ontology(spark: SparkSession, data_dir: str, category: Category | None = None) -> DataFrame:
     """Write ``dominant_ontology``: the ontology that describes most of each column in each stored run."""
     winners = dominant_ontologies(ResearchLake(spark, data_dir).history())
-    return _store(winners.select(*DOMINANT_ONTOLOGY.columns, "total_sum"), DOMINANT_ONTOLOGY.unpartitioned(), category)
+    winners = pin(winners.select(*DOMINANT_ONTOLOGY.columns, "total_sum"))
+    (category or Category.scratch(spark)).overwrite(DOMINANT_ONTOLOGY.unpartitioned(), winners)
+    return winners
 
 
 DOMINANT_ONTOLOGY_SQL = f"""
@@ -57,7 +60,7 @@ FROM (SELECT feed_name, ts, field_name, ontology_uri, sum(frequency)::BIGINT AS
 def valid_matches(spark: SparkSession, data_dir: str, category: Category | None = None) -> DataFrame:
     """Write, one partition per feed, the stored values that are exactly a preferred label of an accepted ontology."""
     valid = indicators.valid_matches(_accepted(ResearchLake(spark, data_dir).history()))
-    return _store(by_batch(valid), LAKE_VALID_MATCHES, category)
+    return _store_per_feed(valid, LAKE_VALID_MATCHES, category)
 
 
 VALID_MATCHES_SQL = f"""
@@ -71,7 +74,7 @@ def partial_matches(spark: SparkSession, data_dir: str, category: Category | Non
     history = ResearchLake(spark, data_dir).history()
     accepted = _accepted(history)
     partial = indicators.partial_matches(history, indicators.valid_matches(accepted))
-    return _store(by_batch(indicators.with_fallback(partial, accepted)), LAKE_PARTIAL_MATCHES, category)
+    return _store_per_feed(indicators.with_fallback(partial, accepted), LAKE_PARTIAL_MATCHES, category)
 
 
 PARTIAL_MATCHES_SQL = f"""

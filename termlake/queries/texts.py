@@ -17,8 +17,7 @@ _NOTE_HITS = f"{sql.LABELS}, {sql.hits_in('SELECT note_text FROM case_notes_vali
 def note_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place where a catalog term occurs in a case note, once per ontology."""
     lake = ResearchLake(spark, data_dir)
-    hits = spans.find_hits(lake.feed("case_notes"), "note_text", ["note_id", BATCH], lake.classes())
-    return hits.select("note_id", BATCH, "start_word", "word_count", "ontology_uri", "class_uri", "match_type", "label")
+    return spans.annotate_texts(lake.feed("case_notes"), "note_text", ["note_id", BATCH], lake.classes())
 
 
 NOTE_ANNOTATIONS_SQL = f"""
@@ -69,7 +68,7 @@ FROM cells JOIN best ON match_key = lower(field_value) WHERE kept IS NOT NULL GR
 def concept_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The concepts that at least five distinct case notes mention together, and how far above chance that is."""
     lake = ResearchLake(spark, data_dir)
-    return concepts.cooccurring_concepts(lake.table("case_notes_valid"), "note_text", lake.classes())
+    return concepts.cooccurring_concepts(lake.feed("case_notes"), "note_text", lake.classes())
 
 
 CONCEPT_COOCCURRENCE_SQL = f"""

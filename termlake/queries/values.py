@@ -13,7 +13,7 @@ from termlake.sources.lake import list_runs, read_batches
 
 def newest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the next profile of the specimens would read: those of their newest batch."""
-    feed = ResearchLake(spark, data_dir).table("specimens_valid")
+    feed = ResearchLake(spark, data_dir).feed("specimens")
     return read_batches(feed, [run.ts for run in list_runs({"specimens": feed})[-1:]])
 
 
@@ -24,7 +24,7 @@ SELECT * FROM specimens_valid WHERE processing_dttm = (SELECT max(processing_dtt
 
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column of the subjects in each batch: its type, whether it is profiled, and how full it is."""
-    feed = ResearchLake(spark, data_dir).table("subjects_valid")
+    feed = ResearchLake(spark, data_dir).feed("subjects")
     return frequencies.filled_counts(feed).join(with_eligibility(field_listing(feed)), "field_name")
 
 

@@ -138,7 +138,7 @@ class Category(Lake):
         rows = rows.selectExpr(
             *(quoted(name) if name.lower() in declared else "NULL" for name in self._stored_columns(table))
         )
-        return rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
+        return rows.hint("rebalance", *table.partition_by) if table.partition_by and not table.clustered else rows
 
     def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
         rows.write.insertInto(self._qualified(table.name), overwrite=overwrite)

@@ -16,13 +16,6 @@ def entry_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes; 0 for a folder."""
-    file_system, location = _resolve(spark, path)
-    status = file_system.getFileStatus(location)
-    return status.getLen() if status.isFile() else 0
-
-
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

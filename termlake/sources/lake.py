@@ -15,9 +15,6 @@ from pyspark.sql.types import StructType
 from termlake.sources import files
 from termlake.sources.tables import BATCH, FEED_SUFFIX, Run, Table
 
-# A lone Parquet file of this size is usually one row group, which one task would read and process alone.
-ONE_TASK_FILE_BYTES = range(384 * 1024, 128 * 1024 * 1024)
-
 
 class Lake(ABC):
     """A set of named tables. The feed ``x`` is the table ``x_valid``, with whatever schema it has."""
@@ -65,13 +62,6 @@ class ParquetFolder(Lake):
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(self._path_of(table.name))
 
-    def feed(self, name: str) -> DataFrame:
-        """The feed, spread over the cores if it is stored as one file too small for Spark to split."""
-        feed = super().feed(name)
-        if files.file_size(self.spark, self._path_of(name + FEED_SUFFIX)) in ONE_TASK_FILE_BYTES:
-            return feed.repartition(self.spark.sparkContext.defaultParallelism)
-        return feed
-
     def _path_of(self, name: str) -> str:
         return f"{self.path}/{name}{self.SUFFIX}"
 

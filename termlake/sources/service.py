@@ -8,6 +8,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termlake.operators.spreading import deal_out
 from termlake.sources.http_calls import Caller
 from termlake.sources.tables import CLASS_RESPONSES, ONTOLOGY_RESPONSES, RECOMMENDER_RESPONSES, Table
 
@@ -49,5 +50,5 @@ class MatchingService:
         return F.concat(F.lit(f"{own.scheme}://{own.netloc}/"), F.regexp_replace(link, LINK_ORIGIN, ""))
 
     def _call(self, rows: DataFrame, subject: str, url: Column, log: Table) -> DataFrame:
-        requests = rows.repartition(self.tasks, subject).select(F.col(subject).alias("subject"), url.alias("url"))
+        requests = deal_out(rows, subject, tasks=self.tasks).select(F.col(subject).alias("subject"), url.alias("url"))
         return requests.mapInPandas(self.caller.log_calls, log.schema)

@@ -40,11 +40,15 @@ def layout(**columns: DataType) -> StructType:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns, and the columns that divide it into replaceable partitions."""
+    """A table's name, its columns, and the columns that divide it into replaceable partitions.
+
+    Rows are shuffled by partition before they are written, unless they come ``clustered`` that way already.
+    """
 
     name: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
+    clustered: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -112,12 +116,19 @@ DOMINANT_ONTOLOGY = Table("dominant_ontology", layout(feed_name=TEXT, field_name
 
 _MATCH_COLUMNS = {"field_name": TEXT, "field_value": TEXT, "frequency": LONG, BATCH: TEXT}
 
-LAKE_VALID_MATCHES = Table("semantic_valid_match", layout(feed_name=TEXT, **_MATCH_COLUMNS), ("feed_name",))
-LAKE_PARTIAL_MATCHES = Table("semantic_partial_valid_match", LAKE_VALID_MATCHES.schema, ("feed_name",))
+_LAKE_MATCHES = layout(feed_name=TEXT, **_MATCH_COLUMNS)
+
+LAKE_VALID_MATCHES = Table("semantic_valid_match", _LAKE_MATCHES, ("feed_name",), clustered=True)
+LAKE_PARTIAL_MATCHES = Table("semantic_partial_valid_match", _LAKE_MATCHES, ("feed_name",), clustered=True)
+
+
+def feed_copy(name: str, schema: StructType, *split_by: str) -> Table:
+    """A table with a row for each row of a feed. Feeds are loaded batch by batch, so it needs no shuffle."""
+    return Table(name, schema.toNullable(), (*split_by, BATCH), clustered=True)
 
 
 def no_match_table(feed_name: str, feed_schema: StructType) -> Table:
-    return Table(f"{feed_name}_semantic_no_match", feed_schema, (BATCH,))
+    return feed_copy(f"{feed_name}_semantic_no_match", feed_schema)
 
 
 def valid_match_table(feed_name: str) -> Table:
