@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -18,9 +19,9 @@ from termlake.sources.tables import CLASS_RESPONSES, ONTOLOGY_RESPONSES, RECOMME
 
 
 def ask_service(
-    category: Category, service: MatchingService, rows: DataFrame, rule: FieldRule = DEFAULT_RULE
+    category: Category, service: MatchingService, feeds: Iterable[DataFrame], rule: FieldRule = DEFAULT_RULE
 ) -> ResponseMatcher:
-    """Get the service's answers about the column names and values of ``rows``, and return a matcher over them.
+    """Get the service's answers about the column names and values of ``feeds``, and return a matcher over them.
 
     Each distinct text, class and ontology is asked about once, and not at all if the category's logs
     already hold a successful call. A failed call means no match now and is tried again next time.
@@ -32,8 +33,11 @@ def ask_service(
         category.append(log, call(wanted.join(known, wanted.columns, "left_anti")))
         return category.read(log)
 
-    names = field_listing(rows).select(name_as_text("field_name").alias("input_text"))
-    texts = names.union(cells(rows, rule.profiled(rows)).select("field_value")).distinct()
+    def names_and_values(feed: DataFrame) -> DataFrame:
+        names = field_listing(feed).select(name_as_text("field_name").alias("input_text"))
+        return names.union(cells(feed, rule.profiled(feed)).select("field_value"))
+
+    texts = reduce(DataFrame.union, map(names_and_values, feeds)).distinct()
     recommender_log = complete(RECOMMENDER_RESPONSES, call_logs.RECOMMENDATIONS_SCHEMA, texts, service.recommend)
 
     links = pin(call_logs.answers(recommender_log).select("class_uri", "ontology_uri").distinct())

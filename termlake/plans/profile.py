@@ -6,6 +6,7 @@ Shared by all feeds are ``dd_schema``, ``dd_instance`` and ``dominant_ontology``
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import IntEnum
@@ -40,16 +41,17 @@ from termlake.sources.tables import (
     valid_match_table,
 )
 
+logger = logging.getLogger(__name__)
+
 USAGE = "usage: a profile needs a category, a feed and a batch (its processing_dttm), none of them empty"
 
 PROGRESS = Table("profile_progress", layout(feed_name=TEXT, ts=TEXT, stage=INT, finished_at=TIME))
 
-NOT_STARTED = 0
-
 
 class Stage(IntEnum):
     """The points at which a run's results are stored and its progress is recorded."""
 
+    STARTED = 0
     DICTIONARIES = 1
     DOMINANCE = 2
     INDICATORS = 3
@@ -94,14 +96,14 @@ class Profiler:
         """Profile the feed's newest batch and return its key, or None if the feed has no rows."""
         feeds = self._open([feed_name])
         newest = list_runs(feeds)[-1:]
-        self._advance(feeds, dict.fromkeys(newest, NOT_STARTED))
+        self._start_over(feeds, newest, Stage.INDICATORS)
         return newest[0].ts if newest else None
 
     def profile(self, runs: Sequence[Run], through: Stage = Stage.INDICATORS) -> None:
         """Profile the runs from the start, whatever is stored about them, and stop after ``through``."""
         if not all(run.ts for run in runs):
             raise ValueError(USAGE)
-        self._advance(self._open(_batches_by_feed(runs)), dict.fromkeys(runs, NOT_STARTED), through)
+        self._start_over(self._open(_batches_by_feed(runs)), runs, through)
 
     def backfill(self, feed_names: Collection[str] | None = None) -> list[Run]:
         """Do what every batch of the named feeds, by default of all feeds, still lacks; return the runs found.
@@ -111,7 +113,7 @@ class Profiler:
         """
         feeds = self._open(self.source.feed_names() if feed_names is None else feed_names)
         runs = list_runs(feeds)
-        self._advance(feeds, {**dict.fromkeys(runs, NOT_STARTED), **self.progress(runs)})
+        self._advance(feeds, {**dict.fromkeys(runs, Stage.STARTED), **self.progress(runs)}, Stage.INDICATORS)
         return runs
 
     def progress(self, runs: Sequence[Run]) -> dict[Run, Stage]:
@@ -131,12 +133,23 @@ class Profiler:
                 self.category.create(table)
         return feeds
 
-    def _advance(self, feeds: Mapping[str, DataFrame], finished: Mapping[Run, int], through: Stage = Stage.INDICATORS) -> None:
-        steps = (self._store_dictionaries, self._store_dominance, self._store_indicators)
-        for stage, step in zip(Stage, steps):
+    def _start_over(self, feeds: Mapping[str, DataFrame], runs: Sequence[Run], through: Stage) -> None:
+        """Reset the progress first, so that a rerun which breaks off is not taken for the finished run before it."""
+        self._record(runs, Stage.STARTED)
+        self._advance(feeds, dict.fromkeys(runs, Stage.STARTED), through)
+
+    def _advance(self, feeds: Mapping[str, DataFrame], finished: Mapping[Run, Stage], through: Stage) -> None:
+        steps = {
+            Stage.DICTIONARIES: self._store_dictionaries,
+            Stage.DOMINANCE: self._store_dominance,
+            Stage.INDICATORS: self._store_indicators,
+        }
+        for stage, step in steps.items():
             due = [run for run, done in finished.items() if done < stage <= through]
             if due:
-                step({name: read_batches(feeds[name], batches) for name, batches in _batches_by_feed(due).items()}, due)
+                batches = _batches_by_feed(due)
+                logger.info("storing %s for %d runs of %s", stage.name.lower(), len(due), ", ".join(batches))
+                step({name: read_batches(feeds[name], keys) for name, keys in batches.items()}, due)
                 self._record(due, stage)
 
     def _record(self, runs: Sequence[Run], stage: Stage) -> None:

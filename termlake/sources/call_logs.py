@@ -31,22 +31,23 @@ MATCH_COLUMNS = ("matched_text", "match_type", "class_uri", "ontology_uri")
 def with_body(log: DataFrame, schema: str) -> DataFrame:
     """Add ``successful`` and the ``body`` read with ``schema``; parts of another shape read as null.
 
-    Spark's JSON reader ignores whatever follows the first value, so the body is put inside an object
-    whose last member is only reached if the body ends cleanly. The few bodies that the reader rejects
-    are read again without a schema, which tells bad syntax from an unexpected shape.
+    Spark's JSON reader ignores whatever follows the first value, so the body is enclosed in a list, where
+    it must be alone, and followed by a member that is only reached if it ends cleanly. The few bodies that
+    the reader rejects are read again without a schema, which tells bad syntax from an unexpected shape.
     """
-    opening = "\\[" if schema.startswith("array") else "\\{"
-    answered = (F.col("http_status") == 200) & F.col("response_json").rlike(f"^\\s*{opening}")
-    enclosed = F.when(answered, F.expr("""'{"body":' || response_json || ',"complete":true}'"""))
-    members = f"body: {schema}, complete: boolean"
+    opening = r"\[" if schema.startswith("array") else r"\{"
+    answered = (F.col("http_status") == 200) & F.col("response_json").rlike(rf"^\s*{opening}")
+    enclosed = F.when(answered, F.concat(F.lit('{"bodies":['), "response_json", F.lit('],"complete":true}')))
+    members = f"bodies: array<{schema}>, complete: boolean"
     first_try = F.from_json(enclosed, f"struct<{members}, rejected: string>", STRICT_JSON)
     second_try = F.try_variant_get(F.try_parse_json("_first.rejected"), "$", f"struct<{members}>")
-    reading = F.when(F.isnull("_first.rejected"), F.struct("_first.body", "_first.complete")).otherwise(second_try)
+    reading = F.when(F.isnull("_first.rejected"), F.struct("_first.bodies", "_first.complete")).otherwise(second_try)
+    successful = "(_read.complete AND size(_read.bodies) = 1) IS TRUE"
     # Exploding a one-element array keeps later filters from being pushed below the parse and repeating it.
     return (
         log.withColumn("_first", F.explode(F.array(first_try)))
         .withColumn("_read", F.explode(F.array(reading)))
-        .selectExpr(*log.columns, "_read.body", "_read.complete IS TRUE AS successful")
+        .selectExpr(*log.columns, "get(_read.bodies, 0) AS body", f"{successful} AS successful")
     )
 
 

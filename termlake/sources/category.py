@@ -42,7 +42,7 @@ class Category(Lake):
     def __init__(self, spark: SparkSession, name: str, folder: str | None = None):
         self.spark = spark
         self.name = name
-        self.folder = folder
+        self.folder = files.absolute(spark, str(folder)) if folder else None
         self._ready: set[Table] = set()
 
     @classmethod
@@ -59,8 +59,13 @@ class Category(Lake):
         return self.spark.table(self._qualified(name))
 
     def read(self, table: Table) -> DataFrame:
+        if table not in self._ready and self._stored_entries(table):
+            self.create(table)
         return self.table(table.name).selectExpr(*map(quoted, table.columns))
 
+    def stream(self, name: str) -> DataFrame:
+        return self.spark.readStream.table(self._qualified(name))
+
     def create(self, table: Table) -> None:
         """Create the table if it is absent. A table that exists keeps its rows and gains any new columns."""
         if table in self._ready:
@@ -100,18 +105,29 @@ class Category(Lake):
                 self._empty(table, partition)
 
     def _register(self, table: Table) -> None:
+        """Make the table known to the session, with the rows and layout that an earlier one left in its folder."""
         name = self._qualified(table.name)
-        path = f"{self.folder}/{table.name}" if self.folder else None
+        entries = self._stored_entries(table)
+        if any(entry.endswith(".parquet") for entry in entries):
+            table = table.unpartitioned()
+        elif entries and not table.partition_by:
+            raise ValueError(f"{self.name}.{table.name} is stored in partitions; write to another category")
         clauses = [f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()}) USING parquet"]
         if table.partition_by:
             clauses.append("OPTIONS (partitionOverwriteMode 'dynamic')")
             clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, table.partition_by))})")
-        if path:
-            clauses.append(f"LOCATION {_literal(path)}")
+        if self.folder:
+            clauses.append(f"LOCATION {_literal(self._path_of(table))}")
         self.spark.sql(" ".join(clauses))
-        if table.partition_by and path and files.exists(self.spark, path):
+        if table.partition_by and entries:
             self.spark.catalog.recoverPartitions(name)
 
+    def _stored_entries(self, table: Table) -> list[str]:
+        """The data files and partition folders in the table's own folder."""
+        if not self.folder or not files.exists(self.spark, self._path_of(table)):
+            return []
+        return [name for name in files.entry_names(self.spark, self._path_of(table)) if not name.startswith(("_", "."))]
+
     def _add_new_columns(self, table: Table) -> None:
         stored = {name.lower() for name in self._stored_columns(table)}
         new = StructType([field for field in table.schema if field.name.lower() not in stored])
@@ -152,6 +168,9 @@ class Category(Lake):
     def _stored_columns(self, table: Table) -> list[str]:
         return self.spark.table(self._qualified(table.name)).columns
 
+    def _path_of(self, table: Table) -> str:
+        return f"{self.folder}/{table.name}"
+
     def _qualified(self, name: str) -> str:
         return f"{quoted(self.name)}.{quoted(name)}"
 

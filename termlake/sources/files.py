@@ -10,6 +10,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its scheme. The session's catalog would look for a relative one inside the warehouse."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def entry_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the files and folders directly inside ``folder``."""
     file_system, location = _resolve(spark, folder)

@@ -33,6 +33,10 @@ class Lake(ABC):
     def read(self, table: Table) -> DataFrame:
         """A table of known layout, with the layout's columns in the layout's order."""
 
+    @abstractmethod
+    def stream(self, name: str) -> DataFrame:
+        """The rows of a table that is only appended to, as they arrive."""
+
     def feed(self, name: str) -> DataFrame:
         return self.table(name + FEED_SUFFIX)
 
@@ -62,6 +66,10 @@ class ParquetFolder(Lake):
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(self._path_of(table.name))
 
+    def stream(self, name: str) -> DataFrame:
+        """The braces make the path a pattern, which unlike a plain path may also name a single file."""
+        return self.spark.readStream.schema(self.table(name).schema).parquet(self._path_of(f"{{{name}}}"))
+
     def _path_of(self, name: str) -> str:
         return f"{self.path}/{name}{self.SUFFIX}"
 

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import io
+import json
 import math
 import os
 from collections import Counter
-from datetime import datetime, timezone
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import duckdb
 import pyarrow as pa
@@ -14,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from termlake.session import build_local_session
+from termlake.sources.category import Category
 from termlake.sources.lake import metadata_frame
+from termlake.sources.tables import DD_INSTANCE, ONTOLOGY_CLASSES
 
 # Tests run many tiny jobs, so start-up and compile times matter more than peak speed.
 TEST_SETTINGS = {
@@ -24,12 +31,28 @@ TEST_SETTINGS = {
 }
 
 
-def start_spark() -> SparkSession:
-    spark = build_local_session(4, TEST_SETTINGS)
+def start_spark(warehouse: Path) -> SparkSession:
+    spark = build_local_session(4, {**TEST_SETTINGS, "spark.sql.warehouse.dir": str(warehouse)})
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
 
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def sample_lake(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
@@ -38,6 +61,38 @@ def frame(spark: SparkSession, schema: str | StructType, *rows: tuple) -> DataFr
     return metadata_frame(spark, rows, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
 
+def catalog(spark: SparkSession, *classes: tuple) -> DataFrame:
+    """Classes from (class, ontology, preferred label), which synonyms, definitions and parents may follow."""
+    return frame(spark, ONTOLOGY_CLASSES.schema, *classes)
+
+
+def entry(value: str, ontology: str = "O", **other: object) -> tuple:
+    """A dictionary row. Unless told otherwise, the value is its own preferred label in run 1 of ``f.x``."""
+    row = dict.fromkeys(DD_INSTANCE.columns, "")
+    row.update(feed_name="f", field_name="x", ts="1", frequency=1, preferred_type="PREF", preferred_label=value)
+    row.update(field_value=value, ontology_uri=ontology, **other)
+    return tuple(row.values())
+
+
+def dictionary(spark: SparkSession, *entries: tuple) -> DataFrame:
+    return frame(spark, DD_INSTANCE.schema, *entries)
+
+
+def moment(seconds: int) -> datetime:
+    return datetime(2024, 1, 1, tzinfo=timezone.utc) + timedelta(seconds=seconds)
+
+
+def answer(label: str, ontology: str = "O", link: str | None = "c", match_type: str = "PREF") -> str:
+    """A recommender's response body with one recommendation."""
+    annotation = {"text": label, "matchType": match_type, "annotatedClass": {"links": {"self": link}}}
+    return json.dumps([{"ontologies": [{"@id": ontology}], "coverageResult": {"annotations": [annotation]}}])
+
+
+def data_files(category: Category, table_name: str = "") -> set[Path]:
+    """The Parquet files of one table, or of all. Every write makes new names, so equal sets mean no rewrite."""
+    return set(Path(urlsplit(category.folder).path, table_name).rglob("*.parquet"))
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls first."""
     rows = (result.select(*columns) if columns else result).collect()
@@ -45,7 +100,9 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 
 def plan_of(result: DataFrame) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
@@ -58,6 +115,10 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def sql_rows(data_dir: str, statement: str) -> list[tuple]:
+    return _rows(run_sql(data_dir, statement))
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     """The same columns, types and rows, repeats included; floating-point values to nine digits."""
     actual, expected = result.toArrow(), run_sql(data_dir, statement)
@@ -70,6 +131,10 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
         assert all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) for a, b in zip(floats, wanted)), (exact, floats, wanted)
 
 
+def _rows(table: pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
 def _types(table: pa.Table) -> list[tuple[str, str]]:
     def name(data_type: pa.DataType) -> str:
         if pa.types.is_list(data_type):
@@ -90,5 +155,4 @@ def _split_rows(table: pa.Table) -> list[tuple[str, list[float]]]:
             return value.astimezone(timezone.utc).isoformat()
         return float if is_finite_float(value) else value
 
-    rows = zip(*(column.to_pylist() for column in table.columns))
-    return sorted((repr([exact(value) for value in row]), list(filter(is_finite_float, row))) for row in rows)
+    return sorted((repr([exact(value) for value in row]), list(filter(is_finite_float, row))) for row in _rows(table))
