@@ -18,7 +18,7 @@ from termlake.plans.capture import ask_service
 from termlake.plans.profile import ProfileOptions, Profiler
 from termlake.session import build_local_session, build_session
 from termlake.sources import tables
-from termlake.sources.category import Category
+from termlake.sources.category import DEFAULT_SHARDS, Category
 from termlake.sources.http_calls import Caller
 from termlake.sources.lake import Lake, ParquetFolder, read_batches
 from termlake.sources.service import MatchingService
@@ -101,7 +101,7 @@ def _session(args: argparse.Namespace) -> SparkSession:
 
 def _open(args: argparse.Namespace) -> tuple[Category, Lake]:
     """The category to write to, and the tables to read: those of ``--data``, else the category's own."""
-    category = Category(_session(args), args.category, args.store)
+    category = Category(_session(args), args.category, args.store, args.shards)
     return category, ParquetFolder(category.spark, args.data) if args.data else category
 
 
@@ -170,9 +170,11 @@ def _add_session_arguments(command: argparse.ArgumentParser) -> None:
 
 
 def _add_category_arguments(command: argparse.ArgumentParser) -> None:
-    command.add_argument("category", type=_filled, help="the database that gets the result tables")
-    command.add_argument("--data", metavar="DIR", help="read from this folder of Parquet tables (default: the category)")
-    command.add_argument("--store", metavar="DIR", help="keep the category's tables here (default: the warehouse)")
+    add = command.add_argument
+    add("category", type=_filled, help="the database that gets the result tables")
+    add("--data", metavar="DIR", help="read from this folder of Parquet tables (default: the category)")
+    add("--store", metavar="DIR", help="keep the category's tables here (default: the warehouse)")
+    add("--shards", type=int, default=DEFAULT_SHARDS, metavar="N", help="pieces of each table that takes upserts")
     _add_session_arguments(command)
 
 

@@ -10,10 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termlake.checkpoints import measure, pin
-from termlake.functions.text import fingerprint
 from termlake.learning.holdout import is_held_out
 from termlake.operators.ranking import top_rows
-from termlake.operators.spans import rank_ontologies
+from termlake.operators.spans import rank_ontologies, with_text_ids
 from termlake.sources.call_logs import answers
 
 # What is known of a candidate ontology from the text and the catalog alone.
@@ -55,7 +54,8 @@ class ServiceRanker:
         examples = (
             contests.rows.withColumn("ontologies", F.lit(ontologies))
             .withColumn("label", F.expr("explode(array(0, 1))"))
-            .withColumn("features", array_to_vector(F.expr(f"transform(concat(lead, {sides}), x -> x * (2 * label - 1))")))
+            .withColumn("lead", F.expr(f"transform(concat(lead, {sides}), x -> x * (2 * label - 1))"))
+            .withColumn("features", array_to_vector(F.col("lead")))
         )
         learner = LogisticRegression(
             weightCol="count", regParam=REGULARIZATION, fitIntercept=False, standardization=False, maxIter=40, tol=1e-4
@@ -73,12 +73,8 @@ class ServiceRanker:
 
 def predict_service_choices(recommender_log: DataFrame, classes: DataFrame) -> DataFrame:
     """For each answered text with several candidates, the service's among them: its choice and the model's."""
-    texts = pin(
-        answers(recommender_log)
-        .where("service_uri IS NOT NULL")
-        .select("input_text", "service_uri")
-        .withColumns({"text_id": fingerprint("input_text"), "held_out": is_held_out("input_text")})
-    )
+    answered = answers(recommender_log).where("service_uri IS NOT NULL")
+    texts = with_text_ids(answered.select("input_text", "service_uri", is_held_out("input_text").alias("held_out")))
     of_text = Window.partitionBy("text_id")
     contested = (F.count("*").over(of_text) > 1) & F.expr("bool_or(ontology_uri = service_uri)").over(of_text)
     candidates = pin(

@@ -1,58 +1,90 @@
-"""Proposing synonyms: unknown phrases that texts use in the same places as a known term."""
+"""Proposing synonyms: unknown phrases that keep turning up in the passages about one known class."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termlake.checkpoints import pin
+from termlake.checkpoints import Measured, measure, pin
+from termlake.functions.text import or_empty, words
 from termlake.operators.concepts import phrase_classes
 from termlake.operators.joins import join_lookup
 from termlake.operators.ranking import top_rows
-from termlake.operators.spans import MAX_WORDS, distinct_texts, joined_words, word_windows
+from termlake.operators.spans import MAX_WORDS, distinct_texts, with_text_ids, word_runs
+
+PASSAGE_WORDS = 200
+
+# Labels are recognized up to this length, so that a piece of a long one is not proposed as something new.
+LONGEST_LABEL_WORDS = 5
+
+# A class that more of the texts than this mention is too general to explain a phrase.
+MAX_CLASS_SHARE = 0.1
+
+LOG_LIKELIHOOD_RATIO = """shared_texts * ln(confidence / share)
+    + if(confidence < 1, (texts - shared_texts) * ln((1 - confidence) / (1 - share)), 0)"""
 
 
 def synonym_candidates(
-    rows: DataFrame, text: str, classes: DataFrame, min_confidence: float = 0.05, min_frames: int = 2
+    rows: DataFrame, text: str, classes: DataFrame, min_confidence: float = 0.4, min_score: float = 10.0
 ) -> DataFrame:
-    """One row per phrase that is no label, with the class that it most likely names.
+    """One row per ``candidate`` phrase that is no label, with the class that it most likely names.
 
-    A *frame* is the word before a phrase together with the word after it. From the known terms, each
-    frame's confidence in a class is learned: the share of the frame's uses that hold one of its labels.
-    An unknown phrase's ``score`` for a class is the mean confidence over all its uses, so a word that
-    turns up everywhere scores low. It must fill at least ``min_frames`` different frames of the class.
-
-    Phrases are compared with frames, never with each other, and a frame can reach ``min_confidence`` for
-    only ``1 / min_confidence`` classes, so the work grows in step with the text.
+    Writers name a thing in several ways within one passage. ``confidence`` is the share of the phrase's
+    ``texts`` that have the class in the same passage, and ``score`` is the log-likelihood ratio of that share
+    against the class's share of all texts (Dunning, 1993). The result is a list for a curator to review.
     """
-    uses = _framed_phrases(distinct_texts(rows, text), text).groupBy("frame", "phrase").agg(F.count("*").alias("uses"))
-    uses = pin(join_lookup(uses, phrase_classes(classes), ["phrase"], "left"))
-
-    known = uses.where("class_uri IS NOT NULL").groupBy("frame", "class_uri").agg(F.sum("uses").alias("class_uses"))
-    confidences = (
-        known.join(uses.groupBy("frame").agg(F.sum("uses").alias("frame_uses")), "frame")
-        .selectExpr("frame", "class_uri", "class_uses / frame_uses AS confidence")
-        .where(F.col("confidence") >= min_confidence)
-    )
+    texts = with_text_ids(distinct_texts(rows, text))
+    runs = _in_passages(word_runs(texts, text, ["text_id"], LONGEST_LABEL_WORDS))
+    mentions = pin(join_lookup(runs, phrase_classes(classes, LONGEST_LABEL_WORDS), ["phrase"], costly=True))
+    shares = mentions.groupBy("class_uri").agg((F.count_distinct("text_id") / texts.count()).alias("share"))
 
-    unknown = uses.where("class_uri IS NULL").drop("class_uri")
+    contexts = pin(_contexts(_in_passages(word_runs(texts, text, ["text_id"], MAX_WORDS)), mentions))
+    recurring = measure(contexts.groupBy("phrase").agg(F.count("*").alias("texts")).where("texts > 1"))
     votes = (
-        join_lookup(unknown, confidences, ["frame"])
-        .groupBy("phrase", "class_uri")
-        .agg(F.expr("sum(uses * confidence) AS vote"), F.count("*").alias("shared_frames"))
-        .where(F.col("shared_frames") >= min_frames)
-        .join(unknown.groupBy("phrase").agg(F.sum("uses").alias("occurrences")), "phrase")
-        .withColumn("score", F.expr("round(vote / occurrences, 9)"))
+        join_lookup(contexts, recurring, ["phrase"])
+        .select("phrase", "texts", F.explode("nearby").alias("class_uri"))
+        .groupBy("phrase", "texts", "class_uri")
+        .agg(F.count("*").alias("shared_texts"))
+        .withColumn("confidence", F.expr("shared_texts / texts"))
+        .where((F.col("shared_texts") > 1) & (F.col("confidence") >= min_confidence))
     )
-    best = top_rows(votes, ["phrase"], [F.desc("score"), "class_uri"])
-    return best.join(classes.select("class_uri", "pref_label"), "class_uri").selectExpr(
-        "phrase AS candidate", "class_uri", "pref_label", "score", "shared_frames", "occurrences"
+    scored = join_lookup(votes, shares.where(F.col("share") <= MAX_CLASS_SHARE), ["class_uri"], costly=True)
+    scored = scored.withColumn("score", F.round(F.expr(LOG_LIKELIHOOD_RATIO), 6)).where(F.col("score") >= min_score)
+    return (
+        _best_per_head(scored.where("confidence > share"), recurring)
+        .join(classes.select("class_uri", "pref_label"), "class_uri")
+        .where(F.size(F.array_except(words("phrase"), words(or_empty("pref_label")))) > 0)
+        .selectExpr("phrase AS candidate", "class_uri", "pref_label", "texts", "confidence", "score")
     )
 
 
-def _framed_phrases(texts: DataFrame, text: str) -> DataFrame:
-    runs = ", ".join(
-        f"word_0 || ' ' || word_{count + 1}, {joined_words(1, count)}" for count in range(1, MAX_WORDS + 1)
+def _best_per_head(scored: DataFrame, recurring: Measured) -> DataFrame:
+    """The phrases that are in at least half the texts of their head, the longest word, and best of all that hold it.
+
+    This drops two common words that met by chance, a term with a stray word attached, and a piece of a term.
+    """
+    head = F.expr("array_max(transform(split(phrase, ' '), word -> struct(length(word), word AS text))).text")
+    heads = recurring.renamed(phrase="head", texts="head_texts")
+    with_heads = join_lookup(scored.withColumn("head", head), heads, ["head"], costly=True)
+    typical = with_heads.where("2 * texts >= head_texts").withColumn("word", F.explode(F.split("phrase", " ")))
+    best_first = [F.desc("score"), F.length("phrase").desc(), "phrase", "class_uri"]
+    return top_rows(typical, ["word"], best_first).where("word = head")
+
+
+def _in_passages(runs: DataFrame) -> DataFrame:
+    return runs.withColumn("passage", F.floor((F.col("start_word") - 1) / PASSAGE_WORDS))
+
+
+def _contexts(runs: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Each text's first use of each phrase outside any label, with the classes ``nearby`` in that passage.
+
+    A passage has a fixed length, so a phrase meets a bounded number of classes however long the text is.
+    """
+    passages = mentions.groupBy("text_id", "passage").agg(
+        F.collect_set("class_uri").alias("nearby"),
+        F.expr("flatten(collect_list(sequence(start_word, start_word + word_count - 1))) AS taken"),
+    )
+    free = runs.join(passages, ["text_id", "passage"], "left").where(
+        "arrays_overlap(taken, sequence(start_word, start_word + word_count - 1)) IS NOT TRUE"
     )
-    windows = word_windows(texts, text, [], MAX_WORDS + 2)
-    return windows.selectExpr(f"stack({MAX_WORDS}, {runs}) AS (frame, phrase)").where("frame IS NOT NULL")
+    return top_rows(free.drop("taken"), ["text_id", "phrase"], ["passage"]).select("phrase", "nearby")

@@ -13,7 +13,7 @@ from termlake.operators.fields import text_fields
 from termlake.operators.frequencies import across_feeds, cells
 from termlake.operators.joins import join_lookup
 from termlake.operators.ranking import position
-from termlake.operators.spans import distinct_texts, phrase_labels, word_runs
+from termlake.operators.spans import MAX_WORDS, distinct_texts, phrase_labels, with_text_ids, word_runs
 from termlake.operators.spreading import deal_out
 from termlake.operators.terms import best_labels, term_index, with_match_key
 from termlake.sources.tables import BATCH
@@ -38,9 +38,9 @@ def subject_concepts(feeds: Mapping[str, DataFrame], classes: DataFrame, subject
     )
 
 
-def phrase_classes(classes: DataFrame) -> DataFrame:
+def phrase_classes(classes: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
     """The one class that each phrase of the catalog stands for."""
-    return best_labels(phrase_labels(classes), ["phrase"]).select("phrase", "class_uri")
+    return best_labels(phrase_labels(classes, max_words), ["phrase"]).select("phrase", "class_uri")
 
 
 def cooccurring_concepts(rows: DataFrame, text: str, classes: DataFrame, min_texts: int = 5) -> DataFrame:
@@ -49,9 +49,9 @@ def cooccurring_concepts(rows: DataFrame, text: str, classes: DataFrame, min_tex
     A class in fewer than ``min_texts`` texts cannot be part of such a pair and is set aside before any
     pair is counted.
     """
-    texts = measure(distinct_texts(rows, text), count=F.count("*"))
-    runs = word_runs(texts.rows, text, ["text_id"]).select("text_id", "phrase")
-    mentions = pin(join_lookup(runs, phrase_classes(classes), ["phrase"]).drop("phrase").distinct())
+    texts = with_text_ids(distinct_texts(rows, text))
+    runs = word_runs(texts, text, ["text_id"]).select("text_id", "phrase")
+    mentions = pin(join_lookup(runs, phrase_classes(classes), ["phrase"], costly=True).drop("phrase").distinct())
     frequent = measure(
         mentions.groupBy("class_uri")
         .agg(F.count("*").alias("texts"))
@@ -59,15 +59,16 @@ def cooccurring_concepts(rows: DataFrame, text: str, classes: DataFrame, min_tex
         .withColumn("concept", F.monotonically_increasing_id())
     )
     pairs = _pair_counts(join_lookup(mentions, frequent, ["class_uri"])).where(F.col("both_texts") >= min_texts)
-    pairs = join_lookup(pin(pairs), frequent.renamed(concept="x", class_uri="x_uri", texts="x_texts"), ["x"])
-    pairs = join_lookup(pairs, frequent.renamed(concept="y", class_uri="y_uri", texts="y_texts"), ["y"])
+    for side in "xy":
+        of_side = frequent.renamed(concept=side, class_uri=f"{side}_uri", texts=f"{side}_texts")
+        pairs = join_lookup(pairs, of_side, [side], costly=True)
     return pairs.selectExpr(
         "least(x_uri, y_uri) AS class_a",
         "greatest(x_uri, y_uri) AS class_b",
         "both_texts",
         "if(x_uri < y_uri, x_texts, y_texts) AS a_texts",
         "if(x_uri < y_uri, y_texts, x_texts) AS b_texts",
-        f"double(both_texts) * {texts.figures['count']} / (double(x_texts) * y_texts) AS lift",
+        f"double(both_texts) * {texts.count()} / (double(x_texts) * y_texts) AS lift",
     )
 
 

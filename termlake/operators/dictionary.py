@@ -26,7 +26,9 @@ def schema_dictionary(fields: DataFrame, matcher: Matcher) -> DataFrame:
     return join_lookup(fields, matcher.describe_names(fields), ["field_name"]).select(*DD_SCHEMA.columns)
 
 
-def candidate_frequencies(feeds: Mapping[str, DataFrame], matcher: Matcher, rule: FieldRule = DEFAULT_RULE) -> DataFrame:
+def candidate_frequencies(
+    feeds: Mapping[str, DataFrame], matcher: Matcher, rule: FieldRule = DEFAULT_RULE
+) -> DataFrame:
     """The frequency, per run and field, of every value that may match. The feeds may be streams."""
     all_cells = across_feeds(feeds, lambda feed: cells(feed, rule.profiled(feed)))
     by_run = all_cells.selectExpr("feed_name", f"string({BATCH}) AS ts", "field_name", "field_value")

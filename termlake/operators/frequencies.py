@@ -75,7 +75,9 @@ def aggregate_fields(
 def filled_counts(feed: DataFrame, per: Sequence[str] = (BATCH,)) -> DataFrame:
     """For every column: the group's ``row_count`` and the column's non-null ``filled_count``."""
     rows = F.count("*")
-    return aggregate_fields(feed, feed.columns, lambda name: {"row_count": rows, "filled_count": F.count(column(name))}, per)
+    return aggregate_fields(
+        feed, feed.columns, lambda name: {"row_count": rows, "filled_count": F.count(column(name))}, per
+    )
 
 
 def column_summaries(feed: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termlake.checkpoints import Measured, pin
+from termlake.checkpoints import measure, pin
 from termlake.operators.dominance import FEED_FIELD
 from termlake.operators.graphs import connected_components, shortest_paths
 from termlake.operators.joins import join_lookup
@@ -16,38 +16,61 @@ from termlake.operators.terms import best_labels, matched_frequencies, term_inde
 from termlake.session import run_together
 
 
-def class_ancestors(classes: DataFrame) -> Measured:
-    """Every broader class (``ancestor_uri``) of every class, with the ``distance`` in fewest steps.
+class Hierarchy:
+    """The catalog's classes, numbered as ``nodes``, and the shortest ``paths`` from each to all broader ones.
 
-    Parents that are not in the catalog lead nowhere, and a class in a cycle is not its own ancestor.
+    The walk uses the numbers because they are a fraction of a URI's size. Parents that are not in the
+    catalog lead nowhere, and a class in a cycle is not its own ancestor.
     """
-    parents = classes.selectExpr("class_uri AS source", "explode(array_distinct(parent_uris)) AS target")
-    edges = join_lookup(parents, classes.selectExpr("class_uri AS target"), ["target"], "left_semi")
-    return shortest_paths(edges).renamed(source="class_uri", target="ancestor_uri")
-
-
-def roll_up(counts: DataFrame, per: Sequence[str], ancestors: Measured) -> DataFrame:
-    """Credit the ``direct`` count of each group and ``class_uri`` to all broader classes, once each, as ``total``."""
-    inherited = join_lookup(counts, ancestors, ["class_uri"]).selectExpr(*per, "ancestor_uri", "0", "direct")
-    return (
-        counts.selectExpr(*per, "class_uri", "direct", "direct AS total")
-        .union(inherited)
-        .groupBy(*per, "class_uri")
-        .agg(F.sum("direct").alias("direct"), F.sum("total").alias("total"))
-    )
+
+    def __init__(self, classes: DataFrame):
+        self.nodes = measure(classes.select("class_uri", F.monotonically_increasing_id().alias("node")))
+        links = classes.selectExpr("class_uri", "explode(array_distinct(parent_uris)) AS parent_uri")
+        links = self.numbered(self.numbered(links, "class_uri", "source"), "parent_uri", "target")
+        self.paths = shortest_paths(links)
+
+    def numbered(self, rows: DataFrame, uri: str = "class_uri", node: str = "node") -> DataFrame:
+        """Replace the column ``uri`` by ``node``. Rows with an unknown class are dropped."""
+        return join_lookup(rows, self.nodes.renamed(class_uri=uri, node=node), [uri]).drop(uri)
+
+    def spelled(self, rows: DataFrame, node: str = "node", uri: str = "class_uri") -> DataFrame:
+        """Replace the column ``node`` by ``uri``."""
+        return join_lookup(rows, self.nodes.renamed(class_uri=uri, node=node), [node], "left").drop(node)
+
+    def roll_up(self, counts: DataFrame, per: Sequence[str]) -> DataFrame:
+        """Credit the ``direct`` count of each group and ``class_uri`` to all broader classes, once each.
+
+        The result has the class as its number, ``node``, with its ``direct`` and ``total`` counts.
+        """
+        own = self.numbered(counts)
+        inherited = join_lookup(own, self.paths.renamed(source="node"), ["node"])
+        return (
+            own.withColumn("total", F.col("direct"))
+            .unionByName(inherited.selectExpr(*per, "target AS node", "0 AS direct", "direct AS total"))
+            .groupBy(*per, "node")
+            .agg(F.sum("direct").alias("direct"), F.sum("total").alias("total"))
+        )
+
+
+def class_ancestors(classes: DataFrame) -> DataFrame:
+    """Every broader class (``ancestor_uri``) of every class, with the ``distance`` in fewest steps."""
+    hierarchy = Hierarchy(classes)
+    paths = hierarchy.spelled(hierarchy.spelled(hierarchy.paths.rows, "source"), "target", "ancestor_uri")
+    return paths.select("class_uri", "ancestor_uri", "distance")
 
 
-def _with_ancestors(counts: DataFrame, classes: DataFrame) -> tuple[DataFrame, Measured]:
+def _with_hierarchy(counts: DataFrame, classes: DataFrame) -> tuple[DataFrame, Hierarchy]:
     """Pin the counts while the hierarchy, which does not depend on them, is being walked."""
-    return tuple(run_together(classes.sparkSession, [lambda: pin(counts), lambda: class_ancestors(classes)]))
+    return tuple(run_together(classes.sparkSession, [lambda: pin(counts), lambda: Hierarchy(classes)]))
 
 
 def concept_rollup(feed: DataFrame, classes: DataFrame) -> DataFrame:
     """Per field and class: the cells that match the class itself, and those that match it or a narrower one."""
     matched = matched_frequencies(feed, term_index(classes), per=[])
     counts = matched.groupBy("field_name", "class_uri").agg(F.sum("frequency").alias("direct"))
-    counts, ancestors = _with_ancestors(counts, classes)
-    return roll_up(counts, ["field_name"], ancestors).toDF("field_name", "class_uri", "direct_cells", "total_cells")
+    counts, hierarchy = _with_hierarchy(counts, classes)
+    totals = hierarchy.spelled(hierarchy.roll_up(counts, ["field_name"]))
+    return totals.selectExpr("field_name", "class_uri", "direct AS direct_cells", "total AS total_cells")
 
 
 def field_concept_types(dictionary: DataFrame, classes: DataFrame) -> DataFrame:
@@ -59,14 +82,15 @@ def field_concept_types(dictionary: DataFrame, classes: DataFrame) -> DataFrame:
     best = best_labels(term_index(classes)).select("match_key", "class_uri")
     classified = join_lookup(values, best, ["match_key"], "left")
     counts = classified.groupBy(*FEED_FIELD, "class_uri").agg(F.count("class_uri").alias("direct"))
-    counts, ancestors = _with_ancestors(counts, classes)
+    counts, hierarchy = _with_hierarchy(counts, classes)
 
-    fields = counts.groupBy(*FEED_FIELD).agg(F.sum("direct").alias("matched_values"))
-    covering = join_lookup(roll_up(counts, FEED_FIELD, ancestors), fields, FEED_FIELD).where("2 * total > matched_values")
-    depths = ancestors.rows.groupBy("class_uri").agg(F.count("*").alias("ancestors"))
-    covering = join_lookup(covering, depths, ["class_uri"], "left")
+    fields = measure(counts.groupBy(*FEED_FIELD).agg(F.sum("direct").alias("matched_values")))
+    covering = join_lookup(hierarchy.roll_up(counts, FEED_FIELD), fields, FEED_FIELD)
+    depths = hierarchy.paths.rows.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("ancestors"))
+    covering = hierarchy.spelled(join_lookup(covering.where("2 * total > matched_values"), depths, ["node"], "left"))
     narrowest = top_rows(covering, FEED_FIELD, [F.desc_nulls_last("ancestors"), "class_uri"])
-    return fields.join(narrowest.selectExpr(*FEED_FIELD, "class_uri", "total AS covered_values"), list(FEED_FIELD), "left")
+    narrowest = narrowest.selectExpr(*FEED_FIELD, "class_uri", "total AS covered_values")
+    return fields.rows.join(narrowest, list(FEED_FIELD), "left")
 
 
 def synonym_clusters(classes: DataFrame) -> DataFrame:
@@ -89,4 +113,5 @@ def synonym_clusters(classes: DataFrame) -> DataFrame:
         F.count("*").alias("cluster_size"),
         F.count_distinct("ontology_uri").alias("ontology_count"),
     )
-    return join_lookup(members, clusters, ["component"]).select("class_uri", "cluster_uri", "cluster_size", "ontology_count")
+    clustered = join_lookup(members, clusters, ["component"])
+    return clustered.select("class_uri", "cluster_uri", "cluster_size", "ontology_count")

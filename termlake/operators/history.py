@@ -22,7 +22,11 @@ def compact(dictionary: DataFrame) -> DataFrame:
     row = F.struct(*SURVIVOR_ORDER)
     return (
         dictionary.groupBy(*RUN_FIELD, "field_value")
-        .agg(F.min(row).alias("survivor"), F.count("*").alias("copies"), (F.min(row) != F.max(row)).alias("conflicting"))
+        .agg(
+            F.min(row).alias("survivor"),
+            F.count("*").alias("copies"),
+            (F.min(row) != F.max(row)).alias("conflicting"),
+        )
         .select("*", "survivor.*")
         .select(*DD_INSTANCE.columns, "copies", "conflicting")
     )
@@ -104,7 +108,7 @@ def top_terms(dictionary: DataFrame, limit: int = 5) -> DataFrame:
         )
     )
     ranked = top_rows(terms, FEED_FIELD, [F.desc("frequency"), "ontology_uri", "preferred_label"], limit, "term_rank")
-    return ranked.select(*RUN_FIELD, "term_rank", "ontology_uri", "preferred_label", "frequency", "spellings", "description")
+    return ranked.select(*RUN_FIELD, "term_rank", *terms.drop(*RUN_FIELD).columns)
 
 
 def name_value_agreement(dominant: DataFrame, classes: DataFrame) -> DataFrame:
@@ -116,7 +120,10 @@ def name_value_agreement(dominant: DataFrame, classes: DataFrame) -> DataFrame:
     of_name = (
         rank_names(dominant, classes)
         .groupBy("field_name")
-        .agg(F.min_by("ontology_uri", "ontology_rank").alias("name_uri"), F.collect_set("ontology_uri").alias("hitting"))
+        .agg(
+            F.min_by("ontology_uri", "ontology_rank").alias("name_uri"),
+            F.collect_set("ontology_uri").alias("hitting"),
+        )
     )
     verdict = """CASE WHEN name_uri IS NULL THEN 'unnamed' WHEN name_uri = ontology_uri THEN 'agree'
                       WHEN array_contains(hitting, ontology_uri) THEN 'possible' ELSE 'differ' END"""

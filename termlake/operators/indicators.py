@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
 from enum import Enum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlake.checkpoints import pin
 from termlake.functions.values import column
 from termlake.operators.dominance import RUN_FIELD
 from termlake.operators.joins import join_lookup
+from termlake.sources.lake import in_batches, read_batches
 from termlake.sources.tables import BATCH, RUN
 
 VALUE = ("feed_name", "field_name", "field_value")
 MATCH = (*VALUE, "frequency", "ts")
 
-BATCH_FIELDS = "_batch_fields"
-
 # Why a value is not valid in the strict sense, from the gravest reason to none.
 STRICT_REASONS = ("other_ontology", "synonym", "spelling", "none")
 
@@ -104,19 +104,25 @@ def matched_fields(dictionary: DataFrame) -> DataFrame:
     return dictionary.select(*RUN_FIELD).distinct()
 
 
-def with_batch_fields(feed: DataFrame, fields: DataFrame) -> DataFrame:
-    """Give each row, as the array ``BATCH_FIELDS``, the field names that ``fields`` lists for its batch."""
-    names = fields.groupBy(F.col(BATCH).cast("string").alias("_batch")).agg(F.collect_set("field_name").alias("_names"))
-    joined = join_lookup(feed.withColumn("_batch", F.col(BATCH).cast("string")), names, ["_batch"], "left")
-    return joined.withColumn(BATCH_FIELDS, F.expr("coalesce(_names, array())")).drop("_batch", "_names")
+def batches_by_field(rows: DataFrame) -> dict[str, set[str]]:
+    """The batches in which each ``field_name`` occurs. A feed's columns and batches bound its size; rows do not."""
+    batches = rows.select("field_name", F.col(BATCH).cast("string")).distinct()
+    found: dict[str, set[str]] = {}
+    for field, batch in batches.collect():
+        found.setdefault(field, set()).add(batch)
+    return found
 
 
-def mask_matched(feed: DataFrame, matched: DataFrame) -> DataFrame:
-    """The no-match indicator: all rows of the feed, with each batch's matched columns set to null.
+def mask_matched(feed: DataFrame, batches: Collection[str], matched: Mapping[str, set[str]]) -> DataFrame:
+    """The no-match indicator: all rows of the batches, with a column set to null in those where it ``matched``.
 
-    ``matched`` holds the batch column and ``field_name``. The feed's schema is kept.
+    The feed's schema is kept. A column that matched in all the batches is not even read.
     """
-    masked = F.col(BATCH_FIELDS)
-    return with_batch_fields(feed, matched).select(
-        *(F.when(~F.array_contains(masked, name), column(name)).alias(name) for name in feed.columns)
-    )
+
+    def masked(name: str) -> Column:
+        if name not in matched:
+            return column(name)
+        hidden = F.lit(True) if matched[name].issuperset(batches) else in_batches(matched[name])
+        return F.when(~hidden, column(name)).alias(name)
+
+    return read_batches(feed, batches).select(*map(masked, feed.columns))

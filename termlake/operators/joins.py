@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termlake.checkpoints import Measured, measure
+from termlake.checkpoints import Measured, measure, pin
 from termlake.operators.spreading import salt
 from termlake.session import shuffle_partitions
 from termlake.sources.lake import metadata_frame
@@ -28,11 +27,14 @@ def fits_broadcast(lookup: Measured) -> bool:
     return lookup.size <= int(conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame | Measured, on: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame | Measured, on: Sequence[str], how: str = "inner", costly: bool = False
+) -> DataFrame:
     """Join ``rows``, in which one key may be very common, to a lookup with few rows per key.
 
-    The lookup is measured first. A small one is broadcast and ``rows`` are not shuffled at all; a large
-    one is joined by a shuffle in which hot keys are salted. ``how`` is inner, left, left_semi or left_anti.
+    The lookup is measured first. A small one is broadcast and ``rows`` are not shuffled at all. A large one
+    is joined by a shuffle in which hot keys are salted; finding them takes a pass over ``rows``, which are
+    pinned for it if they are ``costly`` to compute. ``how`` is inner, left, left_semi or left_anti.
     """
     if not isinstance(lookup, Measured):
         lookup = measure(lookup)
@@ -40,14 +42,18 @@ def join_lookup(rows: DataFrame, lookup: DataFrame | Measured, on: Sequence[str]
         return rows.join(F.broadcast(lookup.rows), list(on), how)
     if how in ("inner", "left_semi"):
         rows = Sieve(lookup.rows, *on).keep(rows, *on)
-    return salted_join(rows, lookup.rows, on, how)
+    return salted_join(pin(rows) if costly else rows, lookup.rows, on, how)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """A shuffle join that spreads each hot key of ``rows`` over several tasks. Only its lookup rows are copied."""
+    """A shuffle join that spreads each hot key of ``rows`` over several tasks. Only its lookup rows are copied.
+
+    A sort-merge join is asked for, because Spark's size estimates overlook exploded rows and it might
+    broadcast a side that is known to be too large.
+    """
     salts = _salts_of_hot_keys(rows, on)
     if not salts:
-        return rows.join(lookup, list(on), how)
+        return rows.join(lookup.hint("merge"), list(on), how)
     hot = F.broadcast(metadata_frame(rows.sparkSession, salts.items(), layout(_hot_key=LONG, _salts=LONG)))
     salt_count = F.expr("coalesce(_salts, 1)")
 
@@ -57,7 +63,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
     scattered = with_salt(rows, F.pmod(salt(rows), salt_count))
     copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), salt_count - 1)))
-    return scattered.join(copied, [*on, "_salt"], how).drop("_salt")
+    return scattered.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def _salts_of_hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
@@ -66,11 +72,9 @@ def _salts_of_hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     There cannot be more of these keys than pieces, so the result is bounded by the task count.
     """
     pieces = 2 * shuffle_partitions(rows.sparkSession)
-    total = Observation()
-    counts = rows.groupBy(F.xxhash64(*on)).count().observe(total, F.expr("coalesce(sum(count), 0) AS rows"))
-    heaviest = counts.orderBy(F.desc("count")).limit(pieces).collect()
-    piece = total.get["rows"] / pieces if heaviest else 0
-    return {key: math.ceil(count / piece) for key, count in heaviest if count > max(piece, 1)}
+    counts = rows.groupBy(F.xxhash64(*on).alias("key")).count()
+    piece = counts.select(F.greatest(F.sum("count") / pieces, F.lit(1))).scalar()
+    return dict(counts.where(F.col("count") > piece).select("key", F.ceil(F.col("count") / piece)).collect())
 
 
 class Sieve:
@@ -98,4 +102,5 @@ class Sieve:
 
     def _probe(self, rows: DataFrame, key: Sequence[Column | str], how: str) -> DataFrame:
         all_bits_set = F.expr(f"_word = {self._WORD} AND (~_bits & {self._BITS}) = 0")
-        return rows.withColumn("_hash", F.xxhash64(*key)).join(F.broadcast(self._words), all_bits_set, how).drop("_hash")
+        hashed = rows.withColumn("_hash", F.xxhash64(*key))
+        return hashed.join(F.broadcast(self._words), all_bits_set, how).drop("_hash")

@@ -8,14 +8,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termlake.checkpoints import pin
 from termlake.functions.aggregates import count_members
-from termlake.functions.text import fingerprint, or_empty
+from termlake.functions.text import or_empty
 from termlake.operators.fields import profiled_fields
 from termlake.operators.frequencies import numbered_values
 from termlake.operators.joins import join_lookup
 from termlake.operators.ranking import top_rows
-from termlake.operators.spans import rank_ontologies
+from termlake.operators.spans import rank_ontologies, with_text_ids
 from termlake.sources.call_logs import answers, recommendation_outcomes
 
 CHAIN_SECONDS = 60
@@ -47,7 +46,7 @@ def service_catalog_agreement(recommender_log: DataFrame, classes: DataFrame) ->
 
     ``''`` stands for no choice. ``text_share`` is taken within each ``service_uri``.
     """
-    texts = pin(answers(recommender_log).select("input_text", fingerprint("input_text").alias("text_id"), "service_uri"))
+    texts = with_text_ids(answers(recommender_log).select("input_text", "service_uri"))
     local = rank_ontologies(texts, "input_text", classes).where("ontology_rank = 1")
     return (
         texts.join(local, "text_id", "left")
@@ -83,5 +82,4 @@ def chain_lookups(recommendations: DataFrame, documents: DataFrame, seconds: int
         .where(f"document IS NULL AND unix_micros(next.fetched_at) - unix_micros(fetched_at) <= {seconds * 10**6}")
         .selectExpr(*instant, "next.request_id AS class_request_id", "next.pref_label")
     )
-    paired = join_lookup(recommendations.select("request_id", "input_text", *instant), partners, instant)
-    return paired.select("request_id", "input_text", "class_uri", "class_request_id", "pref_label")
+    return join_lookup(recommendations.select("request_id", "input_text", *instant), partners, instant)

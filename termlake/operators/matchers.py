@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlake.checkpoints import pin
-from termlake.functions.text import comma_list, fingerprint, name_as_text, or_empty, value_description
+from termlake.functions.text import comma_list, name_as_text, or_empty, value_description
 from termlake.operators.joins import Sieve, join_lookup
-from termlake.operators.spans import MAX_WORDS, distinct_texts, rank_names, rank_ontologies
+from termlake.operators.spans import MAX_WORDS, rank_names, rank_ontologies, with_text_ids
 from termlake.operators.terms import annotate_values, possible_terms, term_index
 from termlake.sources.call_logs import MATCH_COLUMNS, answers, class_documents
 
@@ -58,13 +58,11 @@ class FreeTextMatcher(CatalogMatcher):
         return cells
 
     def describe_values(self, frequencies: DataFrame) -> DataFrame:
-        frequencies = pin(frequencies)
-        texts = distinct_texts(frequencies, "field_value")
+        texts = with_text_ids(frequencies)
         winners = rank_ontologies(texts, "field_value", self.classes, self.max_words).where("ontology_rank = 1")
         classes = _with_value_texts(self.classes, self.ontologies).select("class_uri", "description", "ontology_name")
-        described = join_lookup(winners, classes, ["class_uri"])
-        matched = frequencies.withColumn("text_id", fingerprint("field_value")).join(described, "text_id")
-        return _value_entries(matched, frequencies.columns)
+        described = join_lookup(winners, classes, ["class_uri"], costly=True)
+        return _value_entries(texts.join(described, "text_id"), frequencies.columns)
 
 
 class ResponseMatcher:
@@ -76,7 +74,7 @@ class ResponseMatcher:
     def __init__(self, recommender_log: DataFrame, class_log: DataFrame, ontologies: DataFrame | None = None):
         matches = answers(recommender_log).where("outcome = 'match'").select("input_text", *MATCH_COLUMNS)
         documents = class_documents(class_log).select("class_uri", *CLASS_TEXTS)
-        chained = join_lookup(matches, documents, ["class_uri"], "left")
+        chained = join_lookup(matches, documents, ["class_uri"], "left", costly=True)
         self.matches = pin(chained.withColumnRenamed("matched_text", "label"))
         self.ontologies = ontologies
 

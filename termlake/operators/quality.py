@@ -31,7 +31,8 @@ def judge(matched: DataFrame, batch: Sequence[str] = (BATCH,), dominant: DataFra
     homes = winners.rows.groupBy(*batch, "ontology_uri").agg(F.min("field_name").alias("home_field"))
     judged = join_lookup(matched, winners.renamed(ontology_uri="dominant_uri"), field, "left")
     judged = join_lookup(judged, winners.narrowed(homes), [*batch, "ontology_uri"], "left")
-    return judged.withColumn("is_valid", F.expr("home_field IS NOT NULL AND match_type = 'PREF' AND field_value = label"))
+    is_valid = F.expr("home_field IS NOT NULL AND match_type = 'PREF' AND field_value = label")
+    return judged.withColumn("is_valid", is_valid)
 
 
 def _judge_all(values: DataFrame, index: DataFrame, batch: Sequence[str]) -> DataFrame:

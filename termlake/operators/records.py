@@ -13,10 +13,11 @@ from termlake.functions.values import as_text, column, quoted
 from termlake.operators.dominance import dominant_ontologies
 from termlake.operators.fields import text_fields
 from termlake.operators.frequencies import CELL, cells
-from termlake.operators.indicators import BATCH_FIELDS, with_batch_fields
+from termlake.operators.indicators import batches_by_field
 from termlake.operators.joins import fits_broadcast, join_lookup
 from termlake.operators.quality import judge
 from termlake.operators.terms import best_labels, matched_frequencies, term_index
+from termlake.sources.lake import in_batches
 from termlake.sources.tables import BATCH
 
 
@@ -30,7 +31,8 @@ def look_up_cells(feed: DataFrame, findings: DataFrame) -> tuple[DataFrame, dict
     lookup = measure(findings.select(BATCH, *CELL, "finding"), fields=F.collect_set("field_name"))
     slots = {field: f"_finding_{number}" for number, field in enumerate(sorted(lookup.figures["fields"]))}
     if slots:
-        feed = _join_each_field(feed, lookup, slots) if fits_broadcast(lookup) else _join_by_content(feed, lookup, slots)
+        join = _join_each_field if fits_broadcast(lookup) else _join_by_content
+        feed = join(feed, lookup, slots)
     return feed, {field: F.col(slot) for field, slot in slots.items()}
 
 
@@ -62,10 +64,12 @@ def route_records(feed: DataFrame, index: DataFrame) -> DataFrame:
     A field is coded in a batch if it has a valid cell there. ``bad_fields`` lists, sorted and joined by
     commas, the coded fields whose cell in this row is not valid. Nulls and empty texts never offend.
     """
-    valid = pin(judge(matched_frequencies(feed, index)).where("is_valid").selectExpr(BATCH, *CELL, "true AS finding"))
-    rows, is_valid = look_up_cells(with_batch_fields(feed, valid), valid)
+    valid = judge(matched_frequencies(feed, index)).where("is_valid")
+    valid = pin(valid.selectExpr(BATCH, *CELL, "true AS finding"))
+    coded = batches_by_field(valid)
+    rows, is_valid = look_up_cells(feed, valid)
     offences = [
-        F.when(F.array_contains(BATCH_FIELDS, field) & (as_text(feed.schema[field]) != "") & found.isNull(), field)
+        F.when(in_batches(coded[field]) & found.isNull() & (as_text(feed.schema[field]) != ""), field)
         for field, found in is_valid.items()
     ]
     return rows.select(*map(quoted, feed.columns), F.concat_ws(",", *offences).alias("bad_fields")).withColumn(
@@ -94,6 +98,5 @@ def standardize(feed: DataFrame, classes: DataFrame, fields: Sequence[str] | Non
         .where("finding NOT IN ('', field_value)")
     )
     rows, preferred = look_up_cells(feed, replacements)
-    return rows.select(
-        *(F.coalesce(preferred[name], column(name)).alias(name) if name in preferred else column(name) for name in feed.columns)
-    )
+    replaced = {name: F.coalesce(label, column(name)) for name, label in preferred.items()}
+    return rows.select(*(replaced.get(name, column(name)).alias(name) for name in feed.columns))

@@ -46,7 +46,7 @@ def similar_fields(dictionary: DataFrame, min_similarity: float = 0.5, partners:
 
     best_first = [F.desc("similarity"), "other_feed", "other_field"]
     others = leaders.selectExpr("profile AS other", "feed_name AS other_feed", "field_name AS other_field")
-    offers = _shortlist(join_lookup(pin(links), others, ["other"]), "other_feed", best_first, partners)
+    offers = _shortlist(join_lookup(links, others, ["other"], costly=True), "other_feed", best_first, partners)
     matches = join_lookup(columns, offers, ["profile"]).where("feed_name <> other_feed")
     return top_rows(matches, FEED_FIELD, best_first, partners, "partner_rank").select(
         *FEED_FIELD, "partner_rank", "other_feed", "other_field", "shared_terms", "similarity"

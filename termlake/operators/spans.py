@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termlake.checkpoints import measure, pin
-from termlake.functions.text import fingerprint, phrase, words
+from termlake.functions.text import phrase, words
 from termlake.operators.joins import join_lookup
 from termlake.operators.ranking import position
 from termlake.operators.terms import best_labels, term_index
@@ -30,44 +30,31 @@ def phrase_labels(classes: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
     )
 
 
-def word_windows(texts: DataFrame, text: str, keep: Sequence[str], width: int) -> DataFrame:
-    """One row per word of each text: ``start_word`` from 1, ``total_words`` and ``word_0`` to ``word_<width-1>``.
+def word_runs(texts: DataFrame, text: str, keep: Sequence[str], max_words: int = MAX_WORDS) -> DataFrame:
+    """Every run of one to ``max_words`` words, as the columns ``keep`` and its ``phrase``.
 
-    These are the word and those after it, null past the end of the text.
+    ``start_word`` counts from 1, ``word_count`` is the run's length and ``total_words`` the text's. Each word is
+    zipped with those after it, so the cost grows in step with a text's length.
     """
-    shifted = ", ".join(f"slice(_words, {offset + 1}, size(_words))" for offset in range(width))
+    lengths = range(1, max_words + 1)
+    shifted = ", ".join(f"slice(_words, {start}, size(_words))" for start in lengths)
+    phrases = (" || ' ' || ".join(f"_window.`{offset}`" for offset in range(length)) for length in lengths)
+    runs = ", ".join(f"{length}, {joined}" for length, joined in zip(lengths, phrases))
+    keep = [*keep, "total_words"]
+    # With a plain posexplode, Spark infers a filter that splits the text again for each use of its words.
     return (
-        texts.select(*keep, words(text).alias("_words"))
-        .selectExpr(*keep, "size(_words) AS total_words", f"arrays_zip({shifted}) AS _windows")
-        .selectExpr(*keep, "total_words", "posexplode_outer(_windows) AS (_offset, _window)")
-        .where("_offset IS NOT NULL")
-        .selectExpr(
-            *keep,
-            "total_words",
-            "_offset + 1 AS start_word",
-            *(f"_window.`{offset}` AS word_{offset}" for offset in range(width)),
-        )
-    )
-
-
-def joined_words(first: int, count: int) -> str:
-    """SQL for the phrase of ``count`` words of a window from ``word_<first>`` on; null if the text ends before."""
-    return " || ' ' || ".join(f"word_{offset}" for offset in range(first, first + count))
-
-
-def word_runs(texts: DataFrame, text: str, keep: Sequence[str], max_words: int = MAX_WORDS) -> DataFrame:
-    """Every run of one to ``max_words`` words: its ``phrase``, ``start_word`` and ``word_count``."""
-    runs = ", ".join(f"{count}, {joined_words(0, count)}" for count in range(1, max_words + 1))
-    return (
-        word_windows(texts, text, keep, max_words)
-        .selectExpr(*keep, "total_words", "start_word", f"stack({max_words}, {runs}) AS (word_count, phrase)")
+        texts.withColumn("_words", words(text))
+        .withColumn("total_words", F.size("_words"))
+        .selectExpr(*keep, f"arrays_zip({shifted}) AS _windows")
+        .selectExpr(*keep, "posexplode_outer(_windows) AS (_offset, _window)")
+        .selectExpr(*keep, "_offset + 1 AS start_word", f"stack({max_words}, {runs}) AS (word_count, phrase)")
         .where("phrase IS NOT NULL")
     )
 
 
 def find_hits(runs: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per run of :func:`word_runs` and ontology that hits it, with that ontology's best label."""
-    return join_lookup(runs, best_labels(labels, ["phrase", "ontology_uri"]), ["phrase"]).drop("phrase")
+    return join_lookup(runs, best_labels(labels, ["phrase", "ontology_uri"]), ["phrase"], costly=True).drop("phrase")
 
 
 def annotate_texts(
@@ -79,12 +66,17 @@ def annotate_texts(
 
 
 def distinct_texts(rows: DataFrame, text: str) -> DataFrame:
-    """Each non-null text once, with its ``text_id``, so that copies are searched once."""
-    return rows.select(text).dropna().distinct().withColumn("text_id", fingerprint(text))
+    """Each non-null text once, so that copies are searched once."""
+    return rows.select(text).dropna().distinct()
+
+
+def with_text_ids(rows: DataFrame) -> DataFrame:
+    """Give each row a ``text_id`` to be shuffled in place of its text. Pinning makes the numbers final."""
+    return pin(rows.withColumn("text_id", F.monotonically_increasing_id()))
 
 
 def rank_ontologies(texts: DataFrame, text: str, classes: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
-    """One row per ``text_id`` of :func:`distinct_texts` and ontology with a hit.
+    """One row per ``text_id`` of :func:`with_text_ids` and ontology with a hit.
 
     ``covered_words`` counts the word positions inside the ontology's hits, and ``ontology_rank`` orders by
     it (ties: smallest URI). ``class_uri``, ``match_type`` and ``label`` are those of the ontology's
@@ -95,7 +87,7 @@ def rank_ontologies(texts: DataFrame, text: str, classes: DataFrame, max_words:
 
 def rank_texts(rows: DataFrame, text: str, classes: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
     """:func:`rank_ontologies` for the distinct values of the column ``text``, keyed by the text itself."""
-    texts = pin(distinct_texts(rows, text))
+    texts = with_text_ids(distinct_texts(rows, text))
     return texts.join(rank_ontologies(texts, text, classes, max_words), "text_id").drop("text_id")
 
 

@@ -30,10 +30,11 @@ def spelling_suggestions(feed: DataFrame, fields: Sequence[str], index: DataFram
     """For each distinct value whose nearest label is one or two edits away in lower case, that label."""
     labels = pin(best_labels(index))
     unknown = pin(with_match_key(value_frequencies(feed, fields, per=[])).join(labels, "match_key", "left_anti"))
-    near = pin(near_pairs(unknown.select("match_key").distinct(), labels.select("match_key")))
-    candidates = join_lookup(near, labels.withColumnRenamed("match_key", "label_key"), ["label_key"])
+    near = near_pairs(unknown.select("match_key").distinct(), labels.select("match_key"))
+    candidates = join_lookup(near, labels.withColumnRenamed("match_key", "label_key"), ["label_key"], costly=True)
     nearest = top_rows(candidates, ["match_key"], ["distance", *LABEL_ORDER])
-    return unknown.join(nearest, "match_key").selectExpr(*CELL, "frequency", "label AS suggestion", "class_uri", "distance")
+    suggested = unknown.join(nearest, "match_key")
+    return suggested.selectExpr(*CELL, "frequency", "label AS suggestion", "class_uri", "distance")
 
 
 def near_pairs(values: DataFrame, labels: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def near_pairs(values: DataFrame, labels: DataFrame) -> DataFrame:
     targets = _signatures(labels, growths=(0,)).withColumnRenamed("match_key", "label_key")
     probes = Sieve(targets, "signature").keep(_signatures(values, growths=(-1, 0, 1)), "signature")
     return (
-        join_lookup(targets, probes, ["signature"])
+        join_lookup(targets, probes, ["signature"], costly=True)
         .select("match_key", "label_key")
         .distinct()
         .withColumn("distance", F.levenshtein("match_key", "label_key", MAX_DISTANCE))

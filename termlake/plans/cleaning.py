@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from termlake.checkpoints import pin
 from termlake.operators.fields import field_listing
 from termlake.operators.frequencies import filled_counts
-from termlake.operators.indicators import mask_matched
+from termlake.operators.indicators import batches_by_field, mask_matched
 from termlake.operators.records import route_records, standardize
 from termlake.operators.terms import matched_frequencies, term_index
 from termlake.sources.category import Category
-from termlake.sources.lake import list_runs
+from termlake.sources.lake import list_batches
 from termlake.sources.tables import BATCH, feed_copy, no_match_table
 
 ROUTES = ("clean", "quarantine")
@@ -20,7 +20,8 @@ ROUTES = ("clean", "quarantine")
 def write_no_match(category: Category, feed_name: str, feed: DataFrame, classes: DataFrame) -> DataFrame:
     """Write the feed's no-match table straight from the catalog, and return the fields masked in each batch."""
     matched = pin(matched_frequencies(feed, term_index(classes)).select(BATCH, "field_name").distinct())
-    category.overwrite(no_match_table(feed_name, feed.schema), mask_matched(feed, matched))
+    masked = mask_matched(feed, list_batches(feed), batches_by_field(matched))
+    category.overwrite(no_match_table(feed_name, feed.schema), masked)
     return matched
 
 
@@ -51,6 +52,6 @@ def write_quality_split(
     """
     routed = route_records(feed, term_index(classes))
     table = feed_copy(f"{feed_name}_routed", routed.schema, "route")
-    category.replace(table, routed, [(route, run.ts) for run in list_runs({feed_name: feed}) for route in ROUTES])
+    category.replace(table, routed, [(route, batch) for batch in list_batches(feed) for route in ROUTES])
     clean, quarantined = (category.read(table).where(f"route = '{route}'").drop("route") for route in ROUTES)
     return clean.drop("bad_fields"), quarantined

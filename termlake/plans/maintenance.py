@@ -5,19 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from termlake.checkpoints import measure, pin
+from termlake.checkpoints import pin
 from termlake.operators import history
 from termlake.operators.catalog import merge_documents
 from termlake.operators.dictionary import instance_dictionary
 from termlake.operators.indicators import VALUE
+from termlake.operators.joins import join_lookup
 from termlake.operators.matchers import Matcher
 from termlake.sources.call_logs import class_documents
 from termlake.sources.category import Category
-from termlake.sources.keyed import SHARD, KeyedTable
+from termlake.sources.keyed import KeyedTable
 from termlake.sources.lake import read_batches
-from termlake.sources.tables import DD_INSTANCE, LONG, ONTOLOGY_CLASSES, TEXT, Run, Table, layout
+from termlake.sources.tables import DD_INSTANCE, LONG, ONTOLOGY_CLASSES, RUN, TEXT, Run, Table, layout
 
 COMPACTED_DICTIONARY = Table("dd_instance_compacted", DD_INSTANCE.schema)
 
@@ -57,6 +57,22 @@ def replace_dictionary(
     category.replace(DD_INSTANCE, dictionary, [Run(feed_name, batch) for batch in batches])
 
 
+def store_small_runs(category: Category, table: Table, rows: DataFrame) -> DataFrame:
+    """Store thousands of small runs in place of their earlier rows, keeping all other runs; return ``rows``.
+
+    A partition for each would mean tiny files, so the table has none and is rewritten if it holds rows.
+    """
+    table, rows = table.unpartitioned(), pin(rows)
+    category.create(table)
+    others = category.read(table)
+    if others.isEmpty():
+        category.append(table, rows)
+    else:
+        others = pin(join_lookup(others, rows.select(*RUN).distinct(), RUN, "left_anti"))
+        category.overwrite(table, others.unionByName(rows.select(*table.columns)))
+    return rows
+
+
 def compact_dictionary(category: Category, dictionary: DataFrame) -> DataFrame:
     """Write one row per run, field and value to ``dd_instance_compacted``; return them with their copies."""
     survivors = pin(history.compact(dictionary))
@@ -70,14 +86,8 @@ def merge_runs(category: Category, runs: DataFrame) -> None:
     What a load adds is appended to a log of run values; the entries it touches are then worked out from
     that log and upserted. Neither step counts a run twice, so a load that broke off is simply repeated.
     """
-    load = measure(history.run_values(runs).withColumn(SHARD, MERGED_RUNS.shard()), shards=F.collect_set(SHARD))
-    category.create(MERGED_RUNS.table)
-
-    def logged() -> DataFrame:
-        return category.read(MERGED_RUNS.table).where(F.col(SHARD).isin(load.figures["shards"]))
-
-    category.append(MERGED_RUNS.table, load.rows.join(logged(), load.rows.columns, "left_anti"))
-    touched = logged().join(load.rows, list(VALUE), "left_semi")
+    logged = MERGED_RUNS.add_missing(category, history.run_values(runs))
+    touched = logged.join(runs.select(*VALUE).distinct(), list(VALUE), "left_semi")
     CURRENT_DICTIONARY.upsert(category, history.current_entries(touched))
 
 

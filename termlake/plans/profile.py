@@ -172,11 +172,13 @@ class Profiler:
         writes = []
         for name, feed in feeds.items():
             own_runs = [run for run in runs if run.feed_name == name]
-            writes += [partial(self._store_no_match, name, feed, own_runs), partial(self._store_matches, name, own_runs)]
+            writes.append(partial(self._store_no_match, name, feed, own_runs))
+            writes.append(partial(self._store_matches, name, own_runs))
         run_together(self.spark, writes)
 
     def _store_no_match(self, feed_name: str, feed: DataFrame, runs: Sequence[Run]) -> None:
-        masked = indicators.mask_matched(feed, by_batch(self._dictionary(runs)))
+        matched = indicators.batches_by_field(by_batch(self._dictionary(runs)))
+        masked = indicators.mask_matched(feed, [run.ts for run in runs], matched)
         self._store(no_match_table(feed_name, feed.schema), masked, runs)
 
     def _store_matches(self, feed_name: str, runs: Sequence[Run]) -> None:

@@ -13,10 +13,12 @@ from termlake.sources.category import Category
 
 _REFRESHED = f"""{sql.DOCUMENTS},
     fetched AS (
-        SELECT class_uri, ontology_uri, pref_label, coalesce(synonyms, []) AS synonyms, coalesce(definitions, []) AS definitions
+        SELECT class_uri, ontology_uri, pref_label, coalesce(synonyms, []) AS synonyms,
+            coalesce(definitions, []) AS definitions
         FROM class_documents WHERE ontology_uri IS NOT NULL),
     stored AS (
-        SELECT class_uri, ontology_uri, pref_label, coalesce(synonyms, []) AS synonyms, coalesce(definitions, []) AS definitions
+        SELECT class_uri, ontology_uri, pref_label, coalesce(synonyms, []) AS synonyms,
+            coalesce(definitions, []) AS definitions
         FROM ontology_classes),
     refreshed AS (SELECT * FROM fetched UNION ALL SELECT * FROM stored ANTI JOIN fetched USING (class_uri))"""
 
@@ -49,7 +51,8 @@ WITH entries AS (SELECT class_uri, unnest(synonyms) AS label FROM ontology_class
         UNION SELECT class_uri, 'repeated_label' FROM labels WHERE label <> '' GROUP BY class_uri, lower(label)
             HAVING count(*) > 1
         UNION SELECT class_uri, 'unknown_ontology' FROM ontology_classes ANTI JOIN ontologies USING (ontology_uri)
-        UNION SELECT class_uri, 'unknown_parent' FROM parents WHERE parent NOT IN (SELECT class_uri FROM ontology_classes)
+        UNION SELECT class_uri, 'unknown_parent' FROM parents
+        WHERE parent NOT IN (SELECT class_uri FROM ontology_classes)
         UNION SELECT class_uri, 'own_parent' FROM parents WHERE parent = class_uri)
 SELECT class_uri, fault, ontology_uri FROM faults JOIN ontology_classes USING (class_uri)
 """
@@ -66,7 +69,8 @@ WITH {sql.LABELS}
 SELECT *, (SELECT coalesce(sum(frequency), 0)::BIGINT FROM dictionary_history WHERE lower(field_value) = match_key)
     AS stored_frequency
 FROM (SELECT match_key, count(DISTINCT class_uri) AS class_count, count(DISTINCT ontology_uri) AS ontology_count,
-        count(*) FILTER (match_type = 'PREF') AS pref_count, first(class_uri ORDER BY {sql.LABEL_ORDER}) AS chosen_class_uri
+        count(*) FILTER (match_type = 'PREF') AS pref_count,
+            first(class_uri ORDER BY {sql.LABEL_ORDER}) AS chosen_class_uri
     FROM labels GROUP BY match_key HAVING class_count > 1)
 """
 
@@ -78,7 +82,8 @@ def ontology_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ONTOLOGY_OVERLAP_SQL = f"""
 WITH {sql.LABELS}, held AS (
-    SELECT *, count(*) OVER (PARTITION BY ontology_uri) AS size FROM (SELECT DISTINCT ontology_uri, match_key FROM labels))
+    SELECT *, count(*) OVER (PARTITION BY ontology_uri) AS size
+    FROM (SELECT DISTINCT ontology_uri, match_key FROM labels))
 SELECT a.ontology_uri AS ontology_a, b.ontology_uri AS ontology_b, count(*) AS shared_labels, a.size AS a_labels,
     b.size AS b_labels, count(*) / (a.size + b.size - count(*)) AS similarity
 FROM held a JOIN held b ON a.match_key = b.match_key AND a.ontology_uri < b.ontology_uri
@@ -97,7 +102,8 @@ def catalog_refresh(spark: SparkSession, data_dir: str, category: Category | Non
 CATALOG_REFRESH_SQL = f"""
 WITH {_REFRESHED}
 SELECT *, CASE WHEN class_uri NOT IN (SELECT class_uri FROM stored) THEN 'inserted'
-    WHEN class_uri IN (SELECT class_uri FROM (FROM fetched EXCEPT FROM stored)) THEN 'updated' ELSE 'kept' END AS change_kind
+    WHEN class_uri IN (SELECT class_uri FROM (FROM fetched EXCEPT FROM stored)) THEN 'updated'
+        ELSE 'kept' END AS change_kind
 FROM refreshed
 """
 
@@ -112,7 +118,8 @@ def catalog_refresh_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 CATALOG_REFRESH_IMPACT_SQL = f"""
 WITH {sql.SPECIMEN_CELLS}, {_REFRESHED}, {sql.LABELS}, {sql.labels_of("refreshed", "new_")}
 SELECT field_name, field_value, o.class_uri AS old_class_uri, o.match_type AS old_type, n.class_uri AS new_class_uri,
-    n.match_type AS new_type, sum(frequency)::BIGINT AS frequency, count(*) AS batch_count, min(processing_dttm) AS first_dttm
+    n.match_type AS new_type, sum(frequency)::BIGINT AS frequency, count(*) AS batch_count,
+        min(processing_dttm) AS first_dttm
 FROM freq LEFT JOIN best o ON o.match_key = lower(field_value) LEFT JOIN new_best n ON n.match_key = lower(field_value)
 WHERE o.class_uri IS DISTINCT FROM n.class_uri OR o.match_type IS DISTINCT FROM n.match_type GROUP BY ALL
 """
@@ -120,13 +127,14 @@ WHERE o.class_uri IS DISTINCT FROM n.class_uri OR o.match_type IS DISTINCT FROM
 
 def class_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
     """All broader classes of every catalog class, each with the fewest steps that lead to it."""
-    return hierarchy.class_ancestors(ResearchLake(spark, data_dir).classes()).rows
+    return hierarchy.class_ancestors(ResearchLake(spark, data_dir).classes())
 
 
 CLASS_ANCESTORS_SQL = f"""
 WITH RECURSIVE {sql.LINEAGE},
     walks AS (
-        SELECT class_uri, class_uri AS ancestor_uri, 0 AS distance, count(*) AS reachable FROM lineage GROUP BY class_uri
+        SELECT class_uri, class_uri AS ancestor_uri, 0 AS distance, count(*) AS reachable FROM lineage
+        GROUP BY class_uri
         UNION SELECT w.class_uri, s.parent_uri, distance + 1, reachable
         FROM walks w JOIN steps s ON s.class_uri = w.ancestor_uri WHERE distance < reachable)
 SELECT class_uri, ancestor_uri, min(distance) AS distance FROM walks WHERE class_uri <> ancestor_uri GROUP BY ALL

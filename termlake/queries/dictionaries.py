@@ -8,6 +8,7 @@ from termlake.operators import dictionary
 from termlake.operators.frequencies import CELL, count_cells, nested_cells
 from termlake.operators.matchers import CatalogMatcher, FreeTextMatcher, Matcher, ResponseMatcher
 from termlake.operators.terms import annotate_values
+from termlake.plans.maintenance import store_small_runs
 from termlake.queries import sql_parts as sql
 from termlake.queries.inputs import ResearchLake
 from termlake.sources.category import Category
@@ -55,13 +56,15 @@ def schema_dictionary_from_responses(spark: SparkSession, data_dir: str, categor
     """Write ``dd_schema`` for every listed column of the lake, from the service's logged answers and documents."""
     lake = ResearchLake(spark, data_dir)
     matcher = ResponseMatcher(lake.recommender_log(), lake.class_log())
-    return _stored(dictionary.schema_dictionary(lake.listing(), matcher), DD_SCHEMA.unpartitioned(), category)
+    described = dictionary.schema_dictionary(lake.listing(), matcher)
+    return store_small_runs(category or Category.scratch(spark), DD_SCHEMA, described)
 
 
 SCHEMA_DICTIONARY_FROM_RESPONSES_SQL = f"""
 WITH {sql.ANSWERS}, {sql.DOCUMENTS}
 SELECT {_NAME_ENTRY}
-FROM feed_fields JOIN usable m ON input_text = replace(field_name, '_', ' ') LEFT JOIN class_documents c USING (class_uri)
+FROM feed_fields JOIN usable m ON input_text = replace(field_name, '_', ' ')
+    LEFT JOIN class_documents c USING (class_uri)
 """
 
 
@@ -77,7 +80,9 @@ SELECT * FROM dictionary
 """
 
 
-def instance_dictionary_from_responses(spark: SparkSession, data_dir: str, category: Category | None = None) -> DataFrame:
+def instance_dictionary_from_responses(
+    spark: SparkSession, data_dir: str, category: Category | None = None
+) -> DataFrame:
     """Write ``dd_instance`` by chaining each specimen value's logged answer to its class and ontology."""
     lake = ResearchLake(spark, data_dir)
     return _stored_values(lake, "specimens", lake.response_matcher(), category)
@@ -115,6 +120,7 @@ WITH {sql.LABELS}, cells AS (
     SELECT processing_dttm, 'allergies' AS field_name, unnest(allergies) AS field_value FROM subjects_valid
     UNION ALL SELECT processing_dttm, 'contact.channel', contact.channel FROM subjects_valid
     UNION ALL SELECT processing_dttm, 'contact.opted_out', contact.opted_out::VARCHAR FROM subjects_valid)
-SELECT processing_dttm, field_name, field_value, count(*) AS frequency, match_type AS preferred_type, class_uri, ontology_uri
+SELECT processing_dttm, field_name, field_value, count(*) AS frequency, match_type AS preferred_type, class_uri,
+    ontology_uri
 FROM cells LEFT JOIN best ON lower(field_value) = match_key WHERE field_value <> '' GROUP BY ALL
 """

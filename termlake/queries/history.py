@@ -55,7 +55,8 @@ FIELD_ELIGIBILITY_SQL = """
 SELECT * EXCLUDE (skip_reason), skip_reason IS NULL AS eligible, skip_reason,
     EXISTS (SELECT 1 FROM dictionary_history h
         WHERE h.feed_name = f.feed_name AND h.ts = f.ts AND h.field_name = f.field_name) AS has_match
-FROM (SELECT *, CASE WHEN contains(field_name, 'processing_dttm') THEN 'name' WHEN data_type IN ('int', 'double') THEN 'type'
+FROM (SELECT *, CASE WHEN contains(field_name, 'processing_dttm') THEN 'name'
+    WHEN data_type IN ('int', 'double') THEN 'type'
         WHEN regexp_matches(data_type, '^(array|map|struct)<') THEN 'nested' END AS skip_reason
     FROM feed_fields) f
 """
@@ -91,7 +92,8 @@ WITH {sql.DOMINANT}, islands AS (
         - row_number() OVER (PARTITION BY feed_name, field_name, ontology_uri ORDER BY ts) AS island
     FROM dominant)
 SELECT feed_name, field_name, min(ts) AS from_ts,
-    lead(min(ts)) OVER (PARTITION BY feed_name, field_name ORDER BY min(ts)) AS to_ts, ontology_uri, count(*) AS run_count
+    lead(min(ts)) OVER (PARTITION BY feed_name, field_name ORDER BY min(ts)) AS to_ts, ontology_uri,
+        count(*) AS run_count
 FROM islands GROUP BY feed_name, field_name, ontology_uri, island
 """
 
@@ -104,7 +106,8 @@ def _changes(rows: str, key: str) -> str:
         FROM states GROUP BY feed_name, ts QUALIFY previous_ts IS NOT NULL),
     later AS (SELECT s.*, {key}, state AS new_state FROM steps s JOIN states USING (feed_name, ts)),
     earlier AS (
-        SELECT s.*, {key}, state AS old_state FROM steps s JOIN states t ON t.feed_name = s.feed_name AND t.ts = s.previous_ts),
+        SELECT s.*, {key}, state AS old_state
+        FROM steps s JOIN states t ON t.feed_name = s.feed_name AND t.ts = s.previous_ts),
     changes AS (
         SELECT * FROM later FULL JOIN earlier USING (feed_name, ts, previous_ts, {key})
         WHERE old_state IS DISTINCT FROM new_state)"""
@@ -183,7 +186,8 @@ WITH terms AS (
         SELECT *, count(*) OVER (PARTITION BY feed_name, field_name) AS size
         FROM (SELECT DISTINCT feed_name, field_name, lower(preferred_label) AS term FROM dictionary_history)),
     pairs AS (
-        SELECT a.feed_name, a.field_name, b.feed_name AS other_feed, b.field_name AS other_field, count(*) AS shared_terms,
+        SELECT a.feed_name, a.field_name, b.feed_name AS other_feed, b.field_name AS other_field,
+            count(*) AS shared_terms,
             count(*) / (min(a.size) + min(b.size) - count(*)) AS similarity
         FROM terms a JOIN terms b ON a.term = b.term AND a.feed_name <> b.feed_name GROUP BY ALL)
 SELECT feed_name, field_name,

@@ -10,6 +10,7 @@ from termlake.operators.dominance import dominant_ontologies
 from termlake.operators.indicators import Memory, Scope, by_batch
 from termlake.operators.spreading import even_ranges
 from termlake.plans.cleaning import write_no_match
+from termlake.plans.maintenance import store_small_runs
 from termlake.queries import sql_parts as sql
 from termlake.queries.inputs import ResearchLake
 from termlake.sources.category import Category
@@ -32,9 +33,8 @@ def _accepted(history: DataFrame, scope: Scope = Scope.ANY_FIELD) -> DataFrame:
 def dominant_ontology(spark: SparkSession, data_dir: str, category: Category | None = None) -> DataFrame:
     """Write ``dominant_ontology``: the ontology that describes most of each column in each stored run."""
     winners = dominant_ontologies(ResearchLake(spark, data_dir).history())
-    winners = pin(winners.select(*DOMINANT_ONTOLOGY.columns, "total_sum"))
-    (category or Category.scratch(spark)).overwrite(DOMINANT_ONTOLOGY.unpartitioned(), winners)
-    return winners
+    winners = winners.select(*DOMINANT_ONTOLOGY.columns, "total_sum")
+    return store_small_runs(category or Category.scratch(spark), DOMINANT_ONTOLOGY, winners)
 
 
 DOMINANT_ONTOLOGY_SQL = f"""
@@ -50,7 +50,8 @@ def ontology_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ONTOLOGY_WEIGHTS_SQL = """
 SELECT *, total_sum / nullif(sum(total_sum) OVER (PARTITION BY feed_name, ts, field_name), 0) AS weight_share,
-    (row_number() OVER (PARTITION BY feed_name, ts, field_name ORDER BY total_sum DESC, ontology_uri))::INT AS weight_rank
+    (row_number() OVER (PARTITION BY feed_name, ts, field_name ORDER BY total_sum DESC,
+        ontology_uri))::INT AS weight_rank
 FROM (SELECT feed_name, ts, field_name, ontology_uri, sum(frequency)::BIGINT AS total_sum,
         count(DISTINCT field_value) AS value_count
     FROM dictionary_history GROUP BY ALL)

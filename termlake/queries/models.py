@@ -34,6 +34,6 @@ def feed_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_synonym_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words and phrases of the case notes that are used like a known term and may be synonyms of it."""
+    """Words and phrases of the case notes that keep company with one known class and may be synonyms of it."""
     lake = ResearchLake(spark, data_dir)
     return synonym_candidates(lake.feed("case_notes"), "note_text", lake.classes())

@@ -88,7 +88,8 @@ WITH {sql.ALL_CELLS}, {sql.MATCHED}, {sql.dictionary_of("matched")}, {sql.indica
         UNION ALL SELECT feed_name, processing_dttm, 'no_match' FROM vals WHERE field_name = 'subject_id'
         UNION ALL SELECT feed_name, processing_dttm, 'valid' FROM valid_rows
         UNION ALL SELECT feed_name, processing_dttm, 'partial' FROM partial_rows)
-SELECT feed_name, ts, count(*) FILTER (kind = 'schema') AS schema_rows, count(*) FILTER (kind = 'instance') AS instance_rows,
+SELECT feed_name, ts, count(*) FILTER (kind = 'schema') AS schema_rows,
+    count(*) FILTER (kind = 'instance') AS instance_rows,
     count(*) FILTER (kind = 'dominant') AS dominant_rows, count(*) FILTER (kind = 'no_match') AS no_match_rows,
     count(*) FILTER (kind = 'valid') AS valid_rows, count(*) FILTER (kind = 'partial') AS partial_rows
 FROM stored GROUP BY ALL

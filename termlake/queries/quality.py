@@ -143,7 +143,8 @@ WITH {sql.cells_of(sql.values_of("specimens", SPECIMEN_TERM_FIELDS))}, {sql.LABE
     pairs AS (
         SELECT *, CASE WHEN strlen(typed_key || match_key) = length(typed_key || match_key) THEN ''
             ELSE array_to_string(list_distinct(string_split(typed_key || match_key, '')), '') END AS letters
-        FROM typed JOIN best ON abs(length(typed_key) - length(match_key)) <= 2 AND levenshtein(typed_key, match_key) <= 8),
+        FROM typed JOIN best ON abs(length(typed_key) - length(match_key)) <= 2
+            AND levenshtein(typed_key, match_key) <= 8),
     nearest AS (
         SELECT *, levenshtein(translate(typed_key, letters, (SELECT plain FROM ascii)),
             translate(match_key, letters, (SELECT plain FROM ascii)))::INT AS distance

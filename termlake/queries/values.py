@@ -8,13 +8,12 @@ from termlake.operators import drift, frequencies
 from termlake.operators.fields import field_listing, with_eligibility
 from termlake.queries import sql_parts as sql
 from termlake.queries.inputs import ResearchLake
-from termlake.sources.lake import list_runs, read_batches
+from termlake.sources.lake import read_newest
 
 
 def newest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the next profile of the specimens would read: those of their newest batch."""
-    feed = ResearchLake(spark, data_dir).feed("specimens")
-    return read_batches(feed, [run.ts for run in list_runs({"specimens": feed})[-1:]])
+    return read_newest(ResearchLake(spark, data_dir).feed("specimens"))
 
 
 NEWEST_BATCH_SQL = """
@@ -36,7 +35,8 @@ WITH listing(field_position, field_name, data_type, skip_reason) AS (VALUES
     (10, 'height_cm', 'float', NULL), (11, 'weight_kg', 'double', 'type'), (12, 'stipend', 'decimal(9,2)', NULL),
     (13, 'allergies', 'array<string>', 'nested'), (14, 'contact', 'struct<channel:string,opted_out:boolean>', 'nested'),
     (15, 'old_processing_dttm', 'string', 'name'), (16, 'processing_dttm', 'string', 'name')),
-    counts AS (SELECT processing_dttm AS batch, count(*) AS row_count, count(COLUMNS(*)) FROM subjects_valid GROUP BY 1),
+    counts AS (SELECT processing_dttm AS batch, count(*) AS row_count, count(COLUMNS(*)) FROM subjects_valid
+        GROUP BY 1),
     filled AS (UNPIVOT counts ON COLUMNS(* EXCLUDE (batch, row_count)) INTO NAME field_name VALUE filled_count)
 SELECT field_name, batch AS processing_dttm, row_count, filled_count, field_position, data_type,
     skip_reason IS NULL AS eligible, skip_reason
@@ -94,13 +94,15 @@ WITH {sql.SPECIMEN_CELLS},
         FROM specimens_valid GROUP BY processing_dttm QUALIFY previous_dttm IS NOT NULL),
     shares AS (SELECT *, frequency / sum(frequency) OVER (PARTITION BY processing_dttm, field_name) AS part FROM freq),
     earlier AS (
-        SELECT s.processing_dttm, field_name, field_value, part FROM steps s JOIN shares h ON h.processing_dttm = s.previous_dttm),
+        SELECT s.processing_dttm, field_name, field_value, part
+        FROM steps s JOIN shares h ON h.processing_dttm = s.previous_dttm),
     moved AS (
         SELECT processing_dttm, field_name, count(*) - count(e.part) AS gained, count(*) - count(n.part) AS lost,
             CASE WHEN count(e.part) > 0 AND count(n.part) > 0
                 THEN sum(abs(coalesce(n.part, 0) - coalesce(e.part, 0))) / 2 END AS distance
         FROM shares n FULL JOIN earlier e USING (processing_dttm, field_name, field_value) GROUP BY ALL)
-SELECT processing_dttm, previous_dttm, field_name, coalesce(gained, 0) AS new_values, coalesce(lost, 0) AS lost_values, distance
+SELECT processing_dttm, previous_dttm, field_name, coalesce(gained, 0) AS new_values, coalesce(lost, 0) AS lost_values,
+    distance
 FROM (SELECT *, unnest({list(sql.PROFILED["specimens"])}) AS field_name FROM steps)
     LEFT JOIN moved USING (processing_dttm, field_name)
 """

@@ -3,11 +3,8 @@
 from __future__ import annotations
 
 import json
-import operator
 import uuid
-from collections import defaultdict
-from collections.abc import Collection, Iterable, Sequence
-from functools import reduce
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,30 +16,32 @@ from termlake.sources import files
 from termlake.sources.lake import Lake
 from termlake.sources.tables import Table
 
+DEFAULT_SHARDS = 8
 
-def among(columns: Sequence[str], keys: Iterable[Sequence]) -> Column:
-    """True where ``columns`` hold one of ``keys``, in a form that prunes partitions."""
-    endings = defaultdict(list)
-    for *start, end in keys:
-        endings[tuple(start)].append(end)
-    alternatives = [F.lit(False)]
-    for start, ends in endings.items():
-        equalities = (F.col(name) == value for name, value in zip(columns, start))
-        alternatives.append(reduce(operator.and_, equalities, F.col(columns[-1]).isin(ends)))
-    return reduce(operator.or_, alternatives)
+KEY_SEPARATOR = "\N{INFORMATION SEPARATOR ONE}"
+
+
+def among(columns: Sequence[str], keys: Collection[Sequence[str]]) -> Column:
+    """True where ``columns`` hold one of ``keys``. The tests of single columns let a metastore prune partitions."""
+    found = F.concat_ws(KEY_SEPARATOR, *columns).isin([KEY_SEPARATOR.join(key) for key in keys])
+    for name, values in zip(columns, zip(*keys)):
+        found &= F.col(name).isin(sorted(set(values)))
+    return found
 
 
 class Category(Lake):
     """Tables of one database in the session's catalog, created as Parquet tables on first use.
 
     With a ``folder``, each table lives in a subfolder of its name and is found there again by a later
-    session, so no metastore is needed.
+    session, so no metastore is needed. Tables that take upserts are cut into ``shards`` pieces; with more of
+    them a small upsert rewrites less. The number cannot change once such a table exists.
     """
 
-    def __init__(self, spark: SparkSession, name: str, folder: str | None = None):
+    def __init__(self, spark: SparkSession, name: str, folder: str | None = None, shards: int = DEFAULT_SHARDS):
         self.spark = spark
         self.name = name
         self.folder = files.absolute(spark, str(folder)) if folder else None
+        self.shards = shards
         self._ready: set[Table] = set()
 
     @classmethod
@@ -95,14 +94,15 @@ class Category(Lake):
         """
         self._prepare_overwrite(table)
         rows = self._arranged(table, rows.where(among(table.partition_by, partitions)))
-        filled = Observation()
+        stored = self.table(table.name).where(among(table.partition_by, partitions)).select(*table.partition_by)
+        if stored.isEmpty():
+            self._insert(table, rows, overwrite=True)
+            return
+        stale, filled = set(map(tuple, stored.distinct().collect())), Observation()
         keys = F.collect_set(F.struct(*table.partition_by)).alias("keys")
         self._insert(table, rows.observe(filled, keys), overwrite=True)
-        unfilled = set(partitions) - set(map(tuple, filled.get["keys"]))
-        if unfilled:
-            stale = self.table(table.name).where(among(table.partition_by, unfilled))
-            for partition in stale.select(*table.partition_by).distinct().collect():
-                self._empty(table, partition)
+        for partition in stale - set(map(tuple, filled.get["keys"])):
+            self._empty(table, partition)
 
     def _register(self, table: Table) -> None:
         """Make the table known to the session, with the rows and layout that an earlier one left in its folder."""
@@ -110,8 +110,8 @@ class Category(Lake):
         entries = self._stored_entries(table)
         if any(entry.endswith(".parquet") for entry in entries):
             table = table.unpartitioned()
-        elif entries and not table.partition_by:
-            raise ValueError(f"{self.name}.{table.name} is stored in partitions; write to another category")
+        elif any(entry.partition("=")[0] not in table.partition_by[:1] for entry in entries):
+            raise ValueError(f"{self.name}.{table.name} is stored as {entries[0]}, ...; write to another category")
         clauses = [f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()}) USING parquet"]
         if table.partition_by:
             clauses.append("OPTIONS (partitionOverwriteMode 'dynamic')")
@@ -131,6 +131,8 @@ class Category(Lake):
     def _add_new_columns(self, table: Table) -> None:
         stored = {name.lower() for name in self._stored_columns(table)}
         new = StructType([field for field in table.schema if field.name.lower() not in stored])
+        if set(new.fieldNames()) & set(table.partition_by):
+            raise ValueError(f"{self.name}.{table.name} has no {table.partition_by}; write to another category")
         if new:
             self.spark.sql(f"ALTER TABLE {self._qualified(table.name)} ADD COLUMNS ({new.toDDL()})")
 

@@ -13,48 +13,69 @@ from termlake.checkpoints import measure
 from termlake.sources.category import Category
 from termlake.sources.tables import INT, Table
 
-SHARD = "shard"
+WEEK_SECONDS = 7 * 24 * 3600
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table partitioned by a hash of its first key column, so an upsert rewrites only the shards it touches.
+    """A table partitioned into shards, so that an upsert rewrites only those it touches.
 
-    ``shards`` must stay the same for the life of a stored table. It does not limit parallelism: a large
-    shard is read and written by many tasks.
+    A shard is a hash of the first key column. If each key has a fixed ``time``, it is a week instead, and old
+    weeks come to rest. Shards do not limit parallelism: a large one is read and written by many tasks.
     """
 
     name: str
     schema: StructType
     key: tuple[str, ...]
-    shards: int = 8
-
-    @property
-    def table(self) -> Table:
-        return Table(self.name, StructType([*self.schema, StructField(SHARD, INT)]), (SHARD,))
-
-    def shard(self) -> Column:
-        return F.pmod(F.xxhash64(self.key[0]), self.shards).cast("int")
+    time: str | None = None
 
     def read(self, category: Category) -> DataFrame:
-        category.create(self.table)
-        return category.read(self.table).drop(SHARD)
+        """All rows; none if nothing was stored yet."""
+        return category.read(self._created(category)).select(*self.schema.fieldNames())
 
-    def upsert(self, category: Category, rows: DataFrame, merge: Merge | None = None) -> None:
-        """Insert new keys and update known ones.
+    def upsert(self, category: Category, rows: DataFrame, merge: Merge | None = None) -> DataFrame:
+        """Insert new keys and update known ones, and return what the touched shards then hold.
 
-        ``merge(stored, incoming)`` gives the new content of the touched shards. Without it, an incoming
-        row takes the place of the stored row with its key.
+        ``merge(stored, incoming)`` gives the new content of those shards. Without it, an incoming row takes
+        the place of the stored row with its key.
         """
-        category.create(self.table)
-        incoming = measure(rows.select(*self.schema.fieldNames()), shards=F.collect_set(self.shard()))
-        if incoming.is_empty:
-            return
-        stored = category.read(self.table).where(F.col(SHARD).isin(incoming.figures["shards"])).drop(SHARD)
-        merged = (merge or self._incoming_wins)(stored, incoming.rows)
-        category.overwrite(self.table, merged.withColumn(SHARD, self.shard()))
+        return self._write(category, rows, merge or self._incoming_wins, category.overwrite)
+
+    def add_missing(self, category: Category, rows: DataFrame) -> DataFrame:
+        """Append the rows that are not stored yet, rewriting nothing, and return what their shards then hold."""
+        return self._write(category, rows, _not_stored, category.append)
+
+    def _write(
+        self, category: Category, rows: DataFrame, merge: Merge, write: Callable[[Table, DataFrame], None]
+    ) -> DataFrame:
+        table = self._created(category)
+        name, shard = self._shard(category)
+        incoming = measure(rows.select(*self.schema.fieldNames()), shards=F.collect_set(shard))
+
+        def touched() -> DataFrame:
+            return category.read(table).where(F.col(name).isin(incoming.figures["shards"])).drop(name)
+
+        if not incoming.is_empty:
+            write(table, merge(touched(), incoming.rows).withColumn(name, shard))
+        return touched()
+
+    def _shard(self, category: Category) -> tuple[str, Column]:
+        """The partition column. Its name holds the number of shards, so a table cut differently is refused."""
+        if self.time:
+            return "week", F.floor(F.unix_seconds(self.time) / WEEK_SECONDS).cast("int")
+        return f"shard_of_{category.shards}", F.pmod(F.xxhash64(self.key[0]), category.shards).cast("int")
+
+    def _created(self, category: Category) -> Table:
+        name, _ = self._shard(category)
+        table = Table(self.name, StructType([*self.schema, StructField(name, INT)]), (name,))
+        category.create(table)
+        return table
 
     def _incoming_wins(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
         return stored.join(incoming, list(self.key), "left_anti").unionByName(incoming)
+
+
+def _not_stored(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    return incoming.join(stored, incoming.columns, "left_anti")

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -74,9 +74,24 @@ class ParquetFolder(Lake):
         return f"{self.path}/{name}{self.SUFFIX}"
 
 
+def in_batches(batches: Iterable[str]) -> Column:
+    """True for a feed's rows of the given batches."""
+    return F.col(BATCH).isin(sorted(batches))
+
+
 def read_batches(feed: DataFrame, batches: Iterable[str]) -> DataFrame:
     """The rows of the given batches. The filter reaches the scan and prunes partitions."""
-    return feed.where(F.col(BATCH).isin(list(batches)))
+    return feed.where(in_batches(batches))
+
+
+def list_batches(feed: DataFrame) -> list[str]:
+    """Every batch of one feed, oldest first."""
+    return [run.ts for run in list_runs({"": feed})]
+
+
+def read_newest(feed: DataFrame) -> DataFrame:
+    """The rows of the feed's newest batch."""
+    return read_batches(feed, list_batches(feed)[-1:])
 
 
 def list_runs(feeds: Mapping[str, DataFrame]) -> list[Run]:

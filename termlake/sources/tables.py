@@ -55,7 +55,6 @@ class Table:
         return self.schema.fieldNames()
 
     def unpartitioned(self) -> Table:
-        """The layout for writing thousands of small runs at once, where a folder each would mean tiny files."""
         return replace(self, partition_by=())
 
 

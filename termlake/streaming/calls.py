@@ -20,7 +20,9 @@ RESPONSE_CACHE = KeyedTable(
 )
 
 HOURLY_CALLS = KeyedTable(
-    "hourly_calls", layout(hour_start=TIME, calls=LONG, failed_calls=LONG, empty_calls=LONG, epoch=LONG), ("hour_start",)
+    "hourly_calls",
+    layout(hour_start=TIME, calls=LONG, failed_calls=LONG, empty_calls=LONG, epoch=LONG),
+    ("hour_start",),
 )
 
 CHAIN_CALLS = Table(
@@ -31,8 +33,9 @@ CHAIN_CALLS = Table(
 
 LOOKUP_CHAIN = KeyedTable(
     "lookup_chain",
-    layout(request_id=LONG, input_text=TEXT, class_uri=TEXT, class_request_id=LONG, pref_label=TEXT),
+    layout(request_id=LONG, input_text=TEXT, fetched_at=TIME, class_uri=TEXT, class_request_id=LONG, pref_label=TEXT),
     ("request_id",),
+    time="fetched_at",
 )
 
 

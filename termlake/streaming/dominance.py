@@ -33,10 +33,9 @@ def keep_running_dominance(dictionary: DataFrame, category: Category) -> DataStr
         additions = rows.groupBy(*RUNNING_WEIGHTS.key).agg(
             F.sum("frequency").alias("total_sum"), F.max("ts").alias("last_ts")
         )
-        accumulate(category, RUNNING_WEIGHTS, additions, epoch, total_sum="sum", last_ts="max")
+        weights = accumulate(category, RUNNING_WEIGHTS, additions, epoch, total_sum="sum", last_ts="max")
         winners = (
-            RUNNING_WEIGHTS.read(category)
-            .join(rows.select(*FEED_FIELD).distinct(), list(FEED_FIELD), "left_semi")
+            weights.join(rows.select(*FEED_FIELD).distinct(), list(FEED_FIELD), "left_semi")
             .groupBy(*FEED_FIELD)
             .agg(
                 F.expr("min_by(ontology_uri, struct(-total_sum, ontology_uri)) AS ontology_uri"),
@@ -48,4 +47,5 @@ def keep_running_dominance(dictionary: DataFrame, category: Category) -> DataStr
         RUNNING_DOMINANCE.upsert(category, winners)
 
     whole_row = fingerprint(F.to_json(F.struct(*DD_INSTANCE.columns))).alias("whole_row")
-    return for_each_increment(first_arrivals(dictionary.select(*RUNNING_WEIGHTS.key, "ts", "frequency", whole_row)), store)
+    new_rows = first_arrivals(dictionary.select(*RUNNING_WEIGHTS.key, "ts", "frequency", whole_row))
+    return for_each_increment(new_rows, store)

@@ -31,7 +31,8 @@ def keep_profile(feed_name: str, stream: DataFrame, matcher: Matcher, category:
     def store(counts: DataFrame, epoch: int) -> None:
         changed = measure(matcher.describe_values(counts), runs=F.collect_set(F.struct(*RUN)))
         touched = among(RUN, changed.figures["runs"])
-        unchanged = category.read(DD_INSTANCE).where(touched).join(changed.rows, [*RUN_FIELD, "field_value"], "left_anti")
+        stored = category.read(DD_INSTANCE).where(touched)
+        unchanged = stored.join(changed.rows, [*RUN_FIELD, "field_value"], "left_anti")
         category.overwrite(DD_INSTANCE, unchanged.unionByName(changed.rows))
         category.overwrite(DOMINANT_ONTOLOGY, dominant_ontologies(category.read(DD_INSTANCE).where(touched)))
 
@@ -42,9 +43,11 @@ def current_profile(category: Category, feed_name: str) -> DataFrame:
     """The feed's stored values, each judged ``valid`` or ``partial`` within its own batch."""
     of_feed = F.col("feed_name") == feed_name
     values = category.read(DD_INSTANCE).where(of_feed)
-    values = values.selectExpr("ts", *CELL, "frequency", "ontology_uri", "preferred_type AS match_type", "preferred_label AS label")
+    labels = ("preferred_type AS match_type", "preferred_label AS label")
+    values = values.selectExpr("ts", *CELL, "frequency", "ontology_uri", *labels)
+    indicator = "if(is_valid, 'valid', 'partial') AS indicator"
     return judge(values, ["ts"], category.read(DOMINANT_ONTOLOGY).where(of_feed)).selectExpr(
-        f"ts AS {BATCH}", *CELL, "frequency", "ontology_uri", "dominant_uri", "if(is_valid, 'valid', 'partial') AS indicator"
+        f"ts AS {BATCH}", *CELL, "frequency", "ontology_uri", "dominant_uri", indicator
     )
 
 

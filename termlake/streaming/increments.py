@@ -55,10 +55,11 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     )
 
 
-def accumulate(category: Category, totals: KeyedTable, additions: DataFrame, epoch: int, **combine: str) -> None:
+def accumulate(category: Category, totals: KeyedTable, additions: DataFrame, epoch: int, **combine: str) -> DataFrame:
     """Fold one increment's figures into running totals; ``combine`` names each column's aggregate function.
 
     Each stored row remembers the last epoch that it took in, so a repeated increment adds nothing.
+    Returns the totals of the shards that the increment touched.
     """
 
     def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -66,4 +67,4 @@ def accumulate(category: Category, totals: KeyedTable, additions: DataFrame, epo
         figures = (F.expr(f"{function}({name}) AS {name}") for name, function in {**combine, EPOCH: "max"}.items())
         return stored.unionByName(fresh).groupBy(*totals.key).agg(*figures)
 
-    totals.upsert(category, additions.withColumn(EPOCH, F.lit(epoch).cast("long")), merge)
+    return totals.upsert(category, additions.withColumn(EPOCH, F.lit(epoch).cast("long")), merge)

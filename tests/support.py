@@ -128,7 +128,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     surplus.subtract(exact for exact, _ in expected_rows)
     assert not +surplus and not -surplus, f"surplus rows: {list(+surplus)[:3]}, missing rows: {list(-surplus)[:3]}"
     for (exact, floats), (_, wanted) in zip(actual_rows, expected_rows):
-        assert all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) for a, b in zip(floats, wanted)), (exact, floats, wanted)
+        assert all(math.isclose(a, b, abs_tol=1e-12) for a, b in zip(floats, wanted)), (exact, floats, wanted)
 
 
 def _rows(table: pa.Table) -> list[tuple]:

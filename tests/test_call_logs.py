@@ -74,7 +74,8 @@ def test_a_recommendation_without_annotations_keeps_its_number(spark):
 
 
 def test_versions_differ_in_content_not_in_layout(spark):
-    bodies = ['{"prefLabel":"a","synonym":[]}', '{ "synonym": null, "prefLabel": "\\u0061" }', '{"prefLabel":"b"}', "[]"]
+    alike = ['{"prefLabel":"a","synonym":[]}', '{ "synonym": null, "prefLabel": "\\u0061" }']
+    bodies = [*alike, '{"prefLabel":"b"}', "[]"]
     log = frame(spark, CLASS_RESPONSES.schema, *((n, "c", moment(n), 200, body) for n, body in enumerate(bodies)))
     assert rows_of(call_logs.class_summaries(log), "pref_label", "versions") == [("b", 2)]
 

@@ -53,7 +53,7 @@ def test_a_long_chain_and_a_wide_star_are_one_component_each(spark):
 def test_unknown_parents_lead_nowhere_and_no_class_is_its_own_ancestor(spark):
     parents = {"a": ["b", "b", "a", "ghost", None], "b": ["a"], "c": None}
     classes = catalog(spark, *((uri, "O", uri, None, None, above) for uri, above in parents.items()))
-    assert rows_of(class_ancestors(classes).rows) == [("a", "b", 1), ("b", "a", 1)]
+    assert rows_of(class_ancestors(classes)) == [("a", "b", 1), ("b", "a", 1)]
 
 
 def test_a_cell_counts_once_for_a_class_reached_along_two_paths(spark):

@@ -79,10 +79,10 @@ def test_strict_indicators_give_the_mildest_reason_of_a_values_rows(spark):
     ]
 
 
-def test_masking_nulls_whole_columns_batch_by_batch_and_keeps_rows_and_types(spark, either_join):
+def test_masking_nulls_whole_columns_batch_by_batch_and_keeps_rows_and_types(spark):
     rows = [("hit", 1, ["t"], "1"), ("miss", 2, None, "1"), ("miss", 2, None, "1"), ("hit", 3, [], "2")]
     feed = frame(spark, "`dx.main` string, `a-b-c` bigint, tags array<string>, processing_dttm string", *rows)
     matched = frame(spark, "processing_dttm string, field_name string", ("1", "dx.main"), ("1", "A-B-C"))
-    masked = indicators.mask_matched(feed, matched)
+    masked = indicators.mask_matched(feed, ["1", "2"], indicators.batches_by_field(matched))
     assert masked.dtypes == feed.dtypes
     assert rows_of(masked) == [(None, 1, ["t"], "1"), (None, 2, None, "1"), (None, 2, None, "1"), ("hit", 3, [], "2")]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from termlake.checkpoints import CHECKPOINT_SETTING, measure, pin, shared_folder
 from termlake.operators.joins import BROADCAST_SETTING, Sieve, fits_broadcast, join_lookup, salted_join
 from termlake.operators.spreading import even_ranges
-from tests.support import frame, rows_of, settings
+from tests.support import frame, plan_of, rows_of, settings
 
 
 @pytest.fixture
@@ -27,7 +27,8 @@ def largest_share(rows):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_join_equals_a_plain_join(spark, either_join, how):
-    rows = frame(spark, "key string, n int", *(("hot", n % 20) for n in range(60)), ("a", 0), ("b", 0), *[(None, 0)] * 30)
+    keys = ["hot"] * 60 + [None] * 30 + ["a", "b"]
+    rows = frame(spark, "key string, n int", *((key, n % 20) for n, key in enumerate(keys)))
     lookup = frame(spark, "key string, found int", ("hot", 1), ("hot", 2), ("a", 3), ("z", 4), (None, 5))
     assert rows_of(join_lookup(rows, lookup, ["key"], how)) == rows_of(rows.join(lookup, "key", how))
 
@@ -46,6 +47,12 @@ def test_only_a_lookup_measured_to_be_small_is_broadcast(spark):
         assert not fits_broadcast(lookup)
 
 
+def test_a_large_lookup_is_not_broadcast_however_small_spark_takes_it_to_be(spark, skewed):
+    lookup = spark.range(1).selectExpr("explode(sequence(id, 5000)) AS key")
+    with settings(spark, {BROADCAST_SETTING: "1000"}):
+        assert "SortMergeJoin" in plan_of(join_lookup(skewed, lookup, ["key"]))
+
+
 def test_salting_spreads_a_hot_key_over_the_tasks(spark, skewed, without_broadcasts):
     lookup = spark.range(6000).toDF("key")
     with settings(spark, {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}):

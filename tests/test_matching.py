@@ -68,7 +68,8 @@ def test_hits_overlap_nest_and_cross_punctuation(spark):
     classes = catalog(spark, ("1", "O", "a b"), ("2", "O", "b-c"), ("3", "P", "b"), ("4", "O", "a b c d"))
     notes = frame(spark, "id int, text string", (1, "(A,\nb) c d"), (2, None), (3, "?!"))
     hits = annotate_texts(notes, "text", ["id"], classes)
-    assert rows_of(hits, "id", "start_word", "word_count", "class_uri") == [(1, 1, 2, "1"), (1, 2, 1, "3"), (1, 2, 2, "2")]
+    places = rows_of(hits, "id", "start_word", "word_count", "class_uri")
+    assert places == [(1, 1, 2, "1"), (1, 2, 1, "3"), (1, 2, 2, "2")]
 
 
 def test_a_term_at_the_end_of_a_long_text_is_found(spark):
@@ -101,5 +102,5 @@ def test_ranking_equals_a_search_by_hand(spark, either_join):
     texts = {phrase(30) for _ in range(60)} | {"", "..."}
     rows = frame(spark, "text string", (None,), *((text,) for text in [*texts, *texts]))
     ranking = rank_texts(rows, "text", catalog(spark, *classes))
-    columns = ("text", "ontology_uri", "ontology_rank", "covered_words", "total_words", "match_type", "class_uri", "label")
+    columns = "text ontology_uri ontology_rank covered_words total_words match_type class_uri label".split()
     assert rows_of(ranking, *columns) == sorted(row for text in texts for row in rank_by_hand(text, classes))

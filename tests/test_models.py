@@ -4,14 +4,16 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from termlake.learning.ontology_guesser import guess_field_ontologies
 from termlake.learning.service_ranking import predict_service_choices
 from termlake.learning.subject_areas import cluster_feeds
 from termlake.learning.synonyms import synonym_candidates
+from termlake.operators.spans import phrase_labels
 from termlake.queries import models
 from termlake.queries import sql_parts as sql
-from termlake.queries.inputs import SPECIMEN_TERM_FIELDS
+from termlake.queries.inputs import SPECIMEN_TERM_FIELDS, ResearchLake
 from termlake.sources.tables import RECOMMENDER_RESPONSES
 from tests.support import answer, catalog, dictionary, entry, frame, moment, rows_of, run_sql, sample_lake, sql_rows
 
@@ -42,7 +44,8 @@ def test_every_contested_text_gets_one_of_its_candidates(spark, odd_lake):
     contested = sql_rows(
         odd_lake,
         f"""WITH {sql.ANSWERS}, {sql.LABELS}, {sql.hits_in("SELECT input_text FROM answers")}
-        SELECT txt, a.ontology_uri AS chosen, list(r.ontology_uri) AS uris FROM answers a JOIN ranking r ON txt = input_text
+        SELECT txt, a.ontology_uri AS chosen, list(r.ontology_uri) AS uris
+        FROM answers a JOIN ranking r ON txt = input_text
         GROUP BY ALL HAVING len(uris) > 1 AND list_contains(uris, chosen)""",
     )
     rows = rows_of(models.learned_service_ranking(spark, odd_lake))
@@ -73,7 +76,8 @@ def test_held_out_feeds_teach_nothing(spark):
 
 def test_held_out_answers_teach_nothing(spark):
     texts = [f"term {number}" for number in range(40)]
-    calls = ((n, text, moment(0), 200, answer("term", "A" if is_held_out(text) else "B")) for n, text in enumerate(texts))
+    bodies = {True: answer("term", "A"), False: answer("term", "B")}
+    calls = ((n, text, moment(0), 200, bodies[is_held_out(text)]) for n, text in enumerate(texts))
     classes = catalog(spark, ("1", "A", "term"), ("2", "B", "term"))
     predicted = predict_service_choices(frame(spark, RECOMMENDER_RESPONSES.schema, *calls), classes)
     assert set(rows_of(predicted, "held_out", "predicted_uri")) == {(False, "B"), (True, "B")}
@@ -81,7 +85,8 @@ def test_held_out_answers_teach_nothing(spark):
 
 def test_feed_clusters_are_tight_and_settled(spark):
     lake = sample_lake("sf0.01")
-    sums = run_sql(lake, "SELECT feed_name, ontology_uri, sum(frequency)::DOUBLE AS n FROM dictionary_history GROUP BY ALL")
+    statement = "SELECT feed_name, ontology_uri, sum(frequency)::DOUBLE AS n FROM dictionary_history GROUP BY ALL"
+    sums = run_sql(lake, statement)
     sums = sums.to_pandas().pivot(index="feed_name", columns="ontology_uri", values="n").fillna(0)
     shares = sums.div(sums.sum(axis=1), axis=0)
     feeds = models.feed_clusters(spark, lake).toPandas().set_index("feed_name").sort_index()
@@ -103,18 +108,29 @@ def test_feeds_with_the_same_mix_share_a_cluster(spark):
     assert clusters["small"] == clusters["large"] != clusters["other"]
 
 
-def test_a_synonym_left_out_of_the_catalog_is_proposed_for_its_class(spark):
-    uses = {
-        ("took {} daily", "stopped {} yesterday", "more {} tablets"): ["aspirin", "aspirin", "willow salt"],
-        ("enlarged {} lobe", "normal {} enzymes", "fatty {} tissue"): ["liver", "hepar"],
-    }
-    notes = [(form.format(term),) for forms, terms in uses.items() for form in forms for term in terms]
-    notes += [("took nothing daily",), (None,), ("",)]
-    classes = catalog(spark, ("drug", "O", "aspirin"), ("organ", "O", "liver"))
-    proposed = synonym_candidates(frame(spark, "text string", *notes), "text", classes)
+def test_a_synonym_left_out_of_the_catalog_is_proposed_for_its_class(spark, either_join):
+    notes = [
+        *("took aspirin, or willow salt", "willow salt is aspirin", "aspirin (willow salt) daily"),
+        *("the liver, hepar", "hepar or liver", "liver: hepar is normal"),
+        *(f"the patient {number} took nothing daily or is normal" for number in range(200)),
+        *(None, ""),
+    ]
+    classes = catalog(spark, ("drug", "O", "aspirin"), ("organ", "O", "liver"), ("person", "O", "patient"))
+    proposed = synonym_candidates(frame(spark, "text string", *zip(notes)), "text", classes)
     assert rows_of(proposed, "candidate", "class_uri") == [("hepar", "organ"), ("willow salt", "drug")]
 
 
+def test_synonyms_hidden_from_the_catalog_are_found_in_the_notes(spark):
+    lake = ResearchLake(spark, sample_lake("sf0.1"))
+    reduced = lake.classes().withColumn("synonyms", F.expr("filter(synonyms, synonym -> hash(synonym) > 0)"))
+    hidden = set(rows_of(phrase_labels(lake.classes()), "phrase", "class_uri"))
+    hidden -= set(rows_of(phrase_labels(reduced), "phrase", "class_uri"))
+    proposed = set(rows_of(synonym_candidates(lake.feed("case_notes"), "note_text", reduced), "candidate", "class_uri"))
+    found = dict(proposed).keys() & dict(hidden).keys()
+    assert len(found) >= 40
+    assert len(proposed & hidden) >= 0.5 * len(found)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_proposed_synonyms_are_new_to_the_catalog(spark, scale):
     lake = sample_lake(scale)

@@ -44,13 +44,15 @@ def test_the_nearest_label_is_suggested_and_known_values_need_none(spark):
     index = term_index(catalog(spark, ("1", "A", "river", ["lives"]), ("2", "B", "Liver")))
     values = ["LIVE", "LIVE", "liver", "rivers!", "kidney", "", None]
     feed = frame(spark, "v string, processing_dttm string", *((value, "1") for value in values))
-    suggestions = rows_of(spelling_suggestions(feed, ["v"], index), "field_value", "frequency", "suggestion", "distance")
+    found = spelling_suggestions(feed, ["v"], index)
+    suggestions = rows_of(found, "field_value", "frequency", "suggestion", "distance")
     assert suggestions == [("LIVE", 2, "Liver", 1), ("rivers!", 1, "river", 2)]
 
 
 def partners_by_hand(columns, threshold):
     for column, terms in columns.items():
-        scores = ((len(terms & held) / len(terms | held), other) for other, held in columns.items() if other[0] != column[0])
+        others = {other: held for other, held in columns.items() if other[0] != column[0]}
+        scores = ((len(terms & held) / len(terms | held), other) for other, held in others.items())
         best = sorted((-score, other) for score, other in scores if score >= threshold)[:3]
         for rank, (score, other) in enumerate(best, 1):
             yield (*column, rank, *other, len(terms & columns[other]), -score)

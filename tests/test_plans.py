@@ -14,7 +14,7 @@ from termlake.sources.call_logs import answers
 from termlake.sources.category import among
 from termlake.sources.lake import read_batches
 from termlake.sources.tables import DD_INSTANCE, RUN
-from tests.support import frame, plan_of, sample_lake
+from tests.support import plan_of, sample_lake
 
 SHUFFLE = r"^\(\d+\) Exchange"
 SCAN = r"^\(\d+\) Scan parquet"
@@ -48,9 +48,15 @@ def test_reading_a_run_prunes_the_stored_dictionary(category):
     assert count(r"^PartitionFilters: .*feed_name.*ts", plan) == 1
 
 
-def test_copies_and_annotations_of_a_feed_do_not_shuffle_it(spark, lake):
+def test_a_column_masked_in_every_batch_is_not_read(lake):
+    masked = mask_matched(lake.feed("specimens"), ["7", "8"], {"organism": {"7", "8"}, "diagnosis": {"7"}})
+    assert masked.dtypes == lake.feed("specimens").dtypes
+    assert [count(f"^ReadSchema: .*{name}", plan_of(masked)) for name in ("organism", "diagnosis")] == [0, 1]
+
+
+def test_copies_and_annotations_of_a_feed_do_not_shuffle_it(lake):
     feed = lake.feed("specimens")
-    masked = mask_matched(feed, frame(spark, "processing_dttm string, field_name string", ("7", "organism")))
+    masked = mask_matched(feed, ["7", "8"], {"organism": {"7"}})
     for result in (masked, standardize(feed, lake.classes()), annotate_texts(feed, "remark", [], lake.classes())):
         plan = plan_of(result)
         assert (count(SCAN, plan), count(SHUFFLE, plan)) == (1, 0)

@@ -95,7 +95,8 @@ def test_a_missing_argument_gives_the_usage_and_creates_nothing(spark, category,
 
 
 def test_dominance_carries_across_feeds_and_forward_in_time(unbroken):
-    assert unbroken["labs"]["valid"] == [("organ", "liver", 1, "3"), ("organ", "liver", 2, "1"), ("organ", "mouse", 1, "3")]
+    valid = unbroken["labs"]["valid"]
+    assert valid == [("organ", "liver", 1, "3"), ("organ", "liver", 2, "1"), ("organ", "mouse", 1, "3")]
 
 
 def test_the_fallback_can_be_turned_off(spark, unbroken):

@@ -55,7 +55,8 @@ def test_unmatched_values_come_only_from_fields_with_a_match_in_their_batch(feed
 
 def test_the_cover_credits_a_pick_only_with_new_cells(feed, classes):
     picks = ontology_cover(feed, term_index(classes)).where("field_name = 'body.part'")
-    assert rows_of(picks, "pick_no", "ontology_uri", "new_cells", "covered_cells") == [(1, "BODY", 5, 5), (2, "TAXA", 1, 6)]
+    picks = rows_of(picks, "pick_no", "ontology_uri", "new_cells", "covered_cells")
+    assert picks == [(1, "BODY", 5, 5), (2, "TAXA", 1, 6)]
 
 
 def test_standardizing_prefers_the_fields_dominant_ontology(category, feed, classes, either_join):

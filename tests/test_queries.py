@@ -8,7 +8,9 @@ from termlake import queries
 from tests.support import assert_matches_sql, sample_lake
 
 QUERIES = queries.by_name()
-STATEMENTS = {name: getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
+STATEMENTS = {
+    name: getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None) for name, query in QUERIES.items()
+}
 EXACT = sorted(name for name, statement in STATEMENTS.items() if statement)
 
 

@@ -69,6 +69,12 @@ def test_a_whole_table_overwrite_is_refused_where_runs_are_stored_in_partitions(
     assert stored(category) == [("1", "a")]
 
 
+def test_storing_small_runs_replaces_those_runs_and_keeps_the_others(spark, category):
+    maintenance.store_small_runs(category, DD_INSTANCE, dictionary(spark, entry("kept"), entry("stale", ts="2")))
+    maintenance.store_small_runs(category, DD_INSTANCE, dictionary(spark, entry("fresh", ts="2")))
+    assert stored(category) == [("1", "kept"), ("2", "fresh")]
+
+
 def test_a_table_follows_a_feed_that_gains_and_loses_columns(spark, category):
     first = frame(spark, "`a-b` string, processing_dttm string", ("old", "1"))
     second = frame(spark, "processing_dttm string, `x.y` bigint", ("2", 5))
@@ -86,8 +92,18 @@ def test_an_upsert_inserts_updates_and_leaves_other_shards_alone(spark, category
     assert len(before - data_files(category)) <= 2 < len(before)
 
 
+def test_a_table_cut_into_another_number_of_shards_is_refused(spark, category):
+    table = KeyedTable("pairs", layout(key=INT, value=INT), ("key",))
+    table.upsert(category, frame(spark, table.schema, (1, 0)))
+    for name in (category.name, reopened(category).name):
+        with pytest.raises(ValueError, match="another category"):
+            table.upsert(Category(spark, name, category.folder, shards=64), frame(spark, table.schema, (1, 1)))
+    assert rows_of(table.read(category)) == [(1, 0)]
+
+
 def test_compacting_the_survivors_again_keeps_them_all(spark, category):
-    rows = dictionary(spark, entry("a"), entry("a"), entry("b", "A", preferred_type="SYN"), entry("b", "B", frequency=3))
+    conflicting = [entry("b", "A", preferred_type="SYN"), entry("b", "B", frequency=3)]
+    rows = dictionary(spark, entry("a"), entry("a"), *conflicting)
     survivors = maintenance.compact_dictionary(category, rows)
     columns = ("field_value", "ontology_uri", "frequency", "copies", "conflicting")
     assert rows_of(survivors, *columns) == [("a", "O", 1, 2, False), ("b", "B", 3, 2, True)]
@@ -116,7 +132,8 @@ def test_a_catalog_refresh_keeps_parents_and_changes_nothing_the_second_time(spa
 
     maintenance.STORED_CLASSES.upsert(category, catalog(spark, ("a", "O", "old", [], [], ["b"]), ("b", "O", "same")))
     # The last two calls are made-up failures: a document without an ontology, and a cut-off one.
-    calls = [("a", document("new")), ("c", document("added")), ("b", document("x")), ("b", document("y", None)), ("a", "{")]
+    calls = [("a", document("new")), ("c", document("added")), ("b", document("x"))]
+    calls += [("b", document("y", None)), ("a", "{")]
     log = frame(spark, CLASS_RESPONSES.schema, *((n, uri, moment(n), 200, body) for n, (uri, body) in enumerate(calls)))
 
     changes = maintenance.refresh_catalog(category, log)

@@ -55,7 +55,8 @@ def test_late_rows_change_the_dominance_of_their_own_batch(spark, category, deli
     assert rows_of(category.read(DOMINANT_ONTOLOGY), "ts", "ontology_uri") == [("1", "A"), ("2", "A")]
 
     deliver(job, values(spark, ("b", "1"), (None, "1")), crash=True)
-    assert rows_of(feeds.current_profile(category, "f"), "processing_dttm", "field_value", "frequency", "indicator") == [
+    profile = feeds.current_profile(category, "f")
+    assert rows_of(profile, "processing_dttm", "field_value", "frequency", "indicator") == [
         ("1", "a", 1, "partial"),
         ("1", "b", 2, "valid"),
         ("2", "a", 1, "valid"),
