@@ -16,24 +16,34 @@ from termlake.operators.ranking import position
 from termlake.operators.spans import MAX_WORDS, distinct_texts, phrase_labels, with_text_ids, word_runs
 from termlake.operators.spreading import deal_out
 from termlake.operators.terms import best_labels, term_index, with_match_key
+from termlake.sources.lake import list_runs
 from termlake.sources.tables import BATCH
 
 BLOCK_CONCEPTS = 256
 
 
 def subject_concepts(feeds: Mapping[str, DataFrame], classes: DataFrame, subject: str) -> DataFrame:
-    """One row per subject and class that one of its string cells matches, in whichever feed and spelling."""
-    values = across_feeds(feeds, lambda feed: cells(feed.dropna(subset=[subject]), text_fields(feed), [subject, BATCH]))
+    """One row per subject and class that one of its string cells matches, in whichever feed and spelling.
+
+    Batches and feeds are numbered, because Spark has to sort its input to aggregate anything but numbers.
+    """
+    batches = F.lit(sorted({run.ts for run in list_runs(feeds)})).cast("array<string>")
+
+    def subject_cells(feed: DataFrame) -> DataFrame:
+        numbered = feed.withColumn("_batch_no", F.array_position(batches, F.col(BATCH).cast("string")).cast("int"))
+        return cells(numbered.dropna(subset=[subject]), text_fields(feed), [subject, "_batch_no"])
+
+    feed_no = F.array_position(F.lit(list(feeds)), F.col("feed_name")) - 1
+    values = with_match_key(across_feeds(feeds, subject_cells)).withColumn("feed_no", feed_no)
     best = best_labels(term_index(classes)).select("match_key", "class_uri")
     return (
-        join_lookup(with_match_key(values).drop("field_name", "field_value"), best, ["match_key"])
-        .withColumn("feed_no", F.array_position(F.lit(list(feeds)), F.col("feed_name")) - 1)
+        join_lookup(values.select(subject, "feed_no", "_batch_no", "match_key"), best, ["match_key"])
         .groupBy(subject, "class_uri")
         .agg(
             F.count("*").alias("cells"),
             count_members("feed_no", len(feeds)).alias("feed_count"),
-            F.min(BATCH).alias("first_dttm"),
-            F.max(BATCH).alias("last_dttm"),
+            F.element_at(batches, F.min("_batch_no")).alias("first_dttm"),
+            F.element_at(batches, F.max("_batch_no")).alias("last_dttm"),
         )
     )
 

@@ -1,4 +1,8 @@
-"""Carrying what is known about values back to the feed's own rows."""
+"""Carrying what is known about values back to the feed's own rows.
+
+What becomes of a cell depends on its value and on its batch's dominant ontologies. The two are looked up
+apart, so the larger lookup has one row per field and value however many batches there are.
+"""
 
 from __future__ import annotations
 
@@ -13,49 +17,13 @@ from termlake.functions.values import as_text, column, quoted
 from termlake.operators.dominance import dominant_ontologies
 from termlake.operators.fields import text_fields
 from termlake.operators.frequencies import CELL, cells
-from termlake.operators.indicators import batches_by_field
 from termlake.operators.joins import fits_broadcast, join_lookup
 from termlake.operators.quality import judge
 from termlake.operators.terms import best_labels, matched_frequencies, term_index
-from termlake.sources.lake import in_batches
 from termlake.sources.tables import BATCH
 
-
-def look_up_cells(feed: DataFrame, findings: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
-    """Join each row of the feed to the ``finding`` of each of its cells.
-
-    ``findings`` has one row per batch, ``field_name`` and ``field_value``. Returns the widened feed and,
-    for each field that has findings, the column that holds them. Small findings are broadcast and the feed
-    stays where it is; otherwise the feed is shuffled once, however many fields there are.
-    """
-    lookup = measure(findings.select(BATCH, *CELL, "finding"), fields=F.collect_set("field_name"))
-    slots = {field: f"_finding_{number}" for number, field in enumerate(sorted(lookup.figures["fields"]))}
-    if slots:
-        join = _join_each_field if fits_broadcast(lookup) else _join_by_content
-        feed = join(feed, lookup, slots)
-    return feed, {field: F.col(slot) for field, slot in slots.items()}
-
-
-def _join_each_field(feed: DataFrame, lookup: Measured, slots: dict[str, str]) -> DataFrame:
-    schema = feed.schema
-    for field, slot in slots.items():
-        of_field = lookup.rows.where(F.col("field_name") == field).selectExpr(
-            f"{BATCH} AS {slot}_batch", f"field_value AS {slot}_value", f"finding AS {slot}"
-        )
-        same_cell = F.expr(f"{BATCH} = {slot}_batch") & (as_text(schema[field]) == F.col(f"{slot}_value"))
-        feed = feed.join(F.broadcast(of_field), same_cell, "left")
-    return feed
-
-
-def _join_by_content(feed: DataFrame, lookup: Measured, slots: dict[str, str]) -> DataFrame:
-    """Rows have no key, but rows with equal cells get equal findings, so a digest of the cells serves as one."""
-    content = F.to_json(F.array(*(as_text(feed.schema[name]) for name in [BATCH, *slots])))
-    keyed = feed.withColumn("_content", fingerprint(content))
-    found = join_lookup(cells(keyed, list(slots), ["_content", BATCH]), lookup, [BATCH, *CELL])
-    per_row = found.groupBy("_content").agg(
-        *(F.max(F.when(F.col("field_name") == field, F.col("finding"))).alias(slot) for field, slot in slots.items())
-    )
-    return join_lookup(keyed, per_row, ["_content"], "left")
+JOINS_PER_METHOD = 6
+ALL_PARTITIONS = 2**31 - 1
 
 
 def route_records(feed: DataFrame, index: DataFrame) -> DataFrame:
@@ -64,17 +32,21 @@ def route_records(feed: DataFrame, index: DataFrame) -> DataFrame:
     A field is coded in a batch if it has a valid cell there. ``bad_fields`` lists, sorted and joined by
     commas, the coded fields whose cell in this row is not valid. Nulls and empty texts never offend.
     """
-    valid = judge(matched_frequencies(feed, index)).where("is_valid")
-    valid = pin(valid.selectExpr(BATCH, *CELL, "true AS finding"))
-    coded = batches_by_field(valid)
-    rows, is_valid = look_up_cells(feed, valid)
-    offences = [
-        F.when(in_batches(coded[field]) & found.isNull() & (as_text(feed.schema[field]) != ""), field)
-        for field, found in is_valid.items()
-    ]
-    return rows.select(*map(quoted, feed.columns), F.concat_ws(",", *offences).alias("bad_fields")).withColumn(
-        "route", F.expr("if(bad_fields = '', 'clean', 'quarantine')")
-    )
+    valid = judge(matched_frequencies(feed, index).drop("match_key", "class_uri")).where("is_valid")
+    valid = pin(valid.select(BATCH, *CELL, "ontology_uri"))
+    number = _ontology_number(valid)
+    rows, ontology = look_up_cells(feed, valid.select(*CELL, number.alias("finding")).distinct())
+    of_coded_fields = valid.groupBy(BATCH, "field_name").agg(F.collect_set(number).alias("finding"))
+    rows, accepted = look_up_batches(rows, of_coded_fields, list(ontology))
+
+    def offence(field: str) -> Column:
+        """Where the field is not coded, nothing is accepted or rejected: the test is null."""
+        rejected = ~F.array_contains(accepted[field], F.coalesce(ontology[field], F.lit(0)))
+        return F.when(rejected & (as_text(feed.schema[field]) != ""), field)
+
+    offences = map(offence, ontology)
+    routed = rows.select(*map(quoted, feed.columns), F.concat_ws(",", *offences).alias("bad_fields"))
+    return routed.withColumn("route", F.expr("if(bad_fields = '', 'clean', 'quarantine')"))
 
 
 def standardize(feed: DataFrame, classes: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
@@ -87,16 +59,79 @@ def standardize(feed: DataFrame, classes: DataFrame, fields: Sequence[str] | Non
     field = [BATCH, "field_name"]
     matched = matched_frequencies(feed, index, text_fields(feed) if fields is None else fields)
     matched = pin(matched.drop("label", "match_type", "class_uri"))
-    dominant = dominant_ontologies(matched, field).selectExpr(*field, "ontology_uri AS dominant_uri")
+    dominant = measure(dominant_ontologies(matched, field).drop("total_sum"))
+    number = _ontology_number(dominant.rows)
     in_dominant = best_labels(index, ["match_key", "ontology_uri"]).selectExpr(
-        "match_key", "ontology_uri AS dominant_uri", "coalesce(pref_label, '') AS dominant_label"
+        "match_key", "ontology_uri", "coalesce(pref_label, '') AS dominant_label"
     )
-    replacements = (
-        join_lookup(matched, dominant, field)
-        .join(in_dominant, ["match_key", "dominant_uri"], "left")
-        .withColumn("finding", F.coalesce("dominant_label", "pref_label"))
-        .where("finding NOT IN ('', field_value)")
+    labels_by_dominant = (
+        join_lookup(matched.drop("ontology_uri"), dominant, field)
+        .join(in_dominant, ["match_key", "ontology_uri"], "left")
+        .withColumn("label", F.coalesce("dominant_label", "pref_label"))
+        .where("label NOT IN ('', field_value)")
+        .groupBy(*CELL)
+        .agg(F.map_from_entries(F.collect_set(F.struct(number, "label"))).alias("finding"))
     )
-    rows, preferred = look_up_cells(feed, replacements)
-    replaced = {name: F.coalesce(label, column(name)) for name, label in preferred.items()}
+    rows, labels = look_up_cells(feed, labels_by_dominant)
+    rows, ontology = look_up_batches(rows, dominant.rows.withColumn("finding", number), list(labels))
+    replaced = {name: F.coalesce(F.try_element_at(labels[name], ontology[name]), column(name)) for name in labels}
     return rows.select(*(replaced.get(name, column(name)).alias(name) for name in feed.columns))
+
+
+def look_up_cells(feed: DataFrame, findings: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    """Join each row of the feed to the ``finding`` of each of its cells, given per ``field_name`` and ``field_value``.
+
+    Returns the widened feed and, in order of name, the column with the findings of each field that has any.
+    Small findings are broadcast and the feed stays where it is; otherwise the feed is shuffled once, however
+    many fields there are.
+    """
+    lookup = measure(findings, fields=F.collect_set("field_name"))
+    slots = {field: f"_finding_{number}" for number, field in enumerate(sorted(lookup.figures["fields"]))}
+    if slots:
+        join = _join_each_field if fits_broadcast(lookup) else _join_by_content
+        feed = join(feed, lookup, slots)
+    return feed, {field: F.col(slot) for field, slot in slots.items()}
+
+
+def look_up_batches(feed: DataFrame, findings: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
+    """:func:`look_up_cells` for findings given per batch and ``field_name``."""
+    slots = {field: f"_batch_finding_{number}" for number, field in enumerate(fields)}
+    if slots:
+        feed = join_lookup(feed, _side_by_side(findings, BATCH, slots), [BATCH], "left")
+    return feed, {field: F.col(slot) for field, slot in slots.items()}
+
+
+def _ontology_number(rows: DataFrame) -> Column:
+    """A small number, from 1, to stand for each ``ontology_uri`` of ``rows`` in a lookup."""
+    uris = rows.agg(F.sort_array(F.collect_set("ontology_uri"))).first()[0]
+    return F.array_position(F.lit(uris).cast("array<string>"), F.col("ontology_uri"))
+
+
+def _join_each_field(feed: DataFrame, lookup: Measured, slots: dict[str, str]) -> DataFrame:
+    """Spark compiles a chain of joins into one method, which the JIT skips if it is long.
+
+    A ``coalesce`` that merges nothing starts a new method without moving any row.
+    """
+    schema = feed.schema
+    for number, (field, slot) in enumerate(slots.items(), 1):
+        if number % JOINS_PER_METHOD == 0:
+            feed = feed.coalesce(ALL_PARTITIONS)
+        of_field = lookup.rows.where(F.col("field_name") == field)
+        of_field = of_field.selectExpr(f"field_value AS {slot}_value", f"finding AS {slot}")
+        feed = feed.join(F.broadcast(of_field), as_text(schema[field]) == F.col(f"{slot}_value"), "left")
+    return feed
+
+
+def _join_by_content(feed: DataFrame, lookup: Measured, slots: dict[str, str]) -> DataFrame:
+    """Rows have no key, but rows with equal cells get equal findings, so a digest of the cells serves as one."""
+    content = F.to_json(F.array(*(as_text(feed.schema[name]) for name in slots)))
+    keyed = feed.withColumn("_content", fingerprint(content))
+    found = join_lookup(cells(keyed, list(slots), ["_content"]), lookup, CELL)
+    return join_lookup(keyed, _side_by_side(found, "_content", slots), ["_content"], "left")
+
+
+def _side_by_side(findings: DataFrame, key: str, slots: dict[str, str]) -> DataFrame:
+    """One row per ``key``, with each field's finding in that field's slot."""
+    of_field = {slot: F.when(F.col("field_name") == field, F.col("finding")) for field, slot in slots.items()}
+    columns = (F.first(found, ignorenulls=True).alias(slot) for slot, found in of_field.items())
+    return findings.groupBy(key).agg(*columns)

@@ -117,6 +117,7 @@ class Category(Lake):
             clauses.append("OPTIONS (partitionOverwriteMode 'dynamic')")
             clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, table.partition_by))})")
         if self.folder:
+            files.make_folder(self.spark, self._path_of(table))
             clauses.append(f"LOCATION {_literal(self._path_of(table))}")
         self.spark.sql(" ".join(clauses))
         if table.partition_by and entries:

@@ -1,4 +1,4 @@
-"""Read-only questions about paths on any file system that Spark can reach."""
+"""Paths on any file system that Spark can reach. PySpark has no API for these, so they go to Hadoop's."""
 
 from __future__ import annotations
 
@@ -10,6 +10,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """The path with its scheme. The session's catalog would look for a relative one inside the warehouse."""
     file_system, location = _resolve(spark, path)

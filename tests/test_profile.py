@@ -87,6 +87,16 @@ def test_in_append_mode_a_repeated_batch_is_stored_twice(spark, first_batch):
     assert results(profiler) == {kind: [row for row in once[kind] for _ in range(copies[kind])] for kind in once}
 
 
+def test_append_mode_fills_a_table_that_was_made_elsewhere(spark):
+    profiler = new_profiler(spark, append=True)
+    table = f"{profiler.category.name}.labs_semantic_valid_match"
+    spark.sql(f"CREATE TABLE {table} (processing_dttm string, frequency int, field_name string, field_value string)")
+    spark.sql(f"INSERT INTO {table} VALUES ('0', 9, 'organ', 'Hepar')")
+    profiler.profile_batch("labs", "1")
+    assert rows_of(spark.table(table)) == [("0", 9, "organ", "Hepar"), ("1", 2, "organ", "liver")]
+    assert results(profiler)["partial"] == [("organ", "mouse", 1, "1")]
+
+
 @pytest.mark.parametrize(("feed_name", "batch"), [("", "1"), (None, "1"), ("labs", ""), ("labs", None)])
 def test_a_missing_argument_gives_the_usage_and_creates_nothing(spark, category, feed_name, batch):
     with pytest.raises(ValueError, match="usage"):

@@ -73,6 +73,13 @@ def test_standardizing_prefers_the_fields_dominant_ontology(category, feed, clas
     ]
 
 
+def test_one_value_is_standardized_differently_where_another_ontology_dominates(spark, category, classes, either_join):
+    rows = [("calf", "1"), *[("liver", "1")] * 2, ("calf", "2"), ("mouse", "2")]
+    feed = frame(spark, "v string, processing_dttm string", *rows)
+    stored = cleaning.write_standardized(category, "f", feed, classes)
+    assert rows_of(stored.where("v NOT IN ('liver', 'mouse')")) == [("Calf", "2"), ("lower leg", "1")]
+
+
 def test_every_row_is_either_clean_or_quarantined(category, feed, classes, either_join):
     clean, quarantined = cleaning.write_quality_split(category, "f", feed, classes)
     assert clean.columns == feed.columns
