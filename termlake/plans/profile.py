@@ -169,11 +169,13 @@ class Profiler:
         self._store(DOMINANT_ONTOLOGY, dominant_ontologies(self._dictionary(runs)), runs)
 
     def _store_indicators(self, feeds: Mapping[str, DataFrame], runs: Sequence[Run]) -> None:
+        dominant = self.category.read(DOMINANT_ONTOLOGY)
+        accepted = indicators.accepted_rows(self._dictionary(runs), dominant, self.options.scope)
         writes = []
         for name, feed in feeds.items():
             own_runs = [run for run in runs if run.feed_name == name]
             writes.append(partial(self._store_no_match, name, feed, own_runs))
-            writes.append(partial(self._store_matches, name, own_runs))
+            writes.append(partial(self._store_matches, name, accepted.where(F.col("feed_name") == name), own_runs))
         run_together(self.spark, writes)
 
     def _store_no_match(self, feed_name: str, feed: DataFrame, runs: Sequence[Run]) -> None:
@@ -181,14 +183,12 @@ class Profiler:
         masked = indicators.mask_matched(feed, [run.ts for run in runs], matched)
         self._store(no_match_table(feed_name, feed.schema), masked, runs)
 
-    def _store_matches(self, feed_name: str, runs: Sequence[Run]) -> None:
-        dictionary = self._dictionary(runs)
-        accepted = indicators.accepted_rows(dictionary, self.category.read(DOMINANT_ONTOLOGY), self.options.scope)
+    def _store_matches(self, feed_name: str, accepted: DataFrame, runs: Sequence[Run]) -> None:
         valid_table = valid_match_table(feed_name)
         self._store(valid_table, by_batch(indicators.valid_matches(accepted)), runs)
 
         ever_valid = self.category.read(valid_table).withColumns({"feed_name": F.lit(feed_name), "ts": F.col(BATCH)})
-        not_valid = indicators.partial_matches(dictionary, ever_valid, self.options.memory)
+        not_valid = indicators.partial_matches(self._dictionary(runs), ever_valid, self.options.memory)
         if self.options.fallback:
             not_valid = indicators.with_fallback(not_valid, accepted)
         self._store(partial_match_table(feed_name), by_batch(not_valid), runs)

@@ -59,8 +59,8 @@ WITH {sql.DOCUMENTS}, printed AS (
         coalesce(list_aggregate(c.synonyms, 'string_agg', ','), '') AS synonyms,
         {sql.description("c.definitions", "c.pref_label")} AS description
     FROM class_calls c)
-SELECT * EXCLUDE (request_id), count(DISTINCT [pref_label, synonyms,
-    description]) OVER (PARTITION BY class_uri) AS versions
+SELECT * EXCLUDE (request_id),
+    count(DISTINCT [pref_label, synonyms, description]) OVER (PARTITION BY class_uri) AS versions
 FROM printed QUALIFY row_number() OVER (PARTITION BY class_uri ORDER BY fetched_at DESC, request_id DESC) = 1
 """
 

@@ -50,8 +50,8 @@ def ontology_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ONTOLOGY_WEIGHTS_SQL = """
 SELECT *, total_sum / nullif(sum(total_sum) OVER (PARTITION BY feed_name, ts, field_name), 0) AS weight_share,
-    (row_number() OVER (PARTITION BY feed_name, ts, field_name ORDER BY total_sum DESC,
-        ontology_uri))::INT AS weight_rank
+    (row_number() OVER (PARTITION BY feed_name, ts, field_name ORDER BY total_sum DESC, ontology_uri))::INT
+        AS weight_rank
 FROM (SELECT feed_name, ts, field_name, ontology_uri, sum(frequency)::BIGINT AS total_sum,
         count(DISTINCT field_value) AS value_count
     FROM dictionary_history GROUP BY ALL)

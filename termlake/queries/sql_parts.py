@@ -34,8 +34,8 @@ def cells_of(*selects: str) -> str:
     return f"""
     vals AS ({" UNION ALL ".join(selects)}),
     cells AS (SELECT * FROM vals WHERE field_value <> ''),
-    freq AS (SELECT feed_name, processing_dttm, field_name, field_value, count(*) AS frequency FROM cells
-        GROUP BY ALL)"""
+    freq AS (
+        SELECT feed_name, processing_dttm, field_name, field_value, count(*) AS frequency FROM cells GROUP BY ALL)"""
 
 
 SPECIMEN_CELLS = cells_of(values_of("specimens"))
@@ -84,8 +84,8 @@ def indicators_of(dictionary: str) -> str:
     accepted AS (
         SELECT * FROM {dictionary} d
         WHERE EXISTS (SELECT 1 FROM dominant w WHERE w.ontology_uri = d.ontology_uri AND w.ts <= d.ts)),
-    valid_rows AS (SELECT DISTINCT {match} FROM accepted
-        WHERE preferred_type = 'PREF' AND field_value = preferred_label),
+    valid_rows AS (
+        SELECT DISTINCT {match} FROM accepted WHERE preferred_type = 'PREF' AND field_value = preferred_label),
     never_valid AS (
         SELECT * FROM {dictionary} d WHERE NOT EXISTS (
             SELECT 1 FROM valid_rows v WHERE v.feed_name = d.feed_name AND v.field_name = d.field_name
@@ -133,8 +133,8 @@ def hits_in(texts: str) -> str:
         GROUP BY ALL),
     best_hits AS (
         SELECT * FROM hits
-        QUALIFY row_number() OVER (PARTITION BY id, ontology_uri ORDER BY word_count DESC, start_word,
-            {LABEL_ORDER}) = 1),
+        QUALIFY row_number() OVER (
+            PARTITION BY id, ontology_uri ORDER BY word_count DESC, start_word, {LABEL_ORDER}) = 1),
     ranking AS (
         SELECT txt, ontology_uri,
             (row_number() OVER (PARTITION BY id ORDER BY covered_words DESC, ontology_uri))::INT AS ontology_rank,

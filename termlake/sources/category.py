@@ -8,7 +8,7 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from termlake.checkpoints import new_folder
 from termlake.functions.values import quoted
@@ -66,7 +66,10 @@ class Category(Lake):
         return self.spark.readStream.table(self._qualified(name))
 
     def create(self, table: Table) -> None:
-        """Create the table if it is absent. A table that exists keeps its rows and gains any new columns."""
+        """Create the table if it is absent. A table that exists keeps its rows and gains any new columns.
+
+        A column that has changed its type is refused, because converting its values could alter them.
+        """
         if table in self._ready:
             return
         location = f"LOCATION {_literal(self.folder)}" if self.folder else ""
@@ -95,10 +98,11 @@ class Category(Lake):
         self._prepare_overwrite(table)
         rows = self._arranged(table, rows.where(among(table.partition_by, partitions)))
         stored = self.table(table.name).where(among(table.partition_by, partitions)).select(*table.partition_by)
-        if stored.isEmpty():
+        stale = set(map(tuple, stored.distinct().collect()))
+        if not stale:
             self._insert(table, rows, overwrite=True)
             return
-        stale, filled = set(map(tuple, stored.distinct().collect())), Observation()
+        filled = Observation()
         keys = F.collect_set(F.struct(*table.partition_by)).alias("keys")
         self._insert(table, rows.observe(filled, keys), overwrite=True)
         for partition in stale - set(map(tuple, filled.get["keys"])):
@@ -112,6 +116,8 @@ class Category(Lake):
             table = table.unpartitioned()
         elif any(entry.partition("=")[0] not in table.partition_by[:1] for entry in entries):
             raise ValueError(f"{self.name}.{table.name} is stored as {entries[0]}, ...; write to another category")
+        if entries:
+            self._check_types(table, self.spark.read.parquet(f"{self._path_of(table)}/{max(entries)}").schema)
         clauses = [f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()}) USING parquet"]
         if table.partition_by:
             clauses.append("OPTIONS (partitionOverwriteMode 'dynamic')")
@@ -130,6 +136,7 @@ class Category(Lake):
         return [name for name in files.entry_names(self.spark, self._path_of(table)) if not name.startswith(("_", "."))]
 
     def _add_new_columns(self, table: Table) -> None:
+        self._check_types(table, self.spark.table(self._qualified(table.name)).schema)
         stored = {name.lower() for name in self._stored_columns(table)}
         new = StructType([field for field in table.schema if field.name.lower() not in stored])
         if set(new.fieldNames()) & set(table.partition_by):
@@ -137,6 +144,15 @@ class Category(Lake):
         if new:
             self.spark.sql(f"ALTER TABLE {self._qualified(table.name)} ADD COLUMNS ({new.toDDL()})")
 
+    def _check_types(self, table: Table, stored: StructType) -> None:
+        """Whole numbers may differ in width: one that does not fit fails the write."""
+        stored_types = {field.name.lower(): field.dataType for field in stored if field.name not in table.partition_by}
+        for field in table.schema:
+            types = (stored_types.get(field.name.lower(), field.dataType), field.dataType)
+            old, new = (data_type.simpleString() for data_type in types)
+            if old != new and not all(isinstance(data_type, IntegralType) for data_type in types):
+                raise ValueError(f"{self.name}.{table.name} holds {field.name} as {old}, not {new}; cast the column")
+
     def _prepare_overwrite(self, table: Table) -> None:
         """Refuse a table made elsewhere in which an overwrite would take other partitions' rows with it."""
         self.create(table)

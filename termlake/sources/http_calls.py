@@ -21,6 +21,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Transport = Callable[[str, Mapping[str, str], float], tuple[int, str]]
 
+# The form in which the service expects its access key.
+AUTHORIZATION = "apikey token={key}"
+
+# No answer at all, too many requests, and the server errors that tend to pass.
 RETRY_STATUSES = (None, 429, 500, 502, 503, 504)
 
 
@@ -50,7 +54,7 @@ class Caller:
 
     def get(self, url: str) -> tuple[int | None, str | None]:
         """The status and body of the last attempt; both are None if no answer came."""
-        headers = {"Authorization": f"apikey token={self.api_key}", "Accept": "application/json"}
+        headers = {"Authorization": AUTHORIZATION.format(key=self.api_key), "Accept": "application/json"}
         status = body = None
         for attempt in range(self.attempts):
             if attempt:

@@ -12,6 +12,9 @@ from termlake.operators.spreading import deal_out
 from termlake.sources.http_calls import Caller
 from termlake.sources.tables import CLASS_RESPONSES, ONTOLOGY_RESPONSES, RECOMMENDER_RESPONSES, Table
 
+# Where the service takes a text to recommend ontologies for.
+RECOMMENDER_PATH = "/recommender?input="
+
 LINK_ORIGIN = r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)?/*"
 
 
@@ -33,7 +36,7 @@ class MatchingService:
 
     def recommend(self, texts: DataFrame) -> DataFrame:
         """Ask for the recommendations of each row's ``input_text``."""
-        endpoint = F.lit(f"{self.base_url.rstrip('/')}/recommender?input=")
+        endpoint = F.lit(self.base_url.rstrip("/") + RECOMMENDER_PATH)
         return self._call(texts, "input_text", F.concat(endpoint, F.url_encode("input_text")), RECOMMENDER_RESPONSES)
 
     def fetch_classes(self, links: DataFrame) -> DataFrame:

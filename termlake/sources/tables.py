@@ -58,6 +58,8 @@ class Table:
         return replace(self, partition_by=())
 
 
+# The input tables.
+
 ONTOLOGIES = Table("ontologies", layout(ontology_uri=TEXT, acronym=TEXT, ontology_name=TEXT))
 
 ONTOLOGY_CLASSES = Table(
@@ -76,6 +78,8 @@ RECOMMENDER_RESPONSES = _call_log("recommender_responses", "input_text")
 CLASS_RESPONSES = _call_log("class_responses", "class_uri")
 ONTOLOGY_RESPONSES = _call_log("ontology_responses", "ontology_uri")
 
+# The result tables. Their names and columns are what downstream readers rely on.
+
 DD_SCHEMA = Table(
     "dd_schema",
     layout(

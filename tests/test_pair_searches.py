@@ -25,6 +25,7 @@ def edit_distance(left, right):
 
 
 def with_typos(dice, text):
+    """A made-up misspelling: up to three random insertions, deletions or substitutions."""
     for _ in range(dice.randint(1, 3)):
         place = dice.randint(0, len(text))
         text = text[:place] + dice.choice(["", dice.choice(LETTERS)]) + text[place + dice.randint(0, 1) :]

@@ -83,6 +83,15 @@ def test_a_table_follows_a_feed_that_gains_and_loses_columns(spark, category):
     assert rows_of(category.table("f_semantic_no_match")) == [(None, 5, "2"), ("old", None, "1")]
 
 
+def test_a_retyped_column_is_refused_instead_of_being_truncated(spark, category):
+    first = frame(spark, "dose bigint, processing_dttm string", (1, "1"))
+    second = frame(spark, "dose double, processing_dttm string", (1.5, "2"))
+    category.overwrite(no_match_table("f", first.schema), first)
+    for session in (category, reopened(category)):
+        with pytest.raises(ValueError, match="dose as bigint, not double"):
+            session.overwrite(no_match_table("f", second.schema), second)
+
+
 def test_an_upsert_inserts_updates_and_leaves_other_shards_alone(spark, category):
     table = KeyedTable("pairs", layout(key=INT, value=INT), ("key",))
     table.upsert(category, frame(spark, table.schema, *((key, 0) for key in range(50))))
