@@ -1,6 +1,7 @@
 """Every query that SQL can state gives exactly the rows of that SQL."""
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -19,12 +20,21 @@ def test_only_estimates_and_models_lack_sql():
     assert topics == {"estimates", "models"}
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_query_on_the_sample_lake(spark, name):
-    lake = sample_lake("sf0.001")
-    assert_matches_sql(QUERIES[name](spark, lake), lake, STATEMENTS[name])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_lake):
+    """Starts the selected comparisons several at a time, because each is too small to keep the cores busy."""
+
+    def compare(name, lake):
+        folder = odd_lake if lake == "odd" else sample_lake("sf0.001")
+        assert_matches_sql(QUERIES[name](spark, folder), folder, STATEMENTS[name])
+
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["lake"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("lake", ["sample", "odd"])
 @pytest.mark.parametrize("name", EXACT)
-def test_query_on_odd_rows(spark, odd_lake, name):
-    assert_matches_sql(QUERIES[name](spark, odd_lake), odd_lake, STATEMENTS[name])
+def test_query_equals_its_sql(comparisons, name, lake):
+    comparisons[name, lake].result()
