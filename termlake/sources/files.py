@@ -15,6 +15,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or a folder with all in it. Only for paths that the caller itself made."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """The path with its scheme. The session's catalog would look for a relative one inside the warehouse."""
     file_system, location = _resolve(spark, path)
