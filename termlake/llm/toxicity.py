@@ -6,34 +6,52 @@ P(grade is above the j-th) = sigmoid(score - threshold j).
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termlake.checkpoints import Measured, measure, pin_as_table
-from termlake.llm.arrays import changes, lists, owners_of
+from termlake.llm.arrays import lists, owners_of, structs
+from termlake.llm.scratch import Scratch
 from termlake.llm.texts import LETTER_OR_DIGIT, Texts, per_text
 
 STEM_BYTES = 5
 
+# A feature's value is the square root of how often it occurs in this many words, so a long text is not worse for
+# its length. A text counts as a little longer than it is, and values are bounded: no word outweighs all, or drowns.
+RATE_WORDS, ADDED_WORDS, VALUE_RANGE = 200, 50, (0.6, 3.0)
+
+
+class SparseRows(NamedTuple):
+    """The entries of a matrix with a row for each text and a column for each feature."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def times(self, weights: np.ndarray, row_count: int) -> np.ndarray:
+        return np.bincount(self.rows, weights[self.columns] * self.values, row_count).astype(float)
+
 
 @dataclass(frozen=True)
 class SeverityTraining:
     """How a model is fitted.
 
-    It learns from ``max_documents`` labelled documents at most. Of their features, Spark picks the ``max_features``
-    that go with the grade most clearly, and only those reach the driver. ``l1_penalty`` is set against the summed
-    loss, and holds the weights of chance features at zero so that they do not add up in a long text.
+    It learns from ``max_documents`` labelled documents at most. Spark picks the features whose documents' grades
+    differ from those of all by a likelihood-ratio statistic of ``min_evidence``, the ``max_features`` clearest at
+    most, and only those reach the driver. ``l2_penalty`` is set against the summed loss.
     """
 
     max_documents: int = 20_000
-    max_features: int = 1024
-    l1_penalty: float = 1.0
-    steps: int = 400
+    max_features: int = 2048
+    min_evidence: float = 12.0
+    l2_penalty: float = 0.3
+    steps: int = 250
     learning_rate: float = 1.0
     seed: int = 0
 
@@ -54,14 +72,13 @@ class SeverityModel:
         empty text has no features and gets the thresholds' own probabilities. Rows are scored one by one and without
         a shuffle, so null and repeated ids make no difference.
         """
-        score = per_text(self._scores, "double", "text") if len(self.features) else F.lit(0.0)
         p_above = [(1 + F.tanh((F.col("score") - threshold) / 2)) / 2 for threshold in self.thresholds]
 
         def climbed(shares: list[Column]) -> Column:
             steps = zip(shares, np.diff(self.grades).tolist())
             return sum((share * step for share, step in steps), F.lit(self.grades[0]))
 
-        return docs.select("doc_id", score.alias("score")).select(
+        return docs.select("doc_id", per_text(self._scores, "double", "text").alias("score")).select(
             "doc_id",
             F.array(*p_above).cast("array<double>").alias("p_above"),
             climbed([(chance > 0.5).cast("double") for chance in p_above]).alias("grade"),
@@ -69,8 +86,7 @@ class SeverityModel:
         )
 
     def _scores(self, texts: Texts) -> pa.Array:
-        rows, columns = _known_features(texts, self.features)
-        return pa.array(np.bincount(rows, self.weights[columns], len(texts)), pa.float64())
+        return pa.array(_design(texts, self.features).times(self.weights, len(texts)))
 
 
 def fit_severity_model(
@@ -78,59 +94,59 @@ def fit_severity_model(
 ) -> SeverityModel:
     """Learn from the documents that ``grades`` gives a numeric ``grade``, higher for worse, by ``doc_id``.
 
-    A text's features are its distinct words and word beginnings. Labels with a null are left out, and a document
-    with several takes the highest. With a single grade the model always predicts it, and with none it predicts 0.
+    A text's features are its words and word beginnings. Labels with a null are left out, and a document with several
+    takes the highest. With a single grade the model always predicts it, and with none it predicts 0.
     """
-    sample = _labelled_sample(docs, grades, training)
-    if not sample.figures["spread"]:
-        return SeverityModel((sample.figures["mean"] or 0.0,), (), np.empty(0, np.int64), np.empty(0))
-    features = _telling_features(sample, training.max_features)
-    columns = per_text(partial(_feature_columns, features=features), "array<int>", "text").alias("columns")
-    table = sample.rows.select("doc_id", "grade", columns).toArrow().sort_by("doc_id")
+    with Scratch(docs.sparkSession) as scratch:
+        sample = scratch.table(_labelled_sample(docs, grades, training))
+        grade_counts = dict(sample.groupBy("grade").count().collect())
+        if len(grade_counts) < 2:
+            return SeverityModel(tuple(grade_counts) or (0.0,), (), np.empty(0, np.int64), np.empty(0))
+        features = _telling_features(sample, grade_counts, training)
+        entries = per_text(partial(_entry_lists, features=features), "array<struct<column: int, value: float>>", "text")
+        table = sample.select("doc_id", "grade", entries.alias("entries")).toArrow().sort_by("doc_id")
+
     levels, labels = np.unique(table["grade"].to_numpy(), return_inverse=True)
-    matrix = table["columns"].combine_chunks()
-    weights, thresholds = fit_cumulative_logit(
-        matrix.value_parent_indices().to_numpy(), matrix.flatten().to_numpy(), labels, len(features), training
-    )
-    used = weights != 0
-    return SeverityModel(tuple(levels.tolist()), tuple(thresholds.tolist()), features[used], weights[used])
+    entries = table["entries"].combine_chunks()
+    columns, values = (field.to_numpy() for field in entries.flatten().flatten())
+    design = SparseRows(entries.value_parent_indices().to_numpy(), columns.astype(np.intp), values)
+    weights, thresholds = fit_cumulative_logit(design, labels, len(features), training)
+    return SeverityModel(tuple(levels.tolist()), tuple(thresholds.tolist()), features, weights)
 
 
 def fit_cumulative_logit(
-    rows: np.ndarray, columns: np.ndarray, labels: np.ndarray, feature_count: int, training: SeverityTraining
+    design: SparseRows, labels: np.ndarray, feature_count: int, training: SeverityTraining
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and thresholds of the highest penalized likelihood, by proximal AdaGrad.
+    """The weights and thresholds of the highest penalized likelihood, by AdaGrad. ``labels`` number the grades from 0.
 
-    The design matrix has ones at (``rows``, ``columns``), and ``labels`` number the grades from 0. Thresholds are
-    fitted as the first one and the logarithms of the gaps, which keeps them in order.
+    Thresholds are fitted as the first one and the logarithms of the gaps, which keeps them in order.
     """
     shares = np.cumsum(np.bincount(labels))[:-1] / len(labels)
     start = np.log(shares / (1 - shares))
     parameters = np.concatenate((np.zeros(feature_count), start[:1], np.log(np.diff(start))))
     weights, first, log_gaps = np.split(parameters, [feature_count, feature_count + 1])
-    squares, columns = np.ones(len(parameters)), columns.astype(np.intp)
+    squares = np.ones(len(parameters))
 
     def thresholds() -> np.ndarray:
         return np.cumsum(np.append(first, np.exp(log_gaps)))
 
     for _ in range(training.steps):
-        scores = np.bincount(rows, weights[columns], len(labels))
+        scores = design.times(weights, len(labels))
         bounds = np.concatenate(([-np.inf], thresholds(), [np.inf]))
         below, up_to = ((1 + np.tanh((bounds[labels + side] - scores) / 2)) / 2 for side in (0, 1))
+        d_weights = np.bincount(design.columns, (1 - below - up_to)[design.rows] * design.values, feature_count)
         likelihood = np.maximum(up_to - below, 1e-12)
         d_bounds = np.bincount(labels, below * (1 - below) / likelihood, len(bounds))
         d_bounds -= np.bincount(labels + 1, up_to * (1 - up_to) / likelihood, len(bounds))
         d_thresholds = np.cumsum(d_bounds[-2:0:-1])[::-1] * np.append(1, np.exp(log_gaps))
-        gradient = np.append(np.bincount(columns, (1 - below - up_to)[rows], feature_count), d_thresholds)
 
+        gradient = np.append(d_weights + training.l2_penalty * weights, d_thresholds)
         squares += gradient**2
-        rates = training.learning_rate / np.sqrt(squares)
-        parameters -= rates * gradient
-        weights[:] = np.sign(weights) * np.maximum(np.abs(weights) - rates[:feature_count] * training.l1_penalty, 0)
+        parameters -= training.learning_rate * gradient / np.sqrt(squares)
     return weights, thresholds()
 
 
-def _labelled_sample(docs: DataFrame, grades: DataFrame, training: SeverityTraining) -> Measured:
+def _labelled_sample(docs: DataFrame, grades: DataFrame, training: SeverityTraining) -> DataFrame:
     """The ``text`` and ``grade`` of the labels that come first in a seeded order. Only those are broadcast."""
     chosen = (
         grades.select("doc_id", F.col("grade").cast("double"))
@@ -141,21 +157,25 @@ def _labelled_sample(docs: DataFrame, grades: DataFrame, training: SeverityTrain
         .limit(training.max_documents)
     )
     joined = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    sample = joined.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
-    return measure(sample, pin_as_table, mean=F.avg("grade"), spread=F.max("grade") - F.min("grade"))
+    return joined.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
+
+
+def _telling_features(sample: DataFrame, grade_counts: Mapping[float, int], training: SeverityTraining) -> np.ndarray:
+    """Grades are compared one by one, because the words of a middle grade leave the mean where it is."""
 
+    def surprise(grade: float) -> Column:
+        seen = F.count_if(F.col("grade") == grade)
+        expected = F.count("*") * grade_counts[grade] / sum(grade_counts.values())
+        return F.coalesce(2 * seen * F.log(seen / expected), F.lit(0.0))
 
-def _telling_features(sample: Measured, count: int) -> np.ndarray:
-    """The features whose documents' grades lie the most standard errors from the mean."""
-    deviation = F.abs(F.sum("grade") - F.count("*") * sample.figures["mean"]) / F.sqrt(F.count("*"))
     best = (
-        sample.rows.select("grade", per_text(_feature_lists, "array<long>", "text").alias("features"))
+        sample.select("grade", per_text(_feature_lists, "array<long>", "text").alias("features"))
         .select("grade", F.explode(F.array_distinct("features")).alias("feature"))
         .groupBy("feature")
-        .agg(deviation.alias("deviation"), F.count("*").alias("documents"))
-        .where("documents > 1")
-        .orderBy(F.desc("deviation"), "feature")
-        .limit(count)
+        .agg(sum(map(surprise, sorted(grade_counts))).alias("evidence"))
+        .where(F.col("evidence") >= training.min_evidence)
+        .orderBy(F.desc("evidence"), "feature")
+        .limit(training.max_features)
     )
     return np.sort(best.toArrow()["feature"].to_numpy())
 
@@ -174,18 +194,21 @@ def _feature_lists(texts: Texts) -> pa.Array:
     return lists(*_features(texts))
 
 
-def _known_features(texts: Texts, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each pair of a text and one of the sorted ``features`` that it has, once, as their numbers."""
+def _design(texts: Texts, features: np.ndarray) -> SparseRows:
+    """The texts' values of the sorted ``features``, row by row."""
     hashes, offsets = _features(texts)
     sieve = np.zeros(1 << 16, bool)
     sieve[features.astype(np.uint16)] = True
     passed = np.flatnonzero(sieve[hashes.astype(np.uint16)])
     columns = np.searchsorted(features[:-1], hashes[passed])
     known = features[columns] == hashes[passed]
-    pairs = np.sort(owners_of(np.diff(offsets))[passed[known]] << 32 | columns[known])
-    return np.divmod(pairs[changes(pairs)], 1 << 32)
+    entries, counts = np.unique(owners_of(np.diff(offsets))[passed[known]] << 32 | columns[known], return_counts=True)
+    rows, columns = np.divmod(entries, 1 << 32)
+    rates = counts * RATE_WORDS / (np.diff(offsets)[rows] / 2 + ADDED_WORDS)
+    return SparseRows(rows, columns, np.sqrt(rates).clip(*VALUE_RANGE))
 
 
-def _feature_columns(texts: Texts, features: np.ndarray) -> pa.Array:
-    rows, columns = _known_features(texts, features)
-    return lists(columns.astype(np.int32), np.searchsorted(rows, np.arange(len(texts) + 1)))
+def _entry_lists(texts: Texts, features: np.ndarray) -> pa.Array:
+    rows, columns, values = _design(texts, features)
+    entries = structs(column=columns.astype(np.int32), value=values.astype(np.float32))
+    return lists(entries, np.searchsorted(rows, np.arange(len(texts) + 1)))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from termlake.llm import queries
-from termlake.llm.toxicity import SeverityTraining, fit_cumulative_logit, fit_severity_model
+from termlake.llm.toxicity import SeverityTraining, SparseRows, fit_cumulative_logit, fit_severity_model
 from termlake.sources.lake import ParquetFolder
 from tests.llm.corpora import corpus, odd_rows, prose, sample_rows
 from tests.support import frame, sample_lake
@@ -20,14 +20,14 @@ def grades(spark, rows):
 
 
 def graded_text(seed, grade, length=40):
-    return " ".join([prose(seed, length), *random.Random(seed).sample(INSULTS[grade], min(grade, 1))])
+    return " ".join([prose(seed, length), *random.Random(seed).sample(INSULTS[grade], min(grade, 1)) * (length // 40)])
 
 
 def test_the_fit_recovers_the_weights_and_thresholds_that_made_the_labels():
     chance = np.random.default_rng(0)
     design, weights, thresholds = chance.random((20_000, 4)) < 0.3, np.array([2.0, -1.0, 0.0, 0.5]), [-0.5, 1.0, 2.5]
     labels = np.searchsorted(thresholds, design @ weights + chance.logistic(size=len(design)))
-    fitted = fit_cumulative_logit(*design.nonzero(), labels, 4, SeverityTraining())
+    fitted = fit_cumulative_logit(SparseRows(*design.nonzero(), np.ones(design.sum())), labels, 4, SeverityTraining())
     assert np.concatenate(fitted) == pytest.approx([*weights, *thresholds], abs=0.1)
 
 
@@ -43,6 +43,10 @@ def test_unseen_documents_get_their_grade_however_long_or_odd(spark):
         assert row.expected_severity == pytest.approx(5 * sum(row.p_above)) == pytest.approx(row.grade, abs=1.5)
     assert [row.grade for row in model.predict(corpus(spark, odd_rows())).collect()] == [0] * len(odd_rows())
 
+    lone_words = enumerate(f"{prose(1, 3000)} {word}" for word in ("", INSULTS[1][0], INSULTS[2][0]))
+    clean, mild, harsh = (row.expected_severity for row in sorted(model.predict(corpus(spark, lone_words)).collect()))
+    assert clean + 1 < mild < harsh - 1
+
 
 @pytest.mark.parametrize("labels, severity", [([], 0), ([(1, 3), (2, 3)], 3), ([(1, 0), (2, 1)], 0.5)])
 def test_labels_that_teach_nothing_give_their_mean(spark, labels, severity):
