@@ -61,15 +61,13 @@ def find_candidates(docs: DataFrame, similarity: Similarity, scratch: Scratch) -
     )
     kept = _rarest_signatures(shared, representatives, scheme, scratch)
 
-    is_crowded = F.col("frequency") > MAX_SIGNATURE_DOCUMENTS
-    involved = kept.groupBy("doc_id").agg(F.max(is_crowded).alias("is_crowded")).join(representatives, "doc_id")
+    involved = kept.select("doc_id", "is_crowded").distinct().join(representatives, "doc_id")
     involved = measure(involved.select(*ROW_KEY, "is_crowded"), scratch.table)
     shingles = per_text(partial(_shingle_lists, similarity=similarity), "array<long>", "text").alias("shingles")
     texts = join_lookup(rows, involved, ROW_KEY).dropDuplicates(ROW_KEY)
     sets = scratch.table(texts.select(F.col("row_id").alias("doc_id"), "is_crowded", shingles))
 
-    small = kept.where(~is_crowded).selectExpr("key AS bucket", "doc_id", "size", "size AS room")
-    entries = scratch.table(small.union(_divided(sets.where("is_crowded"), similarity, scratch)))
+    entries = scratch.table(_small_buckets(kept).union(_divided(sets.where("is_crowded"), similarity, scratch)))
     return Candidates(members.rows.select("doc_id", "size", "representative"), entries, sets.drop("is_crowded"))
 
 
@@ -84,7 +82,10 @@ def _members(summaries: DataFrame, scratch: Scratch) -> Measured:
 
 
 def _rarest_signatures(shared: DataFrame, representatives: DataFrame, scheme: PartEnum, scratch: Scratch) -> DataFrame:
-    """The shared signatures that their documents cannot do without. Most documents can drop all of theirs."""
+    """The shared signatures that their documents cannot do without. Most documents can drop all of theirs.
+
+    A document ``is_crowded`` if it must keep one that many others have too.
+    """
     contenders = scratch.table(
         shared.join(representatives.select("doc_id", "size"), "doc_id")
         .withColumn("spare", scheme.spare(F.col("size"), F.col("band")))
@@ -94,7 +95,19 @@ def _rarest_signatures(shared: DataFrame, representatives: DataFrame, scheme: Pa
     )
     frequencies = scratch.table(contenders.groupBy("key").agg(F.count("*").alias("frequency")).where("frequency > 1"))
     kept = scheme.without_commonest(contenders.join(frequencies, "key"))
-    return scratch.table(kept.select("key", "doc_id", "size", "frequency"))
+    is_crowded = F.max("frequency").over(Window.partitionBy("doc_id")) > MAX_SIGNATURE_DOCUMENTS
+    return scratch.table(kept.select("key", "doc_id", "size", "frequency", is_crowded.alias("is_crowded")))
+
+
+def _small_buckets(kept: DataFrame) -> DataFrame:
+    """The entries of the signatures that few documents have, unless those are all crowded and so meet elsewhere."""
+    bucket = Window.partitionBy("key")
+    return (
+        kept.where(F.col("frequency") <= MAX_SIGNATURE_DOCUMENTS)
+        .withColumn("is_needed", (F.count("*").over(bucket) > 1) & ~F.bool_and("is_crowded").over(bucket))
+        .where("is_needed")
+        .selectExpr("key AS bucket", "doc_id", "size", "size AS room")
+    )
 
 
 def _divided(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
