@@ -46,17 +46,6 @@ def pin(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def pin_as_table(frame: DataFrame) -> DataFrame:
-    """:func:`pin` for the state of a loop, by writing it as a Parquet table.
-
-    A checkpoint inherits its plan's size estimate, which every join multiplies, so after a dozen passes
-    planning alone takes minutes. A table's size is that of its files.
-    """
-    folder = new_folder(frame.sparkSession, "pass")
-    frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
-
-
 @dataclass(frozen=True)
 class Measured:
     """Pinned rows, their size in bytes, and any further figures taken while they were written."""

@@ -1,14 +1,16 @@
-"""Reachability and connected components, each in a number of passes logarithmic in the graph."""
+"""Reachability and connected components."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termlake.checkpoints import Measured, measure, pin_as_table
+from termlake.checkpoints import Measured, measure
 from termlake.operators.joins import join_lookup
+from termlake.scratch import Scratch
 
 PASSES_PER_HASH = 4
+STEPS_PER_PASS = 6
 
 
 def shortest_paths(edges: DataFrame) -> Measured:
@@ -18,17 +20,45 @@ def shortest_paths(edges: DataFrame) -> Measured:
     range: a shortest path longer than the range is one of exactly that length followed by a known one.
     """
     steps = edges.where("source <> target").selectExpr("source", "target", "1 AS distance")
-    known, reach = measure(steps, longest=F.max("distance")), 1
-    while known.figures["longest"] == reach:
-        frontier = known.rows.where(f"distance = {reach}").selectExpr("source", "target AS via")
-        longer = (
-            join_lookup(frontier, known.renamed(source="via"), ["via"])
-            .where("source <> target")
-            .selectExpr("source", "target", f"distance + {reach}")
-        )
-        shortest = known.rows.union(longer).groupBy("source", "target").agg(F.min("distance").alias("distance"))
-        known, reach = measure(shortest, pin_as_table, longest=F.max("distance")), 2 * reach
-    return known
+    with Scratch(edges.sparkSession) as scratch:
+        known, reach = measure(steps, longest=F.max("distance")), 1
+        while known.figures["longest"] == reach:
+            frontier = known.rows.where(f"distance = {reach}").selectExpr("source", "target AS via")
+            longer = (
+                join_lookup(frontier, known.renamed(source="via"), ["via"])
+                .where("source <> target")
+                .selectExpr("source", "target", f"distance + {reach}")
+            )
+            shortest = known.rows.union(longer).groupBy("source", "target").agg(F.min("distance").alias("distance"))
+            known, reach = measure(shortest, scratch.table, longest=F.max("distance")), 2 * reach
+        return known.narrowed(scratch.result(known.rows))
+
+
+def paths_from(sources: DataFrame, edges: Measured) -> DataFrame:
+    """Each ``source`` of ``sources`` with every other ``target`` that it reaches. No other node's paths are built.
+
+    Each pass goes a few steps on from the pairs that the last one found at its far end and nowhere before.
+    """
+    frontier = sources.selectExpr("source", "source AS target").distinct()
+    found = frontier.where("false")
+    steps = [f"step_{number}" for number in range(STEPS_PER_PASS)]
+    with Scratch(sources.sparkSession) as scratch:
+        while True:
+            walks = frontier
+            for here, onward in zip(["target", *steps], steps):
+                step = edges.narrowed(edges.rows.select("source", "target").toDF(here, onward))
+                walks = join_lookup(walks, step, [here], "left", costly=True)
+            reached = (
+                walks.select("source", F.posexplode(F.array(*steps)).alias("step", "target"))
+                .where("source <> target")
+                .groupBy("source", "target")
+                .agg((F.min("step") == STEPS_PER_PASS - 1).alias("is_far"))
+            )
+            unknown = reached.join(found, ["source", "target"], "left_anti")
+            new = measure(unknown, scratch.table, far=F.count_if("is_far"))
+            found, frontier = found.union(new.rows.drop("is_far")), new.rows.where("is_far").drop("is_far")
+            if not new.figures["far"]:
+                return scratch.result(found)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -39,20 +69,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     by a constant factor. A hash serves for several passes, because its second pass folds up a whole star.
     The renamings are then composed from the last and smallest backwards.
     """
-    links = measure(edges.where("source <> target").select("source", "target"))
-    renamings = []
-    while not links.is_empty:
-        renamings.append(measure(_nearest_by_hash(links.rows, seed=len(renamings) // PASSES_PER_HASH)))
-        links = measure(_contracted(links.rows, renamings[-1]), pin_as_table)
-
-    if not renamings:
-        return links.rows.toDF("node", "component")
-    final = renamings.pop()
-    for renaming in reversed(renamings):
-        onward = final.narrowed(final.rows.toDF("component", "later"))
-        composed = join_lookup(renaming.rows, onward, ["component"], "left")
-        final = measure(composed.selectExpr("node", "coalesce(later, component) AS component"))
-    return final.rows
+    with Scratch(edges.sparkSession) as scratch:
+        links = measure(edges.where("source <> target").select("source", "target"))
+        renamings = []
+        while not links.is_empty:
+            renamings.append(measure(_nearest_by_hash(links.rows, seed=len(renamings) // PASSES_PER_HASH)))
+            links = measure(_contracted(links.rows, renamings[-1]), scratch.table)
+
+        if not renamings:
+            return links.rows.toDF("node", "component")
+        final = renamings.pop()
+        for renaming in reversed(renamings):
+            onward = final.narrowed(final.rows.toDF("component", "later"))
+            composed = join_lookup(renaming.rows, onward, ["component"], "left")
+            final = measure(composed.selectExpr("node", "coalesce(later, component) AS component"))
+        return scratch.result(final.rows)
 
 
 def _nearest_by_hash(links: DataFrame, seed: int) -> DataFrame:

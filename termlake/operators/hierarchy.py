@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from termlake.checkpoints import measure, pin
 from termlake.operators.dominance import FEED_FIELD
-from termlake.operators.graphs import connected_components, shortest_paths
+from termlake.operators.graphs import connected_components, paths_from, shortest_paths
 from termlake.operators.joins import join_lookup
 from termlake.operators.ranking import top_rows
 from termlake.operators.terms import best_labels, matched_frequencies, term_index, with_match_key
@@ -17,7 +17,7 @@ from termlake.session import run_together
 
 
 class Hierarchy:
-    """The catalog's classes, numbered as ``nodes``, and the shortest ``paths`` from each to all broader ones.
+    """The catalog's classes, numbered as ``nodes``, and the ``links`` from each to its parents.
 
     The walk uses the numbers because they are a fraction of a URI's size. Parents that are not in the
     catalog lead nowhere, and a class in a cycle is not its own ancestor.
@@ -26,8 +26,7 @@ class Hierarchy:
     def __init__(self, classes: DataFrame):
         self.nodes = measure(classes.select("class_uri", F.monotonically_increasing_id().alias("node")))
         links = classes.selectExpr("class_uri", "explode(array_distinct(parent_uris)) AS parent_uri")
-        links = self.numbered(self.numbered(links, "class_uri", "source"), "parent_uri", "target")
-        self.paths = shortest_paths(links)
+        self.links = measure(self.numbered(self.numbered(links, "class_uri", "source"), "parent_uri", "target"))
 
     def numbered(self, rows: DataFrame, uri: str = "class_uri", node: str = "node") -> DataFrame:
         """Replace the column ``uri`` by ``node``. Rows with an unknown class are dropped."""
@@ -37,13 +36,17 @@ class Hierarchy:
         """Replace the column ``node`` by ``uri``."""
         return join_lookup(rows, self.nodes.renamed(class_uri=uri, node=node), [node], "left").drop(node)
 
+    def ancestors(self, rows: DataFrame) -> DataFrame:
+        """Each ``node`` of ``rows`` with every broader class as ``target``. The rest of the catalog is not walked."""
+        return paths_from(rows.selectExpr("node AS source"), self.links).withColumnRenamed("source", "node")
+
     def roll_up(self, counts: DataFrame, per: Sequence[str]) -> DataFrame:
         """Credit the ``direct`` count of each group and ``class_uri`` to all broader classes, once each.
 
         The result has the class as its number, ``node``, with its ``direct`` and ``total`` counts.
         """
         own = self.numbered(counts)
-        inherited = join_lookup(own, self.paths.renamed(source="node"), ["node"])
+        inherited = join_lookup(own, self.ancestors(own), ["node"])
         return (
             own.withColumn("total", F.col("direct"))
             .unionByName(inherited.selectExpr(*per, "target AS node", "0 AS direct", "direct AS total"))
@@ -55,12 +58,13 @@ class Hierarchy:
 def class_ancestors(classes: DataFrame) -> DataFrame:
     """Every broader class (``ancestor_uri``) of every class, with the ``distance`` in fewest steps."""
     hierarchy = Hierarchy(classes)
-    paths = hierarchy.spelled(hierarchy.spelled(hierarchy.paths.rows, "source"), "target", "ancestor_uri")
+    paths = shortest_paths(hierarchy.links.rows).rows
+    paths = hierarchy.spelled(hierarchy.spelled(paths, "source"), "target", "ancestor_uri")
     return paths.select("class_uri", "ancestor_uri", "distance")
 
 
 def _with_hierarchy(counts: DataFrame, classes: DataFrame) -> tuple[DataFrame, Hierarchy]:
-    """Pin the counts while the hierarchy, which does not depend on them, is being walked."""
+    """Pin the counts while the hierarchy, which does not depend on them, is being numbered."""
     return tuple(run_together(classes.sparkSession, [lambda: pin(counts), lambda: Hierarchy(classes)]))
 
 
@@ -85,9 +89,10 @@ def field_concept_types(dictionary: DataFrame, classes: DataFrame) -> DataFrame:
     counts, hierarchy = _with_hierarchy(counts, classes)
 
     fields = measure(counts.groupBy(*FEED_FIELD).agg(F.sum("direct").alias("matched_values")))
-    covering = join_lookup(hierarchy.roll_up(counts, FEED_FIELD), fields, FEED_FIELD)
-    depths = hierarchy.paths.rows.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("ancestors"))
-    covering = hierarchy.spelled(join_lookup(covering.where("2 * total > matched_values"), depths, ["node"], "left"))
+    totals = join_lookup(hierarchy.roll_up(counts, FEED_FIELD), fields, FEED_FIELD)
+    covering = pin(totals.where("2 * total > matched_values"))
+    depths = hierarchy.ancestors(covering).groupBy("node").agg(F.count("*").alias("ancestors"))
+    covering = hierarchy.spelled(join_lookup(covering, depths, ["node"], "left"))
     narrowest = top_rows(covering, FEED_FIELD, [F.desc_nulls_last("ancestors"), "class_uri"])
     narrowest = narrowest.selectExpr(*FEED_FIELD, "class_uri", "total AS covered_values")
     return fields.rows.join(narrowest, list(FEED_FIELD), "left")

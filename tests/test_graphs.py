@@ -2,7 +2,8 @@
 
 import random
 
-from termlake.operators.graphs import connected_components, shortest_paths
+from termlake.checkpoints import measure
+from termlake.operators.graphs import connected_components, paths_from, shortest_paths
 from termlake.operators.hierarchy import class_ancestors, concept_rollup, synonym_clusters
 from tests.support import catalog, frame, rows_of
 
@@ -35,6 +36,10 @@ def test_shortest_paths_through_chains_cycles_and_shortcuts(spark, either_join):
     )
     assert rows_of(shortest_paths(frame(spark, EDGES, *edges)).rows) == expected
 
+    sources = frame(spark, "source int", (3,), (3,), (8,), (121,), (500,))
+    some = paths_from(sources, measure(frame(spark, EDGES, *edges)))
+    assert rows_of(some) == [path[:2] for path in expected if path[0] in (3, 8, 121)]
+
 
 def test_components_of_a_sparse_random_graph(spark, either_join):
     dice = random.Random(4)
