@@ -168,7 +168,9 @@ class PieceIndex:
 class _PieceTable:
     """Pieces in the order of their first ``width`` bytes, behind a bitmap that rules out most positions at once."""
 
-    def __init__(self, item_octets: np.ndarray, numbers: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int):
+    def __init__(
+        self, item_octets: np.ndarray, numbers: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int
+    ):
         self._mask = np.uint64(256**width - 1)
         self._numbers = numbers[np.argsort(item_octets[starts[numbers]] & self._mask)]
         self._tail_shifts = lengths[self._numbers] - width

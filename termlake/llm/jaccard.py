@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from termlake.checkpoints import measure
 from termlake.llm.documents import whole_row
 from termlake.llm.jaccard_candidates import Candidates, find_candidates
-from termlake.llm.scratch import Scratch
 from termlake.llm.shingles import Similarity
 from termlake.operators.graphs import connected_components
+from termlake.scratch import Scratch
 
 # A bucket's documents of one size are compared with others in tiles of about this many.
 TILE_DOCUMENTS = 256
@@ -45,17 +45,18 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         candidates = find_candidates(docs, similarity, scratch)
         stars = scratch.table(_pairs_with_centres(candidates.entries, similarity, scratch))
         links = scratch.table(_verified(stars, candidates, similarity))
-        groups = _components(links)
+        groups = connected_components(links)
 
         remaining = _pairs_still_apart(_labelled(candidates.entries, groups, "doc_id"), similarity, scratch)
         untried = remaining.subtract(stars.select(F.least("source", "target"), F.greatest("source", "target")))
         further = measure(_verified(untried, candidates, similarity), scratch.table)
         if not further.is_empty:
-            groups = _components(further.rows.select("source", "target").union(groups))
+            groups = connected_components(further.rows.select("source", "target").union(groups))
 
         members = scratch.table(_labelled(candidates.members, groups, "representative"))
         firsts = scratch.table(members.groupBy("component").agg(F.min("doc_id").alias("component_id")))
-        return scratch.result(members.join(firsts, "component").selectExpr("doc_id", "size AS n_shingles", "component_id"))
+        named = members.join(firsts, "component")
+        return scratch.result(named.selectExpr("doc_id", "size AS n_shingles", "component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -65,10 +66,6 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.dropDuplicates(["doc_id"]).select("document.*")
 
 
-def _components(links: DataFrame) -> DataFrame:
-    return connected_components(links).select("node", "component")
-
-
 def _labelled(rows: DataFrame, groups: DataFrame, id_column: str) -> DataFrame:
     """With the ``component`` of each row's document, which is the document itself if it has no link."""
     joined = rows.join(groups.withColumnRenamed("node", id_column), id_column, "left")
@@ -123,10 +120,11 @@ def _pairs_across(seekers: DataFrame, entries: DataFrame, similarity: Similarity
         .withColumn("tile", F.expr("explode(sequence(0, tiles - 1))"))
         .drop("room", "tiles")
     )
-    tiled = entries.join(sizes.drop("room"), ["bucket", "size"]).withColumn("tile", F.expr("pmod(xxhash64(doc_id), tiles)"))
+    tiled = entries.join(sizes.drop("room"), ["bucket", "size"])
     place = F.xxhash64("bucket", "size", "tile")
     return (
-        tiled.withColumn("place", place)
+        tiled.withColumn("tile", F.expr("pmod(xxhash64(doc_id), tiles)"))
+        .withColumn("place", place)
         .join(probes.withColumn("place", place).drop("bucket", "size", "tile"), "place")
         .where((F.col("component") != F.col("other_component")) & _have_room(similarity))
         .selectExpr("least(doc_id, other_doc_id) AS source", "greatest(doc_id, other_doc_id) AS target")
@@ -136,10 +134,11 @@ def _pairs_across(seekers: DataFrame, entries: DataFrame, similarity: Similarity
 
 def _verified(pairs: DataFrame, candidates: Candidates, similarity: Similarity) -> DataFrame:
     """The pairs that are links. The target is joined last, where Spark sees the weight of a hot one and splits it."""
-    sized = (
+    shared, own, other = F.col("shared"), F.size("own"), F.size("other")
+    return (
         pairs.join(candidates.sets.toDF("source", "own"), "source")
         .join(candidates.sets.toDF("target", "other"), "target")
-        .selectExpr("source", "target", "size(own) AS own", "size(other) AS other", "size(array_intersect(own, other)) AS both")
+        .withColumn("shared", F.size(F.array_intersect("own", "other")))
+        .where(similarity.is_reached(shared, own, other))
+        .select("source", "target", (shared / (own + other - shared)).alias("jaccard"))
     )
-    linked = sized.where(similarity.is_reached(F.col("both"), F.col("own"), F.col("other")))
-    return linked.select("source", "target", (F.col("both") / (F.col("own") + F.col("other") - F.col("both"))).alias("jaccard"))

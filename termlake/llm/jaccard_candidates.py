@@ -16,10 +16,10 @@ from termlake.llm.arrays import lists, structs
 from termlake.llm.documents import ROW_KEY, keyed
 from termlake.llm.partenum import PartEnum
 from termlake.llm.repeated_keys import Records, records_with_repeated_key
-from termlake.llm.scratch import Scratch
 from termlake.llm.shingles import Similarity
 from termlake.llm.texts import Texts, per_text
 from termlake.operators.joins import join_lookup
+from termlake.scratch import Scratch
 
 # The documents of a signature that more than this many have are divided further.
 MAX_SIGNATURE_DOCUMENTS = 24
@@ -75,9 +75,10 @@ def _members(summaries: DataFrame, scratch: Scratch) -> Measured:
     """One row for each id, for its largest text, with the smallest id that has the same set of shingles."""
     largest = F.max(F.struct("size", "fingerprint", "row_variant", "signatures")).alias("largest")
     documents = summaries.groupBy(F.col("row_id").alias("doc_id")).agg(largest).select("doc_id", "largest.*")
-    firsts = documents.where("size > 0").groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    equal_sets = documents.where("size > 0").groupBy("fingerprint")
+    firsts = equal_sets.agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     members = join_lookup(documents, measure(firsts.where("n > 1").drop("n"), scratch.table), ["fingerprint"], "left")
-    members = members.selectExpr("doc_id", "row_variant", "size", "signatures", "coalesce(first, doc_id) AS representative")
+    members = members.withColumn("representative", F.coalesce("first", "doc_id")).drop("fingerprint", "first")
     return measure(members, scratch.table, signatures=F.sum("signatures"))
 
 
@@ -116,7 +117,7 @@ def _divided(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataF
     Signatures cannot tell a pair just under the threshold from one just over it, and a large family of near copies
     is full of the former. But from the rarest shingle that two sets share, only so many are left to share.
     """
-    shingles = sets.select(F.explode("shingles").alias("bucket"), "doc_id", F.size("shingles").cast("long").alias("size"))
+    shingles = sets.selectExpr("explode(shingles) AS bucket", "doc_id", "bigint(size(shingles)) AS size")
     frequencies = scratch.table(shingles.groupBy("bucket").count().where("count > 1"))
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "bucket")
     return (

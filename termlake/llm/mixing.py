@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from termlake.checkpoints import Measured, measure
 from termlake.llm.documents import whole_row
-from termlake.llm.scratch import Scratch
 from termlake.operators.joins import join_lookup
+from termlake.scratch import Scratch
 
 
 @dataclass(frozen=True)
@@ -85,7 +85,8 @@ def draw_mixture(docs: DataFrame, mixture: Mixture, tokens: Column) -> DataFrame
         budget = mixture.total_tokens
         if budget is None:
             budget = round(mixture.corpus_share * (sized.figures["tokens"] or 0))
-        leaves = scratch.table(sized.rows.groupBy("path").agg(F.sum("n_tokens").alias("supply"), F.count("*").alias("n")))
+        leaves = sized.rows.groupBy("path").agg(F.sum("n_tokens").alias("supply"), F.count("*").alias("n"))
+        leaves = scratch.table(leaves)
         quotas = leaves.join(share_out(leaves, mixture, budget), "path").where("budget > 0")
         quotas = quotas.selectExpr("path", "n", "budget DIV supply AS whole_epochs", "budget % supply AS rest")
         plan = measure(_with_cutoffs(sized.rows, measure(quotas, scratch.table), mixture.seed), scratch.result)

@@ -79,7 +79,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
 
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda secret: F.concat_ws(":", secret.kind, secret.start, secret.end)), ",")
+        spans = F.transform(secrets, lambda secret: F.concat_ws(":", secret.kind, secret.start, secret.end))
+        return F.array_join(spans, ",")
 
     return scan_secrets(_documents(spark, data_dir)).select(
         "doc_id",

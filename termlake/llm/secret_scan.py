@@ -73,7 +73,8 @@ def scan_secrets(
         allowed = match.value.rlike("|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)")
         verdict = F.when(allowed, False)
         for characters, window, min_bits in classes:
-            verdict = verdict.when(match.value.rlike(f"^[{characters}]+$"), peak_entropy(match.value, window) >= min_bits)
+            is_of_class = match.value.rlike(f"^[{characters}]+$")
+            verdict = verdict.when(is_of_class, peak_entropy(match.value, window) >= min_bits)
         return verdict
 
     def ranked(matches: Column, rank: int) -> Column:

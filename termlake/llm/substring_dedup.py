@@ -21,11 +21,11 @@ from termlake.checkpoints import measure
 from termlake.llm.arrays import lists, octets, offsets_of, owners_of, portions, ranges, runs, structs, union_of_spans
 from termlake.llm.documents import ROW_KEY, keyed
 from termlake.llm.repeated_keys import Records, records_with_repeated_key
-from termlake.llm.scratch import Scratch
 from termlake.llm.segments import Segmenter
 from termlake.llm.suffix_groups import suffix_arrays
 from termlake.llm.texts import Texts, in_portions
 from termlake.operators.joins import join_lookup
+from termlake.scratch import Scratch
 
 # A key with more distinct segments than this is split into so many longer keys.
 MAX_GROUP_SEGMENTS = 32
@@ -98,8 +98,9 @@ def _split(segments: DataFrame, window: int, places: int) -> DataFrame:
     A part's key is the hash of all that those windows have in common, which is far more than the anchor.
     """
     last_window = f"(length(text) - {window})"
+    blocks = f"sequence((anchor - {last_window}) DIV {places}, anchor DIV {places})"
     return (
-        segments.selectExpr("*", f"explode(sequence((anchor - {last_window}) DIV {places}, anchor DIV {places})) AS block")
+        segments.selectExpr("*", f"explode({blocks}) AS block")
         .selectExpr("*", f"int(anchor - block * {places}) AS core")
         .selectExpr("*", f"greatest(core - {places - 1}, 0) AS start")
         .selectExpr("*", f"least(core, {last_window}) + {window} - start AS length")
@@ -119,7 +120,7 @@ def _sorted_and_compared(segments: DataFrame, window: int) -> DataFrame:
     return (
         segments.repartition("key")
         .groupBy("key")
-        .agg(F.collect_list(F.struct("fingerprint", "copies", "text")).alias("segments"), F.sum("copies").alias("copies"))
+        .agg(F.expr("collect_list(struct(fingerprint, copies, text)) AS segments"), F.expr("sum(copies) AS copies"))
         .where("copies > 1")
         .sortWithinPartitions(F.size("segments"))
         .mapInArrow(partial(_compare_groups, window=window), "key long, fingerprint long, start long, end long")

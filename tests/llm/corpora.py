@@ -33,7 +33,7 @@ def prose(seed: int, count: int) -> str:
 
 
 def odd_rows() -> list[Row]:
-    """Nulls, blanks, very long texts, unusual characters, repeated rows, and ids that are missing, shared or extreme."""
+    """Nulls, blanks, very long texts, unusual characters, repeated rows, and missing, shared or extreme ids."""
     return [
         (1001, None),
         (1002, ""),
@@ -61,8 +61,9 @@ def corpus(spark: SparkSession, rows: Iterable[Row]) -> DataFrame:
     return docs.select("*", *(F.lit("extra").alias(name) for name in CLASHING_NAMES))
 
 
-def sample_rows(scale: str = "sf0.001", table: str = "documents", columns: tuple[str, ...] = ("doc_id", "text")) -> list:
-    return list(zip(*pq.read_table(f"{sample_lake(scale)}/{table}.parquet", columns=list(columns)).to_pydict().values()))
+def sample_rows(scale: str = "sf0.001", table: str = "documents", columns: Iterable[str] = ("doc_id", "text")) -> list:
+    stored = pq.read_table(f"{sample_lake(scale)}/{table}.parquet", columns=list(columns))
+    return list(zip(*stored.to_pydict().values()))
 
 
 def lake_of(spark: SparkSession, folder: object, rows: Iterable[Row]) -> str:

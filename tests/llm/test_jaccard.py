@@ -79,7 +79,7 @@ def test_a_large_family_and_boilerplate_are_settled_without_most_of_their_pairs(
 def test_every_link_between_different_sets_is_listed(spark, similarity):
     rows = list(enumerate([*family(9, 70, 50, 6), *family(10, 10, 20, 5), "a b", "A B", None]))
     sets = shingle_sets(rows, similarity.words)
-    first = {doc_id: min(other for other in sets if sets[other] == own) if own else doc_id for doc_id, own in sets.items()}
+    first = {a: min(b for b in sets if sets[b] == own) if own else a for a, own in sets.items()}
     found, members = similar_pairs(corpus(spark, rows), similarity)
     assert_same_rows(found, links({doc_id: sets[doc_id] for doc_id in first.values()}, similarity.percent))
     assert_same_rows(members, [(doc_id, len(sets[doc_id]), first[doc_id]) for doc_id in sets])

@@ -17,7 +17,9 @@ def words_of(text):
 def scanned(doc_id, text):
     words = words_of(text)
     phrases = [(words_of(template.wording), template.label) for template in BASE_PHRASES]
-    places = [(at, label) for phrase, label in phrases for at in range(len(words)) if words[at : at + len(phrase)] == phrase]
+    places = [
+        (at, label) for phrase, label in phrases for at in range(len(words)) if words[at : at + len(phrase)] == phrase
+    ]
     similarities = {}
     for label, wording, tolerance in TEMPLATES:
         pattern = words_of(wording)
@@ -39,7 +41,8 @@ def reworded(wording, every):
 
 
 def test_the_report_equals_brute_force(spark, tmp_path, either_join):
-    texts = ["CC BY cc-by_CC.BY", "MIT\nLicense é mit licensed, émit license, GNU general PUBLIC license", "apache", "license"]
+    texts = ["CC BY cc-by_CC.BY", "MIT\nLicense é mit licensed, émit license, GNU general PUBLIC license"]
+    texts += ["apache", "license"]
     texts += [
         f"{prose(1, 30)} {reworded(wording, every)} {prose(2, 9)}"
         for wording in NOTICE_WORDINGS.values()

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,7 +32,8 @@ def poured(capacities, amount, depth=0):
     weights = {name: LEVELS[depth].weights.get(name, 1) for name in children}
     given = dict.fromkeys(children, 0)
     for _ in children:
-        hungry, left = [name for name in children if given[name] < sum(children[name].values())], amount - sum(given.values())
+        hungry = [name for name in children if given[name] < sum(children[name].values())]
+        left = amount - sum(given.values())
         for name in hungry:
             share = left * weights[name] / sum(weights[other] for other in hungry)
             given[name] = min(given[name] + share, sum(children[name].values()))
@@ -50,7 +52,7 @@ def test_siblings_make_up_a_shortage_before_ancestors_do(spark):
 @pytest.mark.parametrize("share", [0.0, 0.02, 0.7, 1.9, 5.0])
 def test_budgets_equal_repeated_redistribution(spark, share):
     chance = random.Random(1)
-    paths = [(domain, lang, source) for domain in ("web", "books", None) for lang in ("en", "de", None) for source in "abcd"]
+    paths = product(("web", "books", None), ("en", "de", None), "abcd")
     supplies = {path: chance.choice([0, 3, 50, 900, 20_000]) for path in paths}
     budget = int(share * sum(supplies.values()))
     found = budgets(spark, {**supplies, ("spam", "en", "a"): 999}, budget, max_epochs=2)
@@ -83,7 +85,8 @@ def test_each_leaf_gives_the_shortest_prefix_of_its_epochs(spark, either_join):
 
 def test_whole_epochs_hold_every_odd_row(spark):
     docs = corpus(spark, odd_rows())
-    draws = draw_mixture(docs, Mixture([Level("path")], corpus_share=2, max_epochs=2), word_count()).select("document.*")
+    twice = Mixture([Level("path")], corpus_share=2, max_epochs=2)
+    draws = draw_mixture(docs, twice, word_count()).select("document.*")
     assert draws.columns == docs.columns
     assert_same_rows(draws.select("doc_id", "text"), odd_rows() * 2)
 

@@ -37,7 +37,8 @@ def write_lake(spark, folder, rows, items):
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     clean = [(doc_id, prose(doc_id, 400)) for doc_id in range(100)]
-    planted = [(200, prose(1, 20) * 9), (201, clean[7][1]), (202, clean[8][1] + " more"), (203, f"{prose(203, 90)} {LEAKED}")]
+    flawed = [prose(1, 20) * 9, clean[7][1], clean[8][1] + " more", f"{prose(203, 90)} {LEAKED}"]
+    planted = list(enumerate(flawed, 200))
     folder = write_lake(spark, tmp_path, clean + planted + odd_rows(), [(1, LEAKED)])
 
     docs, kept = spark.read.parquet(f"{folder}/documents.parquet"), []

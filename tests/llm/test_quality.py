@@ -26,7 +26,8 @@ def judged(doc_id, text, rules=QualityRules()):
     too_long = covered and words_in_repeated_windows(words, rules.max_repeat_words + 1)
     kept = not base_failed and 100 * covered <= rules.max_covered_percent * len(words) and not too_long
     symbols = len(re.findall(r"[#*$%&|<>]", text))
-    return doc_id, len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), short, covered, base_failed, kept
+    counts = len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), short, covered
+    return doc_id, *counts, base_failed, kept
 
 
 def test_the_report_equals_brute_force(spark, tmp_path):

@@ -27,7 +27,8 @@ def deduplicated(rows, window):
 
 def test_the_report_equals_brute_force(spark, tmp_path):
     passage = prose(1, 200).replace("é", "e")
-    edges = [f"<{passage[:199]}>", f"[{passage[:199]}]", f"<{passage[300:500]}>", passage[300:500], passage[600:720] * 3]
+    edges = [f"<{passage[:199]}>", f"[{passage[:199]}]", f"<{passage[300:500]}>", passage[300:500]]
+    edges.append(passage[600:720] * 3)
     crowd = [f"{prose(seed, 25)}{passage[800:1100]}{prose(-seed, 25)}" for seed in range(2, 150)]
     rows = sample_rows() + odd_rows() + list(enumerate(edges + crowd, 2000))
     expected = [
