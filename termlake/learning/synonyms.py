@@ -10,61 +10,85 @@ from termlake.functions.text import or_empty, words
 from termlake.operators.concepts import phrase_classes
 from termlake.operators.joins import join_lookup
 from termlake.operators.ranking import top_rows
-from termlake.operators.spans import MAX_WORDS, distinct_texts, with_text_ids, word_runs
+from termlake.operators.spans import ANY_LENGTH, MAX_WORDS, distinct_texts, with_text_ids, word_runs
 
 PASSAGE_WORDS = 200
 
-# Labels are recognized up to this length, so that a piece of a long one is not proposed as something new.
-LONGEST_LABEL_WORDS = 5
-
-# A class that more of the texts than this mention is too general to explain a phrase.
-MAX_CLASS_SHARE = 0.1
-
-LOG_LIKELIHOOD_RATIO = """shared_texts * ln(confidence / share)
-    + if(confidence < 1, (texts - shared_texts) * ln((1 - confidence) / (1 - share)), 0)"""
+PLACES = "sequence(start_word, start_word + word_count - 1)"
+CHANCE = "1 - pow(1 - share, classes_met / texts)"
+LOG_LIKELIHOOD_RATIO = """shared_texts * ln(confidence / chance)
+    + if(confidence < 1, (texts - shared_texts) * ln(try_divide(1 - confidence, 1 - chance)), 0)"""
 
 
 def synonym_candidates(
-    rows: DataFrame, text: str, classes: DataFrame, min_confidence: float = 0.4, min_score: float = 10.0
+    rows: DataFrame, text: str, classes: DataFrame, min_certainty: float = 0.4, min_score: float = 10.0
 ) -> DataFrame:
-    """One row per ``candidate`` phrase that is no label, with the class that it most likely names.
+    """One row per ``candidate`` phrase of up to three words that is no label, with the class it most likely names.
 
-    Writers name a thing in several ways within one passage. ``confidence`` is the share of the phrase's
-    ``texts`` that have the class in the same passage, and ``score`` is the log-likelihood ratio of that share
-    against the class's share of all texts (Dunning, 1993). The result is a list for a curator to review.
+    Writers name a thing in several ways within one passage. ``confidence`` is the share of the phrase's ``texts``
+    that have the class in a passage with it. It is held against the chance of that, given how common the class is
+    and how many classes those passages mention. ``score`` is the log-likelihood ratio of the two (Dunning, 1993), and
+    the confidence must also close ``min_certainty`` of the gap between chance and 1. Every use of every phrase, every
+    class and labels of any length count. The result is a list for a curator to review.
     """
     texts = with_text_ids(distinct_texts(rows, text))
-    runs = _in_passages(word_runs(texts, text, ["text_id"], LONGEST_LABEL_WORDS))
-    mentions = pin(join_lookup(runs, phrase_classes(classes, LONGEST_LABEL_WORDS), ["phrase"], costly=True))
-    shares = mentions.groupBy("class_uri").agg((F.count_distinct("text_id") / texts.count()).alias("share"))
-
-    contexts = pin(_contexts(_in_passages(word_runs(texts, text, ["text_id"], MAX_WORDS)), mentions))
-    recurring = measure(contexts.groupBy("phrase").agg(F.count("*").alias("texts")).where("texts > 1"))
+    runs = word_runs(texts, text, ["text_id"]).drop("total_words")
+    mentions = pin(_in_passages(_mentions(texts, text, runs, classes)))
+    class_texts = mentions.groupBy("class_uri").agg(F.count_distinct("text_id").alias("share"))
+    class_texts = measure(class_texts, total=F.sum("share"))
+    shares = class_texts.narrowed(class_texts.rows.withColumn("share", F.col("share") / class_texts.figures["total"]))
+
+    contexts = pin(_contexts(_in_passages(runs), mentions))
+    usage = contexts.groupBy("phrase").agg(F.count("*").alias("texts"), F.sum(F.size("nearby")).alias("classes_met"))
+    recurring = measure(usage.where("texts > 1"))
     votes = (
         join_lookup(contexts, recurring, ["phrase"])
-        .select("phrase", "texts", F.explode("nearby").alias("class_uri"))
-        .groupBy("phrase", "texts", "class_uri")
+        .select(*usage.columns, F.explode("nearby").alias("class_uri"))
+        .groupBy(*usage.columns, "class_uri")
         .agg(F.count("*").alias("shared_texts"))
         .withColumn("confidence", F.expr("shared_texts / texts"))
-        .where((F.col("shared_texts") > 1) & (F.col("confidence") >= min_confidence))
+        .where((F.col("shared_texts") > 1) & (F.col("confidence") >= min_certainty))
+    )
+    scored = (
+        join_lookup(votes, shares, ["class_uri"], costly=True)
+        .withColumn("chance", F.expr(CHANCE))
+        .withColumn("score", F.round(F.expr(LOG_LIKELIHOOD_RATIO), 6))
+        .where(F.col("confidence") - F.col("chance") > min_certainty * (1 - F.col("chance")))
+        .where(F.col("score") >= min_score)
     )
-    scored = join_lookup(votes, shares.where(F.col("share") <= MAX_CLASS_SHARE), ["class_uri"], costly=True)
-    scored = scored.withColumn("score", F.round(F.expr(LOG_LIKELIHOOD_RATIO), 6)).where(F.col("score") >= min_score)
     return (
-        _best_per_head(scored.where("confidence > share"), recurring)
+        _best_per_head(scored, recurring)
         .join(classes.select("class_uri", "pref_label"), "class_uri")
         .where(F.size(F.array_except(words("phrase"), words(or_empty("pref_label")))) > 0)
         .selectExpr("phrase AS candidate", "class_uri", "pref_label", "texts", "confidence", "score")
     )
 
 
+def _mentions(texts: DataFrame, text: str, runs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Every place where a label stands. A run is extended beyond three words only where a longer label starts so."""
+    labels = measure(phrase_classes(classes, ANY_LENGTH))
+    beginnings = labels.rows.select(
+        F.substring_index("phrase", " ", MAX_WORDS).alias("phrase"), F.size(F.split("phrase", " ")).alias("word_count")
+    )
+    beginnings = labels.narrowed(beginnings.where(F.col("word_count") > MAX_WORDS).distinct())
+    starts = join_lookup(runs.drop("word_count"), beginnings, ["phrase"], costly=True)
+    starts = starts.groupBy("text_id").agg(F.collect_list(F.struct("start_word", "word_count")).alias("at"))
+    longer_runs = (
+        texts.join(starts, "text_id")
+        .select("text_id", "at", words(text).alias("words"))
+        .select("text_id", "words", F.inline("at"))
+        .withColumn("phrase", F.array_join(F.slice("words", "start_word", "word_count"), " "))
+    )
+    return join_lookup(runs.unionByName(longer_runs.drop("words")), labels, ["phrase"], costly=True)
+
+
 def _best_per_head(scored: DataFrame, recurring: Measured) -> DataFrame:
     """The phrases that are in at least half the texts of their head, the longest word, and best of all that hold it.
 
     This drops two common words that met by chance, a term with a stray word attached, and a piece of a term.
     """
     head = F.expr("array_max(transform(split(phrase, ' '), word -> struct(length(word), word AS text))).text")
-    heads = recurring.renamed(phrase="head", texts="head_texts")
+    heads = recurring.narrowed(recurring.rows.selectExpr("phrase AS head", "texts AS head_texts"))
     with_heads = join_lookup(scored.withColumn("head", head), heads, ["head"], costly=True)
     typical = with_heads.where("2 * texts >= head_texts").withColumn("word", F.explode(F.split("phrase", " ")))
     best_first = [F.desc("score"), F.length("phrase").desc(), "phrase", "class_uri"]
@@ -76,15 +100,21 @@ def _in_passages(runs: DataFrame) -> DataFrame:
 
 
 def _contexts(runs: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Each text's first use of each phrase outside any label, with the classes ``nearby`` in that passage.
+    """Each text's phrases outside any label, with the classes ``nearby`` in any passage that uses them.
 
-    A passage has a fixed length, so a phrase meets a bounded number of classes however long the text is.
+    A passage has a fixed length, so each use meets a bounded number of classes however long the text is.
     """
     passages = mentions.groupBy("text_id", "passage").agg(
-        F.collect_set("class_uri").alias("nearby"),
-        F.expr("flatten(collect_list(sequence(start_word, start_word + word_count - 1))) AS taken"),
+        F.collect_set("class_uri").alias("nearby"), F.expr(f"flatten(collect_list({PLACES})) AS taken")
     )
-    free = runs.join(passages, ["text_id", "passage"], "left").where(
-        "arrays_overlap(taken, sequence(start_word, start_word + word_count - 1)) IS NOT TRUE"
+    # A label that runs over the end of its passage takes words of the next one too.
+    overhang = mentions.select("text_id", "passage", F.expr(f"explode({PLACES}) AS place"))
+    overhang = overhang.where(f"place > (passage + 1) * {PASSAGE_WORDS}").selectExpr("text_id", "place AS start_word")
+    return (
+        join_lookup(runs, overhang, ["text_id", "start_word"], "left_anti", costly=True)
+        .join(passages, ["text_id", "passage"], "left")
+        .where(f"arrays_overlap(taken, {PLACES}) IS NOT TRUE")
+        .groupBy("text_id", "phrase")
+        .agg(F.array_distinct(F.flatten(F.collect_set("nearby"))).alias("nearby"))
+        .drop("text_id")
     )
-    return top_rows(free.drop("taken"), ["text_id", "phrase"], ["passage"]).select("phrase", "nearby")

@@ -11,21 +11,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termlake.checkpoints import measure, pin
+from termlake.checkpoints import pin
 from termlake.functions.text import phrase, words
 from termlake.operators.joins import join_lookup
 from termlake.operators.ranking import position
-from termlake.operators.terms import best_labels, term_index
+from termlake.operators.terms import LABEL_ORDER, best_labels, term_index
 from termlake.session import shuffle_partitions
 
 MAX_WORDS = 3
+ANY_LENGTH = 2**31 - 1
 
 
-def phrase_labels(classes: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
-    """The catalog's labels of one to ``max_words`` words, keyed by ``phrase``."""
+def phrase_labels(classes: DataFrame, max_words: int = MAX_WORDS, carry: Sequence[str] = ()) -> DataFrame:
+    """The catalog's labels of one to ``max_words`` words, keyed by ``phrase``, with the class's columns ``carry``."""
     return (
-        term_index(classes)
-        .select(phrase("label").alias("phrase"), "ontology_uri", "class_uri", "match_type", "label")
+        term_index(classes, carry)
+        .select(phrase("label").alias("phrase"), "ontology_uri", "class_uri", "match_type", "label", *carry)
         .where(f"phrase <> '' AND regexp_count(phrase, ' ') < {max_words:d}")
     )
 
@@ -91,18 +92,21 @@ def rank_texts(rows: DataFrame, text: str, classes: DataFrame, max_words: int =
     return texts.join(rank_ontologies(texts, text, classes, max_words), "text_id").drop("text_id")
 
 
-def rank_names(fields: DataFrame, classes: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
-    """:func:`rank_texts` for each distinct ``field_name``.
+def rank_names(
+    fields: DataFrame, classes: DataFrame, max_words: int = MAX_WORDS, carry: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`rank_texts` for each distinct ``field_name``, with the columns ``carry`` of each hit's class.
 
-    Names are far fewer than labels, so they filter the catalog as it is scanned and it is never shuffled.
+    Names are far fewer than labels, so they meet the catalog as it is scanned and only hits are shuffled.
     """
     names = fields.selectExpr("field_name AS text_id").distinct()
-    runs = measure(word_runs(names, "text_id", ["text_id"], max_words))
-    labels = join_lookup(phrase_labels(classes, max_words), runs, ["phrase"], "left_semi")
-    return _by_coverage(find_hits(runs.rows, labels)).withColumnRenamed("text_id", "field_name")
+    runs = word_runs(names, "text_id", ["text_id"], max_words)
+    hits = join_lookup(phrase_labels(classes, max_words, carry), runs, ["phrase"])
+    return _by_coverage(hits, carry).withColumnRenamed("text_id", "field_name")
 
 
-def _by_coverage(hits: DataFrame) -> DataFrame:
+def _by_coverage(hits: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    best_first = F.struct(-F.col("word_count"), "start_word", *LABEL_ORDER)
     last_word = F.expr("start_word + word_count - 1")
     earlier = Window.partitionBy("text_id", "ontology_uri").orderBy("start_word", "word_count")
     covered_to = F.max(last_word).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
@@ -114,7 +118,7 @@ def _by_coverage(hits: DataFrame) -> DataFrame:
         .agg(
             F.expr("int(sum(new_words)) AS covered_words"),
             F.expr("max(total_words) AS total_words"),
-            F.expr("min_by(struct(class_uri, match_type, label), struct(-word_count, start_word)) AS best"),
+            F.min_by(F.struct("class_uri", "match_type", "label", *carry), best_first).alias("best"),
         )
         .withColumn("ontology_rank", position(["text_id"], [F.desc("covered_words"), "ontology_uri"]))
         .select("text_id", "ontology_uri", "ontology_rank", "covered_words", "total_words", "best.*")

@@ -120,6 +120,24 @@ def test_a_synonym_left_out_of_the_catalog_is_proposed_for_its_class(spark, eith
     assert rows_of(proposed, "candidate", "class_uri") == [("hepar", "organ"), ("willow salt", "drug")]
 
 
+@pytest.mark.parametrize(
+    ("note", "copies"),
+    [
+        ("hepar {filler} liver hepar", 10),
+        ("liver hepar", 40),
+        ("hepar: the large gland under right ribs", 10),
+    ],
+    ids=["in a later passage", "of a common class", "beside a long label"],
+)
+def test_every_use_class_and_label_counts_towards_a_synonym(spark, note, copies):
+    fillers = (" ".join(f"w{number}x{place}" for place in range(300)) for number in range(copies))
+    notes = [f"{note.format(filler=filler)} n{number}" for number, filler in enumerate(fillers)]
+    notes += [f"patient p{number}" for number in range(200)]
+    classes = catalog(spark, ("organ", "O", "liver", ["the large gland under right ribs"]), ("person", "O", "patient"))
+    proposed = synonym_candidates(frame(spark, "text string", *zip(notes)), "text", classes)
+    assert rows_of(proposed, "candidate", "class_uri") == [("hepar", "organ")]
+
+
 def test_synonyms_hidden_from_the_catalog_are_found_in_the_notes(spark):
     lake = ResearchLake(spark, sample_lake("sf0.1"))
     reduced = lake.classes().withColumn("synonyms", F.expr("filter(synonyms, synonym -> hash(synonym) > 0)"))
@@ -128,6 +146,7 @@ def test_synonyms_hidden_from_the_catalog_are_found_in_the_notes(spark):
     proposed = set(rows_of(synonym_candidates(lake.feed("case_notes"), "note_text", reduced), "candidate", "class_uri"))
     found = dict(proposed).keys() & dict(hidden).keys()
     assert len(found) >= 40
+    assert len(found) >= 0.5 * len(proposed)
     assert len(proposed & hidden) >= 0.5 * len(found)
 
 
