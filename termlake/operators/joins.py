@@ -17,6 +17,8 @@ BROADCAST_SETTING = "spark.termlake.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 SIEVE_WORDS = 1 << 20
+# With this many keys, about one stranger in a hundred passes.
+SIEVE_KEYS = 4 * SIEVE_WORDS
 
 
 def fits_broadcast(lookup: Measured) -> bool:

@@ -6,6 +6,8 @@ Columns are never compared all against all:
   too) form one *profile*, so a code list used by a third of the lake is compared once.
 * Two profiles meet only on one of their rarest terms, and only if their sizes and the places of that term
   leave room to reach the threshold (prefix and positional filtering; Xiao, Wang, Lin and Yu, 2008).
+* A profile's most promising pairs are verified first. Of the rest, only those that could still displace one of its
+  columns' partners are.
 * Of each profile, only the few first columns can be anybody's best partners.
 """
 
@@ -35,24 +37,40 @@ def similar_fields(dictionary: DataFrame, min_similarity: float = 0.5, partners:
     firsts = leaders.where("leader_no = 1")
 
     profile_terms = join_lookup(terms.where("shareable"), firsts.drop("leader_no"), FEED_FIELD)
-    overlaps = _overlaps(measure(_with_rests(profile_terms)), Fraction(str(min_similarity)))
+    profile_terms = measure(_with_rests(profile_terms))
+    candidates = pin(_candidates(profile_terms, Fraction(str(min_similarity))))
     within = firsts.selectExpr("profile", "profile", "shareable_terms", "2 * size")
-    links = (
-        overlaps.selectExpr("stack(2, a, b, b, a) AS (profile, other)", "shared_terms", "sizes")
-        .union(within)
-        .withColumn("similarity", F.expr("shared_terms / (sizes - shared_terms)"))
-        .where(F.col("similarity") >= min_similarity)
-    )
 
-    best_first = [F.desc("similarity"), "other_feed", "other_field"]
-    others = leaders.selectExpr("profile AS other", "feed_name AS other_feed", "field_name AS other_field")
-    offers = _shortlist(join_lookup(links, others, ["other"], costly=True), "other_feed", best_first, partners)
-    matches = join_lookup(columns, offers, ["profile"]).where("feed_name <> other_feed")
-    return top_rows(matches, FEED_FIELD, best_first, partners, "partner_rank").select(
+    def best_partners(overlaps: DataFrame) -> DataFrame:
+        links = (
+            overlaps.selectExpr("stack(2, a, b, b, a) AS (profile, other)", "shared_terms", "sizes")
+            .union(within)
+            .withColumn("similarity", F.expr("shared_terms / (sizes - shared_terms)"))
+            .where(F.col("similarity") >= min_similarity)
+        )
+        best_first = [F.desc("similarity"), "other_feed", "other_field"]
+        others = leaders.selectExpr("profile AS other", "feed_name AS other_feed", "field_name AS other_field")
+        offers = _shortlist(join_lookup(links, others, ["other"], costly=True), "other_feed", best_first, partners)
+        matches = join_lookup(columns, offers, ["profile"]).where("feed_name <> other_feed")
+        return top_rows(matches, FEED_FIELD, best_first, partners, "partner_rank")
+
+    by_side = candidates.selectExpr("*", "explode(array(a, b)) AS profile")
+    promising = top_rows(by_side, ["profile"], [F.desc("at_most"), "a", "b"], 2 * partners)
+    verified = pin(_overlaps(promising, profile_terms))
+    floors = _floors(columns, best_partners(verified).where(F.col("partner_rank") == partners))
+    useful = join_lookup(by_side, floors, ["profile"]).where("at_most >= floor")
+    still_open = useful.join(verified, ["a", "b"], "left_anti")
+    return best_partners(verified.union(_overlaps(still_open, profile_terms))).select(
         *FEED_FIELD, "partner_rank", "other_feed", "other_field", "shared_terms", "similarity"
     )
 
 
+def _floors(columns: DataFrame, last_partners: DataFrame) -> DataFrame:
+    """The similarity below which no column of a profile has use for a partner; 0 while one of them lacks any."""
+    of_columns = columns.join(last_partners.select(*FEED_FIELD, "similarity"), list(FEED_FIELD), "left")
+    return of_columns.groupBy("profile").agg(F.expr("min(coalesce(similarity, 0)) AS floor"))
+
+
 def _column_terms(dictionary: DataFrame) -> DataFrame:
     """Each column's distinct terms, with the number of ``holders`` and whether several feeds have the term."""
     terms = dictionary.select(*FEED_FIELD, match_key("preferred_label").alias("term")).distinct()
@@ -89,8 +107,8 @@ def _with_rests(terms: DataFrame) -> DataFrame:
     return banded.join(rests, ["profile", "band"]).select("term", "profile", "size", "rest")
 
 
-def _overlaps(terms: Measured, threshold: Fraction) -> DataFrame:
-    """``shared_terms`` and summed ``sizes`` of the profiles ``a`` and ``b`` that may reach the threshold.
+def _candidates(terms: Measured, threshold: Fraction) -> DataFrame:
+    """The profiles ``a`` and ``b`` that may reach the threshold: their summed ``sizes`` and similarity ``at_most``.
 
     If a term lies in the first band that two profiles share, they share at most the smaller of its two
     rests. ``a`` is the smaller profile, which must share more of its terms and so has the shorter prefix.
@@ -98,14 +116,20 @@ def _overlaps(terms: Measured, threshold: Fraction) -> DataFrame:
     p, q = threshold.numerator, threshold.denominator
     smaller = terms.rows.where(f"rest * {p + q} >= size * {2 * p}").toDF("term", "a", "a_size", "a_rest")
     larger = terms.rows.where(f"rest * {q} >= size * {p}").toDF("term", "b", "b_size", "b_rest")
-    candidates = pin(
+    return (
         join_lookup(larger, terms.narrowed(smaller), ["term"])
         .where("a_size < b_size OR (a_size = b_size AND a < b)")
         .where(f"least(a_rest, b_rest) * {p + q} >= (a_size + b_size) * {p}")
-        .selectExpr("a", "b", "a_size + b_size AS sizes")
-        .distinct()
+        .groupBy("a", "b", F.expr("a_size + b_size AS sizes"))
+        .agg(F.expr("max(least(a_rest, b_rest)) AS rest"))
+        .selectExpr("a", "b", "sizes", "rest / (sizes - rest) AS at_most")
     )
+
+
+def _overlaps(pairs: DataFrame, terms: Measured) -> DataFrame:
+    """The distinct pairs with their number of ``shared_terms``."""
     members = terms.narrowed(terms.rows.select("profile", "term"))
-    terms_of_a = join_lookup(candidates, members.renamed(profile="a"), ["a"])
+    pairs = pairs.select("a", "b", "sizes").distinct()
+    terms_of_a = join_lookup(pairs, members.renamed(profile="a"), ["a"], costly=True)
     common = join_lookup(terms_of_a, members.renamed(profile="b"), ["b", "term"], "left_semi")
     return common.groupBy("a", "b", "sizes").agg(F.count("*").alias("shared_terms"))

@@ -10,14 +10,16 @@ whatever its length.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termlake.checkpoints import pin
+from termlake.checkpoints import measure, pin
 from termlake.operators.frequencies import CELL, value_frequencies
-from termlake.operators.joins import Sieve, join_lookup
+from termlake.operators.joins import SIEVE_KEYS, Sieve, join_lookup
 from termlake.operators.ranking import top_rows
 from termlake.operators.spreading import deal_out
 from termlake.operators.terms import LABEL_ORDER, best_labels, with_match_key
@@ -40,23 +42,31 @@ def spelling_suggestions(feed: DataFrame, fields: Sequence[str], index: DataFram
 def near_pairs(values: DataFrame, labels: DataFrame) -> DataFrame:
     """Each value's ``match_key`` with every ``label_key`` within ``MAX_DISTANCE`` edits, and their ``distance``.
 
-    Nearly all signatures of a value belong to no label. They are sieved out where they are made.
+    Nearly all signatures of a value belong to no label, and are sieved out where they are made. A catalog with more
+    signatures than one sieve can hold is searched in parts. Signatures travel with a number in place of their text.
     """
-    targets = _signatures(labels, growths=(0,)).withColumnRenamed("match_key", "label_key")
-    probes = Sieve(targets, "signature").keep(_signatures(values, growths=(-1, 0, 1)), "signature")
+    values = measure(values.select("match_key", F.monotonically_increasing_id().alias("number")))
+    labels = measure(labels.select("match_key", F.monotonically_increasing_id().alias("number")), count=F.count("*"))
+    parts = 1 + labels.figures["count"] * math.comb(SEGMENTS, MAX_DISTANCE) // SIEVE_KEYS
+
+    def candidates(part: int) -> DataFrame:
+        targets = _signatures(labels.rows, (0,), part, parts).withColumnRenamed("number", "label_number")
+        probes = Sieve(targets, "signature").keep(_signatures(values.rows, (-1, 0, 1), part, parts), "signature")
+        return pin(join_lookup(targets, probes, ["signature"], costly=True).drop("signature").distinct())
+
+    pairs = join_lookup(reduce(DataFrame.union, map(candidates, range(parts))).distinct(), values, ["number"])
     return (
-        join_lookup(targets, probes, ["signature"], costly=True)
-        .select("match_key", "label_key")
-        .distinct()
-        .withColumn("distance", F.levenshtein("match_key", "label_key", MAX_DISTANCE))
+        join_lookup(pairs, labels.renamed(match_key="label_key", number="label_number"), ["label_number"])
+        .select("match_key", "label_key", F.levenshtein("match_key", "label_key", MAX_DISTANCE).alias("distance"))
         .where("distance >= 0")
     )
 
 
-def _signatures(texts: DataFrame, growths: Sequence[int]) -> DataFrame:
+def _signatures(texts: DataFrame, growths: Sequence[int], part: int, parts: int) -> DataFrame:
     """Hash each text without pieces ``i`` and ``j``, supposing that edits made them longer by ``growths``.
 
-    Two edits in one piece are covered by leaving out that piece and its neighbour.
+    Two edits in one piece are covered by leaving out that piece and its neighbour. Only the signatures of one
+    ``part`` are made; which part a signature is in follows from its pieces and its label's size.
     """
     cases = {
         (i, j, i_growth + j_growth, 0) if j == i + 1 else (i, j, i_growth, j_growth)
@@ -73,9 +83,9 @@ def _signatures(texts: DataFrame, growths: Sequence[int]) -> DataFrame:
     tail = f"right(match_key, size - {cut('j + 1')})"
     return (
         deal_out(texts, "match_key")
-        .selectExpr("match_key", "length(match_key) AS size")
+        .selectExpr("*", "length(match_key) AS size")
         .selectExpr("*", f"inline(array({table})) AS (i, j, i_growth, j_growth)")
         .withColumn("size", F.expr("size - i_growth - j_growth"))
-        .where("size > 0")
-        .selectExpr("match_key", f"xxhash64(size, i, j, {head}, {middle}, {tail}) AS signature")
+        .where(f"size > 0 AND pmod(hash(size, i, j), {parts}) = {part}")
+        .selectExpr("number", f"xxhash64(size, i, j, {head}, {middle}, {tail}) AS signature")
     )

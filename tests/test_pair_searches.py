@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from termlake.operators import concepts
+from termlake.operators import concepts, spelling
 from termlake.operators.similarity import similar_fields
 from termlake.operators.spelling import near_pairs, spelling_suggestions
 from termlake.operators.terms import term_index
@@ -32,7 +32,9 @@ def with_typos(dice, text):
     return text
 
 
-def test_no_label_within_two_edits_is_missed_at_any_length(spark, either_join):
+@pytest.mark.parametrize("sieve_keys", [spelling.SIEVE_KEYS, 1000], ids=["at once", "in parts"])
+def test_no_label_within_two_edits_is_missed_at_any_length(spark, either_join, monkeypatch, sieve_keys):
+    monkeypatch.setattr(spelling, "SIEVE_KEYS", sieve_keys)
     dice = random.Random(6)
     labels = sorted({"".join(dice.choices(LETTERS, k=size)) for size in range(1, 22) for _ in range(3)})
     values = {with_typos(dice, label) for label in labels for _ in range(8)} - {""}
