@@ -15,6 +15,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """A SQL string that holds exactly this text."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def column(name: str) -> Column:
     """The top-level column with exactly this name."""
     return F.col(quoted(name))
@@ -26,19 +31,30 @@ def is_nested(data_type: DataType) -> bool:
 
 def as_text(field: StructField) -> Column:
     """The column's values as text, under the same name, whatever the session's time zone or JVM."""
+    return F.expr(f"{text_sql(field)} AS {quoted(field.name)}")
+
+
+def text_sql(field: StructField) -> str:
+    """The SQL behind :func:`as_text`. A nested value becomes JSON."""
     name = quoted(field.name)
     if isinstance(field.dataType, TimestampType):
-        text = f"string(timestampadd(MICROSECOND, unix_micros({name}), TIMESTAMP_NTZ '1970-01-01 00:00:00'))"
-    elif isinstance(field.dataType, FloatType):
-        text = _shortest_float(name)
-    else:
-        text = f"string({name})"
-    return F.expr(f"{text} AS {name}")
+        return f"string(timestampadd(MICROSECOND, unix_micros({name}), TIMESTAMP_NTZ '1970-01-01 00:00:00'))"
+    if isinstance(field.dataType, FloatType):
+        return _shortest_float(name)
+    return f"to_json({name})" if is_nested(field.dataType) else f"string({name})"
 
 
 def _shortest_float(name: str) -> str:
-    """Java before version 19 prints surplus digits in scientific notation, so find the fewest there."""
-    forms = [f"format_string('%.{digits}E', double({name}))" for digits in range(1, FLOAT_FRACTION_DIGITS + 1)]
+    """Java before version 19 prints surplus digits in scientific notation, so find the fewest there.
+
+    The numbers that round to a power of two reach twice as far above it as below. So at each length, the decimal
+    nearest to the middle of that range is tried after the one nearest to the float.
+    """
+    forms = [
+        f"format_string('%.{digits}E', {value})"
+        for digits in range(1, FLOAT_FRACTION_DIGITS + 1)
+        for value in (f"double({name})", f"double({name}) * {1 + 2**-26!r}D")
+    ]
     shortest = "CASE " + " ".join(f"WHEN float({form}) = {name} THEN {form}" for form in forms) + " END"
     plain_exponent = f"regexp_replace({shortest}, 'E[+]?(-?)0?', 'E$1')"
     return f"if(contains(string({name}), 'E'), {plain_exponent}, string({name}))"

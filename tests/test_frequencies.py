@@ -32,6 +32,7 @@ def test_a_rule_says_the_same_of_a_feed_and_of_its_listing(spark, rule):
         ("date", {date(2024, 1, 31): "2024-01-31"}),
         ("decimal(9,2)", {Decimal("12.5"): "12.50", Decimal(0): "0.00"}),
         ("float", {170.0: "170.0", 178.7: "178.7", 1e7: "1.0E7", 2e11: "2.0E11", 1.5e-4: "1.5E-4"}),
+        ("float", {2.0**87: "1.5474251E26", -(2.0**90): "-1.2379401E27", 2.0**-96: "1.2621775E-29"}),
         ("float", {float("nan"): "NaN", float("-inf"): "-Infinity"}),
     ],
 )
