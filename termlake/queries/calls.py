@@ -65,6 +65,22 @@ FROM printed QUALIFY row_number() OVER (PARTITION BY class_uri ORDER BY fetched_
 """
 
 
+def parse_ontology_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ontology's newest acronym and name, and how often they were changed."""
+    return call_logs.ontology_documents(ResearchLake(spark, data_dir).ontology_log())
+
+
+PARSE_ONTOLOGY_DOCUMENTS_SQL = f"""
+WITH printed AS (
+    SELECT ontology_uri, fetched_at, request_id, coalesce(body ->> '$.acronym', '') AS acronym,
+        if(json_type(body, '$.name') IN ('ARRAY', 'OBJECT'), '', coalesce(nullif(body ->> '$.name', '[]'), ''))
+            AS ontology_name
+    FROM ({sql.calls_of("ontology_responses", "OBJECT")}) WHERE body IS NOT NULL)
+SELECT * EXCLUDE (request_id), count(DISTINCT (acronym, ontology_name)) OVER (PARTITION BY ontology_uri) AS versions
+FROM printed QUALIFY row_number() OVER (PARTITION BY ontology_uri ORDER BY fetched_at DESC, request_id DESC) = 1
+"""
+
+
 def lookup_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct texts of all feeds that the service has yet to answer."""
     lake = ResearchLake(spark, data_dir)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from termlake.operators.matchers import CatalogMatcher, ResponseMatcher
+from termlake.operators.matchers import CatalogMatcher, FreeTextMatcher, ResponseMatcher
 from termlake.operators.terms import term_index
 from termlake.sources import tables
 from termlake.sources.lake import ParquetFolder
@@ -34,11 +34,17 @@ class ResearchLake(ParquetFolder):
     def class_log(self) -> DataFrame:
         return self.read(tables.CLASS_RESPONSES)
 
+    def ontology_log(self) -> DataFrame:
+        return self.read(tables.ONTOLOGY_RESPONSES)
+
     def index(self) -> DataFrame:
         return term_index(self.classes())
 
     def catalog_matcher(self) -> CatalogMatcher:
         return CatalogMatcher(self.classes(), self.ontologies())
 
+    def free_text_matcher(self) -> FreeTextMatcher:
+        return FreeTextMatcher(self.classes(), self.ontologies())
+
     def response_matcher(self) -> ResponseMatcher:
         return ResponseMatcher(self.recommender_log(), self.class_log(), self.ontologies())

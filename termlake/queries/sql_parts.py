@@ -42,6 +42,19 @@ SPECIMEN_CELLS = cells_of(values_of("specimens"))
 ALL_CELLS = cells_of(*map(values_of, PROFILED))
 
 
+def filled_of(feed: str) -> str:
+    """A SELECT of each batch and column of the feed, with its ``row_count`` and the number of values ``held``."""
+    return f"""SELECT '{feed}' AS feed_name, * FROM (
+        UNPIVOT (SELECT processing_dttm AS ts, count(*) AS row_count, count(COLUMNS(*)) FROM {feed}_valid GROUP BY 1)
+        ON COLUMNS(* EXCLUDE (ts, row_count)) INTO NAME field_name VALUE held)"""
+
+
+def rows_of_field(table: str, ts: str = "processing_dttm") -> str:
+    """The number of rows of ``table`` about the run and field of a row of ``filled``."""
+    return f"""(SELECT count(*) FROM {table} t
+        WHERE (t.feed_name, t.{ts}, t.field_name) = (filled.feed_name, filled.ts, filled.field_name))"""
+
+
 def labels_of(classes: str, prefix: str = "") -> str:
     """A catalog's ``labels``, and the ``best`` one for each lower-cased text."""
     return f"""
@@ -142,7 +155,8 @@ def hits_in(texts: str) -> str:
         FROM coverage JOIN best_hits USING (id, ontology_uri) JOIN texts USING (id))"""
 
 
-def _calls(log: str, kind: str) -> str:
+def calls_of(log: str, kind: str) -> str:
+    """A SELECT of a log's distinct calls, with a ``body`` where the call was successful."""
     return f"""SELECT DISTINCT *, CASE WHEN http_status = 200 AND json_valid(response_json)
         THEN CASE WHEN json_type(response_json) = '{kind}' THEN response_json END END AS body FROM {log}"""
 
@@ -153,7 +167,7 @@ ANSWERS = f"""
             body ->> '$[0].coverageResult.annotations[0].text' AS label,
             body ->> '$[0].coverageResult.annotations[0].matchType' AS match_type,
             body ->> '$[0].coverageResult.annotations[0].annotatedClass.links.self' AS class_uri
-        FROM ({_calls("recommender_responses", "ARRAY")})),
+        FROM ({calls_of("recommender_responses", "ARRAY")})),
     answers AS (
         SELECT * FROM calls WHERE body IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY input_text ORDER BY fetched_at DESC, request_id DESC) = 1),
@@ -164,7 +178,7 @@ DOCUMENTS = f"""
         SELECT request_id, class_uri, fetched_at, body ->> '$.links.ontology' AS ontology_uri,
             body ->> '$.prefLabel' AS pref_label, body ->> '$.synonym[*]' AS synonyms,
             body ->> '$.definition[*]' AS definitions
-        FROM ({_calls("class_responses", "OBJECT")}) WHERE body IS NOT NULL),
+        FROM ({calls_of("class_responses", "OBJECT")}) WHERE body IS NOT NULL),
     class_documents AS (
         SELECT * FROM class_calls
         QUALIFY row_number() OVER (PARTITION BY class_uri ORDER BY fetched_at DESC, request_id DESC) = 1)"""

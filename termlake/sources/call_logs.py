@@ -6,7 +6,7 @@ array of recommendations, or an object for a class or an ontology. No body, howe
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlake.functions.text import comma_list, or_empty, value_description
@@ -21,7 +21,7 @@ RECOMMENDATIONS_SCHEMA = """array<struct<
         annotatedClass: struct<links: struct<self: string>>>>>>>"""
 CLASS_SCHEMA = """struct<
     prefLabel: string, synonym: array<string>, definition: array<string>, links: struct<ontology: string>>"""
-ONTOLOGY_SCHEMA = "struct<acronym: string, name: string>"
+ONTOLOGY_SCHEMA = "struct<acronym: string, name: variant>"
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "rejected"}
 
@@ -31,26 +31,33 @@ MATCH_COLUMNS = ("matched_text", "match_type", "class_uri", "ontology_uri")
 def with_body(log: DataFrame, schema: str) -> DataFrame:
     """Add ``successful`` and the ``body`` read with ``schema``; parts of another shape read as null.
 
-    Spark's JSON reader ignores whatever follows the first value, so the body is enclosed in a list, where
-    it must be alone, and followed by a member that is only reached if it ends cleanly. The few bodies that
-    the reader rejects are read again without a schema, which tells bad syntax from an unexpected shape.
+    The body is read as the only member of an object, so that the reader can report it as rejected. The few that
+    it rejects are read again without a schema, which tells bad syntax from an unexpected shape.
     """
     opening = r"\[" if schema.startswith("array") else r"\{"
     answered = (F.col("http_status") == 200) & F.col("response_json").rlike(rf"^\s*{opening}")
-    enclosed = F.when(answered, F.concat(F.lit('{"bodies":['), "response_json", F.lit('],"complete":true}')))
-    members = f"bodies: array<{schema}>, complete: boolean"
-    first_try = F.from_json(enclosed, f"struct<{members}, rejected: string>", STRICT_JSON)
-    second_try = F.try_variant_get(F.try_parse_json("_first.rejected"), "$", f"struct<{members}>")
-    reading = F.when(F.isnull("_first.rejected"), F.struct("_first.bodies", "_first.complete")).otherwise(second_try)
-    successful = "(_read.complete AND size(_read.bodies) = 1) IS TRUE"
+    as_member = F.concat(F.lit('{"body":'), "response_json", F.lit("}"))
+    enclosed = F.when(answered & _is_one_value("response_json"), as_member)
+    first_try = F.from_json(enclosed, f"struct<body: {schema}, rejected: string>", STRICT_JSON)
+    second_try = F.try_variant_get(F.try_parse_json("_first.rejected"), "$.body", schema)
+    reading = F.when(F.isnull("_first.rejected"), F.col("_first.body")).otherwise(second_try)
     # Exploding a one-element array keeps later filters from being pushed below the parse and repeating it.
     return (
         log.withColumn("_first", F.explode(F.array(first_try)))
-        .withColumn("_read", F.explode(F.array(reading)))
-        .selectExpr(*log.columns, "get(_read.bodies, 0) AS body", f"{successful} AS successful")
+        .withColumn("body", F.explode(F.array(reading)))
+        .selectExpr(*log.columns, "body", "body IS NOT NULL AS successful")
     )
 
 
+def _is_one_value(text: str) -> Column:
+    """Whether the text ends where its first JSON value does. Spark's readers all ignore what follows that value.
+
+    In a list, the text must be followed directly by its own digest, which no text can supply by itself.
+    """
+    listed = F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]'))
+    return F.get_json_object(listed, "$[1]") == F.md5(text)
+
+
 def distinct_calls(log: DataFrame) -> DataFrame:
     """Each call once; lines with the same ``request_id`` are copies."""
     return top_rows(log, ["request_id"], ["request_id"])
@@ -144,16 +151,35 @@ def class_summaries(log: DataFrame) -> DataFrame:
         comma_list("synonyms").alias("synonyms"),
         value_description("definitions", "pref_label").alias("description"),
     )
+    return _latest_with_versions(printed, "class_uri", texts)
+
+
+def ontology_documents(log: DataFrame) -> DataFrame:
+    """Each ontology's acronym and name by its latest successful call, and in how many ``versions`` they were seen.
+
+    What is missing is ``''``. So is a name that is a list, an object, or the service's ``[]`` for none.
+    """
+    is_scalar = F.schema_of_variant("body.name").rlike("^(?!ARRAY|OBJECT)")
+    name = F.nullif(F.when(is_scalar, F.col("body.name").try_cast("string")), F.lit("[]"))
+    printed = (
+        with_body(log, ONTOLOGY_SCHEMA)
+        .where("successful")
+        .select(
+            "ontology_uri",
+            F.struct("fetched_at", "request_id").alias("call"),
+            or_empty("body.acronym").alias("acronym"),
+            or_empty(name).alias("ontology_name"),
+        )
+    )
+    return _latest_with_versions(printed, "ontology_uri", ["acronym", "ontology_name"])
+
+
+def _latest_with_versions(printed: DataFrame, subject: str, texts: list[str]) -> DataFrame:
+    """The ``texts`` of each subject's greatest ``call``, and their number of distinct combinations."""
     return (
-        printed.groupBy("class_uri", *texts)
+        printed.groupBy(subject, *texts)
         .agg(F.max("call").alias("call"))
-        .groupBy("class_uri")
+        .groupBy(subject)
         .agg(F.max_by(F.struct("call.fetched_at", *texts), "call").alias("latest"), F.count("*").alias("versions"))
-        .select("class_uri", "latest.*", "versions")
+        .select(subject, "latest.*", "versions")
     )
-
-
-def ontology_documents(log: DataFrame) -> DataFrame:
-    """Each ontology's latest successful call, in the layout of the ``ontologies`` table."""
-    documents = latest_calls(with_body(log, ONTOLOGY_SCHEMA).where("successful"), "ontology_uri")
-    return documents.selectExpr("ontology_uri", "body.acronym", "body.name AS ontology_name")

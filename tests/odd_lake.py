@@ -97,6 +97,7 @@ def write_odd_lake(folder: Path, seed: int = 1) -> str:
         tables.CLASS_RESPONSES: _calls(dice, CLASS_URIS[-25:], _document),
         tables.FEED_FIELDS: _listing(dice),
         tables.DICTIONARY_HISTORY: _history(dice),
+        tables.ONTOLOGY_RESPONSES: _calls(dice, ONTOLOGIES, _ontology),
     }
     for table, rows in contents.items():
         records = [dict(zip(table.columns, row)) for row in rows]
@@ -162,6 +163,11 @@ def _document(dice: random.Random) -> dict:
     return _sparse(dice, prefLabel=label, synonym=synonyms, definition=definitions, links={"ontology": ontology})
 
 
+def _ontology(dice: random.Random) -> dict:
+    name = dice.choice(["Anatomy", ' "Anatomy"\n', "", "[]", [], {"en": "Anatomy"}, None])
+    return _sparse(dice, acronym=dice.choice(["AN", "an", None]), name=name)
+
+
 def _runs(dice: random.Random) -> list[tuple[str, str]]:
     return [(feed, ts) for feed in ("labs", "Labs", "a/b=c", "x y", "é") for ts in dice.sample(BATCHES, 3)]
 

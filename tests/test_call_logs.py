@@ -7,7 +7,7 @@ from termlake.operators.dictionary import instance_dictionary
 from termlake.operators.lookups import chain_lookups
 from termlake.operators.matchers import ResponseMatcher
 from termlake.sources import call_logs
-from termlake.sources.tables import CLASS_RESPONSES, RECOMMENDER_RESPONSES
+from termlake.sources.tables import CLASS_RESPONSES, ONTOLOGY_RESPONSES, RECOMMENDER_RESPONSES
 from tests.support import answer, frame, moment, rows_of
 
 GOOD = answer("liver")
@@ -24,6 +24,10 @@ OUTCOMES = [
     (200, f"{GOOD},{GOOD}", "malformed"),
     (200, GOOD + "]}", "malformed"),
     (200, GOOD + ',"more":1', "malformed"),
+    (200, '[]],"x":[[]', "malformed"),
+    (200, '[]],"complete":true}', "malformed"),
+    (200, '[],"body":[]', "malformed"),
+    (200, "[]}", "malformed"),
     (200, GOOD[1:-1], "malformed"),
     (200, GOOD.replace('"', "'"), "malformed"),
     (200, "[1,]", "malformed"),
@@ -106,3 +110,14 @@ def test_chaining_equals_a_search_by_hand(spark, either_join):
 
     pairs = chain_lookups(log(asked, "input_text"), log(fetched, "pref_label"))
     assert rows_of(pairs, "request_id", "class_request_id") == expected
+
+
+def test_an_ontologys_name_is_its_latest_text_and_never_a_list_or_object(spark):
+    names = {"list": [], "object": {"a": 1}, "brackets": "[]", "null": None, "text": ' "[x]"\n', "json": '{"a":1}'}
+    calls = [(1, uri, moment(0), 200, json.dumps({"acronym": "OLD", "name": "old"})) for uri in names]
+    calls += [(2, uri, moment(0), 200, json.dumps({"name": name})) for uri, name in names.items()]
+    calls += [(3, uri, moment(9), 200, '[{"name": "late"}]') for uri in (*names, "never")]
+    documents = call_logs.ontology_documents(frame(spark, ONTOLOGY_RESPONSES.schema, *calls))
+    assert rows_of(documents, "ontology_uri", "acronym", "ontology_name", "versions") == sorted(
+        (uri, "", name if uri in ("text", "json") else "", 2) for uri, name in names.items()
+    )
