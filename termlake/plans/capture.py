@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import math
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from termlake.checkpoints import pin
+from termlake.checkpoints import measure, pin
 from termlake.functions.text import name_as_text
 from termlake.operators.fields import DEFAULT_RULE, FieldRule, field_listing
 from termlake.operators.frequencies import cells
@@ -17,20 +19,28 @@ from termlake.sources.category import Category
 from termlake.sources.service import MatchingService
 from termlake.sources.tables import CLASS_RESPONSES, ONTOLOGY_RESPONSES, RECOMMENDER_RESPONSES, Table
 
+CALLS_PER_WRITE = 20_000
+
 
 def ask_service(
-    category: Category, service: MatchingService, feeds: Iterable[DataFrame], rule: FieldRule = DEFAULT_RULE
+    category: Category,
+    service: MatchingService,
+    feeds: Iterable[DataFrame],
+    rule: FieldRule = DEFAULT_RULE,
+    calls_per_write: int = CALLS_PER_WRITE,
 ) -> ResponseMatcher:
     """Get the service's answers about the column names and values of ``feeds``, and return a matcher over them.
 
     Each distinct text, class and ontology is asked about once, and not at all if the category's logs
     already hold a successful call. A failed call means no match now and is tried again next time.
+    Answers are stored in chunks of about ``calls_per_write``, so a job that fails loses one chunk at most.
     """
 
     def complete(log: Table, schema: str, wanted: DataFrame, call: Callable[[DataFrame], DataFrame]) -> DataFrame:
         category.create(log)
         known = call_logs.with_body(category.read(log), schema).where("successful")
-        category.append(log, call(wanted.join(known, wanted.columns, "left_anti")))
+        for chunk in _chunks(wanted.join(known, wanted.columns, "left_anti"), calls_per_write):
+            category.append(log, call(chunk))
         return category.read(log)
 
     def names_and_values(feed: DataFrame) -> DataFrame:
@@ -45,3 +55,11 @@ def ask_service(
     class_log = complete(CLASS_RESPONSES, call_logs.CLASS_SCHEMA, class_links, service.fetch_classes)
     ontology_log = complete(ONTOLOGY_RESPONSES, call_logs.ONTOLOGY_SCHEMA, ontology_links, service.fetch_ontologies)
     return ResponseMatcher(recommender_log, class_log, call_logs.ontology_documents(ontology_log))
+
+
+def _chunks(rows: DataFrame, size: int) -> Iterator[DataFrame]:
+    """All rows, fixed before the first chunk is used, in chunks of about ``size``."""
+    pending = measure(rows, count=F.count("*"))
+    chunk_count = math.ceil(pending.figures["count"] / size)
+    for number in range(chunk_count):
+        yield pending.rows.where(F.pmod(F.xxhash64(*rows.columns), chunk_count) == number)

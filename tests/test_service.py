@@ -81,3 +81,19 @@ def test_each_text_is_asked_once_and_only_failures_are_asked_again(spark, catego
         ask_service(category, service, [feed])
     asked = [text for (text,) in rows_of(category.read(RECOMMENDER_RESPONSES), "input_text")]
     assert asked == ["fails", "fails", "left side", "n", "processing dttm", "right", "x"]
+
+
+def test_a_restart_asks_only_about_the_texts_that_a_crash_left_unanswered(spark, category):
+    texts = [f"text {number}" for number in range(30)]
+    service = service_knowing(dict.fromkeys([*texts, "v", "processing dttm"], "[]"))
+    feed = frame(spark, "v string, processing_dttm string", *((text, "1") for text in texts))
+
+    def dying_after_a_write(table, rows):
+        type(category).append(category, table, rows)
+        raise OSError("made-up crash")
+
+    with patch.object(category, "append", dying_after_a_write), pytest.raises(OSError):
+        ask_service(category, service, [feed], calls_per_write=10)
+    assert 0 < category.read(RECOMMENDER_RESPONSES).count() < len(texts)
+    ask_service(category, service, [feed], calls_per_write=10)
+    assert rows_of(category.read(RECOMMENDER_RESPONSES), "input_text") == sorted(zip([*texts, "v", "processing dttm"]))
