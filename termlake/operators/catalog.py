@@ -29,7 +29,7 @@ def catalog_faults(classes: DataFrame, ontologies: DataFrame) -> DataFrame:
 
     parents = classes.selectExpr("class_uri", "ontology_uri", "explode(parent_uris) AS parent_uri").dropna()
     orphans = join_lookup(parents, classes.selectExpr("class_uri AS parent_uri"), ["parent_uri"], "left_anti")
-    unlisted = classes.join(ontologies, "ontology_uri", "left_anti")
+    unlisted = join_lookup(classes, ontologies.select("ontology_uri"), ["ontology_uri"], "left_anti")
     return (
         own.where("fault IS NOT NULL")
         .select("class_uri", "fault", "ontology_uri")

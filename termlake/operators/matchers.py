@@ -8,11 +8,12 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termlake.checkpoints import pin
-from termlake.functions.text import comma_list, name_as_text, or_empty, value_description
-from termlake.operators.joins import Sieve, join_lookup
-from termlake.operators.spans import MAX_WORDS, rank_names, rank_ontologies, with_text_ids
-from termlake.operators.terms import annotate_values, possible_terms, term_index
+from termlake.checkpoints import Measured, measure, pin
+from termlake.functions.text import comma_list, fingerprint, name_as_text, or_empty, value_description
+from termlake.operators.joins import Sieve, fits_broadcast, join_lookup
+from termlake.operators.spans import MAX_WORDS, rank_names, rank_ontologies
+from termlake.operators.terms import best_labels, possible_terms, term_index, with_match_key
+from termlake.session import shuffle_partitions
 from termlake.sources.call_logs import MATCH_COLUMNS, answers, class_documents
 
 CLASS_TEXTS = ("pref_label", "synonyms", "definitions")
@@ -40,15 +41,24 @@ class CatalogMatcher:
     max_words: int = MAX_WORDS
 
     def describe_names(self, names: DataFrame) -> DataFrame:
-        winners = rank_names(names, self.classes, self.max_words).where("ontology_rank = 1")
-        return _name_entries(join_lookup(self.classes.select("class_uri", *CLASS_TEXTS), winners, ["class_uri"]))
+        return _name_entries(rank_names(names, self.classes, self.max_words, CLASS_TEXTS).where("ontology_rank = 1"))
 
     def shortlist(self, cells: DataFrame) -> DataFrame:
         return possible_terms(cells, term_index(self.classes))
 
     def describe_values(self, frequencies: DataFrame) -> DataFrame:
-        index = term_index(_with_value_texts(self.classes, self.ontologies), carry=["description", "ontology_name"])
-        return _value_entries(annotate_values(frequencies, index), frequencies.columns)
+        counted = measure(with_match_key(frequencies))
+        wanted = counted.narrowed(counted.rows.select("match_key"))
+        labels = best_labels(join_lookup(term_index(self.classes), wanted, ["match_key"], "left_semi"))
+        return _value_entries(counted.rows.join(self._described(labels), "match_key"), frequencies.columns)
+
+    def _described(self, labels: DataFrame) -> DataFrame:
+        """Add the long texts, which stay out of every shuffle until the winning labels are known."""
+        winners = measure(labels)
+        texts = self.classes.select("class_uri", "pref_label", "definitions")
+        if fits_broadcast(winners):
+            return _with_value_texts(join_lookup(texts, winners, ["class_uri"]), self.ontologies)
+        return _with_value_texts(join_lookup(winners.rows, texts, ["class_uri"]), self.ontologies)
 
 
 class FreeTextMatcher(CatalogMatcher):
@@ -58,36 +68,45 @@ class FreeTextMatcher(CatalogMatcher):
         return cells
 
     def describe_values(self, frequencies: DataFrame) -> DataFrame:
-        texts = with_text_ids(frequencies)
+        counted = pin(frequencies.withColumn("text_id", fingerprint("field_value")))
+        texts = counted.repartition(shuffle_partitions(counted.sparkSession), "text_id")
+        texts = texts.select("text_id", "field_value").distinct()
         winners = rank_ontologies(texts, "field_value", self.classes, self.max_words).where("ontology_rank = 1")
-        classes = _with_value_texts(self.classes, self.ontologies).select("class_uri", "description", "ontology_name")
-        described = join_lookup(winners, classes, ["class_uri"], costly=True)
-        return _value_entries(texts.join(described, "text_id"), frequencies.columns)
+        return _value_entries(counted.join(self._described(winners), "text_id"), frequencies.columns)
 
 
+@dataclass(frozen=True)
 class ResponseMatcher:
     """Matches a text by the service's logged answer to exactly that text, chained to the class's document.
 
-    The logs are parsed once, when the matcher is made. A text without a usable answer does not match.
+    Only the calls about the wanted texts and their classes are parsed. A text without a usable answer does not match.
     """
 
-    def __init__(self, recommender_log: DataFrame, class_log: DataFrame, ontologies: DataFrame | None = None):
-        matches = answers(recommender_log).where("outcome = 'match'").select("input_text", *MATCH_COLUMNS)
-        documents = class_documents(class_log).select("class_uri", *CLASS_TEXTS)
-        chained = join_lookup(matches, documents, ["class_uri"], "left", costly=True)
-        self.matches = pin(chained.withColumnRenamed("matched_text", "label"))
-        self.ontologies = ontologies
+    recommender_log: DataFrame
+    class_log: DataFrame
+    ontologies: DataFrame | None = None
 
     def describe_names(self, names: DataFrame) -> DataFrame:
-        asked = names.select("field_name", name_as_text("field_name").alias("input_text")).distinct()
-        return _name_entries(asked.join(self.matches, "input_text"))
+        asked = measure(names.select("field_name", name_as_text("field_name").alias("input_text")).distinct())
+        return _name_entries(asked.rows.join(self._matches(asked, "input_text"), "input_text"))
 
     def shortlist(self, cells: DataFrame) -> DataFrame:
-        return Sieve(self.matches, "input_text").keep(cells, "field_value")
+        return Sieve(self.recommender_log, "input_text").keep(cells, "field_value")
 
     def describe_values(self, frequencies: DataFrame) -> DataFrame:
-        described = _with_value_texts(self.matches, self.ontologies).withColumnRenamed("input_text", "field_value")
-        return _value_entries(frequencies.join(described, "field_value"), frequencies.columns)
+        counted = measure(frequencies)
+        described = _with_value_texts(self._matches(counted, "field_value"), self.ontologies)
+        return _value_entries(counted.rows.join(described, "field_value"), frequencies.columns)
+
+    def _matches(self, wanted: Measured, text: str) -> DataFrame:
+        """What each distinct value of the column ``text`` matches, under that column's name."""
+        texts = wanted.narrowed(wanted.rows.select(F.col(text).alias("input_text")))
+        answered = answers(join_lookup(self.recommender_log, texts, ["input_text"], "left_semi"))
+        matches = measure(answered.where("outcome = 'match'").select("input_text", *MATCH_COLUMNS))
+        links = matches.narrowed(matches.rows.select("class_uri").distinct())
+        documents = class_documents(join_lookup(self.class_log, links, ["class_uri"], "left_semi"))
+        chained = join_lookup(matches.rows, documents.select("class_uri", *CLASS_TEXTS), ["class_uri"], "left")
+        return chained.withColumnsRenamed({"matched_text": "label", "input_text": text})
 
 
 def _with_value_texts(classes: DataFrame, ontologies: DataFrame | None) -> DataFrame:
@@ -95,7 +114,8 @@ def _with_value_texts(classes: DataFrame, ontologies: DataFrame | None) -> DataF
     described = classes.withColumn("description", value_description("definitions", "pref_label"))
     if ontologies is None:
         return described.withColumn("ontology_name", F.lit(""))
-    names = ontologies.where("ontology_name <> '[]'").select("ontology_uri", "ontology_name")
+    # One row for each ontology, however large the lake and the catalog are.
+    names = F.broadcast(ontologies.where("ontology_name <> '[]'").select("ontology_uri", "ontology_name"))
     return described.join(names, "ontology_uri", "left").withColumn("ontology_name", or_empty("ontology_name"))
 
 

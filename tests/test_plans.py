@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from termlake.checkpoints import measure
+from termlake.operators import matchers
 from termlake.operators.dictionary import instance_dictionary
 from termlake.operators.frequencies import value_frequencies
 from termlake.operators.indicators import mask_matched
@@ -35,13 +37,28 @@ def test_all_columns_are_counted_in_one_scan_and_one_shuffle(lake):
     assert "partial_count" in plan
 
 
-def test_a_dictionary_reads_only_its_batch_and_the_profiled_columns(lake):
-    plan = plan_of(instance_dictionary({"s": read_batches(lake.feed("specimens"), ["7"])}, lake.catalog_matcher()))
+@pytest.fixture
+def dictionary_plans(lake, monkeypatch):
+    """The plans of all steps of one batch's value dictionary."""
+    plans = []
+    monkeypatch.setattr(matchers, "measure", lambda rows: plans.append(plan_of(rows)) or measure(rows))
+    result = instance_dictionary({"s": read_batches(lake.feed("specimens"), ["7"])}, lake.catalog_matcher())
+    return [*plans, plan_of(result)]
+
+
+def test_a_dictionary_reads_only_its_batch_and_the_profiled_columns(dictionary_plans):
+    plan = "\n".join(dictionary_plans)
     assert count(r"^PushedFilters: .*EqualTo\(processing_dttm,7\)", plan) == 1
     assert "result_value" not in plan
     assert "Python" not in plan
 
 
+def test_descriptions_stay_out_of_the_shuffle_that_picks_labels(dictionary_plans):
+    (picking,) = (plan for plan in dictionary_plans if "WindowGroupLimit" in plan)
+    assert "LeftSemi" in picking
+    assert "description" not in picking and "definitions" not in picking
+
+
 def test_reading_a_run_prunes_the_stored_dictionary(category):
     category.create(DD_INSTANCE)
     plan = plan_of(category.read(DD_INSTANCE).where(among(RUN, [("f", "1"), ("g", "2")])))
