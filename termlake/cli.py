@@ -15,10 +15,11 @@ from termlake.operators.fields import DEFAULT_RULE, FieldRule
 from termlake.operators.indicators import Memory, Scope
 from termlake.operators.matchers import CatalogMatcher, FreeTextMatcher, Matcher, ResponseMatcher
 from termlake.plans.capture import ask_service
-from termlake.plans.profile import ProfileOptions, Profiler
+from termlake.plans.profile import ProfileOptions, Profiler, Step
+from termlake.queries.dictionaries import publish_data_dictionary
 from termlake.session import build_local_session, build_session
 from termlake.sources import tables
-from termlake.sources.category import DEFAULT_SHARDS, Category
+from termlake.sources.category import Category
 from termlake.sources.http_calls import Caller
 from termlake.sources.lake import Lake, ParquetFolder, read_batches
 from termlake.sources.service import MatchingService
@@ -41,6 +42,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(f"--matcher service needs --service-url and an access key in ${API_KEY_VARIABLE}")
     if getattr(args, "job", None) in FEED_STREAMS and not args.feed:
         parser.error(f"the job {args.job} needs --feed")
+    if args.run is _query:
+        if args.store and not args.category:
+            parser.error("--store needs --category")
+        if args.category and "category" not in inspect.signature(queries.by_name()[args.name]).parameters:
+            parser.error(f"{args.name} takes no --category")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("termlake").setLevel(logging.INFO)
     args.run(args)
@@ -58,6 +64,17 @@ def _backfill(args: argparse.Namespace) -> None:
     _profiler(args, category, source, map(source.feed, feed_names)).backfill(feed_names)
 
 
+def _step(args: argparse.Namespace) -> None:
+    category, source = _open(args)
+    feed_names = args.feeds or source.feed_names()
+    rows = (feed if args.batch is None else read_batches(feed, [args.batch]) for feed in map(source.feed, feed_names))
+    _profiler(args, category, source, rows).run_step(Step(args.step), feed_names, args.batch)
+
+
+def _publish(args: argparse.Namespace) -> None:
+    publish_data_dictionary(_session(args), args.data, args.folder)
+
+
 def _follow(args: argparse.Namespace) -> None:
     category, source = _open(args)
     recommender_log, class_log = tables.RECOMMENDER_RESPONSES.name, tables.CLASS_RESPONSES.name
@@ -83,7 +100,9 @@ def _follow(args: argparse.Namespace) -> None:
 
 
 def _query(args: argparse.Namespace) -> None:
-    result = queries.by_name()[args.name](_session(args), args.data)
+    spark = _session(args)
+    target = {"category": Category(spark, args.category, args.store)} if args.category else {}
+    result = queries.by_name()[args.name](spark, args.data, **target)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -101,7 +120,7 @@ def _session(args: argparse.Namespace) -> SparkSession:
 
 def _open(args: argparse.Namespace) -> tuple[Category, Lake]:
     """The category to write to, and the tables to read: those of ``--data``, else the category's own."""
-    category = Category(_session(args), args.category, args.store, args.shards)
+    category = Category(_session(args), args.category, args.store)
     return category, ParquetFolder(category.spark, args.data) if args.data else category
 
 
@@ -144,6 +163,20 @@ def _parser() -> argparse.ArgumentParser:
     _add_matching_arguments(backfill)
     backfill.set_defaults(run=_backfill)
 
+    step = commands.add_parser("step", help="do one step of the profile, on what the earlier ones stored")
+    _add_category_arguments(step)
+    step.add_argument("step", choices=[choice.value for choice in Step])
+    step.add_argument("feeds", nargs="*", type=_filled, help="the feeds (default: all)")
+    step.add_argument("--batch", type=_filled, help="one batch's processing_dttm (default: all batches)")
+    _add_matching_arguments(step)
+    step.set_defaults(run=_step)
+
+    publish = commands.add_parser("publish", help="export the data dictionary as one JSON document per feed")
+    publish.add_argument("folder", type=_filled, help="a new folder for the documents")
+    publish.add_argument("--data", required=True, metavar="DIR", help="the folder of Parquet tables")
+    _add_session_arguments(publish)
+    publish.set_defaults(run=_publish)
+
     follow = commands.add_parser("follow", help="keep a table current as rows or log lines arrive")
     _add_category_arguments(follow)
     follow.add_argument("job", choices=FEED_STREAMS + LAKE_STREAMS)
@@ -156,6 +189,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(queries.by_name()), metavar="name", help="see the command list")
     query.add_argument("--data", required=True, metavar="DIR", help="the folder of Parquet tables")
     query.add_argument("--output", metavar="DIR", help="a new folder for the result (default: show its first rows)")
+    query.add_argument("--category", type=_filled, help="the database for the tables it writes (default: a new one)")
+    query.add_argument("--store", metavar="DIR", help="keep the category's tables here (default: the warehouse)")
     _add_session_arguments(query)
     query.set_defaults(run=_query)
 
@@ -174,7 +209,6 @@ def _add_category_arguments(command: argparse.ArgumentParser) -> None:
     add("category", type=_filled, help="the database that gets the result tables")
     add("--data", metavar="DIR", help="read from this folder of Parquet tables (default: the category)")
     add("--store", metavar="DIR", help="keep the category's tables here (default: the warehouse)")
-    add("--shards", type=int, default=DEFAULT_SHARDS, metavar="N", help="pieces of each table that takes upserts")
     _add_session_arguments(command)
 
 

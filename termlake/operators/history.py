@@ -40,7 +40,7 @@ def run_values(dictionary: DataFrame) -> DataFrame:
 
 
 def current_entries(dictionary: DataFrame) -> DataFrame:
-    """One entry per feed, field and value: when and how often it was seen, and what it last matched."""
+    """One entry per feed, field and value: in which ``runs`` and how often it was seen, and what it last matched."""
     return (
         run_values(dictionary)
         .groupBy(*VALUE)
@@ -51,6 +51,7 @@ def current_entries(dictionary: DataFrame) -> DataFrame:
             F.sum("frequency").alias("total_frequency"),
             F.max_by("frequency", "ts").alias("last_frequency"),
             F.max_by("ontology_uri", "ts").alias("ontology_uri"),
+            F.sort_array(F.collect_list(F.struct("ts", "frequency", "ontology_uri"))).alias("runs"),
         )
     )
 

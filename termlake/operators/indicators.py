@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termlake.checkpoints import pin
@@ -18,6 +18,8 @@ from termlake.sources.tables import BATCH, RUN
 VALUE = ("feed_name", "field_name", "field_value")
 MATCH = (*VALUE, "frequency", "ts")
 
+IS_PREFERRED_LABEL = "preferred_type = 'PREF' AND field_value = preferred_label"
+
 # Why a value is not valid in the strict sense, from the gravest reason to none.
 STRICT_REASONS = ("other_ontology", "synonym", "spelling", "none")
 
@@ -42,17 +44,24 @@ def accepted_rows(dictionary: DataFrame, dominant: DataFrame, scope: Scope = Sco
     By default that is an ontology dominant for any field of any feed in this run or an earlier one, so
     later runs never change an earlier verdict. ``Scope.OWN_FIELD`` asks for the row's own field and run.
     """
+    return _with_acceptance(dictionary, dominant, scope).where("is_accepted").drop("is_accepted")
+
+
+def _with_acceptance(dictionary: DataFrame, dominant: DataFrame, scope: Scope) -> DataFrame:
     rows = dictionary.select(*MATCH, "preferred_type", "preferred_label", "ontology_uri")
     if Scope(scope) is Scope.OWN_FIELD:
         key = [*RUN_FIELD, "ontology_uri"]
-        return join_lookup(rows, dominant.select(*key), key, "left_semi")
-    since = dominant.groupBy("ontology_uri").agg(F.min("ts").alias("accepted_since"))
-    return join_lookup(rows, since, ["ontology_uri"]).where("accepted_since <= ts").drop("accepted_since")
+        rows = join_lookup(rows, dominant.selectExpr(*key, "ts AS accepted_since").distinct(), key, "left")
+    else:
+        # One row for each ontology, however large the lake is.
+        since = F.broadcast(dominant.groupBy("ontology_uri").agg(F.min("ts").alias("accepted_since")))
+        rows = rows.join(since, "ontology_uri", "left")
+    return rows.withColumn("is_accepted", F.expr("(accepted_since <= ts) IS TRUE")).drop("accepted_since")
 
 
 def valid_matches(accepted: DataFrame) -> DataFrame:
     """The distinct accepted rows whose value is, letter for letter, a preferred label."""
-    return accepted.where("preferred_type = 'PREF' AND field_value = preferred_label").select(*MATCH).distinct()
+    return accepted.where(IS_PREFERRED_LABEL).select(*MATCH).distinct()
 
 
 def synonym_matches(accepted: DataFrame) -> DataFrame:
@@ -60,19 +69,45 @@ def synonym_matches(accepted: DataFrame) -> DataFrame:
     return accepted.where("preferred_type = 'SYN'").select(*MATCH)
 
 
-def partial_matches(dictionary: DataFrame, valid: DataFrame, memory: Memory = Memory.ALL_RUNS) -> DataFrame:
-    """The dictionary rows, repeats kept, whose value has not been valid in its field up to their run."""
-    key = [*VALUE, "ts"] if Memory(memory) is Memory.CURRENT_RUN else VALUE
-    since = valid.groupBy(*key).agg(F.min("ts").alias("valid_since"))
-    rows = join_lookup(dictionary.select(*MATCH), since, key, "left")
-    return rows.where("valid_since IS NULL OR valid_since > ts").select(*MATCH)
+def verdicts(
+    dictionary: DataFrame,
+    dominant: DataFrame,
+    scope: Scope = Scope.ANY_FIELD,
+    memory: Memory = Memory.ALL_RUNS,
+    also_valid: DataFrame | None = None,
+) -> DataFrame:
+    """Each distinct match, its ``copies`` in the dictionary, and whether it is accepted, valid and partial.
+
+    A match ``is_partial`` if its value has not been valid in its field up to its run, neither in the dictionary nor
+    among the matches ``also_valid``. One shuffle by value serves all of this, and a value has one row for each run.
+    """
+    rows = _with_acceptance(dictionary, dominant, scope).selectExpr(
+        *MATCH, "1 AS copies", "is_accepted", f"(is_accepted AND {IS_PREFERRED_LABEL}) IS TRUE AS is_valid"
+    )
+    if also_valid is not None:
+        rows = rows.union(also_valid.selectExpr(*MATCH, "0", "false", "true"))
+    remembered = Window.partitionBy(*VALUE, *(["ts"] if Memory(memory) is Memory.CURRENT_RUN else [])).orderBy("ts")
+    return (
+        rows.repartition(*VALUE)
+        .withColumn("is_partial", ~F.bool_or("is_valid").over(remembered))
+        .where("copies > 0")
+        .groupBy(*MATCH, "is_partial")
+        .agg(F.sum("copies").alias("copies"), *(F.bool_or(name).alias(name) for name in ("is_accepted", "is_valid")))
+    )
+
+
+def partial_matches(judged: DataFrame, falls_back: Column | None = None) -> DataFrame:
+    """The partial ones of the :func:`verdicts`, repeats kept. A run that ``falls_back`` lists its accepted ones."""
+    stands_in = F.lit(False) if falls_back is None else falls_back & F.col("is_accepted")
+    copies = F.when(F.col("is_partial"), F.col("copies")).when(stands_in, 1).cast("int")
+    return judged.select(*MATCH, F.explode(F.array_repeat(~F.col("is_partial"), copies)).alias("fallback"))
 
 
-def with_fallback(partial: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Add, for each run without a partial match, its distinct accepted rows, marked as ``fallback``."""
-    partial = pin(partial)
-    stand_ins = join_lookup(accepted.select(*MATCH), partial.select(*RUN).distinct(), RUN, "left_anti").distinct()
-    return partial.withColumn("fallback", F.lit(False)).unionByName(stand_ins.withColumn("fallback", F.lit(True)))
+def with_fallback(judged: DataFrame) -> DataFrame:
+    """:func:`partial_matches` in which every run without one falls back."""
+    judged = pin(judged)
+    with_partial = judged.where("is_partial").selectExpr(*RUN, "true AS has_partial").distinct()
+    return partial_matches(join_lookup(judged, with_partial, RUN, "left"), F.isnull("has_partial"))
 
 
 def by_batch(matches: DataFrame) -> DataFrame:

@@ -22,16 +22,21 @@ from termlake.operators.quality import judge
 from termlake.operators.terms import best_labels, matched_frequencies, term_index
 from termlake.sources.tables import BATCH
 
+# The columns that routing adds, under names that a feed will not have.
+ROUTE, BAD_FIELDS = "termlake_route", "termlake_bad_fields"
+
 JOINS_PER_METHOD = 6
 ALL_PARTITIONS = 2**31 - 1
 
 
 def route_records(feed: DataFrame, index: DataFrame) -> DataFrame:
-    """Add ``bad_fields`` and a ``route``, ``clean`` or ``quarantine``, to every row.
+    """Add ``BAD_FIELDS`` and a ``ROUTE``, ``clean`` or ``quarantine``, to every row.
 
-    A field is coded in a batch if it has a valid cell there. ``bad_fields`` lists, sorted and joined by
+    A field is coded in a batch if it has a valid cell there. ``BAD_FIELDS`` lists, sorted and joined by
     commas, the coded fields whose cell in this row is not valid. Nulls and empty texts never offend.
     """
+    if taken := {ROUTE, BAD_FIELDS}.intersection(map(str.lower, feed.columns)):
+        raise ValueError(f"the feed has been routed already: it has {sorted(taken)}")
     valid = judge(matched_frequencies(feed, index).drop("match_key", "class_uri")).where("is_valid")
     valid = pin(valid.select(BATCH, *CELL, "ontology_uri"))
     number = _ontology_number(valid)
@@ -45,8 +50,8 @@ def route_records(feed: DataFrame, index: DataFrame) -> DataFrame:
         return F.when(rejected & (as_text(feed.schema[field]) != ""), field)
 
     offences = map(offence, ontology)
-    routed = rows.select(*map(quoted, feed.columns), F.concat_ws(",", *offences).alias("bad_fields"))
-    return routed.withColumn("route", F.expr("if(bad_fields = '', 'clean', 'quarantine')"))
+    routed = rows.select(*map(quoted, feed.columns), F.concat_ws(",", *offences).alias(BAD_FIELDS))
+    return routed.withColumn(ROUTE, F.expr(f"if({BAD_FIELDS} = '', 'clean', 'quarantine')"))
 
 
 def standardize(feed: DataFrame, classes: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:

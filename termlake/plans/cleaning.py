@@ -8,7 +8,7 @@ from termlake.checkpoints import pin
 from termlake.operators.fields import field_listing
 from termlake.operators.frequencies import filled_counts
 from termlake.operators.indicators import batches_by_field, mask_matched
-from termlake.operators.records import route_records, standardize
+from termlake.operators.records import BAD_FIELDS, ROUTE, route_records, standardize
 from termlake.operators.terms import matched_frequencies, term_index
 from termlake.sources.category import Category
 from termlake.sources.lake import list_batches
@@ -45,13 +45,13 @@ def write_standardized(category: Category, feed_name: str, feed: DataFrame, clas
 def write_quality_split(
     category: Category, feed_name: str, feed: DataFrame, classes: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Store every row as clean or quarantined; return the clean rows, and the others with their ``bad_fields``.
+    """Store every row as clean or quarantined; return the clean rows, and the others with their ``BAD_FIELDS``.
 
-    The two sets are the partitions ``route=clean`` and ``route=quarantine`` of ``<feed>_routed``, so one
+    The two sets are the partitions ``clean`` and ``quarantine`` of ``<feed>_routed``, so one
     pass over the feed writes both and a row cannot land in both or neither.
     """
     routed = route_records(feed, term_index(classes))
-    table = feed_copy(f"{feed_name}_routed", routed.schema, "route")
+    table = feed_copy(f"{feed_name}_routed", routed.schema, ROUTE)
     category.replace(table, routed, [(route, batch) for batch in list_batches(feed) for route in ROUTES])
-    clean, quarantined = (category.read(table).where(f"route = '{route}'").drop("route") for route in ROUTES)
-    return clean.drop("bad_fields"), quarantined
+    clean, quarantined = (category.read(table).where(f"{ROUTE} = '{route}'").drop(ROUTE) for route in ROUTES)
+    return clean.drop(BAD_FIELDS), quarantined

@@ -3,42 +3,41 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from termlake.checkpoints import pin
+from termlake.checkpoints import measure, pin
 from termlake.operators import history
 from termlake.operators.catalog import merge_documents
 from termlake.operators.dictionary import instance_dictionary
 from termlake.operators.indicators import VALUE
 from termlake.operators.joins import join_lookup
 from termlake.operators.matchers import Matcher
+from termlake.operators.spreading import even_ranges
 from termlake.sources.call_logs import class_documents
 from termlake.sources.category import Category
 from termlake.sources.keyed import KeyedTable
 from termlake.sources.lake import read_batches
-from termlake.sources.tables import DD_INSTANCE, LONG, ONTOLOGY_CLASSES, RUN, TEXT, Run, Table, layout
+from termlake.sources.tables import DD_INSTANCE, LONG, ONTOLOGY_CLASSES, TEXT, Run, Table, layout
 
 COMPACTED_DICTIONARY = Table("dd_instance_compacted", DD_INSTANCE.schema)
 
 STORED_CLASSES = KeyedTable(ONTOLOGY_CLASSES.name, ONTOLOGY_CLASSES.schema, ("class_uri",))
 
-_VALUE_COLUMNS = dict.fromkeys(VALUE, TEXT)
-
-MERGED_RUNS = KeyedTable(
-    "current_dictionary_runs", layout(**_VALUE_COLUMNS, ts=TEXT, frequency=LONG, ontology_uri=TEXT), (*VALUE, "ts")
-)
-
 CURRENT_DICTIONARY = KeyedTable(
     "current_dictionary",
     layout(
-        **_VALUE_COLUMNS,
+        **dict.fromkeys(VALUE, TEXT),
         first_ts=TEXT,
         last_ts=TEXT,
         run_count=LONG,
         total_frequency=LONG,
         last_frequency=LONG,
         ontology_uri=TEXT,
+        runs=ArrayType(layout(ts=TEXT, frequency=LONG, ontology_uri=TEXT)),
     ),
     VALUE,
 )
@@ -57,19 +56,22 @@ def replace_dictionary(
     category.replace(DD_INSTANCE, dictionary, [Run(feed_name, batch) for batch in batches])
 
 
-def store_small_runs(category: Category, table: Table, rows: DataFrame) -> DataFrame:
-    """Store thousands of small runs in place of their earlier rows, keeping all other runs; return ``rows``.
+def store_small_runs(category: Category, table: Table, rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Make ``rows`` the content of thousands of small ``runs``, keeping all others; return ``rows``.
 
-    A partition for each would mean tiny files, so the table has none and is rewritten if it holds rows.
+    A partition for each run would mean tiny files, so a table that is absent gets one for each feed. Only the runs
+    whose rows differ from the stored ones are written.
     """
-    table, rows = table.unpartitioned(), pin(rows)
-    category.create(table)
-    others = category.read(table)
-    if others.isEmpty():
-        category.append(table, rows)
-    else:
-        others = pin(join_lookup(others, rows.select(*RUN).distinct(), RUN, "left_anti"))
-        category.overwrite(table, others.unionByName(rows.select(*table.columns)))
+    key, rows = list(table.partition_by), pin(rows)
+    category.create(replace(table, partition_by=("feed_name",)))
+    new, spread = rows.select(*table.columns), replace(table, clustered=True)
+    if not category.has_files(table):
+        category.append(spread, even_ranges(new, "feed_name"))
+        return rows
+    old = join_lookup(category.read(table), runs.select(key).distinct(), key, "left_semi").select(*table.columns)
+    changed = measure(old.exceptAll(new).union(new.exceptAll(old)).select(key).distinct())
+    if not changed.is_empty:
+        category.replace_many(spread, even_ranges(join_lookup(new, changed, key, "left_semi"), *key), changed.rows)
     return rows
 
 
@@ -83,12 +85,18 @@ def compact_dictionary(category: Category, dictionary: DataFrame) -> DataFrame:
 def merge_runs(category: Category, runs: DataFrame) -> None:
     """Merge dictionary rows into ``current_dictionary``. Loads may come in any order, and more than once.
 
-    What a load adds is appended to a log of run values; the entries it touches are then worked out from
-    that log and upserted. Neither step counts a run twice, so a load that broke off is simply repeated.
+    An entry lists the runs that it has seen, so none counts twice and a load that broke off is simply repeated.
+    A load reads the entries of its own values, and writes those that change.
     """
-    logged = MERGED_RUNS.add_missing(category, history.run_values(runs))
-    touched = logged.join(runs.select(*VALUE).distinct(), list(VALUE), "left_semi")
-    CURRENT_DICTIONARY.upsert(category, history.current_entries(touched))
+    stored = pin(CURRENT_DICTIONARY.look_up(category, runs.select(*VALUE)))
+    known = stored.select(*VALUE, F.inline("runs"))
+    merged = history.current_entries(known.unionByName(runs.select(known.columns)))
+    CURRENT_DICTIONARY.upsert(category, merged.join(stored, [*VALUE, "runs"], "left_anti"))
+
+
+def current_dictionary(category: Category) -> DataFrame:
+    """One entry for each feed, field and value of the runs merged so far."""
+    return CURRENT_DICTIONARY.read(category).drop("runs")
 
 
 def refresh_catalog(category: Category, class_log: DataFrame) -> DataFrame:

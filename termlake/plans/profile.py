@@ -9,35 +9,34 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from enum import IntEnum
+from enum import Enum
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termlake.checkpoints import Measured, measure
 from termlake.operators import indicators
 from termlake.operators.dictionary import instance_dictionary, run_fields, schema_dictionary
-from termlake.operators.dominance import dominant_ontologies
+from termlake.operators.dominance import RUN_FIELD, dominant_ontologies
 from termlake.operators.fields import DEFAULT_RULE, FieldRule
 from termlake.operators.indicators import Memory, Scope, by_batch
 from termlake.operators.matchers import Matcher
+from termlake.plans.progress import Stage, last_marks, record
 from termlake.session import run_together
 from termlake.sources.category import Category, among
-from termlake.sources.lake import Lake, list_runs, metadata_frame, read_batches
+from termlake.sources.lake import Lake, count_runs, read_batches
 from termlake.sources.tables import (
     BATCH,
     DD_INSTANCE,
     DD_SCHEMA,
     DOMINANT_ONTOLOGY,
-    INT,
     RUN,
-    TEXT,
-    TIME,
     Run,
     Table,
-    layout,
     no_match_table,
     partial_match_table,
+    result_tables,
     valid_match_table,
 )
 
@@ -45,16 +44,24 @@ logger = logging.getLogger(__name__)
 
 USAGE = "usage: a profile needs a category, a feed and a batch (its processing_dttm), none of them empty"
 
-PROGRESS = Table("profile_progress", layout(feed_name=TEXT, ts=TEXT, stage=INT, finished_at=TIME))
+Feeds = Mapping[str, DataFrame]
 
 
-class Stage(IntEnum):
-    """The points at which a run's results are stored and its progress is recorded."""
+class Step(str, Enum):
+    """The parts of a profile that can run on their own, in the order in which they build on each other."""
 
-    STARTED = 0
-    DICTIONARIES = 1
-    DOMINANCE = 2
-    INDICATORS = 3
+    NAMES = "names"
+    VALUES = "values"
+    DOMINANCE = "dominance"
+    INDICATORS = "indicators"
+
+
+STEP_RESULTS = {
+    Step.NAMES: ("schema",),
+    Step.VALUES: ("instance",),
+    Step.DOMINANCE: ("dominant",),
+    Step.INDICATORS: ("no_match", "valid", "partial"),
+}
 
 
 @dataclass(frozen=True)
@@ -75,8 +82,8 @@ class ProfileOptions:
 class Profiler:
     """Profiles the feeds of ``source``, by default the category itself, into the tables of ``category``.
 
-    A stage handles all its runs with one write per table and takes its input from the tables that the
-    stage before it stored. The outcome is that of profiling the runs one by one in time order.
+    A stage handles all its runs, of all feeds, in one plan and with one write per table. It takes its input from the
+    tables that the stage before it stored. The outcome is that of profiling the runs one by one in time order.
     """
 
     def __init__(
@@ -94,147 +101,151 @@ class Profiler:
 
     def profile_newest(self, feed_name: str) -> str | None:
         """Profile the feed's newest batch and return its key, or None if the feed has no rows."""
-        feeds = self._open([feed_name])
-        newest = list_runs(feeds)[-1:]
-        self._start_over(feeds, newest, Stage.INDICATORS)
-        return newest[0].ts if newest else None
+        feeds = self._find([feed_name])
+        newest = list(count_runs(feeds).items())[-1:]
+        self._start_over(feeds, dict(newest))
+        return newest[0][0].ts if newest else None
+
+    def profile_delivery(self, feed_name: str, rows: DataFrame) -> None:
+        """Profile whole batches that are handed over instead of read from a table, whatever columns they have."""
+        if not feed_name:
+            raise ValueError(USAGE)
+        self._start_over({feed_name: rows}, count_runs({feed_name: rows}))
 
     def profile(self, runs: Sequence[Run], through: Stage = Stage.INDICATORS) -> None:
         """Profile the runs from the start, whatever is stored about them, and stop after ``through``."""
         if not all(run.ts for run in runs):
             raise ValueError(USAGE)
-        self._start_over(self._open(_batches_by_feed(runs)), runs, through)
+        feeds = self._find(_batches_by_feed(runs))
+        self._start_over(feeds, {**dict.fromkeys(runs, 0), **count_runs(_rows_of(feeds, runs))}, through)
 
     def backfill(self, feed_names: Collection[str] | None = None) -> list[Run]:
         """Do what every batch of the named feeds, by default of all feeds, still lacks; return the runs found.
 
-        This is also how a stopped profile is restarted: finished runs are left as they are. A stage that
-        was stopped before its progress was recorded is done again, which is harmless unless it appends.
+        This is also how a stopped profile is restarted. A batch whose number of rows has changed since it was
+        profiled starts over, and the matches of later batches, which depend on it, are judged again. Other finished
+        runs are left as they are. Work that is done again is harmless unless it appends.
+        """
+        feeds = self._find(feed_names)
+        row_counts = count_runs(feeds)
+        marks = last_marks(self.category, row_counts)
+        finished = {run: mark.stage for run, mark in marks.items() if mark.row_count == row_counts[run]}
+        self._advance(feeds, row_counts, finished, Stage.INDICATORS)
+        return list(row_counts)
+
+    def run_step(self, step: Step, feed_names: Collection[str] | None = None, batch: str | None = None) -> None:
+        """Do one step for all batches of the feeds, or for one, on what the earlier steps left in the category.
+
+        It creates and writes its own tables only, and records no progress.
         """
-        feeds = self._open(self.source.feed_names() if feed_names is None else feed_names)
-        runs = list_runs(feeds)
-        self._advance(feeds, {**dict.fromkeys(runs, Stage.STARTED), **self.progress(runs)}, Stage.INDICATORS)
-        return runs
+        feeds = self._find(feed_names)
+        runs = list(count_runs(feeds)) if batch is None else [Run(name, batch) for name in feeds]
+        self._create_tables(feeds, [Step(step)])
+        if runs:
+            store = (self._store_names, self._store_values, self._store_dominance, self._store_indicators)
+            dict(zip(Step, store))[step](feeds, runs)
 
     def progress(self, runs: Sequence[Run]) -> dict[Run, Stage]:
         """The stage that each of the runs finished last. Runs never started are left out."""
-        self.category.create(PROGRESS)
-        marks = self.category.read(PROGRESS).where(among(RUN, runs))
-        latest = marks.groupBy(*RUN).agg(F.max_by("stage", F.struct("finished_at", "stage")))
-        return {Run(feed_name, ts): Stage(stage) for feed_name, ts, stage in latest.collect()}
-
-    def _open(self, feed_names: Collection[str]) -> dict[str, DataFrame]:
-        """Find the feeds, and only then create those of their result tables that are absent."""
-        if not self.category.name or not all(feed_names):
+        return {run: mark.stage for run, mark in last_marks(self.category, runs).items()}
+
+    def _find(self, feed_names: Collection[str] | None) -> Feeds:
+        if feed_names is None:
+            return self.source.feeds()
+        if not all(feed_names):
             raise ValueError(USAGE)
-        feeds = {name: self.source.feed(name) for name in feed_names}
-        for name, feed in feeds.items():
-            for table in result_tables(name, feed).values():
-                self.category.create(table)
-        return feeds
+        return {name: self.source.feed(name) for name in feed_names}
 
-    def _start_over(self, feeds: Mapping[str, DataFrame], runs: Sequence[Run], through: Stage) -> None:
-        """Reset the progress first, so that a rerun which breaks off is not taken for the finished run before it."""
-        self._record(runs, Stage.STARTED)
-        self._advance(feeds, dict.fromkeys(runs, Stage.STARTED), through)
+    def _create_tables(self, feeds: Feeds, steps: Iterable[Step]) -> None:
+        kinds = [kind for step in steps for kind in STEP_RESULTS[step]]
+        for table in {result_tables(name, feed.schema)[kind] for name, feed in feeds.items() for kind in kinds}:
+            self.category.create(table)
 
-    def _advance(self, feeds: Mapping[str, DataFrame], finished: Mapping[Run, Stage], through: Stage) -> None:
-        steps = {
+    def _start_over(self, feeds: Feeds, row_counts: Mapping[Run, int], through: Stage = Stage.INDICATORS) -> None:
+        """Reset the progress first, so that a rerun which breaks off is not taken for the finished run before it."""
+        record(self.category, {run: row_counts[run] for run in last_marks(self.category, row_counts)}, Stage.STARTED)
+        self._advance(feeds, row_counts, {}, through)
+
+    def _advance(
+        self, feeds: Feeds, row_counts: Mapping[Run, int], finished: Mapping[Run, Stage], through: Stage
+    ) -> None:
+        self._create_tables(feeds, Step)
+        settled = [] if self.options.append else [run for run, stage in finished.items() if stage is Stage.INDICATORS]
+        stages = {
             Stage.DICTIONARIES: self._store_dictionaries,
             Stage.DOMINANCE: self._store_dominance,
-            Stage.INDICATORS: self._store_indicators,
+            Stage.INDICATORS: partial(self._store_indicators, settled=settled),
         }
-        for stage, step in steps.items():
-            due = [run for run, done in finished.items() if done < stage <= through]
-            if due:
-                batches = _batches_by_feed(due)
-                logger.info("storing %s for %d runs of %s", stage.name.lower(), len(due), ", ".join(batches))
-                step({name: read_batches(feeds[name], keys) for name, keys in batches.items()}, due)
-                self._record(due, stage)
-
-    def _record(self, runs: Sequence[Run], stage: Stage) -> None:
-        marks = metadata_frame(self.spark, runs, layout(feed_name=TEXT, ts=TEXT)).coalesce(1)
-        self.category.append(PROGRESS, marks.selectExpr("*", f"{stage:d} AS stage", "now() AS finished_at"))
+        for stage, store in stages.items():
+            if due := [run for run in row_counts if finished.get(run, Stage.STARTED) < stage <= through]:
+                feed_names = ", ".join(_batches_by_feed(due))
+                logger.info("storing %s for %d runs of %s", stage.name.lower(), len(due), feed_names)
+                store(feeds, due)
+                record(self.category, {run: row_counts[run] for run in due}, stage)
 
-    def _store_dictionaries(self, feeds: Mapping[str, DataFrame], runs: Sequence[Run]) -> None:
-        def store_names() -> None:
-            self._store(DD_SCHEMA, schema_dictionary(run_fields(self.spark, feeds, runs), self.matcher), runs)
+    def _store_dictionaries(self, feeds: Feeds, runs: Sequence[Run]) -> None:
+        run_together(self.spark, [partial(store, feeds, runs) for store in (self._store_names, self._store_values)])
 
-        def store_values() -> None:
-            self._store(DD_INSTANCE, instance_dictionary(feeds, self.matcher, self.options.rule), runs)
+    def _store_names(self, feeds: Feeds, runs: Sequence[Run]) -> None:
+        self._store(DD_SCHEMA, schema_dictionary(run_fields(self.spark, feeds, runs), self.matcher), runs)
 
-        run_together(self.spark, [store_names, store_values])
+    def _store_values(self, feeds: Feeds, runs: Sequence[Run]) -> None:
+        self._store(DD_INSTANCE, instance_dictionary(_rows_of(feeds, runs), self.matcher, self.options.rule), runs)
 
-    def _store_dominance(self, feeds: Mapping[str, DataFrame], runs: Sequence[Run]) -> None:
+    def _store_dominance(self, feeds: Feeds, runs: Sequence[Run]) -> None:
         self._store(DOMINANT_ONTOLOGY, dominant_ontologies(self._dictionary(runs)), runs)
 
-    def _store_indicators(self, feeds: Mapping[str, DataFrame], runs: Sequence[Run]) -> None:
-        dominant = self.category.read(DOMINANT_ONTOLOGY)
-        accepted = indicators.accepted_rows(self._dictionary(runs), dominant, self.options.scope)
+    def _store_indicators(self, feeds: Feeds, runs: Sequence[Run], settled: Sequence[Run] = ()) -> None:
+        """Also judges again those ``settled`` runs that come after one of ``runs``."""
+        first = min(run.ts for run in runs)
+        to_judge = [*runs, *(run for run in settled if run.ts >= first)]
+        judged = self._judge(to_judge)
+        without_partial = set(to_judge) - set(map(tuple, judged.figures["with_partial"]))
+        falls_back = among(RUN, without_partial) if self.options.fallback else None
+        not_valid = indicators.partial_matches(judged.rows, falls_back)
+        matched: dict[str, dict[str, set[str]]] = {}
+        for feed_name, ts, field_name in judged.figures["fields"]:
+            matched.setdefault(feed_name, {}).setdefault(field_name, set()).add(ts)
+
         writes = []
-        for name, feed in feeds.items():
-            own_runs = [run for run in runs if run.feed_name == name]
-            writes.append(partial(self._store_no_match, name, feed, own_runs))
-            writes.append(partial(self._store_matches, name, accepted.where(F.col("feed_name") == name), own_runs))
+        for name, batches in _batches_by_feed(runs).items():
+            masked = indicators.mask_matched(feeds[name], batches, matched.get(name, {}))
+            writes.append(partial(self._store, no_match_table(name, feeds[name].schema), masked, list(zip(batches))))
+        for name, batches in _batches_by_feed(to_judge).items():
+            for table, rows in ((valid_match_table, judged.rows.where("is_valid")), (partial_match_table, not_valid)):
+                of_feed = by_batch(rows.where(F.col("feed_name") == name))
+                writes.append(partial(self._store, table(name), of_feed, list(zip(batches))))
         run_together(self.spark, writes)
 
-    def _store_no_match(self, feed_name: str, feed: DataFrame, runs: Sequence[Run]) -> None:
-        matched = indicators.batches_by_field(by_batch(self._dictionary(runs)))
-        masked = indicators.mask_matched(feed, [run.ts for run in runs], matched)
-        self._store(no_match_table(feed_name, feed.schema), masked, runs)
-
-    def _store_matches(self, feed_name: str, accepted: DataFrame, runs: Sequence[Run]) -> None:
-        valid_table = valid_match_table(feed_name)
-        self._store(valid_table, by_batch(indicators.valid_matches(accepted)), runs)
-
-        ever_valid = self.category.read(valid_table).withColumns({"feed_name": F.lit(feed_name), "ts": F.col(BATCH)})
-        not_valid = indicators.partial_matches(self._dictionary(runs), ever_valid, self.options.memory)
-        if self.options.fallback:
-            not_valid = indicators.with_fallback(not_valid, accepted)
-        self._store(partial_match_table(feed_name), by_batch(not_valid), runs)
+    def _judge(self, runs: Sequence[Run]) -> Measured:
+        """The verdicts on the runs' values, gathered by run, with their matched fields and the runs with a partial."""
+
+        def stored_valid(feed_name: str) -> DataFrame:
+            rows = self.category.read(valid_match_table(feed_name))
+            return rows.withColumnRenamed(BATCH, "ts").withColumn("feed_name", F.lit(feed_name))
+
+        earlier = reduce(DataFrame.union, map(stored_valid, _batches_by_feed(runs)))
+        verdicts = indicators.verdicts(
+            self._dictionary(runs),
+            self.category.read(DOMINANT_ONTOLOGY),
+            self.options.scope,
+            self.options.memory,
+            earlier if self.options.append else earlier.where(~among(RUN, runs)),
+        )
+        return measure(
+            verdicts.hint("rebalance", *RUN),
+            fields=F.collect_set(F.struct(*RUN_FIELD)),
+            with_partial=F.collect_set(F.when(F.col("is_partial"), F.struct(*RUN))),
+        )
 
     def _dictionary(self, runs: Sequence[Run]) -> DataFrame:
         return self.category.read(DD_INSTANCE).where(among(RUN, runs))
 
-    def _store(self, table: Table, rows: DataFrame, runs: Sequence[Run]) -> None:
+    def _store(self, table: Table, rows: DataFrame, partitions: Collection[tuple[str, ...]]) -> None:
         if self.options.append:
             self.category.append(table, rows)
         else:
-            self.category.replace(table, rows, runs if table.partition_by == RUN else [(run.ts,) for run in runs])
-
-
-def result_tables(feed_name: str, feed: DataFrame) -> dict[str, Table]:
-    """The six tables that a profile of this feed writes, by short name."""
-    return {
-        "schema": DD_SCHEMA,
-        "instance": DD_INSTANCE,
-        "dominant": DOMINANT_ONTOLOGY,
-        "no_match": no_match_table(feed_name, feed.schema),
-        "valid": valid_match_table(feed_name),
-        "partial": partial_match_table(feed_name),
-    }
-
-
-def stored_indicators(category: Category, feed_name: str) -> DataFrame:
-    """The feed's stored valid and partial matches, under an ``indicator`` and with their field's ``dominant_uri``."""
-    valid = category.read(valid_match_table(feed_name)).selectExpr("'valid' AS indicator", "*")
-    matches = valid.union(category.read(partial_match_table(feed_name)).selectExpr("'partial'", "*"))
-    dominant = category.read(DOMINANT_ONTOLOGY).where(F.col("feed_name") == feed_name)
-    dominant = dominant.selectExpr(f"ts AS {BATCH}", "field_name", "ontology_uri AS dominant_uri").distinct()
-    return matches.join(dominant, [BATCH, "field_name"], "left").select(*matches.columns, "dominant_uri")
-
-
-def stored_row_counts(category: Category, feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """For each stored run of the feeds, its number of rows in each of the six tables."""
-    parts = {}
-    for feed_name, feed in feeds.items():
-        for kind, table in result_tables(feed_name, feed).items():
-            if table not in parts:
-                run = RUN if table.partition_by == RUN else (F.lit(feed_name), F.col(BATCH).cast("string"))
-                parts[table] = (kind, category.read(table).select(*run, F.lit(kind)).toDF(*RUN, "kind"))
-    kinds, frames = zip(*parts.values())
-    counts = (F.expr(f"count_if(kind = '{kind}') AS {kind}_rows") for kind in dict.fromkeys(kinds))
-    return reduce(DataFrame.union, frames).where(F.col("feed_name").isin(list(feeds))).groupBy(*RUN).agg(*counts)
+            self.category.replace(table, rows, partitions)
 
 
 def _batches_by_feed(runs: Iterable[Run]) -> dict[str, list[str]]:
@@ -242,3 +253,7 @@ def _batches_by_feed(runs: Iterable[Run]) -> dict[str, list[str]]:
     for feed_name, ts in runs:
         batches.setdefault(feed_name, []).append(ts)
     return batches
+
+
+def _rows_of(feeds: Feeds, runs: Iterable[Run]) -> Feeds:
+    return {name: read_batches(feeds[name], batches) for name, batches in _batches_by_feed(runs).items()}

@@ -94,7 +94,7 @@ GROUP BY a.ontology_uri, b.ontology_uri, a.size, b.size
 def catalog_refresh(spark: SparkSession, data_dir: str, category: Category | None = None) -> DataFrame:
     """Store the catalog, upsert the newest logged class documents into it, and say what became of each class."""
     lake = ResearchLake(spark, data_dir)
-    category = category or Category.scratch(spark)
+    category = Category.given(spark, category)
     STORED_CLASSES.upsert(category, lake.classes())
     return refresh_catalog(category, lake.class_log()).drop("parent_uris")
 

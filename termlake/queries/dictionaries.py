@@ -2,40 +2,47 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from termlake.checkpoints import new_folder
 from termlake.operators import dictionary
 from termlake.operators.frequencies import CELL, count_cells, nested_cells
-from termlake.operators.matchers import CatalogMatcher, FreeTextMatcher, Matcher, ResponseMatcher
+from termlake.operators.matchers import CatalogMatcher, Matcher, ResponseMatcher
 from termlake.operators.terms import annotate_values
+from termlake.plans import publishing
 from termlake.plans.maintenance import store_small_runs
 from termlake.queries import sql_parts as sql
 from termlake.queries.inputs import ResearchLake
-from termlake.sources.category import Category
+from termlake.sources.category import Category, among
 from termlake.sources.lake import list_runs
-from termlake.sources.tables import BATCH, DD_INSTANCE, DD_SCHEMA, Table
+from termlake.sources.tables import BATCH, DD_INSTANCE, DD_SCHEMA, RUN, Run, Table
 
 _NAME_ENTRY = """feed_name, field_name, coalesce(c.definitions[1], '') AS description, match_type AS preferred_type,
     label AS parsed_label, m.ontology_uri, coalesce(c.pref_label, '') AS pref_label,
     coalesce(list_aggregate(c.synonyms, 'string_agg', ','), '') AS synonyms, ts"""
 
 
-def _stored(rows: DataFrame, table: Table, category: Category | None) -> DataFrame:
-    category = category or Category.scratch(rows.sparkSession)
-    category.overwrite(table, rows)
-    return category.read(table)
+def _stored(rows: DataFrame, table: Table, runs: Sequence[Run], category: Category | None) -> DataFrame:
+    """Replace the runs' stored rows, and return those alone."""
+    category = Category.given(rows.sparkSession, category)
+    category.replace(table, rows, runs)
+    return category.read(table).where(among(RUN, runs))
 
 
 def _stored_values(lake: ResearchLake, feed_name: str, matcher: Matcher, category: Category | None) -> DataFrame:
-    return _stored(dictionary.instance_dictionary({feed_name: lake.feed(feed_name)}, matcher), DD_INSTANCE, category)
+    feeds = {feed_name: lake.feed(feed_name)}
+    return _stored(dictionary.instance_dictionary(feeds, matcher), DD_INSTANCE, list_runs(feeds), category)
 
 
 def schema_dictionary(spark: SparkSession, data_dir: str, category: Category | None = None) -> DataFrame:
     """Write ``dd_schema``: each column name of each feed batch, described by its best term in the catalog."""
     lake = ResearchLake(spark, data_dir)
     feeds = lake.feeds()
-    fields = dictionary.run_fields(spark, feeds, list_runs(feeds))
-    return _stored(dictionary.schema_dictionary(fields, CatalogMatcher(lake.classes())), DD_SCHEMA, category)
+    runs = list_runs(feeds)
+    described = dictionary.schema_dictionary(dictionary.run_fields(spark, feeds, runs), CatalogMatcher(lake.classes()))
+    return _stored(described, DD_SCHEMA, runs, category)
 
 
 _RUN_FIELDS = " UNION ".join(
@@ -57,7 +64,7 @@ def schema_dictionary_from_responses(spark: SparkSession, data_dir: str, categor
     lake = ResearchLake(spark, data_dir)
     matcher = ResponseMatcher(lake.recommender_log(), lake.class_log())
     described = dictionary.schema_dictionary(lake.listing(), matcher)
-    return store_small_runs(category or Category.scratch(spark), DD_SCHEMA, described)
+    return store_small_runs(Category.given(spark, category), DD_SCHEMA, described, lake.listing())
 
 
 SCHEMA_DICTIONARY_FROM_RESPONSES_SQL = f"""
@@ -97,7 +104,7 @@ SELECT * FROM dictionary
 def instance_dictionary_spans(spark: SparkSession, data_dir: str, category: Category | None = None) -> DataFrame:
     """Write ``dd_instance`` for the case notes: each value, however long, by the best term found inside it."""
     lake = ResearchLake(spark, data_dir)
-    return _stored_values(lake, "case_notes", FreeTextMatcher(lake.classes(), lake.ontologies()), category)
+    return _stored_values(lake, "case_notes", lake.free_text_matcher(), category)
 
 
 INSTANCE_DICTIONARY_SPANS_SQL = f"""
@@ -124,3 +131,31 @@ SELECT processing_dttm, field_name, field_value, count(*) AS frequency, match_ty
     ontology_uri
 FROM cells LEFT JOIN best ON lower(field_value) = match_key WHERE field_value <> '' GROUP BY ALL
 """
+
+
+def publish_data_dictionary(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Export one JSON document for each feed to a new folder, and return their columns as read back."""
+    lake = ResearchLake(spark, data_dir)
+    folder = new_folder(spark, "published") if folder is None else folder
+    documents = publishing.feed_documents(lake.listing(), lake.history(), CatalogMatcher(lake.classes()))
+    publishing.publish(documents, folder)
+    return publishing.published_columns(spark, folder)
+
+
+PUBLISH_DATA_DICTIONARY_SQL = f"""
+WITH fields AS (SELECT * FROM feed_fields QUALIFY ts = max(ts) OVER (PARTITION BY feed_name)),
+    {sql.LABELS}, {sql.hits_in("SELECT field_name FROM fields")}, {sql.DOMINANT},
+    meanings AS (
+        SELECT txt AS field_name, coalesce(pref_label, '') AS pref_label, coalesce(definitions[1], '') AS description
+        FROM ranking JOIN ontology_classes USING (class_uri) WHERE ontology_rank = 1),
+    listed AS (
+        SELECT feed_name, ts, field_name, list(field_value ORDER BY most DESC, field_value) AS field_values,
+            list(most ORDER BY most DESC, field_value) AS frequencies
+        FROM (SELECT feed_name, ts, field_name, field_value, max(frequency) AS most
+            FROM dictionary_history GROUP BY ALL)
+        GROUP BY ALL)
+SELECT feed_name, ts, field_position, field_name, data_type, pref_label, description, ontology_uri AS dominant_uri,
+    coalesce(field_values, []) AS field_values, coalesce(frequencies, []) AS frequencies
+FROM fields LEFT JOIN meanings USING (field_name) LEFT JOIN dominant USING (feed_name, ts, field_name)
+    LEFT JOIN listed USING (feed_name, ts, field_name)
+"""

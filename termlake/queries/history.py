@@ -14,7 +14,7 @@ from termlake.sources.category import Category
 
 def dictionary_compaction(spark: SparkSession, data_dir: str, category: Category | None = None) -> DataFrame:
     """Write the dictionary anew with one row per run, field and value; return the survivors and their copies."""
-    return compact_dictionary(category or Category.scratch(spark), ResearchLake(spark, data_dir).history())
+    return compact_dictionary(Category.given(spark, category), ResearchLake(spark, data_dir).history())
 
 
 DICTIONARY_COMPACTION_SQL = """

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termlake.checkpoints import pin
 from termlake.operators import dominance, indicators
 from termlake.operators.dominance import dominant_ontologies
 from termlake.operators.indicators import Memory, Scope, by_batch
-from termlake.operators.spreading import even_ranges
 from termlake.plans.cleaning import write_no_match
 from termlake.plans.maintenance import store_small_runs
 from termlake.queries import sql_parts as sql
@@ -19,22 +17,20 @@ from termlake.sources.tables import DOMINANT_ONTOLOGY, LAKE_PARTIAL_MATCHES, LAK
 _INDICATORS = sql.indicators_of("dictionary_history")
 
 
-def _store_per_feed(matches: DataFrame, table: Table, category: Category | None) -> DataFrame:
-    """Write the matches of all feeds at once, and return them without computing them again."""
-    matches = pin(by_batch(matches))
-    (category or Category.scratch(matches.sparkSession)).overwrite(table, even_ranges(matches, "feed_name"))
-    return matches
+def _store_per_feed(matches: DataFrame, table: Table, history: DataFrame, category: Category | None) -> DataFrame:
+    """Write the matches of all runs of ``history`` at once, and return them without computing them again."""
+    return store_small_runs(Category.given(matches.sparkSession, category), table, by_batch(matches), by_batch(history))
 
 
-def _accepted(history: DataFrame, scope: Scope = Scope.ANY_FIELD) -> DataFrame:
-    return indicators.accepted_rows(history, dominant_ontologies(history), scope)
+def _accepted(history: DataFrame) -> DataFrame:
+    return indicators.accepted_rows(history, dominant_ontologies(history))
 
 
 def dominant_ontology(spark: SparkSession, data_dir: str, category: Category | None = None) -> DataFrame:
     """Write ``dominant_ontology``: the ontology that describes most of each column in each stored run."""
-    winners = dominant_ontologies(ResearchLake(spark, data_dir).history())
-    winners = winners.select(*DOMINANT_ONTOLOGY.columns, "total_sum")
-    return store_small_runs(category or Category.scratch(spark), DOMINANT_ONTOLOGY, winners)
+    history = ResearchLake(spark, data_dir).history()
+    winners = dominant_ontologies(history).select(*DOMINANT_ONTOLOGY.columns, "total_sum")
+    return store_small_runs(Category.given(spark, category), DOMINANT_ONTOLOGY, winners, history)
 
 
 DOMINANT_ONTOLOGY_SQL = f"""
@@ -60,8 +56,8 @@ FROM (SELECT feed_name, ts, field_name, ontology_uri, sum(frequency)::BIGINT AS
 
 def valid_matches(spark: SparkSession, data_dir: str, category: Category | None = None) -> DataFrame:
     """Write, one partition per feed, the stored values that are exactly a preferred label of an accepted ontology."""
-    valid = indicators.valid_matches(_accepted(ResearchLake(spark, data_dir).history()))
-    return _store_per_feed(valid, LAKE_VALID_MATCHES, category)
+    history = ResearchLake(spark, data_dir).history()
+    return _store_per_feed(indicators.valid_matches(_accepted(history)), LAKE_VALID_MATCHES, history, category)
 
 
 VALID_MATCHES_SQL = f"""
@@ -73,9 +69,8 @@ SELECT * FROM valid_rows
 def partial_matches(spark: SparkSession, data_dir: str, category: Category | None = None) -> DataFrame:
     """Write, one partition per feed, the stored values that were never valid; a run without any falls back."""
     history = ResearchLake(spark, data_dir).history()
-    accepted = _accepted(history)
-    partial = indicators.partial_matches(history, indicators.valid_matches(accepted))
-    return _store_per_feed(indicators.with_fallback(partial, accepted), LAKE_PARTIAL_MATCHES, category)
+    partial = indicators.with_fallback(indicators.verdicts(history, dominant_ontologies(history)))
+    return _store_per_feed(partial, LAKE_PARTIAL_MATCHES, history, category)
 
 
 PARTIAL_MATCHES_SQL = f"""
@@ -87,8 +82,8 @@ SELECT * FROM partial_rows
 def partial_matches_within_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partial matches if each run stood alone and only a field's own dominant ontology were accepted."""
     history = ResearchLake(spark, data_dir).history()
-    valid = indicators.valid_matches(_accepted(history, Scope.OWN_FIELD))
-    return by_batch(indicators.partial_matches(history, valid, Memory.CURRENT_RUN))
+    judged = indicators.verdicts(history, dominant_ontologies(history), Scope.OWN_FIELD, Memory.CURRENT_RUN)
+    return by_batch(indicators.partial_matches(judged)).drop("fallback")
 
 
 PARTIAL_MATCHES_WITHIN_RUN_SQL = f"""
@@ -142,7 +137,7 @@ SELECT DISTINCT feed_name, ts, field_name FROM dictionary_history
 def no_match_rows(spark: SparkSession, data_dir: str, category: Category | None = None) -> DataFrame:
     """Write the subjects' no-match table: every row, keeping only the columns in which nothing matched."""
     lake = ResearchLake(spark, data_dir)
-    category = category or Category.scratch(spark)
+    category = Category.given(spark, category)
     feed = lake.feed("subjects")
     write_no_match(category, "subjects", feed, lake.classes())
     return category.read(no_match_table("subjects", feed.schema))

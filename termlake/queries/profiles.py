@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termlake.plans.profile import Profiler, Stage, stored_indicators, stored_row_counts
+from termlake.plans.profile import Profiler, Step
+from termlake.plans.progress import Stage
+from termlake.plans.results import described_indicators, stored_field_report, stored_indicators, stored_row_counts
 from termlake.queries import sql_parts as sql
-from termlake.queries.dictionaries import SCHEMA_DICTIONARY_SQL
+from termlake.queries.dictionaries import INSTANCE_DICTIONARY_SPANS_SQL, SCHEMA_DICTIONARY_SQL
 from termlake.queries.inputs import ResearchLake
 from termlake.sources.category import Category
 from termlake.sources.lake import list_runs
 from termlake.sources.tables import BATCH
 
+CATEGORY_FEEDS = {"clinic": ("subjects", "surveys"), "lab": ("specimens",)}
+
 _BOTH_INDICATORS = """
     indicators AS (
         SELECT 'valid' AS indicator, field_name, field_value, frequency, processing_dttm FROM valid_rows
@@ -25,13 +32,13 @@ _BOTH_INDICATORS = """
 def profile_feed_batch(
     spark: SparkSession,
     data_dir: str,
-    category: Category | None = None,
+    category: Category | str | None = None,
     feed_name: str = "specimens",
     batch: str | None = None,
 ) -> DataFrame:
     """Profile one batch of a feed, by default its newest, and return its stored valid and partial matches."""
     lake = ResearchLake(spark, data_dir)
-    profiler = Profiler(category or Category.scratch(spark), lake.catalog_matcher(), lake)
+    profiler = Profiler(Category.given(spark, category), lake.catalog_matcher(), lake)
     if batch is None:
         batch = profiler.profile_newest(feed_name)
     else:
@@ -50,7 +57,7 @@ SELECT * FROM with_dominant
 def profile_from_responses(spark: SparkSession, data_dir: str, category: Category | None = None) -> DataFrame:
     """Profile every specimen batch with the service's logged answers; count each field's values by indicator."""
     lake = ResearchLake(spark, data_dir)
-    profiler = Profiler(category or Category.scratch(spark), lake.response_matcher(), lake)
+    profiler = Profiler(Category.given(spark, category), lake.response_matcher(), lake)
     profiler.backfill(["specimens"])
     return (
         stored_indicators(profiler.category, "specimens")
@@ -74,9 +81,9 @@ FROM with_dominant GROUP BY ALL
 def profile_backfill(spark: SparkSession, data_dir: str, category: Category | None = None) -> DataFrame:
     """Profile every batch of every feed in one job, and count each run's rows in the six stored tables."""
     lake = ResearchLake(spark, data_dir)
-    profiler = Profiler(category or Category.scratch(spark), lake.catalog_matcher(), lake)
+    profiler = Profiler(Category.given(spark, category), lake.catalog_matcher(), lake)
     profiler.backfill()
-    return stored_row_counts(profiler.category, lake.feeds())
+    return stored_row_counts(profiler.category, lake.feed_names())
 
 
 PROFILE_BACKFILL_SQL = f"""
@@ -103,7 +110,7 @@ def profile_restart(spark: SparkSession, data_dir: str, category: Category | Non
     Returns the stored valid and partial matches, which are those of an unbroken profile.
     """
     lake = ResearchLake(spark, data_dir)
-    category = category or Category.scratch(spark)
+    category = Category.given(spark, category)
     runs = list_runs({"surveys": lake.feed("surveys")})
 
     interrupted = Profiler(category, lake.catalog_matcher(), lake)
@@ -119,3 +126,51 @@ WITH {sql.cells_of(sql.values_of("surveys"))}, {sql.MATCHED}, {sql.dictionary_of
     {sql.indicators_of("dictionary")}, {_BOTH_INDICATORS}
 SELECT * FROM indicators
 """
+
+
+def profile_free_text(spark: SparkSession, data_dir: str, category: Category | None = None) -> DataFrame:
+    """Profile every batch of the case notes by the terms inside their values; return the stored matches."""
+    lake = ResearchLake(spark, data_dir)
+    profiler = Profiler(Category.given(spark, category), lake.free_text_matcher(), lake)
+    profiler.backfill(["case_notes"])
+    return described_indicators(profiler.category, "case_notes")
+
+
+PROFILE_FREE_TEXT_SQL = f"""
+WITH described AS ({INSTANCE_DICTIONARY_SPANS_SQL}), {sql.indicators_of("described")}, {_BOTH_INDICATORS}
+SELECT indicator, processing_dttm, field_name, field_value, frequency, preferred_type, preferred_label, ontology_uri,
+    dominant_uri
+FROM with_dominant JOIN (SELECT *, ts AS processing_dttm FROM described)
+    USING (processing_dttm, field_name, field_value, frequency)
+"""
+
+
+def stages_into_categories(
+    spark: SparkSession, data_dir: str, categories: Mapping[str, Category] | None = None
+) -> DataFrame:
+    """Run each step on its own into the categories ``clinic`` and ``lab``, and report what they hold by column."""
+    lake = ResearchLake(spark, data_dir)
+    if categories is None:
+        categories = {name: Category.scratch(spark, name) for name in CATEGORY_FEEDS}
+    for step in Step:
+        for name, feed_names in CATEGORY_FEEDS.items():
+            Profiler(categories[name], lake.catalog_matcher(), lake).run_step(step, feed_names)
+    reports = (
+        stored_field_report(categories[name], feed_names).select(F.lit(name).alias("category"), "*")
+        for name, feed_names in CATEGORY_FEEDS.items()
+    )
+    return reduce(DataFrame.union, reports).drop("data_type", "row_count")
+
+
+STAGES_INTO_CATEGORIES_SQL = " UNION ALL ".join(
+    f"""(
+WITH {sql.cells_of(*map(sql.values_of, feed_names))}, {sql.MATCHED}, {sql.dictionary_of("matched")},
+    {sql.indicators_of("dictionary")}, named AS ({SCHEMA_DICTIONARY_SQL})
+SELECT '{name}' AS category, feed_name, ts, field_name, named.ontology_uri AS name_uri,
+    dominant.ontology_uri AS dominant_uri, {sql.rows_of_field("dictionary", "ts")} AS instance_rows,
+    {sql.rows_of_field("valid_rows")} AS valid_rows, {sql.rows_of_field("partial_rows")} AS partial_rows,
+    if(dominant.ontology_uri IS NULL, held, 0) AS kept_values
+FROM ({" UNION ALL ".join(map(sql.filled_of, feed_names))}) filled
+    LEFT JOIN named USING (feed_name, ts, field_name) LEFT JOIN dominant USING (feed_name, ts, field_name))"""
+    for name, feed_names in CATEGORY_FEEDS.items()
+)

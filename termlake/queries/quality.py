@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from termlake.operators import cover, quality, spelling
+from termlake.operators.records import BAD_FIELDS
 from termlake.plans import cleaning
 from termlake.queries import sql_parts as sql
 from termlake.queries.inputs import SPECIMEN_TERM_FIELDS, ResearchLake
@@ -85,9 +86,9 @@ WHERE lower(field_value) NOT IN (SELECT match_key FROM labels)
 def record_quality_split(spark: SparkSession, data_dir: str, category: Category | None = None) -> DataFrame:
     """Store each specimen as clean or quarantined, and return its route and its offending columns."""
     lake = ResearchLake(spark, data_dir)
-    category = category or Category.scratch(spark)
+    category = Category.given(spark, category)
     clean, quarantined = cleaning.write_quality_split(category, "specimens", lake.feed("specimens"), lake.classes())
-    return quarantined.selectExpr("specimen_id", BATCH, "'quarantine' AS route", "bad_fields").union(
+    return quarantined.selectExpr("specimen_id", BATCH, "'quarantine' AS route", f"{BAD_FIELDS} AS bad_fields").union(
         clean.selectExpr("specimen_id", BATCH, "'clean'", "''")
     )
 
@@ -109,7 +110,7 @@ FROM (SELECT specimen_id, processing_dttm, concat_ws(',', {_OFFENCES}) AS bad_fi
 def standardize_values(spark: SparkSession, data_dir: str, category: Category | None = None) -> DataFrame:
     """Write a copy of the specimens in which synonyms and case variants are replaced by preferred labels."""
     lake = ResearchLake(spark, data_dir)
-    category = category or Category.scratch(spark)
+    category = Category.given(spark, category)
     return cleaning.write_standardized(category, "specimens", lake.feed("specimens"), lake.classes())
 
 

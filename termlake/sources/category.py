@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import IntegralType, StructField, StructType
 
-from termlake.checkpoints import new_folder
-from termlake.functions.values import quoted
+from termlake.checkpoints import measure, new_folder, pin
+from termlake.functions.values import as_text, quoted, text_sql
+from termlake.operators.joins import join_lookup
 from termlake.sources import files
 from termlake.sources.lake import Lake
-from termlake.sources.tables import Table
-
-DEFAULT_SHARDS = 8
+from termlake.sources.stored import StoredTable, create_database
+from termlake.sources.tables import TEXT, Table
 
 KEY_SEPARATOR = "\N{INFORMATION SEPARATOR ONE}"
 
@@ -33,166 +32,187 @@ class Category(Lake):
     """Tables of one database in the session's catalog, created as Parquet tables on first use.
 
     With a ``folder``, each table lives in a subfolder of its name and is found there again by a later
-    session, so no metastore is needed. Tables that take upserts are cut into ``shards`` pieces; with more of
-    them a small upsert rewrites less. The number cannot change once such a table exists.
+    session, so no metastore is needed. A table that exists keeps its partitioning, and every write follows it.
     """
 
-    def __init__(self, spark: SparkSession, name: str, folder: str | None = None, shards: int = DEFAULT_SHARDS):
+    def __init__(self, spark: SparkSession, name: str, folder: str | None = None):
+        if not name:
+            raise ValueError("usage: a category needs the name of its database")
         self.spark = spark
         self.name = name
         self.folder = files.absolute(spark, str(folder)) if folder else None
-        self.shards = shards
         self._ready: set[Table] = set()
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Category:
+    def scratch(cls, spark: SparkSession, prefix: str = "termlake") -> Category:
         """A new, empty category in the cluster's shared folder."""
-        return cls(spark, f"termlake_{uuid.uuid4().hex}", new_folder(spark, "category"))
+        return cls(spark, f"{prefix}_{uuid.uuid4().hex}", new_folder(spark, "category"))
+
+    @classmethod
+    def given(cls, spark: SparkSession, category: Category | str | None) -> Category:
+        """The category itself or the one of that name; a scratch one only if none is given at all."""
+        if category is None:
+            return cls.scratch(spark)
+        return category if isinstance(category, Category) else cls(spark, category)
 
     def table_names(self) -> list[str]:
-        listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.name)}").collect()
-        return [row.tableName for row in listed if not row.isTemporary]
+        names = set(files.visible_names(self.spark, self.folder) if self.folder else ())
+        if self.spark.catalog.databaseExists(quoted(self.name)):
+            listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.name)}").collect()
+            names.update(row.tableName for row in listed if not row.isTemporary)
+        return sorted(names)
 
     def table(self, name: str) -> DataFrame:
-        self.spark.catalog.refreshTable(self._qualified(name))
-        return self.spark.table(self._qualified(name))
+        stored = self._stored(name)
+        stored.attach()
+        return stored.rows()
 
     def read(self, table: Table) -> DataFrame:
-        if table not in self._ready and self._stored_entries(table):
-            self.create(table)
         return self.table(table.name).selectExpr(*map(quoted, table.columns))
 
     def stream(self, name: str) -> DataFrame:
-        return self.spark.readStream.table(self._qualified(name))
+        stored = self._stored(name)
+        stored.attach()
+        return self.spark.readStream.table(stored.qualified)
+
+    def has_files(self, table: Table) -> bool:
+        """False if the table is certainly empty. No data is read."""
+        return bool(self.table(table.name).inputFiles())
 
     def create(self, table: Table) -> None:
         """Create the table if it is absent. A table that exists keeps its rows and gains any new columns.
 
-        A column that has changed its type is refused, because converting its values could alter them.
+        In a copy of a feed, a column that has changed its type becomes text. In any other table it is refused.
         """
-        if table in self._ready:
-            return
-        location = f"LOCATION {_literal(self.folder)}" if self.folder else ""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} {location}")
-        if self.spark.catalog.tableExists(self._qualified(table.name)):
-            self._add_new_columns(table)
-        else:
-            self._register(table)
-        self._ready.add(table)
+        stored = self._stored(table.name)
+        if not self._ready:
+            create_database(self.spark, self.name, self.folder)
+        stored.resume()
+        if table not in self._ready:
+            if stored.attach():
+                self._extend(stored, table)
+            else:
+                stored.define(table)
+            self._ready.add(table)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows with one write. Stored rows stay, so a run appended twice is stored twice."""
-        self.create(table)
-        self._insert(table, self._arranged(table, rows), overwrite=False)
+        stored, layout = self._opened(table)
+        stored.insert(_arranged(rows, table, layout), overwrite=False)
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Swap in the partitions that ``rows`` fall into, or all rows of an unpartitioned table."""
-        self._prepare_overwrite(table)
-        self._insert(table, self._arranged(table, rows), overwrite=True)
+        stored, layout = self._opened(table, to_overwrite=True)
+        if layout.partition_by == table.partition_by:
+            stored.insert(_arranged(rows, table, layout), overwrite=True)
+        else:
+            rows = pin(rows)
+            self.replace_many(table, rows, rows.select(*table.partition_by).distinct())
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[tuple[str, ...]]) -> None:
         """Make ``rows`` the whole content of ``partitions``, emptying those that get no row.
 
-        Other partitions are neither read nor rewritten, and replacing twice equals replacing once.
+        Replacing twice equals replacing once, and all other rows stay. Where the table is stored with the partitions
+        that ``table`` names, no other is read or rewritten. Where it is not, see :meth:`replace_many`.
         """
-        self._prepare_overwrite(table)
-        rows = self._arranged(table, rows.where(among(table.partition_by, partitions)))
-        stored = self.table(table.name).where(among(table.partition_by, partitions)).select(*table.partition_by)
-        stale = set(map(tuple, stored.distinct().collect()))
-        if not stale:
-            self._insert(table, rows, overwrite=True)
-            return
-        filled = Observation()
-        keys = F.collect_set(F.struct(*table.partition_by)).alias("keys")
-        self._insert(table, rows.observe(filled, keys), overwrite=True)
-        for partition in stale - set(map(tuple, filled.get["keys"])):
-            self._empty(table, partition)
-
-    def _register(self, table: Table) -> None:
-        """Make the table known to the session, with the rows and layout that an earlier one left in its folder."""
-        name = self._qualified(table.name)
-        entries = self._stored_entries(table)
-        if any(entry.endswith(".parquet") for entry in entries):
-            table = table.unpartitioned()
-        elif any(entry.partition("=")[0] not in table.partition_by[:1] for entry in entries):
-            raise ValueError(f"{self.name}.{table.name} is stored as {entries[0]}, ...; write to another category")
-        if entries:
-            self._check_types(table, self.spark.read.parquet(f"{self._path_of(table)}/{max(entries)}").schema)
-        clauses = [f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()}) USING parquet"]
-        if table.partition_by:
-            clauses.append("OPTIONS (partitionOverwriteMode 'dynamic')")
-            clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, table.partition_by))})")
-        if self.folder:
-            files.make_folder(self.spark, self._path_of(table))
-            clauses.append(f"LOCATION {_literal(self._path_of(table))}")
-        self.spark.sql(" ".join(clauses))
-        if table.partition_by and entries:
-            self.spark.catalog.recoverPartitions(name)
-
-    def _stored_entries(self, table: Table) -> list[str]:
-        """The data files and partition folders in the table's own folder."""
-        if not self.folder or not files.exists(self.spark, self._path_of(table)):
-            return []
-        return [name for name in files.entry_names(self.spark, self._path_of(table)) if not name.startswith(("_", "."))]
-
-    def _add_new_columns(self, table: Table) -> None:
-        self._check_types(table, self.spark.table(self._qualified(table.name)).schema)
-        stored = {name.lower() for name in self._stored_columns(table)}
-        new = StructType([field for field in table.schema if field.name.lower() not in stored])
-        if set(new.fieldNames()) & set(table.partition_by):
-            raise ValueError(f"{self.name}.{table.name} has no {table.partition_by}; write to another category")
-        if new:
-            self.spark.sql(f"ALTER TABLE {self._qualified(table.name)} ADD COLUMNS ({new.toDDL()})")
+        stored, layout = self._opened(table, to_overwrite=True)
+        is_replaced = among(table.partition_by, partitions)
+        rows = _arranged(rows.where(is_replaced), table, layout)
+        if layout.partition_by != table.partition_by:
+            stale, others = (stored.rows().where(test) for test in (is_replaced, ~is_replaced.eqNullSafe(True)))
+            _exchange(stored, layout, stale, others, rows)
+        elif stale_partitions := stored.partitions().intersection(partitions):
+            filled = Observation()
+            stored.insert(rows.observe(filled, _partitions_of(layout)), overwrite=True)
+            for partition in stale_partitions - set(map(tuple, filled.get["partitions"])):
+                stored.empty(layout, partition)
+        else:
+            stored.insert(rows, overwrite=True)
 
-    def _check_types(self, table: Table, stored: StructType) -> None:
-        """Whole numbers may differ in width: one that does not fit fails the write."""
-        stored_types = {field.name.lower(): field.dataType for field in stored if field.name not in table.partition_by}
-        for field in table.schema:
-            types = (stored_types.get(field.name.lower(), field.dataType), field.dataType)
-            old, new = (data_type.simpleString() for data_type in types)
-            if old != new and not all(isinstance(data_type, IntegralType) for data_type in types):
-                raise ValueError(f"{self.name}.{table.name} holds {field.name} as {old}, not {new}; cast the column")
+    def replace_many(self, table: Table, rows: DataFrame, partitions: DataFrame) -> None:
+        """:meth:`replace` for more partitions than a list should hold, all of ``rows`` lying in them.
 
-    def _prepare_overwrite(self, table: Table) -> None:
-        """Refuse a table made elsewhere in which an overwrite would take other partitions' rows with it."""
-        self.create(table)
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._qualified(table.name)} AS JSON")
-        details = json.loads(described.collect()[0][0])
-        partition_by = tuple(details.get("partition_columns", ()))
-        session_mode = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        mode = details.get("storage_properties", {}).get("partitionOverwriteMode", session_mode)
-        if partition_by != table.partition_by or (partition_by and mode.lower() != "dynamic"):
-            raise ValueError(
-                f"cannot replace rows of {self.name}.{table.name}: it must be partitioned by {table.partition_by} "
-                "and use dynamic partition overwrite; append to it, or write to another category"
-            )
-
-    def _arranged(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Rows in the stored column order, gathered so that small partitions get one file and large ones many."""
-        declared = {name.lower() for name in table.columns}
-        rows = rows.selectExpr(
-            *(quoted(name) if name.lower() in declared else "NULL" for name in self._stored_columns(table))
+        The table may be stored in coarser partitions or in none. If it has no rows to replace, the new ones are just
+        appended. Otherwise the stored partitions concerned are rewritten, in a way that survives breaking off.
+        """
+        stored, layout = self._opened(table, to_overwrite=True)
+        keys, columns = measure(partitions), list(map(quoted, layout.columns))
+        stale, others = (
+            join_lookup(stored.rows(), keys, table.partition_by, how).selectExpr(*columns)
+            for how in ("left_semi", "left_anti")
         )
-        return rows.hint("rebalance", *table.partition_by) if table.partition_by and not table.clustered else rows
-
-    def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
-        rows.write.insertInto(self._qualified(table.name), overwrite=overwrite)
-
-    def _empty(self, table: Table, partition: Sequence[str]) -> None:
-        name = self._qualified(table.name)
-        spec = ", ".join(f"{quoted(key)} = {_literal(value)}" for key, value in zip(table.partition_by, partition))
-        nulls = ", ".join(["NULL"] * (len(self._stored_columns(table)) - len(partition)))
-        self.spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT {nulls} WHERE false")
-
-    def _stored_columns(self, table: Table) -> list[str]:
-        return self.spark.table(self._qualified(table.name)).columns
-
-    def _path_of(self, table: Table) -> str:
-        return f"{self.folder}/{table.name}"
+        _exchange(stored, layout, stale, others, _arranged(rows, table, layout))
 
-    def _qualified(self, name: str) -> str:
-        return f"{quoted(self.name)}.{quoted(name)}"
+    def _stored(self, name: str) -> StoredTable:
+        return StoredTable(self.spark, self.name, self.folder, name)
 
+    def _opened(self, table: Table, to_overwrite: bool = False) -> tuple[StoredTable, Table]:
+        """The table and its stored layout. Refuses one in which an overwrite would take other rows with it."""
+        self.create(table)
+        stored = self._stored(table.name)
+        layout = stored.definition()
+        if to_overwrite and layout.partition_by:
+            if not table.partition_by or not stored.overwrites_only_filled_partitions():
+                raise ValueError(
+                    f"cannot replace rows of {self.name}.{table.name}: its partitions by {layout.partition_by} can be "
+                    "replaced only by key and with dynamic partition overwrite; append, or write to another category"
+                )
+        return stored, layout
+
+    def _extend(self, stored: StoredTable, table: Table) -> None:
+        layout = stored.definition()
+        known = {field.name.lower(): field for field in layout.schema}
+        new = StructType([field for field in table.schema if field.name.lower() not in known])
+        if set(new.fieldNames()) & set(table.partition_by):
+            raise ValueError(f"{self.name}.{table.name} has no {table.partition_by}; write to another category")
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        retyped = {}
+        for field in table.schema:
+            old = known.get(field.name.lower(), field)
+            was, now = old.dataType.simpleString(), field.dataType.simpleString()
+            if was == now or old.name in layout.partition_by or (table.follows_feed and old.dataType == TEXT):
+                continue
+            if table.follows_feed:
+                retyped[old.name] = as_text(old)
+            elif not all(isinstance(side.dataType, IntegralType) for side in (old, field)):
+                raise ValueError(f"{self.name}.{table.name} holds {field.name} as {was}, not {now}; cast the column")
+        if retyped:
+            converted = stored.rows().withColumns(retyped)
+            stored.rewrite(Table(table.name, converted.schema.toNullable(), layout.partition_by), converted)
+        if new:
+            stored.add_columns(new)
+
+
+def _exchange(stored: StoredTable, layout: Table, stale: DataFrame, others: DataFrame, rows: DataFrame) -> None:
+    """Put ``rows`` in the place of the ``stale`` ones, which share their stored partitions with ``others``."""
+    if stale.isEmpty():
+        stored.insert(rows, overwrite=False)
+    elif not layout.partition_by:
+        stored.rewrite(layout, others.union(rows))
+    else:
+        rows, filled = pin(rows), Observation()
+        touched = set(map(tuple, stale.union(rows).select(_partitions_of(layout)).first().partitions))
+        content = others.where(among(layout.partition_by, touched)).union(rows).hint("rebalance", *layout.partition_by)
+        stored.rewrite(layout, content.observe(filled, _partitions_of(layout)))
+        for partition in touched - set(map(tuple, filled.get["partitions"])):
+            stored.empty(layout, partition)
+
+
+def _partitions_of(layout: Table) -> Column:
+    return F.collect_set(F.array(*(F.col(name).cast("string") for name in layout.partition_by))).alias("partitions")
+
+
+def _arranged(rows: DataFrame, table: Table, layout: Table) -> DataFrame:
+    """Rows in the stored order and types, gathered so that small partitions get one file and large ones many."""
+    declared = {field.name.lower(): field for field in table.schema}
+
+    def source(target: StructField) -> str:
+        field = declared.get(target.name.lower())
+        if field is None:
+            return "NULL"
+        if isinstance(target.dataType, IntegralType):
+            return f"CAST({quoted(field.name)} AS {target.dataType.simpleString()})"
+        return text_sql(field) if target.dataType == TEXT else quoted(field.name)
+
+    rows = rows.selectExpr(*(f"{source(field)} AS {quoted(field.name)}" for field in layout.schema))
+    return rows.hint("rebalance", *layout.partition_by) if layout.partition_by and not table.clustered else rows

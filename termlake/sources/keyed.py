@@ -1,81 +1,88 @@
-"""Tables with one row per key, kept up to date by upserts."""
+"""Tables with one row per key, kept up to date by upserts that cost what they bring."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from termlake.checkpoints import measure
+from termlake.operators.joins import join_lookup
+from termlake.operators.ranking import top_rows
 from termlake.sources.category import Category
-from termlake.sources.tables import INT, Table
+from termlake.sources.tables import INT, LONG, Table, layout
 
-WEEK_SECONDS = 7 * 24 * 3600
-
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
+# So many writes to one tier are folded into one write to the next.
+WRITES_PER_TIER = 8
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table partitioned into shards, so that an upsert rewrites only those it touches.
+    """An upsert appends its rows to ``<name>_versions`` as a new version, and reading picks each key's newest row.
 
-    A shard is a hash of the first key column. If each key has a fixed ``time``, it is a week instead, and old
-    weeks come to rest. Shards do not limit parallelism: a large one is read and written by many tasks.
+    A row is newer if it is greater in the columns ``newest_by``, and of equals if it was upserted later. Now and then
+    the recent writes are folded into a higher tier without their outdated rows. So a row is rewritten only
+    logarithmically often, and since folding changes no key's newest row, it may break off at any point.
     """
 
     name: str
     schema: StructType
     key: tuple[str, ...]
-    time: str | None = None
+    newest_by: tuple[str, ...] = ()
+
+    @property
+    def versions(self) -> Table:
+        schema = StructType([*self.schema, *layout(version=LONG, tier=INT)])
+        return Table(f"{self.name}_versions", schema, ("tier",), clustered=True)
 
     def read(self, category: Category) -> DataFrame:
-        """All rows; none if nothing was stored yet."""
-        return category.read(self._created(category)).select(*self.schema.fieldNames())
+        """Each key's row; none if nothing was stored yet."""
+        return self._newest(self._all_versions(category)).select(*self.schema.fieldNames())
 
-    def upsert(self, category: Category, rows: DataFrame, merge: Merge | None = None) -> DataFrame:
-        """Insert new keys and update known ones, and return what the touched shards then hold.
+    def look_up(self, category: Category, keys: DataFrame) -> DataFrame:
+        """The rows that have the values of a row of ``keys``, whose columns are the first ones of the key.
 
-        ``merge(stored, incoming)`` gives the new content of those shards. Without it, an incoming row takes
-        the place of the stored row with its key.
+        Files are in key order, so those outside the range of ``keys`` are skipped, and only hits are shuffled.
         """
-        return self._write(category, rows, merge or self._incoming_wins, category.overwrite)
-
-    def add_missing(self, category: Category, rows: DataFrame) -> DataFrame:
-        """Append the rows that are not stored yet, rewriting nothing, and return what their shards then hold."""
-        return self._write(category, rows, _not_stored, category.append)
-
-    def _write(
-        self, category: Category, rows: DataFrame, merge: Merge, write: Callable[[Table, DataFrame], None]
-    ) -> DataFrame:
-        table = self._created(category)
-        name, shard = self._shard(category)
-        incoming = measure(rows.select(*self.schema.fieldNames()), shards=F.collect_set(shard))
-
-        def touched() -> DataFrame:
-            return category.read(table).where(F.col(name).isin(incoming.figures["shards"])).drop(name)
-
-        if not incoming.is_empty:
-            write(table, merge(touched(), incoming.rows).withColumn(name, shard))
-        return touched()
-
-    def _shard(self, category: Category) -> tuple[str, Column]:
-        """The partition column. Its name holds the number of shards, so a table cut differently is refused."""
-        if self.time:
-            return "week", F.floor(F.unix_seconds(self.time) / WEEK_SECONDS).cast("int")
-        return f"shard_of_{category.shards}", F.pmod(F.xxhash64(self.key[0]), category.shards).cast("int")
-
-    def _created(self, category: Category) -> Table:
-        name, _ = self._shard(category)
-        table = Table(self.name, StructType([*self.schema, StructField(name, INT)]), (name,))
-        category.create(table)
-        return table
-
-    def _incoming_wins(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return stored.join(incoming, list(self.key), "left_anti").unionByName(incoming)
-
-
-def _not_stored(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    return incoming.join(stored, incoming.columns, "left_anti")
+        first = self.key[0]
+        wanted = measure(keys.distinct(), lowest=F.min(first), highest=F.max(first))
+        in_range = F.col(first).between(wanted.figures["lowest"], wanted.figures["highest"])
+        hits = join_lookup(self._all_versions(category).where(in_range), wanted, keys.columns, "left_semi")
+        return self._newest(hits).select(*self.schema.fieldNames())
+
+    def upsert(self, category: Category, rows: DataFrame) -> None:
+        """Insert new keys and update known ones. ``rows`` has one row for each of its keys."""
+        incoming = measure(rows.select(*self.schema.fieldNames()))
+        if incoming.is_empty:
+            return
+        stored = self._all_versions(category)
+        last = _last_version(stored.where("tier = 0")) or _last_version(stored)
+        delta = self._in_tier(incoming.rows.withColumn("version", F.lit(last + 1)), 0)
+
+        full_tiers = 0
+        while last and last % WRITES_PER_TIER ** (full_tiers + 1) == 0:
+            full_tiers += 1
+        if full_tiers:
+            folded = self._newest(stored.where(F.col("tier") < full_tiers))
+            category.append(self.versions, self._in_tier(folded, full_tiers))
+            category.replace(self.versions, delta, [(str(tier),) for tier in range(full_tiers)])
+        else:
+            category.append(self.versions, delta)
+
+    def _all_versions(self, category: Category) -> DataFrame:
+        category.create(self.versions)
+        return category.read(self.versions)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return top_rows(versions, self.key, [F.desc(name) for name in (*self.newest_by, "version")])
+
+    def _in_tier(self, rows: DataFrame, tier: int) -> DataFrame:
+        """Sorted by the partition column first, or the writer would sort anew and lose the order of the keys."""
+        placed = rows.withColumn("tier", F.lit(tier))
+        return (placed.repartitionByRange(*self.key) if tier else placed).sortWithinPartitions("tier", *self.key)
+
+
+def _last_version(versions: DataFrame) -> int:
+    return versions.agg(F.max("version")).first()[0] or 0

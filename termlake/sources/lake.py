@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from termlake.sources import files
-from termlake.sources.tables import BATCH, FEED_SUFFIX, Run, Table
+from termlake.sources.tables import BATCH, FEED_SUFFIX, RUN, Run, Table
 
 
 class Lake(ABC):
@@ -95,12 +95,17 @@ def read_newest(feed: DataFrame) -> DataFrame:
 
 
 def list_runs(feeds: Mapping[str, DataFrame]) -> list[Run]:
-    """Every batch of the given feeds, oldest first. Reads the batch column only."""
+    """Every batch of the given feeds, oldest first."""
+    return list(count_runs(feeds))
+
+
+def count_runs(feeds: Mapping[str, DataFrame]) -> dict[Run, int]:
+    """The number of rows of every batch of the given feeds, oldest first. Reads the batch column only."""
     if not feeds:
-        return []
-    keys = (feed.select(F.lit(name), F.col(BATCH).cast("string")) for name, feed in feeds.items())
-    runs = [Run(*row) for row in reduce(DataFrame.union, keys).distinct().collect()]
-    return sorted((run for run in runs if run.ts is not None), key=lambda run: (run.ts, run.feed_name))
+        return {}
+    keys = (feed.select(F.lit(name), F.col(BATCH).cast("string")).toDF(*RUN) for name, feed in feeds.items())
+    counted = reduce(DataFrame.union, keys).dropna().groupBy("ts", "feed_name").count().collect()
+    return {Run(feed_name, ts): count for ts, feed_name, count in sorted(counted)}
 
 
 def metadata_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql.types import (
 
 BATCH = "processing_dttm"
 FEED_SUFFIX = "_valid"
+NO_MATCH_SUFFIX = "_semantic_no_match"
 RUN = ("feed_name", "ts")
 
 TEXT = StringType()
@@ -42,13 +43,15 @@ def layout(**columns: DataType) -> StructType:
 class Table:
     """A table's name, its columns, and the columns that divide it into replaceable partitions.
 
-    Rows are shuffled by partition before they are written, unless they come ``clustered`` that way already.
+    Rows are shuffled by partition before they are written, unless they come ``clustered`` that way already. A table
+    that ``follows_feed`` has whatever columns and types its feed delivers.
     """
 
     name: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
     clustered: bool = False
+    follows_feed: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -121,22 +124,34 @@ _MATCH_COLUMNS = {"field_name": TEXT, "field_value": TEXT, "frequency": LONG, BA
 
 _LAKE_MATCHES = layout(feed_name=TEXT, **_MATCH_COLUMNS)
 
-LAKE_VALID_MATCHES = Table("semantic_valid_match", _LAKE_MATCHES, ("feed_name",), clustered=True)
-LAKE_PARTIAL_MATCHES = Table("semantic_partial_valid_match", _LAKE_MATCHES, ("feed_name",), clustered=True)
+LAKE_VALID_MATCHES = Table("semantic_valid_match", _LAKE_MATCHES, ("feed_name", BATCH))
+LAKE_PARTIAL_MATCHES = Table("semantic_partial_valid_match", _LAKE_MATCHES, ("feed_name", BATCH))
 
 
 def feed_copy(name: str, schema: StructType, *split_by: str) -> Table:
     """A table with a row for each row of a feed. Feeds are loaded batch by batch, so it needs no shuffle."""
-    return Table(name, schema.toNullable(), (*split_by, BATCH), clustered=True)
+    return Table(name, schema.toNullable(), (*split_by, BATCH), clustered=True, follows_feed=True)
 
 
 def no_match_table(feed_name: str, feed_schema: StructType) -> Table:
-    return feed_copy(f"{feed_name}_semantic_no_match", feed_schema)
+    return feed_copy(feed_name + NO_MATCH_SUFFIX, feed_schema)
 
 
 def valid_match_table(feed_name: str) -> Table:
-    return Table(f"{feed_name}_semantic_valid_match", layout(**_MATCH_COLUMNS), (BATCH,))
+    return Table(f"{feed_name}_semantic_valid_match", layout(**_MATCH_COLUMNS), (BATCH,), clustered=True)
 
 
 def partial_match_table(feed_name: str) -> Table:
-    return Table(f"{feed_name}_semantic_partial_valid_match", layout(**_MATCH_COLUMNS), (BATCH,))
+    return Table(f"{feed_name}_semantic_partial_valid_match", layout(**_MATCH_COLUMNS), (BATCH,), clustered=True)
+
+
+def result_tables(feed_name: str, feed_schema: StructType) -> dict[str, Table]:
+    """The six tables that a profile of this feed writes, by short name."""
+    return {
+        "schema": DD_SCHEMA,
+        "instance": DD_INSTANCE,
+        "dominant": DOMINANT_ONTOLOGY,
+        "no_match": no_match_table(feed_name, feed_schema),
+        "valid": valid_match_table(feed_name),
+        "partial": partial_match_table(feed_name),
+    }

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from termlake.checkpoints import measure, pin
 from termlake.operators.joins import join_lookup
-from termlake.operators.lookups import chain_lookups, time_slot
+from termlake.operators.lookups import CHAIN_SECONDS, chain_lookups, time_slot
 from termlake.sources import call_logs
 from termlake.sources.category import Category
 from termlake.sources.keyed import KeyedTable
@@ -16,7 +16,10 @@ from termlake.sources.tables import LONG, TEXT, TIME, Table, layout
 from termlake.streaming.increments import EPOCH, accumulate, first_arrivals, for_each_increment
 
 RESPONSE_CACHE = KeyedTable(
-    "response_cache", layout(input_text=TEXT, request_id=LONG, fetched_at=TIME, response_json=TEXT), ("input_text",)
+    "response_cache",
+    layout(input_text=TEXT, request_id=LONG, fetched_at=TIME, response_json=TEXT),
+    ("input_text",),
+    newest_by=("fetched_at", "request_id"),
 )
 
 HOURLY_CALLS = KeyedTable(
@@ -25,28 +28,26 @@ HOURLY_CALLS = KeyedTable(
     ("hour_start",),
 )
 
+SLOTS_PER_WEEK = 7 * 24 * 3600 // CHAIN_SECONDS
+
 CHAIN_CALLS = Table(
     "lookup_chain_calls",
-    layout(request_id=LONG, class_uri=TEXT, fetched_at=TIME, input_text=TEXT, pref_label=TEXT, slot=LONG, epoch=LONG),
-    (EPOCH,),
+    layout(request_id=LONG, class_uri=TEXT, fetched_at=TIME, input_text=TEXT, pref_label=TEXT, slot=LONG, week=LONG),
+    ("week",),
 )
 
 LOOKUP_CHAIN = KeyedTable(
     "lookup_chain",
     layout(request_id=LONG, input_text=TEXT, fetched_at=TIME, class_uri=TEXT, class_request_id=LONG, pref_label=TEXT),
     ("request_id",),
-    time="fetched_at",
 )
 
 
 def keep_response_cache(recommender_log: DataFrame, category: Category) -> DataStreamWriter:
     """Keep each text's newest good answer in ``response_cache``. Failed and older calls never displace one."""
 
-    def newest(calls: DataFrame) -> DataFrame:
-        return call_logs.latest_calls(calls, "input_text")
-
     def store(calls: DataFrame, epoch: int) -> None:
-        RESPONSE_CACHE.upsert(category, newest(calls), lambda stored, incoming: newest(stored.unionByName(incoming)))
+        RESPONSE_CACHE.upsert(category, call_logs.latest_calls(calls, "input_text"))
 
     successful = call_logs.with_body(recommender_log, call_logs.RECOMMENDATIONS_SCHEMA).where("successful")
     return for_each_increment(successful.select(*RESPONSE_CACHE.schema.fieldNames()), store)
@@ -86,11 +87,8 @@ def keep_lookup_chain(recommender_log: DataFrame, class_log: DataFrame, category
     """
 
     def store(calls: DataFrame, epoch: int) -> None:
-        category.overwrite(CHAIN_CALLS, calls.withColumn(EPOCH, F.lit(epoch)))
-        around = calls.selectExpr("class_uri", "explode(sequence(slot - 1, slot + 1)) AS slot").distinct()
-        slots = measure(around, first=F.min("slot"), last=F.max("slot"))
-        stored = category.read(CHAIN_CALLS).where(F.col("slot").between(slots.figures["first"], slots.figures["last"]))
-        nearby = pin(join_lookup(stored.drop(EPOCH), slots, ["class_uri", "slot"], "left_semi").distinct())
+        category.append(CHAIN_CALLS, calls.withColumn("week", _week()))
+        nearby = pin(calls_near(category, calls))
         pairs = chain_lookups(nearby.where("input_text IS NOT NULL"), nearby.where("input_text IS NULL"))
         LOOKUP_CHAIN.upsert(category, pairs)
 
@@ -103,3 +101,20 @@ def keep_lookup_chain(recommender_log: DataFrame, class_log: DataFrame, category
     documents = call_logs.class_versions(class_log).select("request_id", "class_uri", "fetched_at", "pref_label")
     calls = recommendations.unionByName(documents, allowMissingColumns=True)
     return for_each_increment(calls.withColumn("slot", time_slot()), store)
+
+
+def calls_near(category: Category, calls: DataFrame) -> DataFrame:
+    """The kept calls with the class of one of ``calls`` and within a slot of it. Only their weeks are read.
+
+    A repeated increment is kept twice, like a line that was logged twice, and both count once here.
+    """
+    around = calls.selectExpr("class_uri", "explode(sequence(slot - 1, slot + 1)) AS slot").distinct()
+    slots = measure(around, weeks=F.collect_set(_week()), first=F.min("slot"), last=F.max("slot"))
+    weeks, first, last = slots.figures.values()
+    in_time = F.col("week").isin(weeks) & F.col("slot").between(first, last)
+    stored = category.read(CHAIN_CALLS).where(in_time).drop("week")
+    return join_lookup(stored, slots, ["class_uri", "slot"], "left_semi").distinct()
+
+
+def _week() -> Column:
+    return F.floor(F.col("slot") / SLOTS_PER_WEEK)

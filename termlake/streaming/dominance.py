@@ -33,9 +33,9 @@ def keep_running_dominance(dictionary: DataFrame, category: Category) -> DataStr
         additions = rows.groupBy(*RUNNING_WEIGHTS.key).agg(
             F.sum("frequency").alias("total_sum"), F.max("ts").alias("last_ts")
         )
-        weights = accumulate(category, RUNNING_WEIGHTS, additions, epoch, total_sum="sum", last_ts="max")
+        accumulate(category, RUNNING_WEIGHTS, additions, epoch, total_sum="sum", last_ts="max")
         winners = (
-            weights.join(rows.select(*FEED_FIELD).distinct(), list(FEED_FIELD), "left_semi")
+            RUNNING_WEIGHTS.look_up(category, rows.select(*FEED_FIELD))
             .groupBy(*FEED_FIELD)
             .agg(
                 F.expr("min_by(ontology_uri, struct(-total_sum, ontology_uri)) AS ontology_uri"),

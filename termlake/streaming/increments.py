@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from termlake.checkpoints import measure
+from termlake.checkpoints import measure, pin
 from termlake.sources.category import Category
 from termlake.sources.keyed import KeyedTable
 
@@ -55,16 +55,13 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     )
 
 
-def accumulate(category: Category, totals: KeyedTable, additions: DataFrame, epoch: int, **combine: str) -> DataFrame:
+def accumulate(category: Category, totals: KeyedTable, additions: DataFrame, epoch: int, **combine: str) -> None:
     """Fold one increment's figures into running totals; ``combine`` names each column's aggregate function.
 
     Each stored row remembers the last epoch that it took in, so a repeated increment adds nothing.
-    Returns the totals of the shards that the increment touched.
     """
-
-    def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        fresh = incoming.join(stored.where(F.col(EPOCH) >= epoch), list(totals.key), "left_anti")
-        figures = (F.expr(f"{function}({name}) AS {name}") for name, function in {**combine, EPOCH: "max"}.items())
-        return stored.unionByName(fresh).groupBy(*totals.key).agg(*figures)
-
-    return totals.upsert(category, additions.withColumn(EPOCH, F.lit(epoch).cast("long")), merge)
+    key = list(totals.key)
+    stored = pin(totals.look_up(category, additions.select(key)))
+    fresh = additions.join(stored.where(F.col(EPOCH) >= epoch), key, "left_anti")
+    figures = (F.expr(f"{function}({name}) AS {name}") for name, function in {**combine, EPOCH: "max"}.items())
+    totals.upsert(category, stored.unionByName(fresh.withColumn(EPOCH, F.lit(epoch))).groupBy(key).agg(*figures))

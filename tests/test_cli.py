@@ -1,12 +1,14 @@
 """The command line, run inside the tests' session."""
 
+import json
 import uuid
 
 import pytest
 
 from termlake import cli, queries
-from termlake.plans.profile import stored_indicators
-from termlake.queries import catalog, profiles
+from termlake.plans.publishing import published_columns
+from termlake.plans.results import stored_indicators
+from termlake.queries import catalog, dictionaries, profiles, quality
 from termlake.queries import sql_parts as sql
 from termlake.sources.category import Category
 from termlake.sources.tables import DD_INSTANCE
@@ -35,6 +37,9 @@ def run(spark, odd_lake, tmp_path):
         ["profile", "study", "labs", "1", "--matcher", "service", "--service-url", "https://matching.test"],
         ["follow", "study", "profile", "--checkpoint", "somewhere"],
         ["query", "no_such_query", "--data", "somewhere"],
+        ["query", "term_index", "--data", "somewhere", "--category", "study"],
+        ["query", "standardize_values", "--data", "somewhere", "--store", "elsewhere"],
+        ["step", "study", "no_such_step"],
     ],
 )
 def test_wrong_arguments_give_the_usage_before_spark_starts(arguments, capsys, monkeypatch):
@@ -61,10 +66,10 @@ def test_backfill_stores_every_batch_from_logged_answers(run, odd_lake):
     [
         ("profile", "dominant_ontology"),
         ("unknown-values", "subjects_unknown_values"),
-        ("dominance", "running_dominance"),
-        ("response-cache", "response_cache"),
-        ("lookup-health", "hourly_calls"),
-        ("lookup-chain", "lookup_chain"),
+        ("dominance", "running_dominance_versions"),
+        ("response-cache", "response_cache_versions"),
+        ("lookup-health", "hourly_calls_versions"),
+        ("lookup-chain", "lookup_chain_versions"),
     ],
 )
 def test_follow_catches_up_and_stops(run, tmp_path, job, table):
@@ -76,6 +81,30 @@ def test_query_writes_its_whole_result(spark, odd_lake, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "index")), odd_lake, catalog.TERM_INDEX_SQL)
 
 
+def test_query_writes_its_tables_where_a_later_session_finds_them(spark, odd_lake, tmp_path):
+    cli.main(["query", "standardize_values", "--data", odd_lake, "--category", "cli_query", "--store", str(tmp_path)])
+    later = Category(spark, f"later_{uuid.uuid4().hex}", str(tmp_path))
+    assert later.table_names() == ["specimens_standardized"]
+    assert_matches_sql(later.table("specimens_standardized"), odd_lake, quality.STANDARDIZE_VALUES_SQL)
+
+
+def test_each_step_adds_its_own_tables_and_builds_on_those_before(run, odd_lake):
+    tables = []
+    for step, count in [("names", 1), ("values", 2), ("dominance", 3), ("indicators", 6)]:
+        category = run("step", step, "specimens", "--batch", "999")
+        assert set(tables) < set(tables := category.table_names()) and len(tables) == count
+    assert_matches_sql(stored_indicators(category, "specimens"), odd_lake, profiles.PROFILE_FEED_BATCH_SQL)
+
+
+def test_publish_writes_one_document_for_each_feed(spark, odd_lake, tmp_path):
+    cli.main(["publish", str(tmp_path / "out"), "--data", odd_lake])
+    lines = [line for path in tmp_path.glob("out/*.json") for line in path.read_bytes().splitlines()]
+    feeds = [json.loads(line)["feed_name"] for line in lines]
+    assert sorted(feeds) == ["Labs", "a/b=c", "labs", "x y", "é"]
+    read_back = published_columns(spark, str(tmp_path / "out"))
+    assert_matches_sql(read_back, odd_lake, dictionaries.PUBLISH_DATA_DICTIONARY_SQL)
+
+
 def test_list_says_what_every_query_does(capsys):
     cli.main(["list"])
     lines = capsys.readouterr().out.splitlines()

@@ -14,6 +14,10 @@ def valid(rows, scope=Scope.ANY_FIELD):
     return indicators.valid_matches(accepted(rows, scope))
 
 
+def judged(rows, memory=Memory.ALL_RUNS):
+    return indicators.verdicts(rows, dominant_ontologies(rows), memory=memory)
+
+
 def test_dominance_goes_by_summed_frequency_and_ties_by_uri(spark):
     rows = dictionary(
         spark,
@@ -51,13 +55,13 @@ def test_dominance_elsewhere_counts_from_its_run_on_unless_the_scope_is_the_fiel
 def test_a_value_once_valid_is_not_partial_later_unless_runs_stand_alone(spark, either_join):
     synonym = {ts: entry("a", ts=ts, preferred_type="SYN") for ts in "13"}
     rows = dictionary(spark, synonym["1"], synonym["1"], entry("a", ts="2"), synonym["3"])
-    assert rows_of(indicators.partial_matches(rows, valid(rows)), "ts") == [("1",), ("1",)]
-    assert rows_of(indicators.partial_matches(rows, valid(rows), Memory.CURRENT_RUN), "ts") == [("1",), ("1",), ("3",)]
+    assert rows_of(indicators.partial_matches(judged(rows)), "ts") == [("1",), ("1",)]
+    assert rows_of(indicators.partial_matches(judged(rows, Memory.CURRENT_RUN)), "ts") == [("1",), ("1",), ("3",)]
 
 
 def test_only_a_run_without_partial_matches_falls_back_to_its_distinct_accepted_rows(spark):
     rows = dictionary(spark, entry("a"), entry("a"), entry("a", ts="2"), entry("b", ts="2", preferred_type="SYN"))
-    partial = indicators.with_fallback(indicators.partial_matches(rows, valid(rows)), accepted(rows))
+    partial = indicators.with_fallback(judged(rows))
     assert rows_of(partial, "ts", "field_value", "fallback") == [("1", "a", True), ("2", "b", False)]
 
 

@@ -4,10 +4,12 @@ from unittest.mock import patch
 
 import pytest
 
-from termlake.operators.matchers import CatalogMatcher
-from termlake.plans.profile import ProfileOptions, Profiler, Stage, result_tables
+from termlake.operators.matchers import CatalogMatcher, FreeTextMatcher
+from termlake.plans.profile import ProfileOptions, Profiler
+from termlake.plans.progress import Stage
+from termlake.queries.profiles import profile_feed_batch
 from termlake.sources.category import Category
-from termlake.sources.tables import Run, Table
+from termlake.sources.tables import Run, Table, result_tables
 from tests.support import catalog, data_files, frame, rows_of
 
 FEED = "organ string, note string, dose int, processing_dttm string"
@@ -25,12 +27,16 @@ FEEDS = {
 }
 
 
-def new_profiler(spark, **options):
+def load(category, feed_name, rows):
+    feed = frame(category.spark, FEED, *rows)
+    category.append(Table(f"{feed_name}_valid", feed.schema), feed)
+
+
+def new_profiler(spark, feeds=FEEDS, **options):
     """A profiler over a new category that holds the feeds and nothing else."""
     category = Category.scratch(spark)
-    for name, rows in FEEDS.items():
-        feed = frame(spark, FEED, *rows)
-        category.append(Table(f"{name}_valid", feed.schema), feed)
+    for name, rows in feeds.items():
+        load(category, name, rows)
     classes = catalog(
         spark, ("c1", "BODY", "liver", ["hepar"], ["An organ."]), ("c2", "BODY", "organ"), ("c3", "TAXA", "mouse")
     )
@@ -38,7 +44,7 @@ def new_profiler(spark, **options):
 
 
 def results(profiler, feed_name="labs"):
-    tables = result_tables(feed_name, profiler.source.feed(feed_name))
+    tables = result_tables(feed_name, profiler.source.feed(feed_name).schema)
     return {kind: rows_of(profiler.category.read(table)) for kind, table in tables.items()}
 
 
@@ -104,6 +110,43 @@ def test_a_missing_argument_gives_the_usage_and_creates_nothing(spark, category,
     assert not spark.catalog.databaseExists(category.name)
 
 
+def test_an_empty_category_gives_the_usage(spark, odd_lake):
+    with pytest.raises(ValueError, match="usage"):
+        profile_feed_batch(spark, odd_lake, category="")
+
+
+def test_free_text_fills_the_six_tables_by_the_terms_inside_values(spark):
+    rows = [("dust", "Left hepar, swollen", 1, "1"), ("dust", "a mouse", 2, "1"), *[(None, "liver", 3, "1")] * 2]
+    plain = new_profiler(spark, {"labs": rows})
+    profiler = Profiler(plain.category, FreeTextMatcher(plain.matcher.classes))
+    profiler.backfill()
+    assert results(profiler) == {
+        "schema": [("labs", "organ", "", "PREF", "organ", "BODY", "organ", "", "1")],
+        "instance": [
+            ("labs", "note", "Left hepar, swollen", 1, "An organ.", "SYN", "hepar", "BODY", "", "1"),
+            ("labs", "note", "a mouse", 1, "mouse", "PREF", "mouse", "TAXA", "", "1"),
+            ("labs", "note", "liver", 2, "An organ.", "PREF", "liver", "BODY", "", "1"),
+        ],
+        "dominant": [("labs", "note", "BODY", "1")],
+        "no_match": [(None, None, 3, "1"), (None, None, 3, "1"), ("dust", None, 1, "1"), ("dust", None, 2, "1")],
+        "valid": [("note", "liver", 2, "1")],
+        "partial": [("note", "Left hepar, swollen", 1, "1"), ("note", "a mouse", 1, "1")],
+    }
+
+
+def test_a_backfill_picks_up_batches_that_landed_or_grew_after_they_were_marked(spark, unbroken):
+    profiler = new_profiler(spark, {"labs": FEEDS["labs"][1:], "pets": []})
+    profiler.profile([Run("labs", "1"), Run("pets", "2"), Run("labs", "3")])
+    load(profiler.category, "labs", FEEDS["labs"][:1])
+    load(profiler.category, "pets", FEEDS["pets"])
+    profiler.backfill()
+    assert {name: results(profiler, name) for name in FEEDS} == unbroken
+
+    finished = data_files(profiler.category)
+    profiler.backfill()
+    assert data_files(profiler.category) == finished
+
+
 def test_dominance_carries_across_feeds_and_forward_in_time(unbroken):
     valid = unbroken["labs"]["valid"]
     assert valid == [("organ", "liver", 1, "3"), ("organ", "liver", 2, "1"), ("organ", "mouse", 1, "3")]

@@ -5,6 +5,7 @@ import pytest
 from termlake.operators import quality
 from termlake.operators.cover import ontology_cover
 from termlake.operators.terms import term_index
+from termlake.operators.records import BAD_FIELDS
 from termlake.plans import cleaning
 from tests.support import catalog, frame, rows_of
 
@@ -84,7 +85,7 @@ def test_every_row_is_either_clean_or_quarantined(category, feed, classes, eithe
     clean, quarantined = cleaning.write_quality_split(category, "f", feed, classes)
     assert clean.columns == feed.columns
     assert rows_of(clean, "id") == [(1,), (1,), (3,), (6,)]
-    assert rows_of(quarantined, "id", "bad_fields") == [(2, "body.part"), (4, "body.part,species"), (5, "body.part")]
+    assert rows_of(quarantined, "id", BAD_FIELDS) == [(2, "body.part"), (4, "body.part,species"), (5, "body.part")]
 
 
 def test_splitting_a_repaired_batch_empties_its_quarantine(category, feed, classes):
@@ -92,3 +93,10 @@ def test_splitting_a_repaired_batch_empties_its_quarantine(category, feed, class
     clean, quarantined = cleaning.write_quality_split(category, "f", feed.where("id = 1"), classes)
     assert rows_of(clean, "id") == [(1,), (1,), (6,)]
     assert rows_of(quarantined) == []
+
+
+def test_a_split_keeps_feed_columns_named_like_its_findings(spark, category, classes):
+    rows = [("dust", "iv", "none", "1"), ("liver", "oral", "some", "1")]
+    feed = frame(spark, "organ string, route string, bad_fields string, processing_dttm string", *rows)
+    clean, quarantined = cleaning.write_quality_split(category, "f", feed, classes)
+    assert (rows_of(clean), rows_of(quarantined)) == ([rows[1]], [(*rows[0], "organ")])

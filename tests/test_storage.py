@@ -2,15 +2,22 @@
 
 import json
 import uuid
+from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from termlake.plans import maintenance
+from termlake.sources import keyed
 from termlake.sources.category import Category
 from termlake.sources.keyed import KeyedTable
-from termlake.sources.tables import CLASS_RESPONSES, DD_INSTANCE, INT, Run, layout, no_match_table
+from termlake.sources.stored import StoredTable
+from termlake.sources.tables import CLASS_RESPONSES, DD_INSTANCE, INT, RUN, Run, Table, layout, no_match_table
 from tests.support import catalog, data_files, dictionary, entry, frame, moment, rows_of
 
+PAIRS = KeyedTable("pairs", layout(key=INT, value=INT), ("key",))
+
 
 def stored(category):
     return rows_of(category.read(DD_INSTANCE), "ts", "field_value")
@@ -54,11 +61,50 @@ def test_a_later_session_finds_the_stored_rows(spark, category, table):
     assert stored(later) == [("01", "a"), ("2", "b")]
 
 
-def test_replacing_is_refused_where_it_would_take_other_runs_along(spark, category):
-    category.append(DD_INSTANCE.unpartitioned(), dictionary(spark, entry("a"), entry("b", ts="2")))
-    with pytest.raises(ValueError, match="cannot replace"):
-        category.replace(DD_INSTANCE, dictionary(spark, entry("c")), [Run("f", "1")])
-    assert stored(category) == [("1", "a"), ("2", "b")]
+@pytest.mark.parametrize("stored_by", [(), ("feed_name",), ("field_value",)], ids=str)
+def test_a_run_is_replaced_in_whatever_layout_the_table_has(spark, category, stored_by):
+    rows = [entry("a"), entry("a"), entry("a", ts="2"), entry("gone", ts="3"), entry("z", feed_name="g", ts=None)]
+    category.append(replace(DD_INSTANCE, partition_by=stored_by), dictionary(spark, *rows))
+    columns = category.table("dd_instance").dtypes
+    elsewhere = {path for path in data_files(category) if "feed_name=g" in str(path)}
+    for _ in range(2):
+        category.replace(DD_INSTANCE, dictionary(spark, entry("c")), [Run("f", "1"), Run("f", "3")])
+    assert stored(reopened(category)) == [(None, "z"), ("1", "c"), ("2", "a")]
+    assert category.table("dd_instance").dtypes == columns and elsewhere <= data_files(category)
+
+
+def test_a_new_run_of_an_unpartitioned_table_rewrites_nothing(spark, category):
+    category.append(DD_INSTANCE.unpartitioned(), dictionary(spark, entry("a")))
+    before = data_files(category)
+    category.replace(DD_INSTANCE, dictionary(spark, entry("b", ts="2")), [Run("f", "2")])
+    assert before < data_files(category)
+
+
+@pytest.mark.parametrize("has_folder", [True, False], ids=["in a folder", "in the warehouse"])
+def test_a_replacement_that_breaks_off_with_the_table_cleared_loses_no_other_run(spark, category, has_folder):
+    category = category if has_folder else Category(spark, category.name)
+    category.append(DD_INSTANCE.unpartitioned(), dictionary(spark, entry("stale"), entry("kept", ts="2")))
+    insert = StoredTable.insert
+
+    def dying_once_cleared(table, rows, overwrite):
+        insert(table, rows.where("false"), overwrite)
+        raise OSError("made-up crash")
+
+    with patch.object(StoredTable, "insert", dying_once_cleared), pytest.raises(OSError):
+        category.replace(DD_INSTANCE, dictionary(spark, entry("fresh")), [Run("f", "1")])
+    later = reopened(category) if has_folder else category
+    for value in ("fresh", "fresher"):
+        later.replace(DD_INSTANCE, dictionary(spark, entry(value)), [Run("f", "1")])
+        later.create(DD_INSTANCE)
+        assert stored(later) == [("1", value), ("2", "kept")]
+
+
+def test_files_that_another_job_left_are_taken_over_with_their_types(spark, category):
+    rows = dictionary(spark, entry("a", ts="01"), entry("b", ts="2")).withColumn("frequency", F.lit(1))
+    rows.write.partitionBy("ts").parquet(f"{category.folder}/dd_instance")
+    category.replace(DD_INSTANCE, dictionary(spark, entry("c", ts="2")), [Run("f", "2")])
+    assert stored(category) == [("01", "a"), ("2", "c")]
+    assert ("frequency", "int") in category.table("dd_instance").dtypes
 
 
 def test_a_whole_table_overwrite_is_refused_where_runs_are_stored_in_partitions(spark, category):
@@ -69,10 +115,18 @@ def test_a_whole_table_overwrite_is_refused_where_runs_are_stored_in_partitions(
     assert stored(category) == [("1", "a")]
 
 
-def test_storing_small_runs_replaces_those_runs_and_keeps_the_others(spark, category):
-    maintenance.store_small_runs(category, DD_INSTANCE, dictionary(spark, entry("kept"), entry("stale", ts="2")))
-    maintenance.store_small_runs(category, DD_INSTANCE, dictionary(spark, entry("fresh", ts="2")))
-    assert stored(category) == [("1", "kept"), ("2", "fresh")]
+@pytest.mark.parametrize("stored_by", [None, (), RUN], ids=str)
+def test_storing_small_runs_writes_only_those_that_changed(spark, category, stored_by, either_join):
+    if stored_by is not None:
+        category.create(replace(DD_INSTANCE, partition_by=stored_by))
+    same = entry("same", feed_name="g", ts="4")
+    first = dictionary(spark, entry("kept"), entry("stale", ts="2"), entry("gone", feed_name="h", ts="3"), same)
+    maintenance.store_small_runs(category, DD_INSTANCE, first, first)
+    unchanged = {path for path in data_files(category) if "feed_name=g" in str(path)}
+    second = dictionary(spark, entry("fresh", ts="2"), same)
+    maintenance.store_small_runs(category, DD_INSTANCE, second, first.where("ts > '1'"))
+    assert stored(category) == [("1", "kept"), ("2", "fresh"), ("4", "same")]
+    assert unchanged <= data_files(category)
 
 
 def test_a_table_follows_a_feed_that_gains_and_loses_columns(spark, category):
@@ -83,31 +137,45 @@ def test_a_table_follows_a_feed_that_gains_and_loses_columns(spark, category):
     assert rows_of(category.table("f_semantic_no_match")) == [(None, 5, "2"), ("old", None, "1")]
 
 
-def test_a_retyped_column_is_refused_instead_of_being_truncated(spark, category):
-    first = frame(spark, "dose bigint, processing_dttm string", (1, "1"))
-    second = frame(spark, "dose double, processing_dttm string", (1.5, "2"))
-    category.overwrite(no_match_table("f", first.schema), first)
+@pytest.mark.parametrize("partitioned", [True, False])
+def test_a_retyped_feed_column_becomes_text_and_keeps_every_value(spark, category, partitioned):
+    deliveries = [("dose bigint, gone int", 2**53 + 1, 7), ("dose double", 1.5), ("dose array<int>", [3])]
+    for batch, (columns, *values) in enumerate(deliveries):
+        feed = frame(spark, f"{columns}, processing_dttm string", (*values, str(batch)))
+        table, category = no_match_table("f", feed.schema), reopened(category)
+        category.create(table if partitioned else table.unpartitioned())
+        category.overwrite(table, feed)
+    kept = rows_of(reopened(category).table("f_semantic_no_match"))
+    assert kept == [("1.5", None, "1"), ("9007199254740993", 7, "0"), ("[3]", None, "2")]
+
+
+def test_a_retyped_column_of_any_other_table_is_refused_instead_of_being_truncated(spark, category):
+    first, second = frame(spark, "dose bigint", (1,)), frame(spark, "dose double", (1.5,))
+    category.append(Table("doses", first.schema), first)
     for session in (category, reopened(category)):
         with pytest.raises(ValueError, match="dose as bigint, not double"):
-            session.overwrite(no_match_table("f", second.schema), second)
+            session.append(Table("doses", second.schema), second)
 
 
-def test_an_upsert_inserts_updates_and_leaves_other_shards_alone(spark, category):
-    table = KeyedTable("pairs", layout(key=INT, value=INT), ("key",))
-    table.upsert(category, frame(spark, table.schema, *((key, 0) for key in range(50))))
+def test_an_upsert_inserts_updates_and_leaves_all_old_files_in_place(spark, category):
+    PAIRS.upsert(category, frame(spark, PAIRS.schema, *((key, 0) for key in range(20_000))))
     before = data_files(category)
-    table.upsert(category, frame(spark, table.schema, (0, 1), (50, 1)))
-    assert rows_of(table.read(category)) == [(key, int(key in (0, 50))) for key in range(51)]
-    assert len(before - data_files(category)) <= 2 < len(before)
+    PAIRS.upsert(category, frame(spark, PAIRS.schema, *((key, 1) for key in range(500, 20_001, 500))))
+    assert rows_of(PAIRS.read(category)) == [(key, int(key > 0 == key % 500)) for key in range(20_001)]
+    assert before < data_files(category)
+    assert rows_of(PAIRS.look_up(category, frame(spark, "key int", (1,), (500,), (500,), (-1,)))) == [(1, 0), (500, 1)]
 
 
-def test_a_table_cut_into_another_number_of_shards_is_refused(spark, category):
-    table = KeyedTable("pairs", layout(key=INT, value=INT), ("key",))
-    table.upsert(category, frame(spark, table.schema, (1, 0)))
-    for name in (category.name, reopened(category).name):
-        with pytest.raises(ValueError, match="another category"):
-            table.upsert(Category(spark, name, category.folder, shards=64), frame(spark, table.schema, (1, 1)))
-    assert rows_of(table.read(category)) == [(1, 0)]
+def test_folding_drops_outdated_versions_and_may_break_off(spark, category, monkeypatch):
+    monkeypatch.setattr(keyed, "WRITES_PER_TIER", 2)
+    for number in range(1, 7):
+        rows = frame(spark, PAIRS.schema, (0, number), (number, number))
+        if number == 5:
+            with patch.object(category, "replace", side_effect=OSError), pytest.raises(OSError):
+                PAIRS.upsert(category, rows)
+        PAIRS.upsert(category, rows)
+    assert rows_of(PAIRS.read(reopened(category))) == [(0, 6), *((number, number) for number in range(1, 7))]
+    assert rows_of(category.read(PAIRS.versions).where("key = 0").distinct(), "value") == [(4,), (5,), (6,)]
 
 
 def test_compacting_the_survivors_again_keeps_them_all(spark, category):
@@ -129,7 +197,7 @@ def test_the_current_dictionary_does_not_depend_on_how_runs_are_loaded(spark, ca
     }
     for load in loads:
         maintenance.merge_runs(category, dictionary(spark, *(row for ts in load for row in runs[ts])))
-    assert rows_of(maintenance.CURRENT_DICTIONARY.read(category)) == [
+    assert rows_of(maintenance.current_dictionary(category)) == [
         ("f", "x", "a", "1", "3", 3, 9, 3, "D"),
         ("f", "x", "gone", "1", "1", 1, 1, 1, "O"),
     ]

@@ -1,24 +1,28 @@
 """The streaming jobs, given late and repeated rows, and failing after a write but before Spark records it."""
 
 import json
+import re
 from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from termlake.operators.matchers import CatalogMatcher
+from termlake.sources.stored import StoredTable
 from termlake.sources.tables import CLASS_RESPONSES, DOMINANT_ONTOLOGY, RECOMMENDER_RESPONSES
 from termlake.streaming import calls, dominance, feeds
 from termlake.streaming.increments import drain
-from tests.support import answer, catalog, dictionary, entry, frame, moment, rows_of
+from tests.support import answer, catalog, dictionary, entry, frame, moment, plan_of, rows_of
 
 
 @pytest.fixture
 def deliver(spark, category, tmp_path):
     """Lands rows and resumes a job. With ``crash``, the job first dies after its first write."""
 
-    def dying_after_a_write(table, rows):
-        type(category).overwrite(category, table, rows)
+    insert = StoredTable.insert
+
+    def dying_after_a_write(stored, rows, overwrite):
+        insert(stored, rows, overwrite)
         raise OSError("made-up crash")
 
     def run(job, *arrivals, crash=False):
@@ -29,7 +33,7 @@ def deliver(spark, category, tmp_path):
             streams.append(spark.readStream.schema(rows.schema).parquet(landing))
         checkpoint = str(tmp_path / "checkpoint")
         if crash:
-            with patch.object(category, "overwrite", dying_after_a_write):
+            with patch.object(StoredTable, "insert", dying_after_a_write):
                 with pytest.raises(StreamingQueryException, match="made-up crash"):
                     drain(job(*streams, category), checkpoint)
         drain(job(*streams, category), checkpoint)
@@ -114,3 +118,12 @@ def test_a_late_class_call_takes_over_if_it_is_the_earlier_partner(spark, catego
     assert pairs() == [(50, "at 110")]
     deliver(calls.keep_lookup_chain, recommendations(spark), documents(50, 171), crash=True)
     assert pairs() == [(49, "at 50"), (50, "at 50"), (111, "at 171")]
+
+
+def test_pairing_reads_only_the_weeks_of_its_increment(spark, category):
+    slots = [5, 3 * calls.SLOTS_PER_WEEK - 1, 3 * calls.SLOTS_PER_WEEK]
+    rows = [(slot, "c", None, None, None, slot, slot // calls.SLOTS_PER_WEEK) for slot in slots]
+    category.append(calls.CHAIN_CALLS, frame(spark, calls.CHAIN_CALLS.schema, *rows))
+    nearby = calls.calls_near(category, frame(spark, calls.CHAIN_CALLS.schema, rows[2]))
+    assert rows_of(nearby, "slot") == [(slots[1],), (slots[2],)]
+    assert re.search(r"PartitionFilters: \[week#\w+ IN \((2,3|3,2)\)", plan_of(nearby))
