@@ -8,6 +8,7 @@ frame. Executors open the files through PyArrow, so the folder must be on a shar
 from __future__ import annotations
 
 import json
+import os
 import uuid
 from collections.abc import Iterator
 from functools import partial
@@ -26,14 +27,11 @@ from termlake.llm.arrays import changes, offsets_of, portions, runs
 from termlake.llm.seekable import FrameReader, FrameWriter
 from termlake.llm.texts import Texts, in_portions
 from termlake.llm.tokenizing import Encoder
-from termlake.session import shuffle_partitions
 from termlake.sources import files
 
 MANIFEST = "manifest.json"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
-# The more text is encoded at a time, the smaller is the share of its words that are distinct.
-ENCODE_BYTES = 24 << 20
 READ_BYTES = 2 << 20
 
 
@@ -57,12 +55,12 @@ class TokenShards(NamedTuple):
 
 
 def write_token_shards(
-    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 0, shard_count: int | None = None
+    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 0, shard_bytes: int = 64 << 20
 ) -> TokenShards:
     """Encode every text, append ``end_id`` to each, and store them by ascending ``doc_id`` in a new folder.
 
-    Ids take two bytes where the vocabulary allows, else four. ``shard_count`` defaults to the session's shuffle
-    partitions. A null or empty text is just the end id. Rows that share an id are all stored, in the order of their
+    Ids take two bytes where the vocabulary allows, else four. A shard takes about ``shard_bytes`` of
+    text. A null or empty text is just the end id. Rows that share an id are all stored, in the order of their
     texts, and rows without one are left out, since no reader could name them. An empty corpus has no shards.
 
     Every attempt of a task writes a file of its own, and the manifest, which comes last, lists only those of the
@@ -77,10 +75,11 @@ def write_token_shards(
     definition = Path(tokenizer_file).read_text("utf-8")
     id_type = "<u2" if max(Encoder(definition).id_count - 1, end_id) < 1 << 16 else "<u4"
     write = partial(_write_shard, folder=folder, definition=definition, end_id=end_id, id_type=id_type)
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     written = (
         docs.select(F.col("doc_id").cast("long"), "text")
         .where("doc_id IS NOT NULL")
-        .repartitionByRange(shard_count or shuffle_partitions(spark), "doc_id")
+        .repartitionByRange(1 + text_bytes // shard_bytes, "doc_id")
         .sortWithinPartitions("doc_id", "text")
         .withColumn("text", F.make_valid_utf8("text"))
         .mapInArrow(write, "name string, first_id long, last_id long, n_documents long, n_tokens long")
@@ -151,10 +150,11 @@ def _read_shard(stored: TokenShards, shard: Shard, wanted: np.ndarray | None) ->
 def _write_shard(
     batches: Iterator[pa.RecordBatch], folder: str, definition: str, end_id: int, id_type: str
 ) -> Iterator[pa.RecordBatch]:
-    rows = in_portions(batches, ENCODE_BYTES)
+    rows = in_portions(batches)
     if (first := next(rows, None)) is None:
         return
     name = f"tokens-{first['doc_id'][0].as_py():019d}-{uuid.uuid4().hex[:12]}.zst"
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
     encoder, doc_ids, n_tokens = Encoder(definition), [], 0
     end = np.array(end_id, id_type).tobytes()
     file_system, path = _locate(folder, name)

@@ -6,6 +6,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from termlake.llm.arrays import changes, lists, offsets_of, portions
@@ -13,15 +14,18 @@ from termlake.llm.texts import Texts, byte_class
 
 # The first bytes of characters that are certainly not white space.
 STARTS_VISIBLE = byte_class(rb"[!-~\xC3-\xE0\xE4-\xF4]")
-VISIBLE_ASCII = byte_class(rb"[!-~]")
+VISIBLE_ASCII, ASCII_LETTER, SENTENCE_MARK = map(byte_class, (rb"[!-~]", rb"[A-Za-z]", rb"[.,;:!?]"))
+
 BYTES_PER_CALL = 2048
+# Common pieces come early, so nothing is ever forgotten to make room.
+MAX_REMEMBERED_BYTES = 6 << 20
 
 
 class Encoder:
     """Gives the ids of ``Tokenizer.encode`` without special tokens. Their spellings in a text are ordinary text.
 
-    A plain byte-level tokenizer never joins bytes across the start of a space before a word, or of a line break
-    after one. Texts are cut there and each distinct piece is encoded once. Other tokenizers get whole texts.
+    A plain byte-level tokenizer starts a new token at a space before a word, and at a line break or a sentence mark
+    after one. Texts are cut there, and the ids of pieces are remembered. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -32,31 +36,48 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._can_cut = self._is_plain_byte_level()
+        self._remembered: dict[bytes, bytes] = {}
+        self._remembered_bytes = 0
 
     @property
     def id_count(self) -> int:
         return len(self._token_bytes)
 
     def encode(self, texts: Texts) -> pa.ListArray:
-        if not self._is_plain_byte_level():
+        if not self._can_cut:
             encodings = self._tokenizer.encode_batch_fast(_strings(texts.arrow()), add_special_tokens=False)
             return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
         cuts = _safe_cuts(texts)
         pieces = Texts(texts.data, cuts).arrow().dictionary_encode()
-        ids = self._encode_pieces(Texts.of(pieces.dictionary)).take(pieces.indices)
+        ids = self._recall(pieces.dictionary).take(pieces.indices)
         return lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, texts.offsets)])
 
-    def _encode_pieces(self, pieces: Texts) -> pa.ListArray:
+    def _recall(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of distinct pieces, of which only those that are not remembered go to the tokenizer."""
+        spellings = pieces.to_numpy(zero_copy_only=False)
+        known = pa.array(list(map(self._remembered.get, spellings)), pa.large_binary())
+        is_new = known.is_null().to_numpy(zero_copy_only=False)
+        new = Texts.of(pieces.filter(is_new))
+        encoded = self._encode_pieces(new).arrow()
+        if self._remembered_bytes + len(new.data) <= MAX_REMEMBERED_BYTES:
+            self._remembered.update(zip(spellings[is_new], encoded.to_numpy(zero_copy_only=False)))
+            self._remembered_bytes += len(new.data)
+        packed = Texts.of(pc.replace_with_mask(known, is_new, encoded))
+        return lists(packed.data.view(np.uint32), packed.offsets // 4)
+
+    def _encode_pieces(self, pieces: Texts) -> Texts:
         """Calls are costly, so a piece is appended to the one before it wherever that too makes a safe cut."""
         starts = pieces.offsets[:-1]
-        stands_alone = ~_opens_word(pieces.data, starts) | (pieces.sizes < 2) | changes(starts // BYTES_PER_CALL)
+        opens_word = (pieces.data[starts] == ord(" ")) & STARTS_VISIBLE[pieces.data.take(starts + 1, mode="clip")]
+        stands_alone = ~opens_word | (pieces.sizes < 2) | changes(starts // BYTES_PER_CALL)
         joined = Texts(pieces.data, np.append(starts[stands_alone], len(pieces.data)))
         parts = [np.empty(0, np.uint32)]
         for some in portions(joined.sizes, 16 * BYTES_PER_CALL):
             encodings = self._tokenizer.encode_batch_fast(_strings(joined.arrow()[some]), add_special_tokens=False)
             parts.append(np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32))
         ids = np.concatenate(parts)
-        return lists(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), pieces.offsets))
+        return Texts(ids.view(np.uint8), 4 * np.searchsorted(offsets_of(self._token_bytes[ids]), pieces.offsets))
 
     def _is_plain_byte_level(self) -> bool:
         splitter, model = self._tokenizer.pre_tokenizer, self._tokenizer.model
@@ -73,17 +94,16 @@ class Encoder:
 
 
 def _safe_cuts(texts: Texts) -> np.ndarray:
-    spaces, breaks = np.flatnonzero(texts.data == ord(" ")), np.flatnonzero(texts.data == ord("\n"))
+    def among(kind: np.ndarray) -> np.ndarray:
+        return np.frombuffer(texts.data.tobytes().translate(kind.tobytes()), bool)
+
     is_cut = np.zeros(len(texts.data) + 1, bool)
-    is_cut[spaces] = _opens_word(texts.data, spaces)
-    is_cut[breaks] = VISIBLE_ASCII[texts.data[breaks - 1]]
+    is_cut[:-2] = (texts.data[:-1] == ord(" ")) & among(STARTS_VISIBLE)[1:]
+    is_cut[1:-1] |= among(VISIBLE_ASCII)[:-1] & (texts.data[1:] == ord("\n"))
+    is_cut[1:-1] |= among(ASCII_LETTER)[:-1] & among(SENTENCE_MARK)[1:]
     is_cut[texts.offsets] = True
     return np.flatnonzero(is_cut)
 
 
-def _opens_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
-    return (data[places] == ord(" ")) & STARTS_VISIBLE[data.take(places + 1, mode="clip")]
-
-
 def _strings(array: pa.Array) -> list[str]:
     return array.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()

@@ -28,7 +28,7 @@ TOKENIZER = Tokenizer.from_file(TOKENIZER_FILE)
 TOKENIZER.encode_special_tokens = True
 ENCODER = Encoder(Path(TOKENIZER_FILE).read_text("utf-8"))
 
-FRAGMENTS = [*" \n\t\r\x1c\x85   　aZ7.'é字😀\x00", " ", "\n\n", "'s", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x1c\x85   　aZ7.,!'é字😀\x00", " ", "\n\n", "'s", "'ll", "the", "<|endoftext|>"]
 
 
 def ids_of(text, end_id=0):
@@ -67,10 +67,13 @@ def test_the_report_equals_encoding_each_text(spark, tmp_path):
 
 def test_readers_touch_only_the_requested_frames_and_no_stray_file(spark, tmp_path):
     folder, rows = tmp_path / "with space", [(2 * number, prose(number, 50)) for number in range(60)]
-    write_token_shards(corpus(spark, rows), str(folder), TOKENIZER_FILE, end_id=70_000, shard_count=3)
+    write_token_shards(corpus(spark, rows), str(folder), TOKENIZER_FILE, end_id=70_000, shard_bytes=8000)
     stored = open_token_shards(spark, str(folder))
     assert (stored.id_type, len(stored.shards)) == ("<u4", 3)
 
+    everything = read_all_tokens(spark, stored).orderBy("doc_id").collect()
+    assert [row.start for row in everything] == [0, *accumulate(len(ids_of(text)) for _, text in rows[:-1])]
+
     # The first document is deliberately corrupted, and a failed attempt's file is made up.
     first = folder / stored.shards[0].name
     first.write_bytes(first.read_bytes()[:30] + b"garbage" + first.read_bytes()[37:])
