@@ -32,7 +32,7 @@ ALLOW_LIST = (
 
 # Sums of n * log2(n) are kept in whole units of this size, so they do not drift over a long string.
 UNITS_PER_BIT = 10**9
-TOTALS_BLOCK = 128
+BLOCK = 128
 
 
 class CharacterClass(NamedTuple):
@@ -104,25 +104,30 @@ def peak_entropy(value: Column, window: int) -> Column:
         raise ValueError("the window must hold between 1 and 255 characters")
     terms = F.lit([round(n * math.log2(n or 1) * UNITS_PER_BIT) for n in range(window + 1)]).cast("array<long>")
 
-    def moves(codes: Column) -> Column:
-        def at(entering: Column, place: Column) -> Column:
-            enters = _struct(code=entering, step=F.lit(1), fills=place >= window - 1)
-            leaves = _struct(code=F.get(codes, place - window), step=F.lit(-1), fills=F.lit(False))
-            return F.when(place < window, F.array(enters)).otherwise(F.array(leaves, enters))
+    def counted(state: Column, character: Column, step: int) -> Column:
+        place = F.ascii(character) + 1
 
-        return F.flatten(F.transform(codes, at))
-
-    def advance(state: Column, move: Column) -> Column:
         def from_count(count: Column) -> Column:
-            total = state.total + F.get(terms, count + move.step) - F.get(terms, count)
-            counts = F.overlay(state.counts, F.char(count + move.step), move.code + 1)
-            return _struct(counts=counts, total=total, lowest=F.least(state.lowest, F.when(move.fills, total)))
+            total = state.total + F.get(terms, count + step) - F.get(terms, count)
+            return _struct(counts=F.overlay(state.counts, F.char(count + step), place), total=total)
+
+        return _let(F.ascii(F.substring(state.counts, place, 1)), from_count)
+
+    def slide(state: Column, entering: Column) -> Column:
+        def moved(now: Column) -> Column:
+            lowest = F.least(state.lowest, F.when(F.length(state.held) >= window - 1, now.total))
+            held = F.right(F.concat(state.held, entering), F.lit(window))
+            return _struct(counts=now.counts, total=now.total, held=held, lowest=lowest)
 
-        return _let(F.ascii(F.substring(state.counts, move.code + 1, 1)), from_count)
+        left = F.when(F.length(state.held) == window, counted(state, state.held, -1))
+        left = left.otherwise(_struct(counts=state.counts, total=state.total))
+        return _let(_let(left, lambda rest: counted(rest, entering, 1)), moved)
 
-    empty = _struct(counts=F.lit("\0" * 128), total=F.lit(0).cast("long"), lowest=F.lit(None).cast("long"))
-    codes = F.transform(F.split(value, ""), lambda character: F.ascii(character))
-    return math.log2(window) - F.aggregate(_let(codes, moves), empty, advance).lowest / (window * UNITS_PER_BIT)
+    # The string is split into characters a block at a time, so that a huge one needs little memory.
+    blocks = F.regexp_extract_all(value, F.lit(f"(?s).{{1,{BLOCK}}}"), 0)
+    empty = _struct(counts=F.lit("\0" * 128), total=F.expr("0L"), held=F.lit(""), lowest=F.expr("bigint(NULL)"))
+    end = F.aggregate(blocks, empty, lambda state, block: F.aggregate(F.split(block, ""), state, slide))
+    return math.log2(window) - end.lowest / (window * UNITS_PER_BIT)
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -148,13 +153,13 @@ def _running_totals(numbers: Column) -> Column:
 
     def add_block(blocks: Column, first: Column) -> Column:
         totals = F.aggregate(
-            F.slice(numbers, first, TOTALS_BLOCK),
+            F.slice(numbers, first, BLOCK),
             F.array(last(last(blocks))),
             lambda so_far, number: F.array_append(so_far, last(so_far) + number),
         )
-        return F.array_append(blocks, F.slice(totals, 2, TOTALS_BLOCK))
+        return F.array_append(blocks, F.slice(totals, 2, BLOCK))
 
-    firsts = F.sequence(F.lit(1), F.size(numbers), F.lit(TOTALS_BLOCK))
+    firsts = F.sequence(F.lit(1), F.size(numbers), F.lit(BLOCK))
     blocks = F.aggregate(firsts, F.array(F.array(F.lit(0))).cast("array<array<long>>"), add_block)
     return F.slice(F.flatten(blocks), 2, F.size(numbers))
 
