@@ -1,6 +1,6 @@
 """An exact similarity join of documents on their word shingles, and the groups of near duplicates that it forms.
 
-Both functions leave out rows without a ``doc_id``. Rows that share one are a single document, with the text that has
+All functions leave out rows without a ``doc_id``. Rows that share one are a single document, with the text that has
 the most shingles. Shingles are compared by their 64-bit hashes.
 """
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlake.checkpoints import measure
-from termlake.llm.documents import whole_row
+from termlake.llm.documents import ROW_KEY, keyed, whole_row
 from termlake.llm.jaccard_candidates import Candidates, find_candidates
 from termlake.llm.shingles import Similarity
 from termlake.operators.graphs import connected_components
@@ -31,7 +31,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
         candidates = find_candidates(docs, similarity, scratch)
         entries = candidates.entries.withColumn("component", F.col("doc_id"))
         links = _verified(_pairs_across(entries, entries, similarity, scratch), candidates, similarity)
-        return scratch.result(links), scratch.result(candidates.members.withColumnRenamed("size", "n_shingles"))
+        members = candidates.members.selectExpr("doc_id", "size AS n_shingles", "representative")
+        return scratch.result(links), scratch.result(members)
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -41,6 +42,16 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     central document, which joins up most of a family. After that, only pairs that are still apart are compared.
     A document without words is a group of its own.
     """
+    return _groups(docs, similarity).drop("row_variant")
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The first document of each of the :func:`near_duplicate_groups`, as one row with all its columns."""
+    firsts = _groups(docs, similarity).where("doc_id = component_id").withColumnRenamed("doc_id", "row_id")
+    return keyed(docs, whole_row()).join(firsts, ROW_KEY, "left_semi").dropDuplicates(ROW_KEY).select("document.*")
+
+
+def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     with Scratch(docs.sparkSession) as scratch:
         candidates = find_candidates(docs, similarity, scratch)
         stars = scratch.table(_pairs_with_centres(candidates.entries, similarity, scratch))
@@ -56,14 +67,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         members = scratch.table(_labelled(candidates.members, groups, "representative"))
         firsts = scratch.table(members.groupBy("component").agg(F.min("doc_id").alias("component_id")))
         named = members.join(firsts, "component")
-        return scratch.result(named.selectExpr("doc_id", "size AS n_shingles", "component_id"))
-
-
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row, with all its columns, of the first document of each of the :func:`near_duplicate_groups`."""
-    firsts = near_duplicate_groups(docs, similarity).where("doc_id = component_id")
-    kept = docs.select("doc_id", whole_row()).join(firsts, "doc_id", "left_semi")
-    return kept.dropDuplicates(["doc_id"]).select("document.*")
+        return scratch.result(named.selectExpr("doc_id", "size AS n_shingles", "component_id", "row_variant"))
 
 
 def _labelled(rows: DataFrame, groups: DataFrame, id_column: str) -> DataFrame:

@@ -31,7 +31,7 @@ SIGNATURE_FIELDS = {"key": np.int64, "doc_id": np.int64, "band": np.int8, "part"
 class Candidates:
     """Who may be linked to whom. Of the documents with equal sets only the first, their representative, takes part.
 
-    - ``members``: each ``doc_id``, the ``size`` of its set, and its ``representative``
+    - ``members``: each ``doc_id``, the ``row_variant`` of its text, the ``size`` of its set, and its ``representative``
     - ``entries``: a representative's ``doc_id`` and ``size`` in a ``bucket``. Every linked pair shares a bucket in
       which the ``room`` of both is at least their overlap.
     - ``sets``: the ``shingles`` of each ``doc_id`` that has an entry
@@ -68,7 +68,7 @@ def find_candidates(docs: DataFrame, similarity: Similarity, scratch: Scratch) -
     sets = scratch.table(texts.select(F.col("row_id").alias("doc_id"), "is_crowded", shingles))
 
     entries = scratch.table(_small_buckets(kept).union(_divided(sets.where("is_crowded"), similarity, scratch)))
-    return Candidates(members.rows.select("doc_id", "size", "representative"), entries, sets.drop("is_crowded"))
+    return Candidates(members.rows.drop("signatures"), entries, sets.drop("is_crowded"))
 
 
 def _members(summaries: DataFrame, scratch: Scratch) -> Measured:

@@ -87,6 +87,7 @@ def test_every_link_between_different_sets_is_listed(spark, similarity):
 
 def test_one_row_of_each_group_stays(spark):
     rows = [(3, prose(1, 100)), (2, prose(1, 99)), (2, prose(1, 99)), (None, prose(2, 9)), (4, None), (5, None)]
+    rows += [(2, "a shorter text under the same id")] * 3
     docs = corpus(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
