@@ -25,7 +25,7 @@ WINDOWS_AT_ONCE = 512
 
 @dataclass(frozen=True)
 class LanguageTraining:
-    """How a model is fitted. The driver gets one excerpt of ``excerpt_chars`` from ``max_documents`` at most."""
+    """How a model is fitted. It learns from one excerpt of ``excerpt_chars`` of ``max_documents`` at most."""
 
     max_documents: int = 8000
     excerpt_chars: int = 512

@@ -44,7 +44,7 @@ class SeverityTraining:
 
     It learns from ``max_documents`` labelled documents at most. Spark picks the features whose documents' grades
     differ from those of all by a likelihood-ratio statistic of ``min_evidence``, the ``max_features`` clearest at
-    most, and only those reach the driver. ``l2_penalty`` is set against the summed loss.
+    most, and only those are collected. ``l2_penalty`` is set against the summed loss.
     """
 
     max_documents: int = 20_000

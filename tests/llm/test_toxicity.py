@@ -32,7 +32,7 @@ def test_the_fit_recovers_the_weights_and_thresholds_that_made_the_labels():
 
 
 def test_unseen_documents_get_their_grade_however_long_or_odd(spark):
-    training = [(doc_id, graded_text(doc_id, doc_id % 3)) for doc_id in range(300)]
+    training = [(doc_id, graded_text(doc_id, doc_id % 3, 40 << doc_id % 5)) for doc_id in range(300)]
     labels = [(doc_id, 5 * (doc_id % 3)) for doc_id, _ in training]
     labels += [(2, 0), (None, 5), (4, None), (1001, 0), (999, 5)]
     model = fit_severity_model(corpus(spark, training + training[:5] + odd_rows()), grades(spark, labels))
