@@ -7,6 +7,8 @@ by the operator that it calls.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from termlake.llm import recipe
@@ -15,6 +17,7 @@ from termlake.llm.jaccard import drop_near_duplicates
 from termlake.llm.mixing import draw_mixture, word_count
 from termlake.llm.quality import keep_quality
 from termlake.scratch import Scratch
+from termlake.session import build_session
 from termlake.sources.lake import ParquetFolder
 
 
@@ -38,9 +41,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return draw_mixture(docs, recipe.SINGLE_EPOCH_MIXTURE, word_count()).select("document.*")
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, token_folder: str | None = None) -> DataFrame:
     """Store the documents as token shards, and return each one's place, length and checksum as read back."""
-    return recipe.export_tokens(docs)
+    return recipe.export_tokens(docs, token_folder)
 
 
 STAGES = [
@@ -52,11 +55,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each one's result is written as Parquet and read by the next."""
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
+    """Apply the stages to the table ``documents``. Each one's result is written as Parquet and read by the next.
+
+    The shards go to ``token_folder``, by default a new one in the cluster's shared folder.
+    """
+    *filters, export = (stage for _, stage in STAGES)
     docs = ParquetFolder(spark, sf_dir).table("documents")
     with Scratch(spark) as scratch:
-        for number, (_, stage) in enumerate(STAGES, 1):
-            store = scratch.result if number == len(STAGES) else scratch.table
-            docs = store(stage(spark, docs, sf_dir))
-    return docs
+        for stage in filters:
+            docs = scratch.table(stage(spark, docs, sf_dir))
+        return scratch.result(export(spark, docs, sf_dir, token_folder))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token shards.")
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the shards")
+    args = parser.parse_args()
+    run(build_session(), args.data, args.output).selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
