@@ -95,6 +95,12 @@ class Category(Lake):
                 stored.define(table)
             self._ready.add(table)
 
+    def create_view(self, name: str, source: Table, query: str) -> None:
+        """Create a view if the name is free. In ``query``, ``{source}`` stands for the table that it reads."""
+        stored = self._stored(name)
+        if not stored.attach():
+            stored.define_view(source.name, query)
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows with one write. Stored rows stay, so a run appended twice is stored twice."""
         stored, layout = self._opened(table)

@@ -20,7 +20,7 @@ WRITES_PER_TIER = 8
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """An upsert appends its rows to ``<name>_versions`` as a new version, and reading picks each key's newest row.
+    """An upsert appends its rows to ``<name>_versions`` as a new version. The view ``name`` has each key's newest.
 
     A row is newer if it is greater in the columns ``newest_by``, and of equals if it was upserted later. Now and then
     the recent writes are folded into a higher tier without their outdated rows. So a row is rewritten only
@@ -59,6 +59,8 @@ class KeyedTable:
             return
         stored = self._all_versions(category)
         last = _last_version(stored.where("tier = 0")) or _last_version(stored)
+        if not last:
+            category.create_view(self.name, self.versions, self._newest_sql())
         delta = self._in_tier(incoming.rows.withColumn("version", F.lit(last + 1)), 0)
 
         full_tiers = 0
@@ -78,6 +80,11 @@ class KeyedTable:
     def _newest(self, versions: DataFrame) -> DataFrame:
         return top_rows(versions, self.key, [F.desc(name) for name in (*self.newest_by, "version")])
 
+    def _newest_sql(self) -> str:
+        order = ", ".join(f"{name} DESC" for name in (*self.newest_by, "version"))
+        age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY {order})"
+        return f"SELECT * EXCEPT (version, tier, age) FROM (SELECT *, {age} AS age FROM {{source}}) WHERE age = 1"
+
     def _in_tier(self, rows: DataFrame, tier: int) -> DataFrame:
         """Sorted by the partition column first, or the writer would sort anew and lose the order of the keys."""
         placed = rows.withColumn("tier", F.lit(tier))

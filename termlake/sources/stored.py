@@ -33,6 +33,9 @@ class StoredTable:
         """Whether the table exists. One that an earlier session left in the folder is made known to this one."""
         if self.spark.catalog.tableExists(self.qualified):
             return True
+        if self._folder and files.exists(self.spark, self._view_file()):
+            self._register_view(**json.loads(files.read_text(self.spark, self._view_file())))
+            return True
         found = self._folder and (self._saved_definition() or self._definition_from_files())
         if found:
             self._register(found)
@@ -45,6 +48,12 @@ class StoredTable:
         self._register(table)
         self._save_definition(table)
 
+    def define_view(self, source: str, query: str) -> None:
+        """Create a view instead. In its ``query``, ``{source}`` stands for that table of the same category."""
+        self._register_view(source, query)
+        if self._folder:
+            files.write_text(self.spark, self._view_file(), json.dumps({"source": source, "query": query}))
+
     def definition(self) -> Table:
         """The columns and partitioning that the table has now."""
         return Table(self.name, self.rows().schema, tuple(self._details().get("partition_columns", ())))
@@ -119,6 +128,14 @@ class StoredTable:
             clauses.append(f"LOCATION {literal(f'{self._folder}/{self.name}')}")
         self.spark.sql(" ".join(clauses))
 
+    def _register_view(self, source: str, query: str) -> None:
+        table = StoredTable(self.spark, self._database, self._folder, source)
+        table.attach()
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.qualified} AS {query.format(source=table.qualified)}")
+
+    def _view_file(self) -> str:
+        return f"{self._folder}/{DEFINITIONS}/{self.name}.view.json"
+
     def _details(self) -> dict:
         return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified} AS JSON").collect()[0][0])
 

@@ -12,7 +12,7 @@ from termlake.queries import catalog, dictionaries, profiles, quality
 from termlake.queries import sql_parts as sql
 from termlake.sources.category import Category
 from termlake.sources.tables import DD_INSTANCE
-from tests.support import assert_matches_sql, data_files
+from tests.support import assert_matches_sql
 
 
 @pytest.fixture
@@ -66,14 +66,15 @@ def test_backfill_stores_every_batch_from_logged_answers(run, odd_lake):
     [
         ("profile", "dominant_ontology"),
         ("unknown-values", "subjects_unknown_values"),
-        ("dominance", "running_dominance_versions"),
-        ("response-cache", "response_cache_versions"),
-        ("lookup-health", "hourly_calls_versions"),
-        ("lookup-chain", "lookup_chain_versions"),
+        ("dominance", "running_dominance"),
+        ("response-cache", "response_cache"),
+        ("lookup-health", "hourly_calls"),
+        ("lookup-chain", "lookup_chain"),
     ],
 )
 def test_follow_catches_up_and_stops(run, tmp_path, job, table):
-    assert data_files(run("follow", job, "--feed", "subjects", "--checkpoint", str(tmp_path / "checkpoint")), table)
+    category = run("follow", job, "--feed", "subjects", "--checkpoint", str(tmp_path / "checkpoint"))
+    assert not category.table(table).isEmpty()
 
 
 def test_query_writes_its_whole_result(spark, odd_lake, tmp_path):
