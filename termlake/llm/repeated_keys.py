@@ -1,7 +1,7 @@
 """Finding, among very many small records, the few whose 64-bit key occurs more than once.
 
 Signatures and anchors are about as many as a corpus has words, and nearly all are unique. As rows they would cost
-several times their size to shuffle, so they travel as packed columns, one block for each bucket of keys.
+several times their size to shuffle, so they travel as blocks of packed columns to the bucket of their key.
 """
 
 from __future__ import annotations
@@ -21,13 +21,16 @@ from termlake.llm.texts import Texts, in_portions
 from termlake.session import shuffle_partitions
 
 Records = Mapping[str, np.ndarray]
+Fields = Mapping[str, type]
 
 RECORDS_AT_ONCE = 1 << 20
 BUCKETS_PER_TASK = 4
+# A task deals its records to this many places at most, so that blocks stay large. More buckets take further hops.
+MAX_ROUTES = 8192
 
 
 def records_with_repeated_key(
-    rows: DataFrame, expand: Callable[[pa.RecordBatch], Records], fields: Mapping[str, type], expected: int
+    rows: DataFrame, expand: Callable[[pa.RecordBatch], Records], fields: Fields, expected: int
 ) -> DataFrame:
     """The records that ``expand`` makes of ``rows`` and whose ``key``, a hash, some other record has too.
 
@@ -39,66 +42,80 @@ def records_with_repeated_key(
     makes the same choice.
     """
     buckets = max(BUCKETS_PER_TASK * shuffle_partitions(rows.sparkSession), math.ceil(expected / RECORDS_AT_ONCE))
-    blocks = "bucket int, " + ", ".join(f"{name} binary" for name in (*fields, "is_repeated"))
-    records = from_arrow_schema(pa.schema({name: pa.from_numpy_dtype(kind) for name, kind in fields.items()}))
+    packed_fields = {**fields, "is_repeated": bool, "bucket": np.int32}
+    block_schema = "route int, " + ", ".join(f"{name} binary" for name in packed_fields)
+    record_schema = from_arrow_schema(pa.schema({name: pa.from_numpy_dtype(kind) for name, kind in fields.items()}))
+
+    def send(batches: Iterator[pa.RecordBatch], buckets_per_route: int) -> Iterator[pa.RecordBatch]:
+        for records in _gathered(map(expand, in_portions(batches)), fields):
+            rank, is_repeated = _rank_among_equals(records["key"])
+            bucket = ((records["key"] % buckets + rank) % buckets).astype(np.int32)
+            yield _packed({**records, "is_repeated": is_repeated, "bucket": bucket}, buckets_per_route)
+
+    def forward(batches: Iterator[pa.RecordBatch], buckets_per_route: int) -> Iterator[pa.RecordBatch]:
+        for records in _gathered((_unpacked(pa.table(batch), packed_fields) for batch in batches), packed_fields):
+            yield _packed(records, buckets_per_route)
 
     def keep_repeated(bucket: pa.Table) -> pa.Table:
-        def unpacked(name: str, kind: type) -> np.ndarray:
-            return Texts.of(bucket[name].combine_chunks()).data.view(kind)
-
-        is_repeated = _rank_among_equals(unpacked("key", np.int64))[1] | unpacked("is_repeated", bool)
-        return pa.table({name: unpacked(name, kind)[is_repeated] for name, kind in fields.items()})
-
-    return (
-        rows.sortWithinPartitions(ROW_KEY)
-        .mapInArrow(partial(_blocks, expand=expand, fields=fields, buckets=buckets), blocks)
-        .groupBy("bucket")
-        .applyInArrow(keep_repeated, records)
-    )
-
-
-def _blocks(
-    batches: Iterator[pa.RecordBatch],
-    expand: Callable[[pa.RecordBatch], Records],
-    fields: Mapping[str, type],
-    buckets: int,
-) -> Iterator[pa.RecordBatch]:
-    for parts in _gathered(map(expand, in_portions(batches))):
-        records = {name: np.concatenate([part[name].astype(kind) for part in parts]) for name, kind in fields.items()}
-        rank, records["is_repeated"] = _rank_among_equals(records["key"])
-        destinations = np.sort((records["key"] % buckets + rank) % buckets << 32 | np.arange(len(rank)))
-        bucket, order = destinations >> 32, destinations & 0xFFFFFFFF
-        offsets = np.append(np.flatnonzero(changes(bucket)), len(order))
-        packed = {
-            name: Texts(values[order].view(np.uint8), offsets * values.itemsize).arrow().cast(pa.binary())
-            for name, values in records.items()
-        }
-        yield pa.record_batch({"bucket": bucket[offsets[:-1]].astype(np.int32), **packed})
-
-
-def _gathered(parts: Iterator[Records]) -> Iterator[list[Records]]:
-    """Lists of parts that have some records, and ``RECORDS_AT_ONCE`` in all unless they are the last."""
+        records = _unpacked(bucket, packed_fields)
+        is_repeated = records["is_repeated"] | _has_equal(records["key"])
+        return pa.table({name: records[name][is_repeated] for name in fields})
+
+    width = math.ceil(buckets / MAX_ROUTES)
+    blocks = rows.sortWithinPartitions(ROW_KEY).mapInArrow(partial(send, buckets_per_route=width), block_schema)
+    while width > 1:
+        width = math.ceil(width / MAX_ROUTES)
+        blocks = blocks.repartition("route").mapInArrow(partial(forward, buckets_per_route=width), block_schema)
+    return blocks.groupBy("route").applyInArrow(keep_repeated, record_schema)
+
+
+def _gathered(parts: Iterator[Records], fields: Fields) -> Iterator[Records]:
+    """The parts joined into lots of ``RECORDS_AT_ONCE`` or a little more. The last lot is smaller, but not empty."""
     waiting, count = [], 0
+
+    def joined() -> Records:
+        return {name: np.concatenate([part[name].astype(kind) for part in waiting]) for name, kind in fields.items()}
+
     for part in parts:
         waiting.append(part)
         count += len(part["key"])
         if count >= RECORDS_AT_ONCE:
-            yield waiting
+            yield joined()
             waiting, count = [], 0
     if count:
-        yield waiting
+        yield joined()
 
 
-def _rank_among_equals(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How many equal keys stand before each one, and whether it has an equal at all."""
+def _packed(records: Records, buckets_per_route: int) -> pa.RecordBatch:
+    """One row for each route. Its records keep their order, in which the fields of one document compress well."""
+    routes = (records["bucket"] // buckets_per_route).astype(np.int64)
+    routes, order = np.divmod(np.sort((routes << 32) | np.arange(len(routes))), 1 << 32)
+    offsets = np.append(np.flatnonzero(changes(routes)), len(order))
+    columns = {
+        name: Texts(values[order].view(np.uint8), offsets * values.itemsize).arrow().cast(pa.binary())
+        for name, values in records.items()
+    }
+    return pa.record_batch({"route": routes[offsets[:-1]].astype(np.int32), **columns})
+
+
+def _unpacked(blocks: pa.Table, fields: Fields) -> Records:
+    return {name: Texts.of(blocks[name].combine_chunks()).data.view(kind) for name, kind in fields.items()}
+
+
+def _has_equal(keys: np.ndarray) -> np.ndarray:
     order = np.argsort(keys)
     is_first = changes(keys[order])
-    is_repeated = np.zeros(len(keys), bool)
-    is_repeated[order[~(is_first & np.append(is_first[1:], True))]] = True
+    has_equal = np.zeros(len(keys), bool)
+    has_equal[order[~(is_first & np.append(is_first[1:], True))]] = True
+    return has_equal
+
 
-    repeated = np.flatnonzero(is_repeated)
+def _rank_among_equals(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many equal keys stand before each one, and whether it has an equal at all."""
+    has_equal = _has_equal(keys)
+    repeated = np.flatnonzero(has_equal)
     repeated = repeated[np.argsort(keys[repeated], kind="stable")]
     _, sizes = runs(changes(keys[repeated]))
     rank = np.zeros(len(keys), np.int64)
     rank[repeated] = ranges(np.zeros_like(sizes), sizes)
-    return rank, is_repeated
+    return rank, has_equal

@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from termlake.llm import jaccard, queries
+from termlake.llm import jaccard, queries, repeated_keys
 from termlake.llm.documents import keyed
 from termlake.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from termlake.llm.repeated_keys import records_with_repeated_key
@@ -94,7 +94,10 @@ def test_one_row_of_each_group_stays(spark):
     assert_same_rows(kept.select("doc_id", "text"), [(2, prose(1, 99)), (4, None), (5, None)])
 
 
-def test_repeated_keys_are_found_within_and_across_tasks(spark):
+@pytest.mark.parametrize("max_routes", [1000, 3], ids=["one hop", "three hops"])
+def test_repeated_keys_are_found_within_and_across_tasks(spark, monkeypatch, max_routes):
+    monkeypatch.setattr(repeated_keys, "MAX_ROUTES", max_routes)
+
     def expand(batch):
         doc_ids = batch["row_id"].to_numpy()
         return {"key": np.append(doc_ids // 2 * (doc_ids < 10), -1 - doc_ids), "doc_id": np.tile(doc_ids, 2)}
