@@ -157,7 +157,7 @@ class PieceIndex:
         reach = np.max(sections["length"] + 2 * sections["max_edits"], initial=0)
         own_masks = pieces["section"] * WORD_BITS
         matches = (
-            self._masks[own_masks + (texts.data.take(firsts + step, mode="clip") & WORD_BITS - 1)]
+            self._masks[own_masks + (texts.data.take(firsts + step, mode="clip") & (WORD_BITS - 1))]
             for step in range(reach)
         )
         close = closest_distances(matches, sections["length"]) <= sections["max_edits"]
@@ -193,7 +193,7 @@ class _PieceTable:
 
     @staticmethod
     def _slots(heads: np.ndarray) -> np.ndarray:
-        return (heads * GOLDEN >> 64 - SIEVE_BITS).view(np.int64)
+        return ((heads * GOLDEN) >> (64 - SIEVE_BITS)).view(np.int64)
 
 
 def _cuts_by_section(length: int, piece_count: int) -> Iterator[list[int]]:
@@ -210,5 +210,5 @@ def _symbol_masks(sections: Texts) -> np.ndarray:
     owners = sections.holding(np.arange(len(sections.data)))
     places = (np.arange(len(owners)) - sections.offsets[owners]).astype(np.uint64)
     masks = np.zeros(len(sections) * WORD_BITS, np.uint64)
-    np.add.at(masks, owners * WORD_BITS + (sections.data & WORD_BITS - 1), np.uint64(1) << places)
+    np.add.at(masks, owners * WORD_BITS + (sections.data & (WORD_BITS - 1)), np.uint64(1) << places)
     return masks

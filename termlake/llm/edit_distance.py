@@ -21,13 +21,13 @@ def distances_by_end(pattern: Sequence[Hashable], text: Sequence[Hashable]) -> I
     """For each symbol of ``text``, the fewest edits that turn ``pattern`` into a part that ends with it."""
     places: dict[Hashable, int] = {}
     for place, symbol in enumerate(pattern):
-        places[symbol] = places.get(symbol, 0) | 1 << place
+        places[symbol] = places.get(symbol, 0) | (1 << place)
     last, rows = len(pattern) - 1, (1 << len(pattern)) - 1
     rising, falling, distance = rows, 0, len(pattern)
     for symbol in text:
         rising, falling, grew, shrank = _next_column(rising, falling, places.get(symbol, 0))
         rising, falling = rising & rows, falling & rows
-        distance += (grew >> last & 1) - (shrank >> last & 1)
+        distance += ((grew >> last) & 1) - ((shrank >> last) & 1)
         yield distance
 
 
@@ -52,7 +52,7 @@ def closest_distances(matches: Iterator[np.ndarray], lengths: np.ndarray) -> np.
     rising, falling = ~np.zeros_like(distance), np.zeros_like(distance)
     for equal in matches:
         rising, falling, grew, shrank = _next_column(rising, falling, equal)
-        distance = distance + (grew >> last & 1) - (shrank >> last & 1)
+        distance = distance + ((grew >> last) & 1) - ((shrank >> last) & 1)
         closest = np.minimum(closest, distance)
     return closest.astype(np.int64)
 
@@ -65,4 +65,4 @@ def _next_column(rising: Bits, falling: Bits, equal: Bits) -> tuple[Bits, Bits,
     """
     level = (((equal & rising) + rising) ^ rising) | equal | falling
     grew, shrank = falling | ~(level | rising), rising & level
-    return shrank << 1 | ~(level | grew << 1), grew << 1 & level, grew, shrank
+    return (shrank << 1) | ~(level | (grew << 1)), (grew << 1) & level, grew, shrank

@@ -56,14 +56,14 @@ class PartEnum:
         first_cells = CELLS * offsets_of(part_counts)
 
         elements = sets.elements[ranges(sets.offsets[rows], sizes)]
-        cells = (elements >> 34).view(np.int64) * np.repeat(CELLS * part_counts, sizes) >> 30
+        cells = ((elements >> 34).view(np.int64) * np.repeat(CELLS * part_counts, sizes)) >> 30
         contents = np.zeros(first_cells[-1], np.uint64)
         np.add.at(contents, np.repeat(first_cells[:-1], sizes) + cells, elements)
         wholes = sum(contents[cell::CELLS] for cell in range(CELLS))
 
         subsets = ranges(np.zeros_like(rows), CELLS * part_counts)
         rows, bands = np.repeat(rows, CELLS * part_counts), np.repeat(bands, CELLS * part_counts)
-        keys = scramble(np.repeat(wholes, CELLS) - contents + (subsets << 8 | bands).view(np.uint64) * GOLDEN)
+        keys = scramble(np.repeat(wholes, CELLS) - contents + ((subsets << 8) | bands).view(np.uint64) * GOLDEN)
         return Signatures(keys, rows, bands, subsets // CELLS)
 
     def spare(self, size: Column, band: Column) -> Column:

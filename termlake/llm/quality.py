@@ -85,7 +85,7 @@ def _measure(texts: Texts, min_repeat_words: int) -> pa.Array:
     word_bytes = np.diff(words.spellings.offsets[words.offsets])
     return structs(
         n_words=words.counts,
-        word_chars=word_bytes - counts(texts.data & 0xC0 == 0x80, texts.offsets),
+        word_chars=word_bytes - counts((texts.data & 0xC0) == 0x80, texts.offsets),
         n_symbols=counts(SYMBOLS[texts.data], texts.offsets),
         n_dup_lines=np.array([_duplicate_lines(text) for text in texts.arrow().to_pylist()]),
         n_repeat_words=sums(_covered(lengths, SHORT_REPEAT_WORDS), words.offsets),
@@ -134,7 +134,7 @@ def _suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         rank = rank.copy()
         rank[suffixes[tied]] = np.repeat(tied[starts], sizes)
         tied = tied[np.repeat(sizes > 1, sizes)]
-        keys = rank[suffixes[tied]].astype(np.int64) << 32 | rank[suffixes[tied] + (1 << len(ranks_by_doubling))]
+        keys = (rank[suffixes[tied]].astype(np.int64) << 32) | rank[suffixes[tied] + (1 << len(ranks_by_doubling))]
         ranks_by_doubling.append(rank)
 
     shared = np.zeros(len(symbols) - 1, np.int64)

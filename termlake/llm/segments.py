@@ -71,7 +71,7 @@ class Segmenter:
 def _rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
     """A hash of every ``width`` bytes, a power of two, each made from those of its two halves."""
     reach, factor = min(width, 8), np.array([GOLDEN])
-    hashes = scramble(octets(data)[: len(data) - reach + 1] << 64 - 8 * reach)
+    hashes = scramble(octets(data)[: len(data) - reach + 1] << (64 - 8 * reach))
     while reach < width:
         hashes = hashes[:-reach] * factor + hashes[reach:]
         reach, factor = 2 * reach, factor * factor
@@ -80,7 +80,7 @@ def _rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
 
 def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
     """For every ``width`` consecutive hashes, the first place of the one whose upper half is smallest."""
-    best, reach = hashes & ~0xFFFFFFFF | np.arange(len(hashes)), 1
+    best, reach = (hashes & ~0xFFFFFFFF) | np.arange(len(hashes)), 1
     while reach < width:
         step = min(reach, width - reach)
         best, reach = np.minimum(best[:-step], best[step:]), reach + step

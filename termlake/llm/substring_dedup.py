@@ -185,7 +185,8 @@ def _differs_from_previous(data: np.ndarray, starts: np.ndarray, window: int) ->
     words, equal = octets(data), np.arange(1, len(starts))
     for shift in range(0, window, 8):
         difference = words[starts[equal] + shift] ^ words[starts[equal - 1] + shift]
-        equal = equal[difference << 8 * max(0, shift + 8 - window) == 0]
+        surplus_bits = 8 * max(0, shift + 8 - window)
+        equal = equal[(difference << surplus_bits) == 0]
     differs = np.ones(len(starts), bool)
     differs[equal] = False
     return differs
@@ -195,7 +196,8 @@ def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in in_portions(batches):
         texts = Texts.of(batch["text"])
         rows = owners_of(batch["spans"].value_lengths().fill_null(0).to_numpy())
-        starts, ends = union_of_spans(*(rows << 32 | bound.to_numpy() for bound in batch["spans"].flatten().flatten()))
+        bounds = batch["spans"].flatten().flatten()
+        starts, ends = union_of_spans(*((rows << 32) | bound.to_numpy() for bound in bounds))
         rows, starts, ends = starts >> 32, starts & 0xFFFFFFFF, ends & 0xFFFFFFFF
         span_offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
         kept = Texts(

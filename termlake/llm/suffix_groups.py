@@ -41,7 +41,7 @@ class _Groups:
         self.pool, self.listed, self.bottom, self.top = np.empty((4, 2 * count), np.intp)
         self.of_suffix, self.ending_at = np.empty((2, count + 1), np.intp)
         self._used = 0
-        ordered = np.sort(keys << 32 | np.arange(count))
+        ordered = np.sort((keys << 32) | np.arange(count))
         self._add(ordered & 0xFFFFFFFF, ordered >> 32, np.arange(count))
 
     def members(self, groups: np.ndarray) -> np.ndarray:
@@ -51,7 +51,7 @@ class _Groups:
 
     def promote(self, suffixes: np.ndarray, repeats: np.ndarray) -> None:
         """Move suffixes into new groups at the top of their old ones: the more ``repeats``, the higher."""
-        keys = self.top[self.of_suffix[suffixes]] << 32 | repeats
+        keys = (self.top[self.of_suffix[suffixes]] << 32) | repeats
         order = keys.argsort(kind="stable")
         suffixes, keys = suffixes[order], keys[order]
         firsts, moved = runs(changes(keys >> 32))
@@ -72,15 +72,15 @@ class _Groups:
 
 
 def suffix_arrays(texts: Texts) -> np.ndarray:
-    """The suffix array of each text in turn, as positions in ``texts.data``. The work is linear in their size."""
+    """The suffix array of each text in turn, as positions in ``texts.data``."""
     symbols = np.insert(texts.data.astype(np.intp) + 1, texts.offsets, 0)
     marks = texts.offsets + np.arange(len(texts) + 1)
     marks_so_far = np.cumsum(symbols == 0)
-    steps = list(_lyndon_groups(_Groups(marks_so_far << 9 | symbols), marks))
+    steps = list(_lyndon_groups(_Groups((marks_so_far << 9) | symbols), marks))
 
     slots = np.zeros(len(symbols), np.intp)
     for members, repeats, after, bottoms, sizes in reversed(steps):
-        keys = bottoms.repeat(sizes) + repeats << 32 | slots[after]
+        keys = ((bottoms.repeat(sizes) + repeats) << 32) | slots[after]
         slots[members[keys.argsort(kind="stable")]] = ranges(bottoms, sizes)
 
     suffixes = np.empty(len(texts.data), np.intp)

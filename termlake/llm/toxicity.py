@@ -202,7 +202,8 @@ def _design(texts: Texts, features: np.ndarray) -> SparseRows:
     passed = np.flatnonzero(sieve[hashes.astype(np.uint16)])
     columns = np.searchsorted(features[:-1], hashes[passed])
     known = features[columns] == hashes[passed]
-    entries, counts = np.unique(owners_of(np.diff(offsets))[passed[known]] << 32 | columns[known], return_counts=True)
+    rows = owners_of(np.diff(offsets))[passed[known]]
+    entries, counts = np.unique((rows << 32) | columns[known], return_counts=True)
     rows, columns = np.divmod(entries, 1 << 32)
     rates = counts * RATE_WORDS / (np.diff(offsets)[rows] / 2 + ADDED_WORDS)
     return SparseRows(rows, columns, np.sqrt(rates).clip(*VALUE_RANGE))

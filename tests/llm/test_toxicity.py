@@ -46,7 +46,7 @@ def test_unseen_documents_get_their_grade_however_long_or_odd(spark):
 
     lone_words = enumerate(f"{prose(1, 3000)} {word}" for word in ("", INSULTS[1][0], INSULTS[2][0]))
     clean, mild, harsh = (row.expected_severity for row in sorted(model.predict(corpus(spark, lone_words)).collect()))
-    assert clean + 1 < mild < harsh - 1
+    assert 2 * clean < mild < harsh / 2
 
 
 @pytest.mark.parametrize("labels, severity", [([], 0), ([(1, 3), (2, 3)], 3), ([(1, 0), (2, 1)], 0.5)])
