@@ -23,7 +23,7 @@ from termlake.llm.documents import ROW_KEY, keyed
 from termlake.llm.repeated_keys import Records, records_with_repeated_key
 from termlake.llm.segments import Segmenter
 from termlake.llm.suffix_groups import suffix_arrays
-from termlake.llm.texts import Texts, in_portions
+from termlake.llm.texts import PORTION_BYTES, Texts, in_portions
 from termlake.operators.joins import join_lookup
 from termlake.scratch import Scratch
 
@@ -146,8 +146,10 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_portions(batches):
         texts, wanted = Texts.of(batch["text"]), pa.RecordBatch.from_struct_array(batch["wanted"].flatten())
         starts = np.repeat(texts.offsets[:-1], batch["wanted"].value_lengths()) + wanted["start"].to_numpy()
-        contents = texts.excerpts(starts, wanted["length"].to_numpy()).arrow().cast(pa.binary())
-        yield wanted.drop_columns(["start", "length"]).append_column("text", contents)
+        lengths = wanted["length"].to_numpy()
+        for some in portions(lengths, PORTION_BYTES):
+            contents = texts.excerpts(starts[some], lengths[some]).arrow().cast(pa.binary())
+            yield wanted[some].drop_columns(["start", "length"]).append_column("text", contents)
 
 
 def _compare_groups(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -200,10 +202,10 @@ def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         starts, ends = union_of_spans(*((rows << 32) | bound.to_numpy() for bound in bounds))
         rows, starts, ends = starts >> 32, starts & 0xFFFFFFFF, ends & 0xFFFFFFFF
         span_offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
-        kept = Texts(
-            np.delete(texts.data, ranges(texts.offsets[rows] + starts, ends - starts)),
-            texts.offsets - offsets_of(ends - starts)[span_offsets],
-        )
+        edges = np.column_stack((starts, ends)) + texts.offsets[rows, None]
+        stretches = np.diff(edges.ravel(), prepend=0, append=len(texts.data))
+        stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
+        kept = Texts(texts.data[stays], texts.offsets - offsets_of(ends - starts)[span_offsets])
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
