@@ -33,7 +33,7 @@ class QualityRules:
 
     min_words: int = 50
     max_short_repeat_percent: int = 50
-    min_repeat_words: int = 8
+    min_repeat_words: int = 15
     max_covered_percent: int = 35
     max_repeat_words: int = 200
 

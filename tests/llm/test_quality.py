@@ -49,6 +49,11 @@ def test_each_limit_rejects_only_beyond_it(spark):
     assert [(row.n_repeats, row.longest_repeat) for row in report[:4]] == [(2, 35), (2, 36), (2, 200), (2, 201)]
 
 
+def test_a_short_text_whose_header_returns_as_its_footer_is_kept(spark):
+    text = "\n".join([prose(1, 13), prose(2, 35), prose(1, 13)])
+    assert keep_quality(corpus(spark, [(1, text)])).count() == 1
+
+
 def test_kept_rows_keep_all_their_columns(spark):
     docs = corpus(spark, odd_rows())
     kept = keep_quality(docs)
