@@ -17,7 +17,7 @@ from termlake.sources.tables import BATCH, DD_INSTANCE, DD_SCHEMA, TEXT, Run, la
 def run_fields(spark: SparkSession, feeds: Mapping[str, DataFrame], runs: Iterable[Run]) -> DataFrame:
     """One row per run and top-level column of its feed, whatever the column's type."""
     fields = [(*run, name) for run in runs for name in feeds[run.feed_name].columns]
-    return metadata_frame(spark, fields, layout(feed_name=TEXT, ts=TEXT, field_name=TEXT))
+    return metadata_frame(spark, fields, layout(feed_name=TEXT, ts=TEXT, field_name=TEXT)).coalesce(1)
 
 
 def schema_dictionary(fields: DataFrame, matcher: Matcher) -> DataFrame:

@@ -32,6 +32,11 @@ def dominant_ontologies(dictionary: DataFrame, per: Sequence[str] = RUN_FIELD) -
     return top_rows(ontology_weights(dictionary, per), per, heaviest_first())
 
 
+def dominant_by_run(dictionary: DataFrame) -> DataFrame:
+    """:func:`dominant_ontologies` of each run and field, with a run's few rows together in one task."""
+    return top_rows(ontology_weights(dictionary).repartition("feed_name", "ts"), RUN_FIELD, heaviest_first())
+
+
 def weight_breakdown(dictionary: DataFrame) -> DataFrame:
     """Every ontology of every run and field, with its distinct values, share and rank."""
     return (

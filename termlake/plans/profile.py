@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 from functools import partial, reduce
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from termlake.checkpoints import Measured, measure
 from termlake.operators import indicators
 from termlake.operators.dictionary import instance_dictionary, run_fields, schema_dictionary
-from termlake.operators.dominance import RUN_FIELD, dominant_ontologies
+from termlake.operators.dominance import RUN_FIELD, dominant_by_run
 from termlake.operators.fields import DEFAULT_RULE, FieldRule
 from termlake.operators.indicators import Memory, Scope, by_batch
 from termlake.operators.matchers import Matcher
@@ -193,7 +193,7 @@ class Profiler:
         self._store(DD_INSTANCE, instance_dictionary(_rows_of(feeds, runs), self.matcher, self.options.rule), runs)
 
     def _store_dominance(self, feeds: Feeds, runs: Sequence[Run]) -> None:
-        self._store(DOMINANT_ONTOLOGY, dominant_ontologies(self._dictionary(runs)), runs)
+        self._store(replace(DOMINANT_ONTOLOGY, clustered=True), dominant_by_run(self._dictionary(runs)), runs)
 
     def _store_indicators(self, feeds: Feeds, runs: Sequence[Run], settled: Sequence[Run] = ()) -> None:
         """Also judges again those ``settled`` runs that come after one of ``runs``."""

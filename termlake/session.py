@@ -43,6 +43,8 @@ def build_local_session(cores: int, settings: Mapping[str, str] | None = None) -
     sized = {
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.buffer.pageSize": "2m",
         "spark.ui.showConsoleProgress": "false",
     }
