@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from termlake.checkpoints import new_folder
 from termlake.sources import files
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Nothing reads a step's shuffle once its table is written, but Spark would keep it until a garbage collection. And
+# it would hand Python ten thousand documents at a time, each batch held on both sides outside the heap.
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 _setting_lock = threading.Lock()
 
@@ -45,20 +50,21 @@ class Scratch:
 
 def _stored(frame: DataFrame, folder: str) -> DataFrame:
     spark = frame.sparkSession
-    with _shuffle_files_released(spark):
+    with _step_settings(spark):
         frame.write.parquet(folder, compression="zstd")
     return spark.read.schema(frame.schema).parquet(folder)
 
 
 @contextmanager
-def _shuffle_files_released(spark: SparkSession) -> Iterator[None]:
-    """Nothing reads a step's shuffle once its table is written, but Spark would keep it until a garbage collection."""
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    """Of steps that overlap in time, the one that changed a setting puts it back."""
     with _setting_lock:
-        was_off = spark.conf.get(SHUFFLE_CLEANUP) == "false"
-        spark.conf.set(SHUFFLE_CLEANUP, "true")
+        changed = {name: old for name, value in STEP_SETTINGS.items() if (old := spark.conf.get(name)) != value}
+        for name in changed:
+            spark.conf.set(name, STEP_SETTINGS[name])
     try:
         yield
     finally:
-        if was_off:
-            with _setting_lock:
-                spark.conf.set(SHUFFLE_CLEANUP, "false")
+        with _setting_lock:
+            for name, old in changed.items():
+                spark.conf.set(name, old)

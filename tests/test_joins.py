@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from termlake.checkpoints import CHECKPOINT_SETTING, measure, pin, shared_folder
 from termlake.operators.joins import BROADCAST_SETTING, Sieve, fits_broadcast, join_lookup, salted_join
 from termlake.operators.spreading import even_ranges
+from termlake.scratch import STEP_SETTINGS, Scratch
+from termlake.sources import files
 from tests.support import frame, plan_of, rows_of, settings
 
 
@@ -94,3 +96,13 @@ def test_a_cluster_uses_the_folder_it_names():
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(cluster_session({}))
+
+
+def test_scratch_tables_go_with_their_block_but_results_and_settings_stay(spark):
+    before = {name: spark.conf.get(name) for name in STEP_SETTINGS}
+    with Scratch(spark) as scratch:
+        step = scratch.table(spark.range(3))
+        result = scratch.result(step.selectExpr("sum(id) AS total"))
+    assert rows_of(result) == [(3,)]
+    assert not any(files.exists(spark, path) for path in step.inputFiles())
+    assert {name: spark.conf.get(name) for name in STEP_SETTINGS} == before
