@@ -23,10 +23,10 @@ from termlake.session import shuffle_partitions
 Records = Mapping[str, np.ndarray]
 Fields = Mapping[str, type]
 
-RECORDS_AT_ONCE = 1 << 20
+RECORDS_AT_ONCE = 1 << 19
 BUCKETS_PER_TASK = 4
 # A task deals its records to this many places at most, so that blocks stay large. More buckets take further hops.
-MAX_ROUTES = 8192
+MAX_ROUTES = 16_384
 
 
 def records_with_repeated_key(
