@@ -91,8 +91,9 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each document repeats itself, and whether it is kept."""
-    return judge_quality(_documents(spark, data_dir))
+    """Each document's base measures and whether it is kept, followed by the measures of its long repeats."""
+    judged, repeats = judge_quality(_documents(spark, data_dir)), ("n_repeats", "n_covered_words", "longest_repeat")
+    return judged.select(*judged.drop(*repeats).columns, *repeats)
 
 
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,7 @@ def test_the_report_equals_brute_force(spark, tmp_path):
     rows = sample_rows() + odd_rows() + [(2000, "a b\n\na b\n \n \na b\r\na b #<$>")]
     report = queries.quality_rules(spark, lake_of(spark, tmp_path, rows))
     assert_same_rows(report.select(COMPARED), (judged(*row) for row in rows))
+    assert report.columns[:8] == [name for name in COMPARED if name != "n_covered_words"]
     assert "Exchange" not in plan_of(report)
 
 
