@@ -59,9 +59,11 @@ def write_token_shards(
 ) -> TokenShards:
     """Encode every text, append ``end_id`` to each, and store them by ascending ``doc_id`` in a new folder.
 
-    Ids take two bytes where the vocabulary allows, else four. A shard takes about ``shard_bytes`` of
-    text. A null or empty text is just the end id. Rows that share an id are all stored, in the order of their
-    texts, and rows without one are left out, since no reader could name them. An empty corpus has no shards.
+    Ids take two bytes where the vocabulary allows, else four. A shard takes about ``shard_bytes`` of text; for a corpus
+    of many terabytes, raise that to keep the number of shards and tasks in the tens of thousands.
+
+    A null or empty text is just the end id. Rows that share an id are all stored, in the order of their texts, and
+    rows without one are left out, since no reader could name them. An empty corpus has no shards.
 
     Every attempt of a task writes a file of its own, and the manifest, which comes last, lists only those of the
     attempts that succeeded. So a lost executor leaves no more than a stray file, which no reader opens.
