@@ -15,7 +15,7 @@ from functools import partial
 from itertools import accumulate, chain
 from pathlib import Path
 from typing import NamedTuple
-from urllib.parse import urlsplit
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,9 @@ DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
 READ_BYTES = 2 << 20
 
+# Hadoop's schemes for file systems that PyArrow knows by another.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 class Shard(NamedTuple):
     """An entry of the manifest. ``start`` is the number of tokens in the shards before it."""
@@ -55,18 +58,23 @@ class TokenShards(NamedTuple):
 
 
 def write_token_shards(
-    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 0, shard_bytes: int = 64 << 20
+    docs: DataFrame,
+    folder: str,
+    tokenizer_file: str,
+    end_id: int = 0,
+    shard_bytes: int = 64 << 20,
+    max_shards: int = 1 << 16,
 ) -> TokenShards:
     """Encode every text, append ``end_id`` to each, and store them by ascending ``doc_id`` in a new folder.
 
-    Ids take two bytes where the vocabulary allows, else four. A shard takes about ``shard_bytes`` of text; for a corpus
-    of many terabytes, raise that to keep the number of shards and tasks in the tens of thousands.
+    Ids take two bytes where the vocabulary allows, else four. A shard takes about ``shard_bytes`` of text, or more
+    where that would make over ``max_shards``. So the manifest, which every reader holds, is small at any scale.
 
     A null or empty text is just the end id. Rows that share an id are all stored, in the order of their texts, and
     rows without one are left out, since no reader could name them. An empty corpus has no shards.
 
-    Every attempt of a task writes a file of its own, and the manifest, which comes last, lists only those of the
-    attempts that succeeded. So a lost executor leaves no more than a stray file, which no reader opens.
+    Every attempt of a task writes a file of its own, and the manifest, which appears last and whole, lists only those
+    of the attempts that succeeded. So a lost executor leaves no more than a stray file, which no reader opens.
     """
     spark = docs.sparkSession
     folder = files.absolute(spark, folder)
@@ -81,7 +89,7 @@ def write_token_shards(
     written = (
         docs.select(F.col("doc_id").cast("long"), "text")
         .where("doc_id IS NOT NULL")
-        .repartitionByRange(1 + text_bytes // shard_bytes, "doc_id")
+        .repartitionByRange(min(1 + text_bytes // shard_bytes, max_shards), "doc_id")
         .sortWithinPartitions("doc_id", "text")
         .withColumn("text", F.make_valid_utf8("text"))
         .mapInArrow(write, "name string, first_id long, last_id long, n_documents long, n_tokens long")
@@ -90,17 +98,13 @@ def write_token_shards(
     starts = accumulate((entry.n_tokens for entry in written), initial=0)
     shards = [Shard(*entry, start)._asdict() for entry, start in zip(written, starts)]
     manifest = {"tokenizer": Path(tokenizer_file).name, "id_type": id_type, "end_id": end_id, "shards": shards}
-    file_system, path = _locate(folder, MANIFEST)
-    with file_system.open_output_stream(path) as sink:
-        sink.write(json.dumps(manifest, indent=1).encode())
+    files.write_text(spark, f"{folder}/{MANIFEST}", json.dumps(manifest, indent=1))
     return open_token_shards(spark, folder)
 
 
 def open_token_shards(spark: SparkSession, folder: str) -> TokenShards:
     folder = files.absolute(spark, folder)
-    file_system, path = _locate(folder, MANIFEST)
-    with file_system.open_input_stream(path) as source:
-        manifest = json.load(source)
+    manifest = json.loads(files.read_text(spark, f"{folder}/{MANIFEST}"))
     return TokenShards(folder, manifest["id_type"], tuple(Shard(**shard) for shard in manifest["shards"]))
 
 
@@ -132,7 +136,7 @@ def read_tokens(stored: TokenShards, wanted: DataFrame) -> DataFrame:
 
 
 def _read_shard(stored: TokenShards, shard: Shard, wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    file_system, path = _locate(stored.folder, shard.name)
+    file_system, path = fs.FileSystem.from_uri(arrow_uri(f"{stored.folder}/{shard.name}"))
     with file_system.open_input_file(path) as source:
         reader = FrameReader(source)
         doc_ids = np.frombuffer(reader.note, "<i8")
@@ -159,7 +163,7 @@ def _write_shard(
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
     encoder, doc_ids, n_tokens = Encoder(definition), [], 0
     end = np.array(end_id, id_type).tobytes()
-    file_system, path = _locate(folder, name)
+    file_system, path = fs.FileSystem.from_uri(arrow_uri(f"{folder}/{name}"))
     with file_system.open_output_stream(path, compression=None, buffer_size=READ_BYTES) as sink:
         writer = FrameWriter(sink)
         for batch in chain([first], rows):
@@ -173,8 +177,7 @@ def _write_shard(
     yield pa.RecordBatch.from_pylist([entry])
 
 
-def _locate(folder: str, name: str) -> tuple[fs.FileSystem, str]:
-    """PyArrow's file system and path for a file in a folder as Hadoop spells it, which is without escapes."""
-    if urlsplit(folder).scheme == "file":
-        return fs.LocalFileSystem(), f"{folder.removeprefix('file:')}/{name}"
-    return fs.FileSystem.from_uri(f"{folder}/{name}")
+def arrow_uri(path: str) -> str:
+    """PyArrow's spelling of an absolute path as Hadoop spells it, which is without escapes."""
+    scheme, _, place = path.partition(":")
+    return f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(place, safe='/:@')}"

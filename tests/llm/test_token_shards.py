@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from termlake.llm import queries
 from termlake.llm.seekable import CorruptFile, FrameReader, FrameWriter
 from termlake.llm.texts import Texts
-from termlake.llm.token_shards import open_token_shards, read_all_tokens, read_tokens, write_token_shards
+from termlake.llm.token_shards import arrow_uri, open_token_shards, read_all_tokens, read_tokens, write_token_shards
 from termlake.llm.tokenizing import Encoder
 from tests.llm.corpora import assert_same_rows, corpus, lake_of, odd_rows, prose, sample_rows
 from tests.support import frame
@@ -88,6 +88,26 @@ def test_readers_touch_only_the_requested_frames_and_no_stray_file(spark, tmp_pa
         write_token_shards(corpus(spark, rows), str(folder), TOKENIZER_FILE)
 
 
+def test_shards_grow_where_there_would_be_too_many(spark, tmp_path):
+    folder, rows = str(tmp_path / "50% of é?"), [(number, prose(number, 50)) for number in range(40)]
+    stored = write_token_shards(corpus(spark, rows), folder, TOKENIZER_FILE, shard_bytes=100, max_shards=2)
+    assert len(stored.shards) == 2
+    expected = [(doc_id, ids_of(text).tobytes()) for doc_id, text in rows]
+    assert_same_rows(read_all_tokens(spark, stored).select("doc_id", "ids"), expected)
+
+
+@pytest.mark.parametrize(
+    ("path", "uri"),
+    [
+        ("s3a://bucket/run 1/shard", "s3://bucket/run%201/shard"),
+        ("hdfs://host:8020/50%/shard", "hdfs://host:8020/50%25/shard"),
+        ("abfss://container@account/shard", "abfss://container@account/shard"),
+    ],
+)
+def test_hadoop_paths_are_respelled_for_arrow(path, uri):
+    assert arrow_uri(path) == uri
+
+
 def test_a_plain_decoder_reads_a_seekable_file():
     stored = seekable_file(b"one", b"", b"three" * 99)
     decoder = zstandard.ZstdDecompressor().stream_reader(io.BytesIO(stored), read_across_frames=True)
