@@ -16,7 +16,6 @@ from termlake.operators.ranking import position
 from termlake.operators.spans import MAX_WORDS, distinct_texts, phrase_labels, with_text_ids, word_runs
 from termlake.operators.spreading import deal_out
 from termlake.operators.terms import best_labels, term_index, with_match_key
-from termlake.sources.lake import list_runs
 from termlake.sources.tables import BATCH
 
 BLOCK_CONCEPTS = 256
@@ -27,25 +26,30 @@ def subject_concepts(feeds: Mapping[str, DataFrame], classes: DataFrame, subject
 
     Batches and feeds are numbered, because Spark has to sort its input to aggregate anything but numbers.
     """
-    batches = F.lit(sorted({run.ts for run in list_runs(feeds)})).cast("array<string>")
+    feeds = {name: feed.withColumn(BATCH, F.col(BATCH).cast("string")) for name, feed in feeds.items()}
+    batches = across_feeds(feeds, lambda feed: feed.select(BATCH)).select(BATCH).distinct().orderBy(BATCH)
+    batches = measure(batches.withColumn("batch_no", F.monotonically_increasing_id()))
 
     def subject_cells(feed: DataFrame) -> DataFrame:
-        numbered = feed.withColumn("_batch_no", F.array_position(batches, F.col(BATCH).cast("string")).cast("int"))
-        return cells(numbered.dropna(subset=[subject]), text_fields(feed), [subject, "_batch_no"])
+        return cells(feed.dropna(subset=[subject]), text_fields(feed), [subject, BATCH])
 
     feed_no = F.array_position(F.lit(list(feeds)), F.col("feed_name")) - 1
     values = with_match_key(across_feeds(feeds, subject_cells)).withColumn("feed_no", feed_no)
     best = best_labels(term_index(classes)).select("match_key", "class_uri")
-    return (
-        join_lookup(values.select(subject, "feed_no", "_batch_no", "match_key"), best, ["match_key"])
+    matched = join_lookup(values.select(subject, "feed_no", BATCH, "match_key"), best, ["match_key"])
+    index = (
+        join_lookup(matched, batches, [BATCH], "left", costly=True)
         .groupBy(subject, "class_uri")
         .agg(
             F.count("*").alias("cells"),
             count_members("feed_no", len(feeds)).alias("feed_count"),
-            F.element_at(batches, F.min("_batch_no")).alias("first_dttm"),
-            F.element_at(batches, F.max("_batch_no")).alias("last_dttm"),
+            F.min("batch_no").alias("first"),
+            F.max("batch_no").alias("last"),
         )
     )
+    for end in ("first", "last"):
+        index = join_lookup(index, batches.narrowed(batches.rows.toDF(f"{end}_dttm", end)), [end], "left", costly=True)
+    return index.select(subject, "class_uri", "cells", "feed_count", "first_dttm", "last_dttm")
 
 
 def phrase_classes(classes: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
