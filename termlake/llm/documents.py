@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termlake.checkpoints import measure
+from termlake.operators.joins import join_lookup
+
 ROW_KEY = ["row_id", "row_variant"]
 
 
@@ -21,3 +26,21 @@ def keyed(docs: DataFrame, *columns: Column | str) -> DataFrame:
 def whole_row() -> Column:
     """All columns as the struct ``document``, inside which their names cannot clash with any others."""
     return F.struct("*").alias("document")
+
+
+def one_row_each(
+    rows: DataFrame, keys: DataFrame, chosen: DataFrame, store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """One of the :func:`keyed` ``rows`` for each key that is ``chosen``. ``keys`` holds the key of every row.
+
+    Most rows are chosen and occur once, so only the exceptions are listed, in a table that ``store`` keeps. As long as
+    that can be broadcast, no text moves but those of repeated rows.
+    """
+    marked = keys.selectExpr(*ROW_KEY, "false AS is_chosen").union(chosen.selectExpr(*ROW_KEY, "true"))
+    counted = marked.groupBy(ROW_KEY).agg(F.bool_or("is_chosen").alias("stays"), F.expr("count_if(NOT is_chosen) AS n"))
+    exceptions = measure(counted.where("n > 1 OR NOT stays").drop("n"), store, repeated=F.count_if("stays"))
+    single = join_lookup(rows, exceptions, ROW_KEY, "left_anti")
+    if not exceptions.figures["repeated"]:
+        return single
+    repeated = join_lookup(rows, exceptions.narrowed(exceptions.rows.where("stays")), ROW_KEY, "left_semi")
+    return single.unionByName(repeated.dropDuplicates(ROW_KEY))

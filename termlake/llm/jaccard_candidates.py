@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from termlake.checkpoints import Measured, measure
 from termlake.llm.arrays import lists, structs
-from termlake.llm.documents import ROW_KEY, keyed
+from termlake.llm.documents import ROW_KEY, keyed, one_row_each
 from termlake.llm.partenum import PartEnum
 from termlake.llm.repeated_keys import Records, records_with_repeated_key
 from termlake.llm.shingles import Similarity
@@ -31,12 +31,14 @@ SIGNATURE_FIELDS = {"key": np.int64, "doc_id": np.int64, "band": np.int8, "part"
 class Candidates:
     """Who may be linked to whom. Of the documents with equal sets only the first, their representative, takes part.
 
+    - ``row_keys``: the ``ROW_KEY`` of each row that has an id, repeats kept
     - ``members``: each ``doc_id``, the ``row_variant`` of its text, the ``size`` of its set, and its ``representative``
     - ``entries``: a representative's ``doc_id`` and ``size`` in a ``bucket``. Every linked pair shares a bucket in
       which the ``room`` of both is at least their overlap.
     - ``sets``: the ``shingles`` of each ``doc_id`` that has an entry
     """
 
+    row_keys: DataFrame
     members: DataFrame
     entries: DataFrame
     sets: DataFrame
@@ -52,9 +54,8 @@ def find_candidates(docs: DataFrame, similarity: Similarity, scratch: Scratch) -
     members = _members(summaries, scratch)
     representatives = members.rows.where("doc_id = representative").withColumn("row_id", F.col("doc_id"))
 
-    copies = measure(summaries.select(ROW_KEY).subtract(representatives.select(ROW_KEY)), scratch.table)
     shared = records_with_repeated_key(
-        join_lookup(rows, copies, ROW_KEY, "left_anti"),
+        one_row_each(rows, summaries, representatives, scratch.table),
         partial(_signatures, similarity=similarity, scheme=scheme),
         SIGNATURE_FIELDS,
         members.figures["signatures"] or 0,
@@ -68,7 +69,7 @@ def find_candidates(docs: DataFrame, similarity: Similarity, scratch: Scratch) -
     sets = scratch.table(texts.select(F.col("row_id").alias("doc_id"), "is_crowded", shingles))
 
     entries = scratch.table(_small_buckets(kept).union(_divided(sets.where("is_crowded"), similarity, scratch)))
-    return Candidates(members.rows.drop("signatures"), entries, sets.drop("is_crowded"))
+    return Candidates(summaries.select(ROW_KEY), members.rows.drop("signatures"), entries, sets.drop("is_crowded"))
 
 
 def _members(summaries: DataFrame, scratch: Scratch) -> Measured:
