@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlake.checkpoints import measure
-from termlake.llm.documents import ROW_KEY, keyed, whole_row
+from termlake.llm.documents import keyed, one_row_each, whole_row
 from termlake.llm.jaccard_candidates import Candidates, find_candidates
 from termlake.llm.shingles import Similarity
 from termlake.operators.graphs import connected_components
+from termlake.operators.joins import join_lookup
 from termlake.scratch import Scratch
 
 # A bucket's documents of one size are compared with others in tiles of about this many.
@@ -42,38 +43,47 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     central document, which joins up most of a family. After that, only pairs that are still apart are compared.
     A document without words is a group of its own.
     """
-    return _groups(docs, similarity).drop("row_variant")
+    with Scratch(docs.sparkSession) as scratch:
+        members = _grouped(find_candidates(docs, similarity, scratch), similarity, scratch)
+        return scratch.result(members.selectExpr("doc_id", "size AS n_shingles", "component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The first document of each of the :func:`near_duplicate_groups`, as one row with all its columns."""
-    firsts = _groups(docs, similarity).where("doc_id = component_id").withColumnRenamed("doc_id", "row_id")
-    return keyed(docs, whole_row()).join(firsts, ROW_KEY, "left_semi").dropDuplicates(ROW_KEY).select("document.*")
-
-
-def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    rows = keyed(docs.where(F.col("doc_id").isNotNull()), whole_row())
     with Scratch(docs.sparkSession) as scratch:
         candidates = find_candidates(docs, similarity, scratch)
-        stars = scratch.table(_pairs_with_centres(candidates.entries, similarity, scratch))
-        links = scratch.table(_verified(stars, candidates, similarity))
-        groups = connected_components(links)
-
-        remaining = _pairs_still_apart(_labelled(candidates.entries, groups, "doc_id"), similarity, scratch)
-        untried = remaining.subtract(stars.select(F.least("source", "target"), F.greatest("source", "target")))
-        further = measure(_verified(untried, candidates, similarity), scratch.table)
-        if not further.is_empty:
-            groups = connected_components(further.rows.select("source", "target").union(groups))
-
-        members = scratch.table(_labelled(candidates.members, groups, "representative"))
-        firsts = scratch.table(members.groupBy("component").agg(F.min("doc_id").alias("component_id")))
-        named = members.join(firsts, "component")
-        return scratch.result(named.selectExpr("doc_id", "size AS n_shingles", "component_id", "row_variant"))
-
-
-def _labelled(rows: DataFrame, groups: DataFrame, id_column: str) -> DataFrame:
-    """With the ``component`` of each row's document, which is the document itself if it has no link."""
-    joined = rows.join(groups.withColumnRenamed("node", id_column), id_column, "left")
-    return joined.withColumn("component", F.coalesce("component", id_column))
+        members = _grouped(candidates, similarity, scratch)
+        firsts = members.where("doc_id = component_id").withColumnRenamed("doc_id", "row_id")
+        return one_row_each(rows, candidates.row_keys, firsts, scratch.result).select("document.*")
+
+
+def _grouped(candidates: Candidates, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """The members with their ``component_id``. That is always a representative, so it is found among those alone."""
+    groups = _components(candidates, similarity, scratch)
+    firsts = measure(groups.groupBy("component").agg(F.min("node").alias("component_id")), scratch.table)
+    later = join_lookup(groups, firsts, ["component"]).where("node <> component_id")
+    later = measure(later.selectExpr("node AS representative", "component_id"), scratch.table)
+    members = join_lookup(candidates.members, later, ["representative"], "left")
+    return members.withColumn("component_id", F.coalesce("component_id", "representative"))
+
+
+def _components(candidates: Candidates, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """Each representative that has a link, as ``node``, and its ``component``."""
+    stars = scratch.table(_pairs_with_centres(candidates.entries, similarity, scratch))
+    links = scratch.table(_verified(stars, candidates, similarity))
+    groups = connected_components(links)
+
+    remaining = _pairs_still_apart(_labelled(candidates.entries, groups), similarity, scratch)
+    untried = remaining.subtract(stars.select(F.least("source", "target"), F.greatest("source", "target")))
+    further = measure(_verified(untried, candidates, similarity), scratch.table)
+    return groups if further.is_empty else connected_components(further.rows.select("source", "target").union(groups))
+
+
+def _labelled(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """With the ``component`` of each entry's document, which is the document itself if it has no link."""
+    joined = entries.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    return joined.withColumn("component", F.coalesce("component", "doc_id"))
 
 
 def _as_other(entries: DataFrame) -> DataFrame:

@@ -6,12 +6,13 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from termlake.llm import jaccard, queries, repeated_keys
+from termlake.llm import jaccard, jaccard_candidates, queries, repeated_keys
 from termlake.llm.documents import keyed
 from termlake.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from termlake.llm.repeated_keys import records_with_repeated_key
 from termlake.llm.shingles import Similarity
 from tests.llm.corpora import assert_same_rows, corpus, lake_of, odd_rows, prose, sample_rows, words
+from tests.support import plan_of
 
 
 def shingle_sets(rows, width=5):
@@ -85,7 +86,7 @@ def test_every_link_between_different_sets_is_listed(spark, similarity):
     assert_same_rows(members, [(doc_id, len(sets[doc_id]), first[doc_id]) for doc_id in sets])
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays(spark, either_join):
     rows = [(3, prose(1, 100)), (2, prose(1, 99)), (2, prose(1, 99)), (None, prose(2, 9)), (4, None), (5, None)]
     rows += [(2, "a shorter text under the same id")] * 3
     docs = corpus(spark, rows)
@@ -94,6 +95,25 @@ def test_one_row_of_each_group_stays(spark):
     assert_same_rows(kept.select("doc_id", "text"), [(2, prose(1, 99)), (4, None), (5, None)])
 
 
+def test_the_documents_that_stay_are_not_shuffled(spark, tmp_path):
+    rows = [(4, prose(1, 100)), (3, prose(1, 100)), (2, prose(1, 99)), (1, prose(2, 100))]
+    kept = drop_near_duplicates(spark.read.parquet(f"{lake_of(spark, tmp_path, rows)}/documents.parquet"))
+    assert ") Exchange" not in plan_of(kept)
+    assert_same_rows(kept.select("doc_id", "text"), rows[2:])
+
+
+def test_a_row_that_is_repeated_very_often_gets_signatures_once(spark, monkeypatch):
+    rows, signed = [(2, prose(1, 100))] * 2000 + [(1, prose(1, 99)), (3, prose(2, 100))], []
+
+    def counting(texts, *others):
+        signed.append(texts.count())
+        return records_with_repeated_key(texts, *others)
+
+    monkeypatch.setattr(jaccard_candidates, "records_with_repeated_key", counting)
+    assert_same_rows(near_duplicate_groups(corpus(spark, rows)), groups(rows))
+    assert signed == [3]
+
+
 @pytest.mark.parametrize("max_routes", [1000, 3], ids=["one hop", "three hops"])
 def test_repeated_keys_are_found_within_and_across_tasks(spark, monkeypatch, max_routes):
     monkeypatch.setattr(repeated_keys, "MAX_ROUTES", max_routes)
