@@ -18,7 +18,9 @@ VISIBLE_ASCII, ASCII_LETTER, SENTENCE_MARK = map(byte_class, (rb"[!-~]", rb"[A-Z
 
 BYTES_PER_CALL = 2048
 # Common pieces come early, so nothing is ever forgotten to make room.
-MAX_REMEMBERED_BYTES = 6 << 20
+MAX_REMEMBERED_BYTES = 16 << 20
+# What Python needs for a remembered piece besides its spelling and ids, which is far more than those.
+ENTRY_BYTES = 128
 
 
 class Encoder:
@@ -60,9 +62,10 @@ class Encoder:
         is_new = known.is_null().to_numpy(zero_copy_only=False)
         new = Texts.of(pieces.filter(is_new))
         encoded = self._encode_pieces(new).arrow()
-        if self._remembered_bytes + len(new.data) <= MAX_REMEMBERED_BYTES:
+        needed = len(new.data) + encoded.nbytes + ENTRY_BYTES * len(new)
+        if self._remembered_bytes + needed <= MAX_REMEMBERED_BYTES:
             self._remembered.update(zip(spellings[is_new], encoded.to_numpy(zero_copy_only=False)))
-            self._remembered_bytes += len(new.data)
+            self._remembered_bytes += needed
         packed = Texts.of(pc.replace_with_mask(known, is_new, encoded))
         return lists(packed.data.view(np.uint32), packed.offsets // 4)
 
