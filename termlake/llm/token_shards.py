@@ -27,6 +27,7 @@ from termlake.llm.arrays import changes, offsets_of, portions, runs
 from termlake.llm.seekable import FrameReader, FrameWriter
 from termlake.llm.texts import Texts, in_portions
 from termlake.llm.tokenizing import Encoder
+from termlake.scratch import Scratch
 from termlake.sources import files
 
 MANIFEST = "manifest.json"
@@ -86,15 +87,17 @@ def write_token_shards(
     id_type = "<u2" if max(Encoder(definition).id_count - 1, end_id) < 1 << 16 else "<u4"
     write = partial(_write_shard, folder=folder, definition=definition, end_id=end_id, id_type=id_type)
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    written = (
+    entries = (
         docs.select(F.col("doc_id").cast("long"), "text")
         .where("doc_id IS NOT NULL")
         .repartitionByRange(min(1 + text_bytes // shard_bytes, max_shards), "doc_id")
         .sortWithinPartitions("doc_id", "text")
         .withColumn("text", F.make_valid_utf8("text"))
         .mapInArrow(write, "name string, first_id long, last_id long, n_documents long, n_tokens long")
-        .collect()
     )
+    # As a scratch step, this hands Python small batches and releases the shuffled texts when it ends.
+    with Scratch(spark) as scratch:
+        written = sorted(scratch.table(entries).collect(), key=lambda entry: entry.first_id)
     starts = accumulate((entry.n_tokens for entry in written), initial=0)
     shards = [Shard(*entry, start)._asdict() for entry, start in zip(written, starts)]
     manifest = {"tokenizer": Path(tokenizer_file).name, "id_type": id_type, "end_id": end_id, "shards": shards}
