@@ -58,7 +58,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 200) -> DataFrame:
         cuts = records_with_repeated_key(texts, cut, CUT_FIELDS, 2 * corpus_bytes // segmenter.anchor_places)
         cuts = scratch.table(cuts.withColumn("copies", F.lit(1)))
         spans = _repeated_spans(texts, cuts, window, segmenter.anchor_places, scratch)
-        spans = scratch.result(spans.groupBy(ROW_KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+        # Repeated rows share a key and each reports the same spans, so a list would grow with their number.
+        spans = scratch.result(spans.groupBy(ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans")))
     schema = StructType([rows.schema["doc_id"], *StructType.fromDDL(RESULT)])
     return rows.join(spans, ROW_KEY, "left").mapInArrow(_without_spans, schema)
 

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from termlake.llm import queries
+from termlake.llm import queries, substring_dedup
 from termlake.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpora import assert_same_rows, corpus, lake_of, odd_rows, prose, sample_rows
 
@@ -44,3 +44,16 @@ def test_keys_that_crowd_at_every_level_lose_nothing(spark, window, without_broa
     rows = [(doc_id, "".join(chance.choices("aé", [6, 1], k=chance.randint(0, 90)))) for doc_id in range(250)]
     found = remove_repeated_passages(corpus(spark, rows), window).orderBy("doc_id").collect()
     assert [(row.doc_id, row.n_bytes, row.removed, row.kept) for row in found] == list(deduplicated(rows, window))
+
+
+def test_the_spans_of_a_row_do_not_grow_with_its_repeats(spark, monkeypatch):
+    rows, cut_out = [(None, prose(1, 100))] * 1000 + [(1, prose(2, 100))], substring_dedup._without_spans
+
+    def checking(batches):
+        for batch in batches:
+            assert max(batch["spans"].value_lengths().fill_null(0).to_pylist()) < 50
+            yield from cut_out([batch])
+
+    monkeypatch.setattr(substring_dedup, "_without_spans", checking)
+    found = remove_repeated_passages(corpus(spark, rows)).orderBy("doc_id").collect()
+    assert [(row.doc_id, row.n_bytes, row.removed, row.kept) for row in found] == list(deduplicated(rows, 200))
