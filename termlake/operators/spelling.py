@@ -10,23 +10,27 @@ whatever its length.
 from __future__ import annotations
 
 import itertools
-import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termlake.checkpoints import measure, pin
+from termlake.checkpoints import Measured, measure, pin
 from termlake.operators.frequencies import CELL, value_frequencies
 from termlake.operators.joins import SIEVE_KEYS, Sieve, join_lookup
 from termlake.operators.ranking import top_rows
-from termlake.operators.spreading import deal_out
+from termlake.operators.spreading import deal_out, tasks_for
 from termlake.operators.terms import LABEL_ORDER, best_labels, with_match_key
 
 MAX_DISTANCE = 2
 SEGMENTS = 8
 
+# Signatures are most of what is shuffled. Two that agree by chance only cost one comparison of texts.
+SIGNATURE_BITS = 48
+
+# The two pieces that a signature leaves out, and how much longer edits have made each.
+Case = tuple[int, int, int, int]
+
 
 def spelling_suggestions(feed: DataFrame, fields: Sequence[str], index: DataFrame) -> DataFrame:
     """For each distinct value whose nearest label is one or two edits away in lower case, that label."""
@@ -42,19 +46,24 @@ def spelling_suggestions(feed: DataFrame, fields: Sequence[str], index: DataFram
 def near_pairs(values: DataFrame, labels: DataFrame) -> DataFrame:
     """Each value's ``match_key`` with every ``label_key`` within ``MAX_DISTANCE`` edits, and their ``distance``.
 
-    Nearly all signatures of a value belong to no label, and are sieved out where they are made. A catalog with more
-    signatures than one sieve can hold is searched in parts. Signatures travel with a number in place of their text.
+    Nearly all signatures of a value belong to no label. If one sieve can hold the labels' signatures, those are dropped
+    where they are made. A larger catalog is searched in parts, one to a task, by a shuffle: a sieve for each part would
+    pass through the driver. Signatures travel with a number in place of their text.
     """
-    values = measure(values.select("match_key", F.monotonically_increasing_id().alias("number")))
-    labels = measure(labels.select("match_key", F.monotonically_increasing_id().alias("number")), count=F.count("*"))
-    parts = 1 + labels.figures["count"] * math.comb(SEGMENTS, MAX_DISTANCE) // SIEVE_KEYS
-
-    def candidates(part: int) -> DataFrame:
-        targets = _signatures(labels.rows, (0,), part, parts).withColumnRenamed("number", "label_number")
-        probes = Sieve(targets, "signature").keep(_signatures(values.rows, (-1, 0, 1), part, parts), "signature")
-        return pin(join_lookup(targets, probes, ["signature"], costly=True).drop("signature").distinct())
-
-    pairs = join_lookup(reduce(DataFrame.union, map(candidates, range(parts))).distinct(), values, ["number"])
+    value_cases, label_cases = _cases((-1, 0, 1)), _cases((0,))
+    probe_count, target_count = values.count() * len(value_cases), labels.count() * len(label_cases)
+    values, labels = _numbered(values, probe_count), _numbered(labels, target_count)
+    probes = _signatures(values.rows, value_cases)
+    targets = _signatures(labels.rows, label_cases).withColumnRenamed("number", "label_number")
+    if target_count < SIEVE_KEYS:
+        probes = Sieve(targets, "signature").keep(probes, "signature")
+    else:
+        parts = tasks_for(probes.sparkSession, probe_count + target_count)
+        known = targets.select("signature").repartition(parts, "signature").hint("shuffle_hash")
+        probes = probes.repartition(parts, "signature").join(known, "signature", "left_semi")
+
+    candidates = pin(join_lookup(targets, probes, ["signature"], costly=True).drop("signature").distinct())
+    pairs = join_lookup(candidates, values, ["number"])
     return (
         join_lookup(pairs, labels.renamed(match_key="label_key", number="label_number"), ["label_number"])
         .select("match_key", "label_key", F.levenshtein("match_key", "label_key", MAX_DISTANCE).alias("distance"))
@@ -62,17 +71,26 @@ def near_pairs(values: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def _signatures(texts: DataFrame, growths: Sequence[int], part: int, parts: int) -> DataFrame:
-    """Hash each text without pieces ``i`` and ``j``, supposing that edits made them longer by ``growths``.
+def _numbered(texts: DataFrame, signatures: int) -> Measured:
+    """Each text with a ``number``, in enough tasks for making that many ``signatures``."""
+    dealt = deal_out(texts.select("match_key"), "match_key", tasks=tasks_for(texts.sparkSession, signatures))
+    return measure(dealt.withColumn("number", F.monotonically_increasing_id()))
 
-    Two edits in one piece are covered by leaving out that piece and its neighbour. Only the signatures of one
-    ``part`` are made; which part a signature is in follows from its pieces and its label's size.
+
+def _cases(growths: Sequence[int]) -> set[Case]:
+    """Every way to leave out two pieces, supposing that edits made them longer by ``growths``.
+
+    Two edits in one piece are covered by leaving out that piece and its neighbour.
     """
-    cases = {
+    return {
         (i, j, i_growth + j_growth, 0) if j == i + 1 else (i, j, i_growth, j_growth)
         for i, j in itertools.combinations(range(SEGMENTS), 2)
         for i_growth, j_growth in itertools.product(growths, repeat=2)
     }
+
+
+def _signatures(texts: DataFrame, cases: set[Case]) -> DataFrame:
+    """Hash each text without the pieces ``i`` and ``j`` of each case."""
     table = ", ".join(f"struct{case}" for case in sorted(cases))
 
     def cut(piece: str) -> str:
@@ -81,11 +99,11 @@ def _signatures(texts: DataFrame, growths: Sequence[int], part: int, parts: int)
     head = f"left(match_key, {cut('i')})"
     middle = f"substring(match_key, {cut('i + 1')} + i_growth + 1, {cut('j')} - {cut('i + 1')})"
     tail = f"right(match_key, size - {cut('j + 1')})"
+    hashed = f"xxhash64(size, i, j, {head}, {middle}, {tail})"
     return (
-        deal_out(texts, "match_key")
-        .selectExpr("*", "length(match_key) AS size")
+        texts.selectExpr("*", "length(match_key) AS size")
         .selectExpr("*", f"inline(array({table})) AS (i, j, i_growth, j_growth)")
         .withColumn("size", F.expr("size - i_growth - j_growth"))
-        .where(f"size > 0 AND pmod(hash(size, i, j), {parts}) = {part}")
-        .selectExpr("number", f"xxhash64(size, i, j, {head}, {middle}, {tail}) AS signature")
+        .where("size > 0")
+        .selectExpr(f"shiftleft({hashed}, {64 - SIGNATURE_BITS}) AS signature", "number")
     )

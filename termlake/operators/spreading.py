@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlake.functions.values import is_nested, quoted
 from termlake.session import shuffle_partitions
 
+# A task can sort or hash this many short rows in a few hundred megabytes.
+ROWS_PER_TASK = 2_000_000
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Enough tasks for each to get ``ROWS_PER_TASK`` rows at most, and no fewer than the session gives a shuffle."""
+    return max(shuffle_partitions(spark), 1 + rows // ROWS_PER_TASK)
+
 
 def salt(rows: DataFrame) -> Column:
     """A number that tells apart the rows of one key, even where they are copies in different input partitions.

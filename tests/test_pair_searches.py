@@ -3,8 +3,10 @@
 import itertools
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from termlake.operators import concepts, spelling
 from termlake.operators.similarity import similar_fields
@@ -43,6 +45,20 @@ def test_no_label_within_two_edits_is_missed_at_any_length(spark, either_join, m
     assert rows_of(found) == sorted(pair for pair in distances if pair[2] <= 2)
 
 
+def test_a_larger_catalog_needs_no_more_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr(spelling, "SIEVE_KEYS", 1000)
+    monkeypatch.setattr(F, "broadcast", Mock(wraps=F.broadcast))
+
+    def broadcasts(size):
+        F.broadcast.reset_mock()
+        labels = spark.range(size).selectExpr("md5(string(id)) AS match_key")
+        values = labels.selectExpr("substring(match_key, 2) AS match_key")
+        assert rows_of(near_pairs(values, labels)) == sorted((label[1:], label, 1) for (label,) in rows_of(labels))
+        return F.broadcast.call_count
+
+    assert broadcasts(160) == broadcasts(40)
+
+
 def test_the_nearest_label_is_suggested_and_known_values_need_none(spark):
     index = term_index(catalog(spark, ("1", "A", "river", ["lives"]), ("2", "B", "Liver")))
     values = ["LIVE", "LIVE", "liver", "rivers!", "kidney", "", None]
