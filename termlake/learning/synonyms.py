@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termlake.checkpoints import Measured, measure, pin
+from termlake.checkpoints import measure, pin
 from termlake.functions.text import or_empty, words
 from termlake.operators.concepts import phrase_classes
-from termlake.operators.joins import join_lookup
+from termlake.operators.joins import Sieve, join_lookup
 from termlake.operators.ranking import top_rows
-from termlake.operators.spans import ANY_LENGTH, MAX_WORDS, distinct_texts, with_text_ids, word_runs
+from termlake.operators.spans import ANY_LENGTH, MAX_WORDS, distinct_texts, runs_of, with_text_ids, word_runs
+from termlake.operators.spreading import deal_out, tasks_for
 
 PASSAGE_WORDS = 200
 
+PASSAGE = ("text_id", "passage")
+HEAD = "array_max(transform(split(phrase, ' '), word -> struct(length(word), word AS text))).text"
 PLACES = "sequence(start_word, start_word + word_count - 1)"
 CHANCE = "1 - pow(1 - share, classes_met / texts)"
 LOG_LIKELIHOOD_RATIO = """shared_texts * ln(confidence / chance)
@@ -31,47 +34,55 @@ def synonym_candidates(
     the confidence must also close ``min_certainty`` of the gap between chance and 1. Every use of every phrase, every
     class and labels of any length count. The result is a list for a curator to review.
     """
-    texts = with_text_ids(distinct_texts(rows, text))
-    runs = word_runs(texts, text, ["text_id"]).drop("total_words")
-    mentions = pin(_in_passages(_mentions(texts, text, runs, classes)))
-    class_texts = mentions.groupBy("class_uri").agg(F.count_distinct("text_id").alias("share"))
-    class_texts = measure(class_texts, total=F.sum("share"))
-    shares = class_texts.narrowed(class_texts.rows.withColumn("share", F.col("share") / class_texts.figures["total"]))
-
-    contexts = pin(_contexts(_in_passages(runs), mentions))
-    usage = contexts.groupBy("phrase").agg(F.count("*").alias("texts"), F.sum(F.size("nearby")).alias("classes_met"))
-    recurring = measure(usage.where("texts > 1"))
+    # Characters stand in for runs of words, of which ordinary text has about half as many.
+    tasks = tasks_for(rows.sparkSession, rows.select(F.sum(F.length(text))).first()[0] or 0)
+    texts = with_text_ids(deal_out(distinct_texts(rows, text), text, tasks=tasks))
+    mentions = pin(_in_passages(_mentions(texts, text, classes, tasks)).drop("phrase"))
+    mentioned = mentions.groupBy("class_uri").agg(F.count_distinct("text_id").alias("class_texts"))
+    mentioned = measure(mentioned.withColumn("class_no", F.monotonically_increasing_id()), total=F.sum("class_texts"))
+
+    passages = pin(_passages(texts, text, mentions, tasks))
+    uses = join_lookup(_free_runs(passages), _typical_phrases(passages, tasks), ["phrase"], tasks=tasks)
+    contexts = pin(_contexts(uses, join_lookup(mentions, mentioned, ["class_uri"]), min_certainty, tasks))
+    usage = contexts.groupBy("phrase").agg(F.sum("classes_met").alias("classes_met"))
     votes = (
-        join_lookup(contexts, recurring, ["phrase"])
-        .select(*usage.columns, F.explode("nearby").alias("class_uri"))
-        .groupBy(*usage.columns, "class_uri")
+        contexts.select("phrase", "texts", F.explode("contenders").alias("class_no"))
+        .groupBy("phrase", "texts", "class_no")
         .agg(F.count("*").alias("shared_texts"))
         .withColumn("confidence", F.expr("shared_texts / texts"))
         .where((F.col("shared_texts") > 1) & (F.col("confidence") >= min_certainty))
+        .join(usage.hint("merge"), "phrase")
     )
     scored = (
-        join_lookup(votes, shares, ["class_uri"], costly=True)
+        join_lookup(votes, mentioned, ["class_no"], costly=True)
+        .withColumn("share", F.col("class_texts") / mentioned.figures["total"])
         .withColumn("chance", F.expr(CHANCE))
         .withColumn("score", F.round(F.expr(LOG_LIKELIHOOD_RATIO), 6))
         .where(F.col("confidence") - F.col("chance") > min_certainty * (1 - F.col("chance")))
         .where(F.col("score") >= min_score)
     )
     return (
-        _best_per_head(scored, recurring)
+        _best_per_head(scored)
         .join(classes.select("class_uri", "pref_label"), "class_uri")
         .where(F.size(F.array_except(words("phrase"), words(or_empty("pref_label")))) > 0)
         .selectExpr("phrase AS candidate", "class_uri", "pref_label", "texts", "confidence", "score")
     )
 
 
-def _mentions(texts: DataFrame, text: str, runs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Every place where a label stands. A run is extended beyond three words only where a longer label starts so."""
-    labels = measure(phrase_classes(classes, ANY_LENGTH))
+def _mentions(texts: DataFrame, text: str, classes: DataFrame, tasks: int) -> DataFrame:
+    """Every place where a label stands. A run is extended beyond three words only where a longer label starts so.
+
+    Labels whose longest word is in no text are set aside first, so that a large catalog clogs no join's sieve.
+    """
+    runs = word_runs(texts, text, ["text_id"]).drop("total_words")
+    vocabulary = Sieve(word_runs(texts, text, [], max_words=1), "phrase")
+    labels = measure(vocabulary.keep(phrase_classes(classes, ANY_LENGTH), F.expr(HEAD)))
     beginnings = labels.rows.select(
         F.substring_index("phrase", " ", MAX_WORDS).alias("phrase"), F.size(F.split("phrase", " ")).alias("word_count")
     )
     beginnings = labels.narrowed(beginnings.where(F.col("word_count") > MAX_WORDS).distinct())
-    starts = join_lookup(runs.drop("word_count"), beginnings, ["phrase"], costly=True)
+    full_runs = runs.where(F.col("word_count") == MAX_WORDS).drop("word_count")
+    starts = join_lookup(full_runs, beginnings, ["phrase"], costly=True, tasks=tasks)
     starts = starts.groupBy("text_id").agg(F.collect_list(F.struct("start_word", "word_count")).alias("at"))
     longer_runs = (
         texts.join(starts, "text_id")
@@ -79,42 +90,84 @@ def _mentions(texts: DataFrame, text: str, runs: DataFrame, classes: DataFrame)
         .select("text_id", "words", F.inline("at"))
         .withColumn("phrase", F.array_join(F.slice("words", "start_word", "word_count"), " "))
     )
-    return join_lookup(runs.unionByName(longer_runs.drop("words")), labels, ["phrase"], costly=True)
+    return join_lookup(runs.unionByName(longer_runs.drop("words")), labels, ["phrase"], costly=True, tasks=tasks)
 
 
-def _best_per_head(scored: DataFrame, recurring: Measured) -> DataFrame:
-    """The phrases that are in at least half the texts of their head, the longest word, and best of all that hold it.
+def _in_passages(runs: DataFrame) -> DataFrame:
+    return runs.withColumn("passage", F.floor((F.col("start_word") - 1) / PASSAGE_WORDS))
 
-    This drops two common words that met by chance, a term with a stray word attached, and a piece of a term.
-    """
-    head = F.expr("array_max(transform(split(phrase, ' '), word -> struct(length(word), word AS text))).text")
-    heads = recurring.narrowed(recurring.rows.selectExpr("phrase AS head", "texts AS head_texts"))
-    with_heads = join_lookup(scored.withColumn("head", head), heads, ["head"], costly=True)
-    typical = with_heads.where("2 * texts >= head_texts").withColumn("word", F.explode(F.split("phrase", " ")))
-    best_first = [F.desc("score"), F.length("phrase").desc(), "phrase", "class_uri"]
-    return top_rows(typical, ["word"], best_first).where("word = head")
 
+def _passages(texts: DataFrame, text: str, mentions: DataFrame, tasks: int) -> DataFrame:
+    """Each passage's ``words`` and the next few that its runs reach, with nulls for those that a label has taken."""
+    piece = f"slice(words, passage * {PASSAGE_WORDS} + 1, {PASSAGE_WORDS + MAX_WORDS - 1})"
+    pieces = f"transform(sequence(0, int((size(words) - 1) DIV {PASSAGE_WORDS})), passage -> {piece})"
+    passages = (
+        texts.select("text_id", words(text).alias("words"))
+        .selectExpr("text_id", f"posexplode_outer({pieces}) AS (passage, piece)")
+        .withColumn("passage", F.col("passage").cast("long"))
+    )
+    # A label that runs over the end of its passage takes words of the next one too.
+    taken = (
+        mentions.selectExpr(*PASSAGE, f"explode({PLACES}) AS place")
+        .selectExpr("text_id", "place", f"array_distinct(array(passage, (place - 1) DIV {PASSAGE_WORDS})) AS passages")
+        .selectExpr("text_id", "place", "explode(passages) AS passage")
+        .groupBy(*PASSAGE)
+        .agg(F.expr(f"collect_set(int(place - 1 - passage * {PASSAGE_WORDS})) AS taken"))
+    )
+    return (
+        passages.repartition(tasks, *PASSAGE)
+        .join(taken.repartition(tasks, *PASSAGE).hint("merge"), list(PASSAGE), "left")
+        .selectExpr(*PASSAGE, "transform(piece, (word, at) -> if(array_contains(taken, at), NULL, word)) AS words")
+    )
 
-def _in_passages(runs: DataFrame) -> DataFrame:
-    return runs.withColumn("passage", F.floor((F.col("start_word") - 1) / PASSAGE_WORDS))
+
+def _free_runs(passages: DataFrame) -> DataFrame:
+    """Every use of a ``phrase`` outside any label, under the passage in which it starts."""
+    runs = runs_of(passages, F.col("words"), PASSAGE)
+    return runs.where(F.col("start_word") <= PASSAGE_WORDS).select(*PASSAGE, "phrase")
 
 
-def _contexts(runs: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Each text's phrases outside any label, with the classes ``nearby`` in any passage that uses them.
+def _typical_phrases(passages: DataFrame, tasks: int) -> DataFrame:
+    """The phrases that are in several ``texts``, and in at least half of those of their head, the longest word.
 
-    A passage has a fixed length, so each use meets a bounded number of classes however long the text is.
+    This drops two common words that met by chance and a term with a stray word attached, which is most runs.
     """
-    passages = mentions.groupBy("text_id", "passage").agg(
-        F.collect_set("class_uri").alias("nearby"), F.expr(f"flatten(collect_list({PLACES})) AS taken")
-    )
-    # A label that runs over the end of its passage takes words of the next one too.
-    overhang = mentions.select("text_id", "passage", F.expr(f"explode({PLACES}) AS place"))
-    overhang = overhang.where(f"place > (passage + 1) * {PASSAGE_WORDS}").selectExpr("text_id", "place AS start_word")
+    in_texts = _free_runs(passages.repartition(tasks, "text_id")).drop("passage").distinct()
+    recurring = pin(in_texts.groupBy("phrase").agg(F.count("*").alias("texts")).where("texts > 1"))
+    heads = recurring.where("NOT contains(phrase, ' ')").selectExpr("phrase AS head", "texts AS head_texts")
+    with_heads = join_lookup(recurring.withColumn("head", F.expr(HEAD)), heads, ["head"])
+    return with_heads.where("2 * texts >= head_texts").select("phrase", "texts")
+
+
+def _contexts(uses: DataFrame, mentions: DataFrame, min_confidence: float, tasks: int) -> DataFrame:
+    """Each text's phrases, with the number of ``classes_met`` in the passages that use them, and the ``contenders``.
+
+    A class shares no more texts with a phrase than it is in. Contenders are the classes met that are in enough texts
+    to reach ``min_confidence``, so a common word has hardly any. A passage has a fixed length, so each use meets a
+    bounded number of classes however long the text is, and it meets them only after the passages are shuffled.
+    """
+    used = uses.groupBy(*PASSAGE).agg(F.collect_set(F.struct("phrase", "texts")).alias("used"))
+    nearby = mentions.groupBy(*PASSAGE).agg(F.collect_set(F.struct("class_no", "class_texts")).alias("nearby"))
+    contenders = F.filter("nearby", lambda met: met["class_texts"] / F.col("texts") >= min_confidence)
     return (
-        join_lookup(runs, overhang, ["text_id", "start_word"], "left_anti", costly=True)
-        .join(passages, ["text_id", "passage"], "left")
-        .where(f"arrays_overlap(taken, {PLACES}) IS NOT TRUE")
-        .groupBy("text_id", "phrase")
-        .agg(F.array_distinct(F.flatten(F.collect_set("nearby"))).alias("nearby"))
+        used.join(nearby.hint("merge"), list(PASSAGE))
+        .repartition(tasks, "text_id")
+        .select("text_id", "nearby", F.inline("used"))
+        .groupBy("text_id", "phrase", "texts")
+        .agg(
+            F.size(_distinct_classes(F.col("nearby"))).alias("classes_met"),
+            _distinct_classes(contenders).alias("contenders"),
+        )
         .drop("text_id")
     )
+
+
+def _distinct_classes(classes: Column) -> Column:
+    return F.array_distinct(F.flatten(F.collect_list(classes["class_no"])))
+
+
+def _best_per_head(scored: DataFrame) -> DataFrame:
+    """The phrases that are the best of all that hold their head. This drops a piece of a term."""
+    by_word = scored.withColumn("head", F.expr(HEAD)).withColumn("word", F.explode(F.split("phrase", " ")))
+    best_first = [F.desc("score"), F.length("phrase").desc(), "phrase", "class_uri"]
+    return top_rows(by_word, ["word"], best_first).where("word = head")

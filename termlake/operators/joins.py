@@ -30,13 +30,19 @@ def fits_broadcast(lookup: Measured) -> bool:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame | Measured, on: Sequence[str], how: str = "inner", costly: bool = False
+    rows: DataFrame,
+    lookup: DataFrame | Measured,
+    on: Sequence[str],
+    how: str = "inner",
+    costly: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which one key may be very common, to a lookup with few rows per key.
 
     The lookup is measured first. A small one is broadcast and ``rows`` are not shuffled at all. A large one
     is joined by a shuffle in which hot keys are salted; finding them takes a pass over ``rows``, which are
-    pinned for it if they are ``costly`` to compute. ``how`` is inner, left, left_semi or left_anti.
+    pinned for it if they are ``costly`` to compute. ``how`` is inner, left, left_semi or left_anti. A caller that
+    knows how many rows there are can give that shuffle its number of ``tasks``.
     """
     if not isinstance(lookup, Measured):
         lookup = measure(lookup)
@@ -44,18 +50,26 @@ def join_lookup(
         return rows.join(F.broadcast(lookup.rows), list(on), how)
     if how in ("inner", "left_semi"):
         rows = Sieve(lookup.rows, *on).keep(rows, *on)
-    return salted_join(pin(rows) if costly else rows, lookup.rows, on, how)
+    return salted_join(pin(rows) if costly else rows, lookup.rows, on, how, tasks)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", tasks: int | None = None
+) -> DataFrame:
     """A shuffle join that spreads each hot key of ``rows`` over several tasks. Only its lookup rows are copied.
 
     A sort-merge join is asked for, because Spark's size estimates overlook exploded rows and it might
     broadcast a side that is known to be too large.
     """
-    salts = _salts_of_hot_keys(rows, on)
+
+    def merged(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
+        if tasks:
+            left, right = left.repartition(tasks, *key), right.repartition(tasks, *key)
+        return left.join(right.hint("merge"), key, how)
+
+    salts = _salts_of_hot_keys(rows, on, tasks or shuffle_partitions(rows.sparkSession))
     if not salts:
-        return rows.join(lookup.hint("merge"), list(on), how)
+        return merged(rows, lookup, list(on))
     hot = F.broadcast(metadata_frame(rows.sparkSession, salts.items(), layout(_hot_key=LONG, _salts=LONG)))
     salt_count = F.expr("coalesce(_salts, 1)")
 
@@ -65,15 +79,15 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
     scattered = with_salt(rows, F.pmod(salt(rows), salt_count))
     copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), salt_count - 1)))
-    return scattered.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    return merged(scattered, copied, [*on, "_salt"]).drop("_salt")
 
 
-def _salts_of_hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+def _salts_of_hot_keys(rows: DataFrame, on: Sequence[str], tasks: int) -> dict[int, int]:
     """Hashes of the keys that fill over half a task, each with the number of such pieces it makes.
 
     There cannot be more of these keys than pieces, so the result is bounded by the task count.
     """
-    pieces = 2 * shuffle_partitions(rows.sparkSession)
+    pieces = 2 * tasks
     counts = rows.groupBy(F.xxhash64(*on).alias("key")).count()
     piece = counts.select(F.greatest(F.sum("count") / pieces, F.lit(1))).scalar()
     return dict(counts.where(F.col("count") > piece).select("key", F.ceil(F.col("count") / piece)).collect())

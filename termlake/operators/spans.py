@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termlake.checkpoints import pin
@@ -37,6 +37,11 @@ def word_runs(texts: DataFrame, text: str, keep: Sequence[str], max_words: int =
     ``start_word`` counts from 1, ``word_count`` is the run's length and ``total_words`` the text's. Each word is
     zipped with those after it, so the cost grows in step with a text's length.
     """
+    return runs_of(texts, words(text), keep, max_words)
+
+
+def runs_of(rows: DataFrame, word_list: Column, keep: Sequence[str], max_words: int = MAX_WORDS) -> DataFrame:
+    """:func:`word_runs` for an array of words. No run includes or crosses a null in it."""
     lengths = range(1, max_words + 1)
     shifted = ", ".join(f"slice(_words, {start}, size(_words))" for start in lengths)
     phrases = (" || ' ' || ".join(f"_window.`{offset}`" for offset in range(length)) for length in lengths)
@@ -44,7 +49,7 @@ def word_runs(texts: DataFrame, text: str, keep: Sequence[str], max_words: int =
     keep = [*keep, "total_words"]
     # With a plain posexplode, Spark infers a filter that splits the text again for each use of its words.
     return (
-        texts.withColumn("_words", words(text))
+        rows.withColumn("_words", word_list)
         .withColumn("total_words", F.size("_words"))
         .selectExpr(*keep, f"arrays_zip({shifted}) AS _windows")
         .selectExpr(*keep, "posexplode_outer(_windows) AS (_offset, _window)")

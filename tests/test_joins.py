@@ -62,6 +62,13 @@ def test_salting_spreads_a_hot_key_over_the_tasks(spark, skewed, without_broadca
         assert largest_share(salted_join(skewed, lookup, ["key"])) < 0.2
 
 
+@pytest.mark.parametrize("key", ["key", "id"], ids=["a hot key", "even keys"])
+def test_a_large_join_is_spread_over_the_tasks_it_is_given(spark, skewed, without_broadcasts, key):
+    joined = join_lookup(skewed, spark.range(6000).toDF(key), [key], tasks=32)
+    assert rows_of(joined, "id", "key") == rows_of(skewed)
+    assert largest_share(joined) < 0.15
+
+
 def test_even_ranges_split_a_hot_key(skewed):
     assert largest_share(even_ranges(skewed, "key")) < 0.35
 

@@ -1,15 +1,17 @@
 """The models, judged on rows that they did not learn from."""
 
+import random
 import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from termlake.checkpoints import measure
 from termlake.learning.ontology_guesser import guess_field_ontologies
 from termlake.learning.service_ranking import predict_service_choices
 from termlake.learning.subject_areas import cluster_feeds
-from termlake.learning.synonyms import synonym_candidates
+from termlake.learning.synonyms import PASSAGE_WORDS, synonym_candidates
 from termlake.operators.spans import phrase_labels
 from termlake.queries import models
 from termlake.queries import sql_parts as sql
@@ -138,6 +140,37 @@ def test_every_use_class_and_label_counts_towards_a_synonym(spark, note, copies)
     assert rows_of(proposed, "candidate", "class_uri") == [("hepar", "organ")]
 
 
+@pytest.mark.parametrize(
+    ("last_word", "next_words", "candidate"),
+    [("willow", "salt", "willow salt"), ("large", "gland hepar liver", "hepar")],
+    ids=["a phrase", "a label"],
+)
+def test_a_term_may_run_over_the_end_of_a_passage(spark, last_word, next_words, candidate):
+    fillers = (" ".join(f"w{number}x{place}" for place in range(PASSAGE_WORDS - 2)) for number in range(10))
+    notes = [f"liver {filler} {last_word} {next_words}" for filler in fillers]
+    notes += [f"patient p{number}" for number in range(200)]
+    classes = catalog(spark, ("organ", "O", "liver", ["large gland"]), ("person", "O", "patient"))
+    proposed = synonym_candidates(frame(spark, "text string", *zip(notes)), "text", classes)
+    assert rows_of(proposed, "candidate", "class_uri", "texts", "confidence") == [(candidate, "organ", 10, 1.0)]
+
+
+def test_what_is_stored_for_synonyms_stays_in_proportion_to_the_notes(spark, monkeypatch):
+    dice = random.Random(9)
+    labels, others = [f"term{n}" for n in range(200)], [f"word{n}" for n in range(300)]
+    notes = [" ".join(dice.sample(labels, 30) + dice.sample(others, 150)) for _ in range(100)]
+    classes = catalog(spark, *((f"http://example.org/classes/{label}", "O", label) for label in labels))
+    checkpoint, stored = type(classes).checkpoint, []
+
+    def measured_checkpoint(rows):
+        pinned = checkpoint(rows)
+        stored.append(measure(pinned, checkpoint).size)
+        return pinned
+
+    monkeypatch.setattr(type(classes), "checkpoint", measured_checkpoint)
+    assert rows_of(synonym_candidates(frame(spark, "text string", *zip(notes)), "text", classes)) == []
+    assert sum(stored) < 25 * sum(map(len, notes))
+
+
 def test_synonyms_hidden_from_the_catalog_are_found_in_the_notes(spark):
     lake = ResearchLake(spark, sample_lake("sf0.1"))
     reduced = lake.classes().withColumn("synonyms", F.expr("filter(synonyms, synonym -> hash(synonym) > 0)"))
