@@ -14,7 +14,7 @@ from termlake.operators.frequencies import across_feeds, cells
 from termlake.operators.joins import join_lookup
 from termlake.operators.ranking import position
 from termlake.operators.spans import MAX_WORDS, distinct_texts, phrase_labels, with_text_ids, word_runs
-from termlake.operators.spreading import deal_out
+from termlake.operators.spreading import deal_out, tasks_for
 from termlake.operators.terms import best_labels, term_index, with_match_key
 from termlake.sources.tables import BATCH
 
@@ -24,11 +24,14 @@ BLOCK_CONCEPTS = 256
 def subject_concepts(feeds: Mapping[str, DataFrame], classes: DataFrame, subject: str) -> DataFrame:
     """One row per subject and class that one of its string cells matches, in whichever feed and spelling.
 
-    Batches and feeds are numbered, because Spark has to sort its input to aggregate anything but numbers.
+    Batches and feeds are numbered, because Spark has to sort its input to aggregate anything but numbers. There are
+    nearly as many groups as cells, so summing before the shuffle would fill a task's memory and save little. The cells
+    are dealt out first instead, over a number of tasks that grows with the feeds.
     """
     feeds = {name: feed.withColumn(BATCH, F.col(BATCH).cast("string")) for name, feed in feeds.items()}
     batches = across_feeds(feeds, lambda feed: feed.select(BATCH)).select(BATCH).distinct().orderBy(BATCH)
     batches = measure(batches.withColumn("batch_no", F.monotonically_increasing_id()))
+    tasks = tasks_for(classes.sparkSession, sum(feed.count() * len(text_fields(feed)) for feed in feeds.values()))
 
     def subject_cells(feed: DataFrame) -> DataFrame:
         return cells(feed.dropna(subset=[subject]), text_fields(feed), [subject, BATCH])
@@ -36,9 +39,10 @@ def subject_concepts(feeds: Mapping[str, DataFrame], classes: DataFrame, subject
     feed_no = F.array_position(F.lit(list(feeds)), F.col("feed_name")) - 1
     values = with_match_key(across_feeds(feeds, subject_cells)).withColumn("feed_no", feed_no)
     best = best_labels(term_index(classes)).select("match_key", "class_uri")
-    matched = join_lookup(values.select(subject, "feed_no", BATCH, "match_key"), best, ["match_key"])
+    matched = join_lookup(values.select(subject, "feed_no", BATCH, "match_key"), best, ["match_key"], tasks=tasks)
     index = (
-        join_lookup(matched, batches, [BATCH], "left", costly=True)
+        join_lookup(matched, batches, [BATCH], "left", costly=True, tasks=tasks)
+        .repartition(tasks, subject, "class_uri")
         .groupBy(subject, "class_uri")
         .agg(
             F.count("*").alias("cells"),
@@ -48,7 +52,8 @@ def subject_concepts(feeds: Mapping[str, DataFrame], classes: DataFrame, subject
         )
     )
     for end in ("first", "last"):
-        index = join_lookup(index, batches.narrowed(batches.rows.toDF(f"{end}_dttm", end)), [end], "left", costly=True)
+        named = batches.narrowed(batches.rows.toDF(f"{end}_dttm", end))
+        index = join_lookup(index, named, [end], "left", costly=True, tasks=tasks)
     return index.select(subject, "class_uri", "cells", "feed_count", "first_dttm", "last_dttm")
 
 

@@ -67,7 +67,8 @@ def salted_join(
             left, right = left.repartition(tasks, *key), right.repartition(tasks, *key)
         return left.join(right.hint("merge"), key, how)
 
-    salts = _salts_of_hot_keys(rows, on, tasks or shuffle_partitions(rows.sparkSession))
+    # Pieces fall into tasks by their hash. Tasks of a chosen size get small ones, so that they fill evenly.
+    salts = _salts_of_hot_keys(rows, on, 16 * tasks if tasks else 2 * shuffle_partitions(rows.sparkSession))
     if not salts:
         return merged(rows, lookup, list(on))
     hot = F.broadcast(metadata_frame(rows.sparkSession, salts.items(), layout(_hot_key=LONG, _salts=LONG)))
@@ -82,12 +83,11 @@ def salted_join(
     return merged(scattered, copied, [*on, "_salt"]).drop("_salt")
 
 
-def _salts_of_hot_keys(rows: DataFrame, on: Sequence[str], tasks: int) -> dict[int, int]:
-    """Hashes of the keys that fill over half a task, each with the number of such pieces it makes.
+def _salts_of_hot_keys(rows: DataFrame, on: Sequence[str], pieces: int) -> dict[int, int]:
+    """Hashes of the keys that fill more than one of the rows' equal ``pieces``, each with the number it fills.
 
     There cannot be more of these keys than pieces, so the result is bounded by the task count.
     """
-    pieces = 2 * tasks
     counts = rows.groupBy(F.xxhash64(*on).alias("key")).count()
     piece = counts.select(F.greatest(F.sum("count") / pieces, F.lit(1))).scalar()
     return dict(counts.where(F.col("count") > piece).select("key", F.ceil(F.col("count") / piece)).collect())
